@@ -59,14 +59,10 @@ def fence_side(value: Column) -> Column:
 
 
 def flag_top_share(
-    frame: DataFrame,
-    score: str,
-    by: Sequence[str] = (),
-    share: float = CONTAMINATION,
-    weight: str | None = None,
+    frame: DataFrame, score: str, by: Sequence[str] = (), share: float = CONTAMINATION
 ) -> DataFrame:
     """Add `threshold`, the exact quantile with `share` of the scores above it, and `is_outlier`."""
-    thresholds = exact_quantiles(frame, score, {"threshold": 1 - share}, by, weight)
+    thresholds = exact_quantiles(frame, score, {"threshold": 1 - share}, by)
     return with_figures(frame, thresholds, by).withColumn(
         "is_outlier", F.coalesce(F.col(score) > F.col("threshold"), F.lit(False))
     )

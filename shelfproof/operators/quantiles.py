@@ -20,22 +20,15 @@ MEDIAN = {"median": 0.5}
 
 
 def exact_quantiles(
-    frame: DataFrame,
-    value: str,
-    quantiles: Mapping[str, float],
-    by: Sequence[str] = (),
-    weight: str | None = None,
+    frame: DataFrame, value: str, quantiles: Mapping[str, float], by: Sequence[str] = ()
 ) -> DataFrame:
     """Per group, one column for each named probability `p`, over the non-null values.
 
-    A quantile is interpolated linearly at zero-based position `(n - 1) * p`. With `weight`, a row
-    stands for that many equal values. Groups without values have no row.
+    A quantile is interpolated linearly at zero-based position `(n - 1) * p`. Groups without values
+    have no row.
     """
-    ties = (
-        frame.where(F.col(value).isNotNull())
-        .groupBy(*by, value)
-        .agg((F.sum(weight) if weight else F.count("*")).alias("_ties"))
-    )
+    values = frame.where(F.col(value).isNotNull())
+    ties = values.groupBy(*by, value).agg(F.count("*").alias("_ties"))
     positions = {name: (F.col("_ties_total") - 1) * p for name, p in quantiles.items()}
     needed = [side(at) for at in positions.values() for side in (F.floor, F.ceil)]
     neighbours = with_running_totals(

@@ -14,7 +14,7 @@ from shelfproof.functions.numeric import log_price, varies
 from shelfproof.operators import outliers
 from shelfproof.operators.forest import fit_forests, with_forest_score
 from shelfproof.operators.joins import lookup, with_figures
-from shelfproof.operators.lof import outlier_factors
+from shelfproof.operators.lof import LocalOutlierFactor
 from shelfproof.operators.reuse import materialize, pin, spread
 from shelfproof.plans.catalog.build import listed
 from shelfproof.settings import DEFAULT_ASSUMPTIONS, DEFAULT_SEED, Assumptions
@@ -101,11 +101,10 @@ class PriceSets:
         return self._once("forest_scores", compute)
 
     def outlier_factors(self, exact: bool = True) -> DataFrame:
-        """The rows with their local outlier factor `lof`, its `threshold` and `is_outlier`."""
-        features = self.features()
-        sites = materialize(outlier_factors(features, FEATURES, "product_id", "seed", exact=exact))
-        flagged = outliers.flag_top_share(sites, "lof", _BY_SEED, weight="copies")
-        return lookup(features, flagged, ["seed", *FEATURES], "inner")
+        """The prices with their local outlier factor `lof`, its `threshold` and `is_outlier`."""
+        points = self.features().drop("purchase_price", "total_sales")
+        factors = LocalOutlierFactor(FEATURES, "product_id", "seed").transform(points, exact)
+        return outliers.flag_top_share(materialize(factors.drop(*FEATURES)), "lof", _BY_SEED)
 
     def _once(self, name: str, compute: Callable[[], DataFrame]) -> DataFrame:
         with self._locks[name]:

@@ -33,18 +33,18 @@ _PAGE_TYPE = pa.struct(
 
 _CDATA = r"<!\[CDATA\[.*?(?:\]\]>|\z)"
 _ENTRY_TAG = r"(?:item|entry)[\s>]"
-# An entry up to its end tag, the next entry or the end of the page.
+# An entry up to its end tag (the group), the next entry or the end of the page.
 _ENTRY_FRAGMENT = (
-    rf"(?s)<{_ENTRY_TAG}(?:[^<]++|{_CDATA}|<(?!/?{_ENTRY_TAG}))*+(?:</(?:item|entry)\s*>)?"
+    rf"(?s)<{_ENTRY_TAG}(?:[^<]++|{_CDATA}|<(?!/?{_ENTRY_TAG}))*+(</(?:item|entry)\s*>)?"
 )
-# A field whose end is present. Groups: start tag, name, content, end tag.
+_FIELD_NAMES = "title|link|description|pubDate|summary|published|updated"
+# An empty field, or one whose end is present. Groups: start tag, name, content, end tag.
 _WHOLE_FIELD = (
-    r"(?s)<link\s[^<>]*/>"
-    r"|(<(title|link|description|pubDate|summary|published|updated)(?:\s[^<>]*)?(?<!/)>)"
-    rf"((?:[^<]++|{_CDATA}|<(?!/\2\s*>))*+)(</\2\s*>)"
+    rf"(?s)<(?:{_FIELD_NAMES})(?:\s[^<>]*)?/>"
+    rf"|(<({_FIELD_NAMES})(?:\s[^<>]*)?>)((?:[^<]++|{_CDATA}|<(?!/\2\s*>))*+)(</\2\s*>)"
 )
 _BARE_AMPERSAND = r"&(?!(?:amp|lt|gt|quot|apos|#[0-9]+|#x[0-9a-fA-F]+);)"
-_FORBIDDEN_CHARACTER = r"[\x00-\x08\x0B\x0C\x0E-\x1F￾￿]"
+_FORBIDDEN_CHARACTER = r"[\x00-\x08\x0B\x0C\x0E-\x1F\x{FFFE}\x{FFFF}]"
 
 
 def parse_pages(documents: DataFrame) -> DataFrame:
@@ -87,9 +87,10 @@ def salvage_entries(pages: DataFrame) -> DataFrame:
         F.format_string("<rss><channel><item>%s</item></channel></rss>", mended),
     ).otherwise(F.format_string("<feed><entry>%s</entry></feed>", mended))
     page = _parsed(F.regexp_replace(lone_entry, _FORBIDDEN_CHARACTER, ""))
+    complete = F.regexp_extract(fragment, _ENTRY_FRAGMENT, 1) != ""
     return (
         fragments.withColumn("entry", F.get(page["entries"], 0))
-        .select(*_entry_columns(), fragment.rlike(r"</(item|entry)\s*>\z").alias("complete"))
+        .select(*_entry_columns(), complete.alias("complete"))
         .where(F.col("link") != "")
     )
 

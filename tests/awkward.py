@@ -28,7 +28,7 @@ _TERMS = [
 _WORDS = [
     *("Ledger", "STOCK", "100% match", "100 match", "lot_code", "lotxcode", "v2.0", "v2x0"),
     *("ÉCART", "sheet++", "karaoke", "kazovu", "<b>", "</p\n>", "a < b", "<>", "&amp;", "🍷"),
-    *(" ", " \t", "x" * 130, "%s", "$1"),
+    *("\xa0", "\N{EM SPACE}\t", "x" * 130, "%s", "$1"),
 ]
 
 

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,30 +22,49 @@ class CardinalityError(ValueError):
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, on: Sequence[str] | Mapping[str, str], how: str = "left"
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str] | Mapping[str, str],
+    how: str = "left",
+    spread_nulls_by: str | None = None,
 ) -> DataFrame:
     """Attach to `rows` the columns of `table`, which holds each key once.
 
     `on` names the shared key columns, or maps those of `rows` to those of `table`, which are then
-    kept too. One key, or null, may fill much of `rows`. Adaptive execution splits such a partition
-    only if both sides come straight from a shuffle, which a table just aggregated on the key does
-    not. Joining on the key's hash as well gives it that shuffle.
+    kept too. One key may fill much of `rows`. Adaptive execution splits such a partition only if
+    both sides come straight from a shuffle, which a table just aggregated on the key does not.
+    Joining on the key's hash as well gives it that shuffle.
+
+    Rows without a key match nothing, so they are salted with the column `spread_nulls_by`.
     """
     renamed = {} if isinstance(on, Mapping) else {name: f"_lookup_{name}" for name in on}
     keys = renamed or on
+    bucket = F.xxhash64(*keys)
+    if spread_nulls_by:
+        keyless = reduce(operator.or_, map(F.isnull, keys))
+        bucket = F.when(keyless, F.xxhash64(spread_nulls_by)).otherwise(bucket)
     same_key = [F.col(mine) == F.col(theirs) for mine, theirs in keys.items()]
-    same_hash = F.xxhash64(*keys) == F.xxhash64(*keys.values())
-    joined = rows.join(table.withColumnsRenamed(renamed), [same_hash, *same_key], how)
+    same_bucket = bucket == F.xxhash64(*keys.values())
+    joined = rows.join(table.withColumnsRenamed(renamed), [same_bucket, *same_key], how)
     return joined.drop(*renamed.values())
 
 
+def join_groups(
+    rows: DataFrame, groups: DataFrame, by: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join rows to a table about their groups. As in `groupBy`, null is a key like any other."""
+    keys = {name: f"_group_{name}" for name in by}
+    same = [F.col(mine).eqNullSafe(F.col(theirs)) for mine, theirs in keys.items()]
+    return rows.join(groups.withColumnsRenamed(keys), same, how).drop(*keys.values())
+
+
 def with_figures(frame: DataFrame, figures: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Put each group's aggregated figures beside its rows. The figures are computed now.
 
     Without `by` there is at most one row of figures, and they become constants.
     """
     if by:
-        return frame.join(pin(figures), list(by), "left")
+        return join_groups(frame, pin(figures), by, "left")
     row = figures.first() or [None] * len(figures.columns)
     return frame.withColumns(
         {f.name: F.lit(value).cast(f.dataType) for f, value in zip(figures.schema, row)}

@@ -1,8 +1,4 @@
-"""Exact quantiles of columns of any size.
-
-Spark's `percentile` gathers all of a group's different values in one task. Here equal values are
-counted first, and only the slices of the order that hold a wanted position are sorted.
-"""
+"""Quantiles of columns of any size, exact or within a stated error."""
 
 from __future__ import annotations
 
@@ -13,7 +9,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfproof.operators.ranking import with_running_totals
+from shelfproof.operators.bands import values_spanning
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 MEDIAN = {"median": 0.5}
@@ -25,20 +21,18 @@ def exact_quantiles(
     """Per group, one column for each named probability `p`, over the non-null values.
 
     A quantile is interpolated linearly at zero-based position `(n - 1) * p`. Groups without values
-    have no row.
+    have no row. Spark's own `percentile` would gather all of a group's different values in one
+    task; this reads `frame` twice instead and shuffles only counts.
     """
-    values = frame.where(F.col(value).isNotNull())
-    ties = values.groupBy(*by, value).agg(F.count("*").alias("_ties"))
-    positions = {name: (F.col("_ties_total") - 1) * p for name, p in quantiles.items()}
-    needed = [side(at) for at in positions.values() for side in (F.floor, F.ceil)]
-    neighbours = with_running_totals(
-        ties, [value], ["_ties"], by, spanning=reduce(operator.or_, map(_holds, needed))
-    )
+    positions = {name: (F.col("rows_total") - 1) * p for name, p in quantiles.items()}
+    before, through = F.col("rows_before"), F.col("rows_through")
+    adjoins = ((before - 1 < at) & (at < through) for at in positions.values())
+    neighbours = values_spanning(frame, value, reduce(operator.or_, adjoins), by)
 
     def interpolated(at: Column) -> Column:
-        below = F.max(F.when(_holds(F.floor(at)), F.col(value)))
-        above = F.max(F.when(_holds(F.ceil(at)), F.col(value)))
-        between = below + (above - below) * F.max(at - F.floor(at))
+        below = F.max(F.when(before <= at, F.col(value)))
+        above = F.min(F.when(at <= through - 1, F.col(value)))
+        between = below + (above - below) * F.max(at % 1)
         return F.when(below == above, below).otherwise(between)
 
     return neighbours.groupBy(*by).agg(
@@ -63,7 +57,3 @@ def approximate_quantiles(
             *(sketch[position].alias(name) for position, name in enumerate(quantiles)),
         )
     )
-
-
-def _holds(position: Column) -> Column:
-    return (F.col("_ties_before") <= position) & (position < F.col("_ties_through"))

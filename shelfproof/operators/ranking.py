@@ -13,7 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfproof.operators.reuse import materialize
+from shelfproof.operators.joins import join_groups
+from shelfproof.operators.reuse import materialize, pin, shuffle_tasks
 
 Order = Sequence[Column | str]
 
@@ -32,37 +33,24 @@ def with_rank(frame: DataFrame, order: Order, by: Sequence[str] = ()) -> DataFra
         F.count("*").alias("_rows"), F.min("_place").alias("_first_place")
     )
     rank = F.col("_rows_before") + F.col("_place") - F.col("_first_place") + 1
-    return _join_slices(rows, _accumulate(slices, ["_rows"], by), by).select(
+    offsets = pin(accumulate(slices, ["_slice"], ["_rows"], by))
+    return join_groups(rows, offsets, ["_slice", *by]).select(
         *frame.columns, rank.alias("rang"), F.col("_rows_total").alias("group_size")
     )
 
 
 def with_running_totals(
-    frame: DataFrame,
-    order: Order,
-    amounts: Sequence[str],
-    by: Sequence[str] = (),
-    spanning: Column | None = None,
+    frame: DataFrame, order: Order, amounts: Sequence[str], by: Sequence[str] = ()
 ) -> DataFrame:
-    """For each non-null amount `x`, add `x_before`, `x_through` (this row too) and `x_total`.
-
-    `spanning` keeps only the rows whose stretch from `x_before` to `x_through` covers a point of
-    interest. It may use the added columns and `by`. It is tried on whole slices first, so that only
-    the few slices that matter are sorted.
-    """
+    """For each non-null amount `x`, add `x_before`, `x_through` (this row too) and `x_total`."""
     rows = materialize(_sliced(frame, order, by))
     sums = rows.groupBy("_slice", *by).agg(*(F.sum(x).alias(x) for x in amounts))
-    slices = _accumulate(sums, amounts, by).drop(*amounts)
-    if spanning is not None:
-        slices = slices.where(spanning)
-
-    in_slice = Window.partitionBy("_slice", *by).orderBy(*order)
-    running = {}
-    for x in amounts:
-        before = F.col(f"{x}_before") + _sum_of_earlier(x, in_slice)
-        running |= {f"{x}_before": before, f"{x}_through": before + F.col(x)}
-    result = _join_slices(rows, slices, by).withColumns(running).drop("_slice")
-    return result if spanning is None else result.where(spanning)
+    slices = pin(accumulate(sums, ["_slice"], amounts, by).drop(*amounts))
+    # Hashing would send several slices to one task and none to others.
+    placed = join_groups(rows, slices, ["_slice", *by]).repartitionById(
+        shuffle_tasks(frame.sparkSession), F.col("_slice")
+    )
+    return continue_totals(placed, order, amounts, ["_slice", *by]).drop("_slice")
 
 
 def top_rows(frame: DataFrame, order: Order, count: int) -> DataFrame:
@@ -80,32 +68,35 @@ def with_mean_rank(frame: DataFrame, value: str, by: Sequence[str] = ()) -> Data
     ranks = with_running_totals(ties, [value], ["_ties"], by).select(
         *by, value, (F.col("_ties_before") + (F.col("_ties") + 1) / 2).alias("mean_rank")
     )
-    return frame.join(ranks, [*by, value], "left")
+    # With the value first, the join's sort settles nearly every comparison on one column.
+    return frame.join(ranks, [value, *by], "left").select(*frame.columns, "mean_rank")
 
 
-def _sliced(frame: DataFrame, order: Order, by: Sequence[str]) -> DataFrame:
-    return frame.repartitionByRange(*by, *order).withColumn("_slice", F.spark_partition_id())
+def accumulate(
+    parts: DataFrame, order: Order, amounts: Sequence[str], by: Sequence[str] = ()
+) -> DataFrame:
+    """`with_running_totals` by a plain window, for groups of a bounded number of rows."""
+    whole_group = (
+        Window.partitionBy(*by)
+        .orderBy(*order)
+        .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    )
+    starts = {f"{x}_before": F.lit(0) for x in amounts}
+    totals = {f"{x}_total": F.sum(x).over(whole_group) for x in amounts}
+    return continue_totals(parts.withColumns(starts | totals), order, amounts, by)
 
 
-def _accumulate(slices: DataFrame, amounts: Sequence[str], by: Sequence[str]) -> DataFrame:
-    """Running totals over slices. A group has at most one row here for each shuffle partition."""
-    in_group = Window.partitionBy(*by).orderBy("_slice")
-    whole_group = in_group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    columns = {}
+def continue_totals(
+    rows: DataFrame, order: Order, amounts: Sequence[str], part: Sequence[str]
+) -> DataFrame:
+    """Run the totals on inside each bounded `part`, whose rows all hold its `x_before`."""
+    earlier = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    running = {}
     for x in amounts:
-        before = _sum_of_earlier(x, in_group)
-        columns[f"{x}_before"] = before
-        columns[f"{x}_through"] = before + F.col(x)
-        columns[f"{x}_total"] = F.sum(x).over(whole_group)
-    return slices.withColumns(columns)
-
-
-def _sum_of_earlier(amount: str, ordered) -> Column:
-    earlier = ordered.rowsBetween(Window.unboundedPreceding, -1)
-    return F.coalesce(F.sum(amount).over(earlier), F.lit(0))
+        before = F.col(f"{x}_before") + F.coalesce(F.sum(x).over(earlier), F.lit(0))
+        running |= {f"{x}_before": before, f"{x}_through": before + F.col(x)}
+    return rows.withColumns(running)
 
 
-def _join_slices(rows: DataFrame, slices: DataFrame, by: Sequence[str]) -> DataFrame:
-    keys = {name: f"_of_{name}" for name in ("_slice", *by)}
-    same = [F.col(mine).eqNullSafe(F.col(theirs)) for mine, theirs in keys.items()]
-    return rows.join(slices.withColumnsRenamed(keys), same).drop(*keys.values())
+def _sliced(frame: DataFrame, order: Order, by: Sequence[str]) -> DataFrame:
+    return frame.repartitionByRange(*by, *order).withColumn("_slice", F.spark_partition_id())

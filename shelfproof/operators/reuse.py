@@ -46,8 +46,15 @@ def spread(frame: DataFrame) -> DataFrame:
     return frame if 2 * frame.rdd.getNumPartitions() > cores else frame.repartition(cores)
 
 
-def constant_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+def shuffle_tasks(spark: SparkSession) -> int:
+    """The number of partitions that the session gives a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def constant_table(
+    spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
+) -> DataFrame:
     """A few rows known to the program, as a table whose size the planner knows."""
-    struct = StructType.fromDDL(schema)
+    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)

@@ -1,6 +1,7 @@
 """Declarative validation that collects every failure and sets failing rows aside.
 
-All rules are evaluated in one scan. Only a uniqueness rule adds a shuffle, of its key alone.
+All rules are evaluated in one scan. Only a uniqueness rule adds a shuffle, of its key alone: the
+repeated values are found once, and the rows themselves move only if there are very many of them.
 """
 
 from __future__ import annotations
@@ -8,7 +9,7 @@ from __future__ import annotations
 import operator
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from shelfproof.functions.coercion import from_text, is_filled
 from shelfproof.functions.text import names_where
 from shelfproof.operators.joins import lookup, repeated_keys
 from shelfproof.operators.reshape import as_rows
+from shelfproof.operators.reuse import pin
 
 BLOCK = "block"
 ALERT = "alert"
@@ -101,11 +103,8 @@ class Validation:
         declared = dict.fromkeys([*types, *(rule.column for rule in rules)])
         self.missing_columns = [name for name in declared if name not in self._columns]
 
-        self._rows, type_rules = _coerce(frame, types)
+        self._typed, type_rules = _coerce(frame, types)
         self._rules = type_rules + [rule for rule in rules if rule.column in self._columns]
-        for key in {rule.column for rule in self._rules if rule.check == UNIQUE}:
-            repeats = repeated_keys(self._rows, key).toDF(key, f"_repeats_{key}")
-            self._rows = lookup(self._rows, repeats, [key])
         self._blocking = [rule for rule in self._rules if rule.severity == BLOCK]
 
     def graded(self) -> DataFrame:
@@ -163,6 +162,14 @@ class Validation:
         if lines:
             raise ValidationError("; ".join(lines))
 
+    @cached_property
+    def _rows(self) -> DataFrame:
+        rows = self._typed
+        for key in {rule.column for rule in self._rules if rule.check == UNIQUE}:
+            repeats = repeated_keys(self._typed, key).toDF(key, f"_repeats_{key}")
+            rows = lookup(rows, pin(repeats), [key])
+        return rows
+
     def _explanations(self) -> list[Column]:
         failing = {
             name: _any([rule for rule in self._blocking if rule.column == name])

@@ -12,6 +12,7 @@ from shelfproof.functions import indicators
 from shelfproof.functions.numeric import finite
 from shelfproof.operators.corrections import Correction, apply_corrections, list_corrections
 from shelfproof.operators.joins import lookup
+from shelfproof.operators.reuse import materialize
 from shelfproof.settings import DEFAULT_ASSUMPTIONS, Assumptions
 from shelfproof.sources.tables import read_table
 
@@ -60,6 +61,26 @@ class Extracts:
     posts: DataFrame
 
 
+@dataclass(frozen=True)
+class Shop:
+    """What an ERP row is looked up in: the link table, and the `shop_records` of the export."""
+
+    links: DataFrame
+    records: DataFrame
+
+    @classmethod
+    def of(cls, links: DataFrame, posts: DataFrame) -> Shop:
+        return cls(links, shop_records(posts))
+
+    def stored(self) -> Shop:
+        """The same shop with its records computed now, for jobs that use them more than once."""
+        return Shop(self.links, materialize(self.records))
+
+    def conflicting_skus(self) -> DataFrame:
+        """The skus whose posts disagree on sales or family."""
+        return self.records.where("conflicting").select("sku")
+
+
 def read_extracts(spark: SparkSession, folder: str) -> Extracts:
     """The extracts of a folder, unchanged."""
     names = ("erp_products", "web_links", "web_posts")
@@ -74,14 +95,19 @@ def read_catalog(
 
 
 def build_catalog(extracts: Extracts, assumptions: Assumptions = DEFAULT_ASSUMPTIONS) -> DataFrame:
-    """One row per ERP row, cleaned, with its shop figures (if any) and its indicators.
+    """One row per product of the extracts, cleaned, with its shop figures and its indicators."""
+    return enrich(extracts.products, Shop.of(extracts.links, extracts.posts), assumptions)
+
+
+def enrich(rows: DataFrame, shop: Shop, assumptions: Assumptions = DEFAULT_ASSUMPTIONS) -> DataFrame:
+    """Turn raw ERP rows, be they products or updates, into catalog rows. None is gained or lost.
 
     A sku whose posts disagree matches nothing, since any choice among them would be a guess.
     """
-    products = clean_products(extracts.products).drop("corrections")
-    linked = products.join(extracts.links, "product_id", "left")
-    shop = shop_records(extracts.posts).where(~F.col("conflicting")).drop("conflicting")
-    return with_indicators(lookup(linked, shop, {"id_web": "sku"}), assumptions)
+    linked = clean_products(rows).drop("corrections").join(shop.links, "product_id", "left")
+    agreed = shop.records.where(~F.col("conflicting")).drop("conflicting")
+    matched = lookup(linked, agreed, {"id_web": "sku"}, spread_nulls_by="product_id")
+    return with_indicators(matched, assumptions)
 
 
 def clean_products(products: DataFrame) -> DataFrame:

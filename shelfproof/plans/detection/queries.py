@@ -87,12 +87,13 @@ def hybrid_outliers(spark: SparkSession, folder: str) -> DataFrame:
 
 def price_error_injection(spark: SparkSession, folder: str) -> DataFrame:
     """The typing errors that each of 20 draws plants in the prices."""
-    return injection.planted_errors(_altered_prices(spark, folder))
+    base = injection.clean_base(read_catalog(spark, folder))
+    return injection.plant_errors(base, range(injection.DRAWS)).drop("purchase_price")
 
 
 def ratio_bounds_sweep(spark: SparkSession, folder: str) -> DataFrame:
     """How the price rule's hits and false alarms move with its bounds."""
-    return benchmark.sweep_bounds(_altered_prices(spark, folder))
+    return benchmark.sweep_bounds(read_catalog(spark, folder))
 
 
 def detector_draw_metrics(spark: SparkSession, folder: str) -> DataFrame:
@@ -115,8 +116,3 @@ def detector_recall_by_type(spark: SparkSession, folder: str) -> DataFrame:
 
 def _prices(spark: SparkSession, folder: str) -> PriceSets:
     return PriceSets.of_catalog(read_catalog(spark, folder))
-
-
-def _altered_prices(spark: SparkSession, folder: str) -> DataFrame:
-    base = injection.clean_base(read_catalog(spark, folder))
-    return injection.altered_prices(base, range(injection.DRAWS))

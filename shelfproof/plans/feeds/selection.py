@@ -13,7 +13,7 @@ from shelfproof.functions.text import SUMMARY_LENGTH, excerpt, plain_text
 from shelfproof.operators.joins import lookup
 from shelfproof.operators.keywords import Dictionary, favourable_terms
 from shelfproof.operators.reshape import first_per_key, union_all, with_costly_column
-from shelfproof.operators.reuse import materialize
+from shelfproof.operators.reuse import materialize, pin
 from shelfproof.settings import DEFAULT_FEED_POLICY, FeedPolicy
 from shelfproof.sources.tables import read_table, read_table_or_empty
 
@@ -70,7 +70,7 @@ class Watch:
     ) -> Watch:
         """The watch of a folder. Without `seen_links`, nothing has been reported yet."""
         return cls(
-            read_table(spark, folder, "feed_sources"),
+            pin(read_table(spark, folder, "feed_sources")),
             Dictionary(read_table(spark, folder, "feed_terms")),
             read_table_or_empty(spark, folder, "seen_links"),
             policy,
@@ -116,7 +116,7 @@ class Watch:
             .when(~F.col("relevant"), "low_score")
             .otherwise("kept")
         )
-        return lookup(judged, first_claims, ["link"]).select(
+        return lookup(judged, first_claims, ["link"], spread_nulls_by="entry_id").select(
             "entry_id", "source_id", "run_at", outcome.alias("outcome")
         )
 

@@ -44,7 +44,9 @@ def duplicate_keys(staging: DataFrame) -> DataFrame:
         )
         .where(F.col("occurrences") > 1)
     )
-    return lookup(rows.select("row_id", "product_id"), repeated, ["product_id"], "inner")
+    product_id = from_text(F.col("product_id"), PRODUCT_COLUMNS["product_id"])
+    ids = with_costly_column(staging.select("row_id", "product_id"), "product_id", product_id)
+    return lookup(ids, repeated, ["product_id"], "inner")
 
 
 def _with_typed(staging: DataFrame) -> DataFrame:

@@ -2,22 +2,27 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from shelfproof.session import run_together
 from shelfproof.storage import Folder
 
+logger = logging.getLogger(__name__)
+
 _VERSION_PREFIX = "v"
 
 
 class Delivery:
     """One version of a set of Parquet tables. It stays readable when a later one replaces it."""
 
-    def __init__(self, folder: Folder):
+    def __init__(self, folder: Folder, schemas: Mapping[str, StructType] | None = None):
         self.folder = folder
+        self._schemas = dict(schemas or {})
 
     @property
     def version(self) -> int:
@@ -27,7 +32,9 @@ class Delivery:
         return self.folder.names()
 
     def read(self, name: str) -> DataFrame:
-        return self.folder.spark.read.parquet((self.folder / name).path)
+        """One of the tables. If this run wrote it, no job is needed to find out its columns."""
+        path = (self.folder / name).path
+        return self.folder.spark.read.load(path, "parquet", self._schemas.get(name))
 
     def write(self, tables: Mapping[str, DataFrame]) -> None:
         """Add tables to a delivery that is still a draft."""
@@ -36,6 +43,11 @@ class Delivery:
             for name, table in tables.items()
         }
         run_together(self.folder.spark, writes)
+        self._schemas |= {name: table.schema for name, table in tables.items()}
+
+    def promote(self, root: Folder, version: int | None = None) -> Delivery:
+        """Turn this draft into a version under `root`, by default the next one."""
+        return Delivery(promote(self.folder, root, version), self._schemas)
 
 
 def publish(
@@ -51,9 +63,10 @@ def publish(
     root = Folder(spark, folder)
     if version is not None and _version_folder(root, version).exists():
         return Delivery(_version_folder(root, version))
-    with root.draft() as draft:
-        Delivery(draft).write(tables)
-        return Delivery(promote(draft, root, version))
+    with root.draft() as place:
+        draft = Delivery(place)
+        draft.write(tables)
+        return draft.promote(root, version)
 
 
 def publish_csv(delivery: Delivery, folder: str | Folder) -> Folder:
@@ -89,6 +102,7 @@ def promote(draft: Folder, root: Folder, version: int | None = None) -> Folder:
         version = max(root.numbers(_VERSION_PREFIX), default=0) + 1
     target = _version_folder(root, version)
     draft.rename(target)
+    logger.info("Published %s", target)
     return target
 
 

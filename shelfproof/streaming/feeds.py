@@ -48,12 +48,16 @@ def run_new_links(
     links = BatchTable(output / "links")
     watch = Watch.read(spark, input_folder, policy)
 
-    def select(entries: DataFrame, batch_id: int) -> None:
-        kept = _remembering(watch, links.read_between(0, batch_id - 1)).new_entries(spread(entries))
-        links.append(kept.select("link", "entry_id", "run_at", "score"), batch_id)
+    def select(entries: DataFrame) -> DataFrame:
+        return watch.new_entries(spread(entries)).select("link", "entry_id", "run_at", "score")
+
+    def report(kept: DataFrame, batch_id: int) -> None:
+        if reported := links.read_between(0, batch_id - 1):
+            kept = kept.join(reported, "link", "left_anti")
+        links.append(kept, batch_id)
 
     arriving = stream_table(spark, input_folder, "feed_entries", files_per_batch)
-    process_available(arriving, output, select)
+    process_available(arriving, output, report, prepare=select)
     return links
 
 
@@ -71,8 +75,7 @@ def run_digest(
     archive = DigestArchive(spark, output_folder)
     watch = Watch.read(spark, input_folder, policy)
 
-    def report(documents: DataFrame, batch_id: int) -> None:
-        pages = materialize(parse_pages(documents))
+    def report(pages: DataFrame, batch_id: int) -> None:
         reported = archive.entries.read_between(0, batch_id - 1)
         kept = _remembering(watch, reported).new_entries(page_entries(pages), PAGE_ORDER)
         archive.entries.append(kept.withColumn("day", utc_day(F.col("run_at"))), batch_id)
@@ -84,7 +87,7 @@ def run_digest(
         archive.pages.append(pages.drop("entries"), batch_id)
 
     arriving = stream_table(spark, input_folder, "feed_documents", files_per_batch)
-    process_available(arriving, archive.folder, report)
+    process_available(arriving, archive.folder, report, prepare=parse_pages)
     return archive
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
@@ -11,6 +12,8 @@ from pyspark.sql import functions as F
 from shelfproof.operators.reuse import materialize
 from shelfproof.storage import Folder
 
+logger = logging.getLogger(__name__)
+
 BatchHandler = Callable[[DataFrame, int], None]
 
 # A key is remembered for ever, so state belongs on disk rather than on the executors' heap.
@@ -43,17 +46,27 @@ def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
     )
 
 
-def process_available(stream: DataFrame, output: Folder, handle: BatchHandler) -> None:
-    """Call `handle(rows, batch_id)` for each micro-batch of what has landed, then stop.
+def process_available(
+    stream: DataFrame,
+    output: Folder,
+    handle: BatchHandler,
+    prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> None:
+    """Call `handle(prepare(rows), batch_id)` for each micro-batch of what has landed, then stop.
 
-    A batch is written out and read back in the caller's session. It can then be used several times
-    and gets adaptive execution, which Spark turns off inside a stateful stream. After a failure the
-    last batch comes again under the same id, so `handle` must be safe to repeat.
+    The prepared batch is written out and read back in the caller's session. It can then be used
+    several times and gets adaptive execution, which Spark turns off inside a stateful stream.
+    After a failure the last batch comes again under the same id, so `handle` must be safe to repeat.
     """
     spark = stream.sparkSession
+
+    def process(rows: DataFrame, batch_id: int) -> None:
+        handle(materialize(prepare(rows), spark), batch_id)
+        logger.info("Finished batch %d of %s", batch_id, output)
+
     writer = (
         stream.writeStream.outputMode("update")
-        .foreachBatch(lambda rows, batch_id: handle(materialize(rows, spark), batch_id))
+        .foreachBatch(process)
         .option("checkpointLocation", (output / "checkpoint").path)
         .trigger(availableNow=True)
     )

@@ -14,10 +14,10 @@ from shelfproof.operators.reshape import union_all
 from shelfproof.operators.reuse import materialize
 from shelfproof.operators.validation import BLOCK, Rule
 from shelfproof.plans.catalog.build import (
-    Extracts,
-    build_catalog,
+    Shop,
     clean_products,
     corrections_register,
+    enrich,
     suspect_price,
 )
 from shelfproof.plans.catalog.quality import validate_updates
@@ -44,10 +44,10 @@ def arriving_updates(spark: SparkSession, folder: str, files_per_batch: int | No
     return first_arrivals(stream_table(spark, folder, "erp_updates", files_per_batch), "update_id")
 
 
-def enrich_updates(updates: DataFrame, folder: str, assumptions: Assumptions) -> DataFrame:
-    """Treat each update as a row of the catalog: clean it, join the shop, add the indicators."""
-    links, posts = (read_table(updates.sparkSession, folder, t) for t in ("web_links", "web_posts"))
-    return build_catalog(Extracts(updates, links, posts), assumptions)
+def read_shop(spark: SparkSession, folder: str, files_per_batch: int | None) -> Shop:
+    """The shop for one run of a job. If the run may take several batches, they share one copy."""
+    shop = Shop.of(*(read_table(spark, folder, name) for name in ("web_links", "web_posts")))
+    return shop.stored() if files_per_batch else shop
 
 
 def run_corrections(
@@ -80,14 +80,18 @@ def run_quarantine(
     """Append each arriving update to the table `sound`, or with its reasons to `quarantine`."""
     output = Folder(spark, output_folder)
     tables = RoutedUpdates(BatchTable(output / "sound"), BatchTable(output / "quarantine"))
+    shop = read_shop(spark, input_folder, files_per_batch)
 
     def route(updates: DataFrame, batch_id: int) -> None:
-        enriched = enrich_updates(updates, input_folder, assumptions)
-        graded = materialize(validate_updates(enriched, rules).graded())
-        tables.quarantine.append(graded.where(F.col("tier") == BLOCK), batch_id)
-        # Going by what was stored keeps the tables apart if the shop changed before a replay.
-        blocked = tables.quarantine.read_batch(batch_id)
-        tables.sound.append(graded.join(blocked, "update_id", "left_anti"), batch_id)
+        graded = materialize(validate_updates(enrich(updates, shop, assumptions), rules).graded())
+        blocked = F.col("tier") == BLOCK
+        if batch_id in tables.quarantine.batch_ids():
+            # Going by what was stored keeps the tables apart if the shop changed before a replay.
+            sound = graded.join(tables.quarantine.read_batch(batch_id), "update_id", "left_anti")
+        else:
+            tables.quarantine.append(graded.where(blocked), batch_id)
+            sound = graded.where(~blocked)
+        tables.sound.append(sound.select(*graded.columns), batch_id)
 
     process_available(arriving_updates(spark, input_folder, files_per_batch), output, route)
     return tables

@@ -9,7 +9,7 @@ from shelfproof.operators.joins import CardinalityError
 from shelfproof.operators.reuse import materialize
 from shelfproof.operators.validation import ValidationError
 from shelfproof.plans.catalog import jobs
-from shelfproof.plans.catalog.build import build_catalog
+from shelfproof.plans.catalog.build import enrich
 from shelfproof.plans.intake.jobs import run_staging
 from shelfproof.registry import named_queries
 from shelfproof.sinks.deliveries import current_delivery, publish
@@ -68,7 +68,7 @@ def test_a_repeated_link_stops_the_build(spark, shop, out):
 
 
 def test_a_join_that_loses_products_stops_the_build(spark, shop, out, monkeypatch):
-    monkeypatch.setattr(jobs, "build_catalog", lambda *given: build_catalog(*given).dropna())
+    monkeypatch.setattr(jobs, "enrich", lambda *given: enrich(*given).dropna())
     with pytest.raises(CardinalityError, match="3 products into 2"):
         jobs.run_build(spark, shop, out)
     assert current_delivery(spark, out) is None

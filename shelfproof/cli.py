@@ -18,7 +18,8 @@ from shelfproof.plans.catalog.quality import catalog_rules
 from shelfproof.plans.detection import jobs as detection_jobs
 from shelfproof.plans.feeds import jobs as feed_jobs
 from shelfproof.plans.intake import jobs as intake_jobs
-from shelfproof.registry import named_queries
+from shelfproof.plans.reports import jobs as report_jobs
+from shelfproof.registry import named_queries, register_views
 from shelfproof.session import build_session
 from shelfproof.settings import Assumptions, FeedPolicy
 from shelfproof.sinks.deliveries import current_delivery, publish, publish_csv
@@ -32,6 +33,7 @@ JOBS: dict[str, Callable] = {
     "quarantine": catalog_jobs.run_quarantine,
     "publish": catalog_jobs.run_publication,
     "legacy-export": catalog_jobs.run_legacy_export,
+    "reports": report_jobs.run_reports,
     "benchmark": detection_jobs.run_benchmark,
     "parse-pages": feed_jobs.run_parsing,
     "write-digests": feed_jobs.run_digests,
@@ -90,6 +92,10 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=named_queries(), metavar="name")
     query.add_argument("input_folder")
     query.add_argument("output_folder", nargs="?")
+    add("describe", _describe, _describe).add_argument(
+        "name", choices=named_queries(), metavar="name"
+    )
+    add("sql", _sql, _sql, "input_folder", "statement")
     add("to-csv", _to_csv, _to_csv, "delivery_folder", "output_folder")
     preview = add("preview", _preview, feeds.preview_digest, "input_folder", "output_folder")
     _add_options(preview, feeds.preview_digest)
@@ -112,6 +118,7 @@ def _add_options(parser: argparse.ArgumentParser, job: Callable) -> None:
                 parser.add_argument(_flag(field.name), type=float, default=field.default)
         elif name == "policy":
             parser.add_argument("--days", type=int, default=default.window_days, help="window")
+            parser.add_argument("--salvage", action="store_true", help="use damaged pages too")
         elif name == "rules":
             parser.add_argument("--suspect-prices", choices=(ALERT, BLOCK), default=ALERT)
 
@@ -122,7 +129,7 @@ def _run_job(options: argparse.Namespace):
     if "vat_rate" in given:
         parameters["assumptions"] = Assumptions(*(given[f.name] for f in fields(Assumptions)))
     if "days" in given:
-        parameters["policy"] = FeedPolicy(window_days=options.days)
+        parameters["policy"] = FeedPolicy(window_days=options.days, salvage=options.salvage)
     if "suspect_prices" in given:
         parameters["rules"] = catalog_rules(options.suspect_prices)
     return options.job(_session(), options.input_folder, options.output_folder, **parameters)
@@ -139,6 +146,18 @@ def _list(options: argparse.Namespace) -> None:
         print(f"{name}: {_summary(query)}")
 
 
+def _describe(options: argparse.Namespace) -> None:
+    """Explain what a named query returns."""
+    print(inspect.getdoc(named_queries()[options.name]))
+
+
+def _sql(options: argparse.Namespace) -> None:
+    """Show the first rows of a Spark SQL statement over the input tables and their `catalog`."""
+    spark = _session()
+    register_views(spark, options.input_folder)
+    spark.sql(options.statement).show(truncate=False)
+
+
 def _query(options: argparse.Namespace) -> None:
     """Publish the result of a named query, or without an output folder show its first rows."""
     spark = _session()

@@ -30,7 +30,7 @@ class Dictionary:
         self._inline_json = json.dumps([row.asDict() for row in sorted(head)])
 
     def match(self, frame: DataFrame, text: Column) -> DataFrame:
-        """Add `matches`, the terms found in the lower-cased text by `term_id`, and their `score`."""
+        """Add `matches`, the terms in the lower-cased text by `term_id`, and their `score`."""
         texts = with_costly_column(frame, "_text", F.lower(F.coalesce(text, F.lit(""))))
         matched = self._match_inline(texts) if self.is_inline else self._match_joined(texts)
         score = F.aggregate("matches", F.lit(0), lambda total, found: total + found["weight"])

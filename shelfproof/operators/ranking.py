@@ -53,13 +53,19 @@ def with_running_totals(
     return continue_totals(placed, order, amounts, ["_slice", *by]).drop("_slice")
 
 
+def first_rows(frame: DataFrame, order: Order, count: int) -> DataFrame:
+    """The first `count` rows in `order`.
+
+    Every task hands its own best to a single last one. They are as many as in a shuffle, not one
+    per input split, so what that last task receives does not grow with the input.
+    """
+    return frame.coalesce(shuffle_tasks(frame.sparkSession)).orderBy(*order).limit(count)
+
+
 def top_rows(frame: DataFrame, order: Order, count: int) -> DataFrame:
-    """The first `count` rows with their `rang`. Each task hands on only its own best."""
-    return (
-        frame.orderBy(*order)
-        .limit(count)
-        .withColumn("rang", F.row_number().over(Window.orderBy(*order)))
-    )
+    """The first `count` rows with their `rang`."""
+    rank = F.row_number().over(Window.orderBy(*order))
+    return first_rows(frame, order, count).withColumn("rang", rank)
 
 
 def with_mean_rank(frame: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfproof.operators.ranking import first_rows
+
 _DOUBLE_BITS = 53
 
 
@@ -15,4 +17,4 @@ def uniform_hash(*columns: Column | str) -> Column:
 
 def seeded_sample(frame: DataFrame, key: str, size: int, seed: int) -> DataFrame:
     """Exactly `size` rows (all if fewer) without replacement, each equally likely."""
-    return frame.orderBy(uniform_hash(F.lit(seed), key), key).limit(size)
+    return first_rows(frame, [uniform_hash(F.lit(seed), key), key], size)

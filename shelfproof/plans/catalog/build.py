@@ -87,6 +87,11 @@ def read_extracts(spark: SparkSession, folder: str) -> Extracts:
     return Extracts(*(read_table(spark, folder, name) for name in names))
 
 
+def read_shop(spark: SparkSession, folder: str) -> Shop:
+    """The link table and the shop's records of a folder."""
+    return Shop.of(read_table(spark, folder, "web_links"), read_table(spark, folder, "web_posts"))
+
+
 def read_catalog(
     spark: SparkSession, folder: str, assumptions: Assumptions = DEFAULT_ASSUMPTIONS
 ) -> DataFrame:
@@ -99,7 +104,9 @@ def build_catalog(extracts: Extracts, assumptions: Assumptions = DEFAULT_ASSUMPT
     return enrich(extracts.products, Shop.of(extracts.links, extracts.posts), assumptions)
 
 
-def enrich(rows: DataFrame, shop: Shop, assumptions: Assumptions = DEFAULT_ASSUMPTIONS) -> DataFrame:
+def enrich(
+    rows: DataFrame, shop: Shop, assumptions: Assumptions = DEFAULT_ASSUMPTIONS
+) -> DataFrame:
     """Turn raw ERP rows, be they products or updates, into catalog rows. None is gained or lost.
 
     A sku whose posts disagree matches nothing, since any choice among them would be a guess.

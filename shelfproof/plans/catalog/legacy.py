@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 
 from shelfproof.functions import indicators
 from shelfproof.operators.concentration import leaders
+from shelfproof.operators.correlation import pearson_pairs
 from shelfproof.operators.outliers import with_zscores
 from shelfproof.operators.reshape import union_all
 from shelfproof.operators.reuse import materialize
 from shelfproof.plans.catalog.build import Extracts, clean_products, product_posts
 
 _TOP = 20
+_CORRELATED = ("stock_quantity", "total_sales", "price")
 
 
 def legacy_rows(extracts: Extracts) -> DataFrame:
@@ -66,6 +68,11 @@ def family_margins(rows: DataFrame) -> DataFrame:
     )
 
 
+def correlations(rows: DataFrame) -> DataFrame:
+    """Linear correlations of stock, sales and taxed price, over the rows that fill each pair."""
+    return pearson_pairs(rows, _CORRELATED).drop("pair_no")
+
+
 def top_only_concentration(rows: DataFrame) -> DataFrame:
     """For revenue and units: the rows said to make 80%, and the share that they really hold."""
     stored = materialize(rows.select("product_id", "ca_par_article", "total_sales"))

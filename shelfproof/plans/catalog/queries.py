@@ -9,9 +9,18 @@ from pyspark.sql import functions as F
 
 from shelfproof.functions.numeric import sum_or_zero
 from shelfproof.operators.reshape import union_all
-from shelfproof.operators.reuse import pin
-from shelfproof.plans.catalog import jobs, legacy, quality, reconciliation
-from shelfproof.plans.catalog.build import clean_products, read_catalog, read_extracts
+from shelfproof.operators.reuse import materialize, pin
+from shelfproof.plans.catalog import jobs, legacy, quality, reconciliation, repairs
+from shelfproof.plans.catalog.acceptance import acceptance_report
+from shelfproof.plans.catalog.build import (
+    clean_products,
+    corrections_register,
+    read_catalog,
+    read_extracts,
+    read_shop,
+)
+from shelfproof.plans.detection import benchmark
+from shelfproof.plans.detection.detectors import by_ratio_rule
 from shelfproof.sources.tables import empty_table, read_table
 from shelfproof.storage import work_folder
 
@@ -19,33 +28,57 @@ logger = logging.getLogger(__name__)
 
 
 def catalog_build(spark: SparkSession, folder: str) -> DataFrame:
-    """Every ERP product, cleaned, with its shop figures and stock, sales and margin indicators."""
+    """Every ERP product, cleaned, with its shop figures and stock, sales and margin indicators.
+
+    The table that all reports rest on: exactly one row per product. Codes are matched as typed. A
+    product that the shop does not list, or whose posts disagree, keeps null sales.
+    """
     return jobs.run_build(spark, folder, work_folder(spark, "catalog")).read("catalog")
 
 
 def erp_clean(spark: SparkSession, folder: str) -> DataFrame:
-    """The ERP extract with sign errors and stale stock statuses put right."""
+    """The ERP extract with sign errors and stale stock statuses put right.
+
+    One row per product. A negative price loses its sign, a negative stock becomes 0, and the status
+    follows from the stock. `corrections` counts the changed cells.
+    """
     return clean_products(read_table(spark, folder, "erp_products"))
 
 
 def erp_corrections_register(spark: SparkSession, folder: str) -> DataFrame:
-    """Each cell that cleaning changes in the ERP extract, before and after, with the reason."""
+    """Each cell that cleaning changes in the ERP extract, before and after, with the reason.
+
+    The audit trail of `erp_clean`: one row per product and corrected column (`champ`). Numbers
+    stand in `avant` and `apres`, statuses in `statut_avant` and `statut_apres`.
+    """
     delivery = jobs.run_register(spark, folder, work_folder(spark, "register"))
     return delivery.read("corrections").drop("corrected_at")
 
 
 def web_products_clean(spark: SparkSession, folder: str) -> DataFrame:
-    """The product records among the shop's posts, with the skus whose records disagree."""
+    """The product records among the shop's posts, with the skus whose records disagree.
+
+    One row per different combination of sku, sales and family, with its number of `posts`.
+    Attachments repeat their product's figures and are left out.
+    """
     return reconciliation.product_versions(read_table(spark, folder, "web_posts"))
 
 
 def web_export_waterfall(spark: SparkSession, folder: str) -> DataFrame:
-    """Where the rows of the shop export go, down to the usable product records."""
+    """Where the rows of the shop export go, down to the usable product records.
+
+    Five steps: the export, the three kinds of rows that are dropped, and the rest. They add up, so
+    no row disappears unexplained.
+    """
     return reconciliation.export_waterfall(read_table(spark, folder, "web_posts"))
 
 
 def stock_status_crosscheck(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed stock statuses against those that the quantities imply."""
+    """Typed stock statuses against those that the quantities imply.
+
+    One row per pair of statuses in the raw extract. Misspelt and missing statuses form pairs of
+    their own.
+    """
     return reconciliation.status_crosscheck(read_table(spark, folder, "erp_products"))
 
 
@@ -62,41 +95,103 @@ def join_cardinality_check(spark: SparkSession, folder: str, strict: bool = Fals
 
 
 def join_repeated_keys(spark: SparkSession, folder: str) -> DataFrame:
-    """Every key that breaks the cardinality of a join, for the owner of the extract to mend."""
+    """Every key that breaks the cardinality of a join, for the owner of the extract to mend.
+
+    One row per join, side and key, for the sides that were promised to be unique.
+    """
     promises = reconciliation.join_promises(read_extracts(spark, folder))
     return union_all(promise.offending_keys() for promise in promises)
 
 
 def join_coverage_funnel(spark: SparkSession, folder: str) -> DataFrame:
-    """The products and stock value that each join loses on the way to the sales analysis."""
+    """The products and stock value that each join loses on the way to the sales analysis.
+
+    Three levels: all ERP products, those with a shop code, and those that the shop really lists.
+    The last `coverage` is the share of the catalog that sales figures speak for.
+    """
     return reconciliation.coverage_funnel(read_catalog(spark, folder))
 
 
 def unmatched_products(spark: SparkSession, folder: str) -> DataFrame:
-    """The ERP products that the shop's figures do not reach, why, and the stock they hold."""
+    """The ERP products that the shop's figures do not reach, why, and the stock they hold.
+
+    One row per product without a sku. Its `reason` is the first gap on the way: 'no_link_row',
+    'no_id_web', 'conflicting_sku' or 'no_web_product'.
+    """
     return reconciliation.unmatched(read_extracts(spark, folder))
 
 
 def sku_code_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """The uses of each shop code, to find malformed and unlinked ones."""
+    """The uses of each shop code, to find malformed and unlinked ones.
+
+    One row per sku on any kind of post. A code is `well_formed` if it consists of digits only.
+    """
     posts, links = (read_table(spark, folder, name) for name in ("web_posts", "web_links"))
     return reconciliation.sku_audit(posts, links)
 
 
+def link_repair_suggestions(spark: SparkSession, folder: str) -> DataFrame:
+    """The sku that each dangling link probably means.
+
+    One row per link that matches nothing as typed, but exactly one product once padding, case,
+    leading zeros and a trailing '.0' are ignored. No link is changed.
+    """
+    return repairs.link_suggestions(read_shop(spark, folder))
+
+
+def unlinked_shop_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The shop's products whose sales reach no ERP product.
+
+    The other side of `unmatched_products`: one row per product sku that no link of a current ERP
+    product names.
+    """
+    products = read_table(spark, folder, "erp_products")
+    return repairs.unlinked_skus(products, read_shop(spark, folder))
+
+
+def shared_sku_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """The skus linked to several products, and the revenue that is thereby counted again.
+
+    The catalog credits each linked product with the sku's whole sales. One row per such sku;
+    `excess_revenue` is all but the best-earning product's part.
+    """
+    return repairs.shared_skus(read_catalog(spark, folder))
+
+
+def family_spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """The family names that split a family by their case or padding, with its usual spelling.
+
+    One row per rarer spelling among the listed products, with the products and revenue that the
+    family reports show under it.
+    """
+    return repairs.family_variants(read_catalog(spark, folder))
+
+
 def catalog_validation_failures(spark: SparkSession, folder: str) -> DataFrame:
-    """Every blocking rule that a product breaks, with the offending value."""
+    """Every blocking rule that a product breaks, with the offending value.
+
+    One row per product and failing column, all found in one pass. 'not_null' is a missing value and
+    'range' an impossible one. A suspect price alone is no failure.
+    """
     failures = quality.validate_catalog(read_catalog(spark, folder)).failures(["product_id"])
     value = F.col("failure_case").try_cast("double").alias("failure_case")
     return failures.select("product_id", "column_name", "check_name", value)
 
 
 def catalog_validation_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Each declared rule with its severity and number of failures, and the overall verdict."""
+    """Each declared rule with its severity and number of failures, and the overall verdict.
+
+    One row per rule, also for those that nothing breaks, and one per missing column.
+    """
     return quality.validate_catalog(read_catalog(spark, folder)).report()
 
 
 def catalog_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    """The impossible products that are set aside, unrepaired, with their reasons."""
+    """The impossible products that are set aside, unrepaired, with their reasons.
+
+    One row per product that breaks a blocking rule. Together with the sound rows they make the
+    whole catalog, so the analysis can go on while someone decides on them.
+    """
     delivery = jobs.run_quarantine(spark, folder, work_folder(spark, "quarantine"))
     return delivery.read("quarantine").select(
         "product_id",
@@ -112,17 +207,28 @@ def catalog_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def catalog_control_tiers(spark: SparkSession, folder: str) -> DataFrame:
-    """How much of the catalog is blocked, how much only raises an alert, and how much passes."""
+    """How much of the catalog is blocked, how much only raises an alert, and how much passes.
+
+    Products, stock value and revenue per tier, separately for products in and out of the shop.
+    """
     return quality.control_tiers(read_catalog(spark, folder))
 
 
 def sold_at_loss(spark: SparkSession, folder: str) -> DataFrame:
-    """The products priced below cost that validation does not block."""
+    """The products priced below cost that validation does not block.
+
+    A loss is possible, so only a markup below -100% is quarantined. The others are listed here, in
+    the shop or not, for a commercial decision.
+    """
     return quality.losses_let_through(read_catalog(spark, folder))
 
 
 def faulty_formula_replay(spark: SparkSession, folder: str) -> DataFrame:
-    """Failures per rule with the right months of stock and with a month misread as a year."""
+    """Failures per rule with the right months of stock and with a month misread as a year.
+
+    A check of the checks: the mistake multiplies the months of stock by twelve, and the limit of 60
+    must catch it. The verdict and the broken rule's message are logged.
+    """
     rules = pin(quality.replay_faulty_months(read_catalog(spark, folder)))
     if caught := rules.where(F.col("failures_faulty") > F.col("failures_correct")).first():
         logger.info("The faulty catalog is refused: %s", caught.message)
@@ -132,12 +238,21 @@ def faulty_formula_replay(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarantine_follow_up(spark: SparkSession, folder: str) -> DataFrame:
-    """Which quarantined products later ERP entries repaired, when, and which still fail."""
+    """Which quarantined products later ERP entries repaired, when, and which still fail.
+
+    One row per quarantined product, its updates taken in the order they were entered. The outcome
+    is 'untouched', 'released', 'relapsed' or 'still_failing'.
+    """
     return quality.follow_up(read_catalog(spark, folder), read_table(spark, folder, "erp_updates"))
 
 
 def catalog_publish(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows and stock value of the five delivered tables; no rows if publication is refused."""
+    """Rows and stock value of the five delivered tables; no rows if publication is refused.
+
+    Runs the whole publication and reads it back: sound rows, quarantine, register of corrections,
+    prices to check and detector benchmark. It is refused if a product is linked to a sku whose
+    posts disagree.
+    """
     try:
         delivery = jobs.run_publication(spark, folder, work_folder(spark, "delivery"))
     except jobs.ConflictingSkuError as refusal:
@@ -157,14 +272,40 @@ def catalog_publish(spark: SparkSession, folder: str) -> DataFrame:
     return union_all(map(inventory, jobs.DELIVERED_TABLES))
 
 
+def catalog_acceptance_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether a delivery of these extracts would meet each of the business's criteria.
+
+    One row per criterion, with the measured value and its bounds. Errors already in the prices
+    count as false alarms of the price rule, since only planted ones are known.
+    """
+    products = read_table(spark, folder, "erp_products")
+    catalog = materialize(read_catalog(spark, folder))
+    validation = quality.validate_catalog(catalog)
+    tally = benchmark.run_detectors(catalog, detectors={"ratio_rule": by_ratio_rule})
+    return acceptance_report(
+        products,
+        sound=validation.sound(),
+        quarantine=validation.quarantined(),
+        register=corrections_register(products),
+        ranking=benchmark.ranking(benchmark.draw_metrics(tally)),
+    )
+
+
 def legacy_catalog_export(spark: SparkSession, folder: str) -> DataFrame:
-    """The table of the first analysis, with its unchecked joins and tax-inclusive formulas."""
+    """The table of the first analysis, with its unchecked joins and tax-inclusive formulas.
+
+    Wrong on purpose, as the baseline for audits: a repeated post repeats its product, tax counts as
+    revenue and margin, and a month of sales is read as a year.
+    """
     delivery = jobs.run_legacy_export(spark, folder, work_folder(spark, "legacy"))
     return delivery.read("legacy_catalog")
 
 
 def legacy_negative_margins(spark: SparkSession, folder: str) -> DataFrame:
-    """The rows that the first analysis showed at a loss: even their taxed price is below cost."""
+    """The rows that the first analysis showed at a loss: even their taxed price is below cost.
+
+    The tax hides smaller losses here; `sold_at_loss` goes by the net price.
+    """
     return (
         legacy.legacy_rows(read_extracts(spark, folder))
         .where(F.col("taux_marge") < 0)
@@ -173,10 +314,25 @@ def legacy_negative_margins(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def legacy_family_margins(spark: SparkSession, folder: str) -> DataFrame:
-    """Each family's margins as first reported, over all rows and over the profitable ones."""
+    """Each family's margins as first reported, over all rows and over the profitable ones.
+
+    One row per family of `legacy_catalog_export`. Leaving out the losses flatters the mean.
+    """
     return legacy.family_margins(legacy.legacy_rows(read_extracts(spark, folder)))
 
 
+def legacy_correlations(spark: SparkSession, folder: str) -> DataFrame:
+    """The linear correlations of stock, sales and taxed price as first reported.
+
+    Three pairs over the rows of `legacy_catalog_export`; compare with `kpi_correlations`.
+    """
+    return legacy.correlations(legacy.legacy_rows(read_extracts(spark, folder)))
+
+
 def legacy_top_concentration(spark: SparkSession, folder: str) -> DataFrame:
-    """The '80%' count taken inside the top 20 alone, beside the share those products truly hold."""
+    """The '80%' count taken inside the top 20 alone, beside the share those products truly hold.
+
+    One row for revenue and one for units. A running share of the top 20 always ends at 100%,
+    whatever they weigh; `revenue_concentration` gives the right count.
+    """
     return legacy.top_only_concentration(legacy.legacy_rows(read_extracts(spark, folder)))

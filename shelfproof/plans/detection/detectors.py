@@ -13,7 +13,7 @@ from shelfproof.functions.indicators import is_implausible
 from shelfproof.functions.numeric import log_price, varies
 from shelfproof.operators import outliers
 from shelfproof.operators.forest import fit_forests, with_forest_score
-from shelfproof.operators.joins import lookup, with_figures
+from shelfproof.operators.joins import with_figures
 from shelfproof.operators.lof import LocalOutlierFactor
 from shelfproof.operators.reuse import materialize, pin, spread
 from shelfproof.plans.catalog.build import listed
@@ -178,6 +178,23 @@ def zscore_outliers(prices: PriceSets) -> DataFrame:
     )
 
 
+def agreement(prices: PriceSets) -> DataFrame:
+    """The `products` for each combination of the four formula detectors' verdicts, per seed."""
+    scales = {"z": F.col("price"), "z_log": log_price(F.col("price"))}
+    scored = outliers.with_zscores(prices.rows, scales, _BY_SEED)
+    return (
+        outliers.with_fences(scored, "price", _BY_SEED)
+        .groupBy(
+            "seed",
+            prices.breaks_rule().alias("by_rule"),
+            outliers.is_extreme(F.col("z")).alias("by_z"),
+            outliers.is_extreme(F.col("z_log")).alias("by_log"),
+            outliers.fence_side(F.col("price")).isNotNull().alias("by_fences"),
+        )
+        .agg(F.count("*").alias("products"), F.avg("price").alias("mean_price"))
+    )
+
+
 def upper_thresholds(products: DataFrame) -> DataFrame:
     """One row: where high prices turn extreme by z-score and by fence, and how many are."""
     price = F.col("price")

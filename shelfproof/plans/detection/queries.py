@@ -13,68 +13,124 @@ from shelfproof.storage import work_folder
 
 
 def price_rule_suspects(spark: SparkSession, folder: str) -> DataFrame:
-    """The worklist of shop products whose net price is an unusual multiple of their cost."""
+    """The worklist of shop products whose net price is an unusual multiple of their cost.
+
+    One row per product at no more than 1.05 or over 3 times its purchase price, lowest multiple
+    first. The rule finds wrong prices, which need not be extreme ones.
+    """
     return price_rule.suspects(read_catalog(spark, folder))
 
 
 def price_coherence_bands(spark: SparkSession, folder: str) -> DataFrame:
-    """Each shop product against its plausible price band, marking the three costliest suspects."""
+    """Each shop product against its plausible price band, marking the three costliest suspects.
+
+    One row per listed product, 'below', 'inside' or 'above' its band, or 'unknown' if a price is
+    missing.
+    """
     return price_rule.coherence_bands(read_catalog(spark, folder))
 
 
 def price_typo_hypotheses(spark: SparkSession, folder: str) -> DataFrame:
-    """The typing slips that would explain each implausible price, for a person to choose from."""
+    """The typing slips that would explain each implausible price, for a person to choose from.
+
+    One row per product and slip whose undoing gives a plausible price: a decimal point moved either
+    way, or the first two digits swapped. No price is changed.
+    """
     return price_rule.typo_hypotheses(clean_products(read_table(spark, folder, "erp_products")))
 
 
 def ratio_bounds_calibration(spark: SparkSession, folder: str) -> DataFrame:
-    """Each family's usual price band, derived from the catalog with its errors trimmed away."""
+    """Each family's usual price band, derived from the catalog with its errors trimmed away.
+
+    One row per family. Log multiples more than three deviations from the mean are removed again and
+    again; the band is three deviations around those that remain.
+    """
     return price_rule.calibrate_bounds(read_catalog(spark, folder))
 
 
 def price_zscore_outliers(spark: SparkSession, folder: str) -> DataFrame:
-    """Prices more than three standard deviations from the mean, plain or logarithmic."""
+    """Prices more than three standard deviations from the mean, plain or logarithmic.
+
+    One row per listed product with a positive purchase price that either scale flags. The plain
+    scale sees only high prices; the logarithmic one sees low ones too.
+    """
     return detectors.zscore_outliers(_prices(spark, folder)).select(
         "product_id", "price", "z", "z_log", "by_z", "by_log"
     )
 
 
 def price_iqr_outliers(spark: SparkSession, folder: str) -> DataFrame:
-    """Prices outside the interquartile fences."""
+    """Prices outside the interquartile fences.
+
+    One row per listed product with a positive purchase price whose taxed price lies more than 1.5
+    interquartile ranges beyond the exact quartiles.
+    """
     return detectors.by_fences(_prices(spark, folder)).select(
         "product_id", "price", "side", "fence_low", "fence_high"
     )
 
 
 def price_outlier_thresholds(spark: SparkSession, folder: str) -> DataFrame:
-    """Where ERP prices turn extreme by z-score and by upper fence, and how many lie beyond."""
+    """Where ERP prices turn extreme by z-score and by upper fence, and how many lie beyond.
+
+    One row, over all ERP products with a price, in the shop or not. Only the high side counts.
+    """
     return detectors.upper_thresholds(clean_products(read_table(spark, folder, "erp_products")))
 
 
+def detector_agreement(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the extreme prices and the implausible ones are the same products.
+
+    One row per combination of the four formula detectors' verdicts on the catalog's own prices.
+    Fine wines are extreme and right; a mistyped price is often ordinary and wrong.
+    """
+    return detectors.agreement(_prices(spark, folder)).drop("seed")
+
+
 def anomaly_features(spark: SparkSession, folder: str) -> DataFrame:
-    """The four standardised measures by which the forest and the neighbours know a product."""
+    """The four standardised measures by which the forest and the neighbours know a product.
+
+    One row per listed product with a price and a positive purchase price: their logarithms, their
+    ratio and the logarithm of sales, each with mean 0 and deviation 1.
+    """
     return _prices(spark, folder).features().select("product_id", *detectors.FEATURES)
 
 
 def isolation_forest_outliers(spark: SparkSession, folder: str) -> DataFrame:
-    """Each product's isolation forest score, flagging the highest 5%."""
+    """Each product's isolation forest score, flagging the highest 5%.
+
+    200 trees of 256 products each, on `anomaly_features`. Scores run from 0 to 1, higher for the
+    unusual. The seed is fixed, so reruns agree.
+    """
     scores = _prices(spark, folder).forest_scores()
     return scores.select("product_id", "price", "score", "is_outlier")
 
 
 def lof_outliers(spark: SparkSession, folder: str) -> DataFrame:
-    """Each product's local outlier factor from its exact neighbours, flagging the highest 5%."""
+    """Each product's local outlier factor from its exact neighbours, flagging the highest 5%.
+
+    Compares its density with that of its 20 nearest neighbours on `anomaly_features`: about 1 is
+    ordinary, and well above 1 is isolated.
+    """
     return _prices(spark, folder).outlier_factors().select("product_id", "lof", "is_outlier")
 
 
 def lof_outliers_approx(spark: SparkSession, folder: str) -> DataFrame:
-    """The local outlier factor from approximate neighbours, which spares the joins."""
+    """The local outlier factor from approximate neighbours, which spares the joins.
+
+    Equals `lof_outliers` for catalogs that fit into one cell. Beyond that, a few products near the
+    borders of cells get a slightly different factor.
+    """
     factors = _prices(spark, folder).outlier_factors(exact=False)
     return factors.select("product_id", "price", "lof", "is_outlier")
 
 
 def hybrid_outliers(spark: SparkSession, folder: str) -> DataFrame:
-    """The verdicts of the price rule and of the forest side by side, and their union."""
+    """The verdicts of the price rule and of the forest side by side, and their union.
+
+    One row per product of `anomaly_features`. The rule is applied to the taxed price, as in the
+    benchmark.
+    """
     prices = _prices(spark, folder)
     by_rule, by_forest = prices.breaks_rule(), F.col("is_outlier")
     return prices.forest_scores().select(
@@ -86,31 +142,51 @@ def hybrid_outliers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def price_error_injection(spark: SparkSession, folder: str) -> DataFrame:
-    """The typing errors that each of 20 draws plants in the prices."""
+    """The typing errors that each of 20 draws plants in the prices.
+
+    One row per draw and altered product, 40 in every 714, with the price before and after. A hash
+    of draw and id chooses products and slips, so every run plants the same.
+    """
     base = injection.clean_base(read_catalog(spark, folder))
     return injection.plant_errors(base, range(injection.DRAWS)).drop("purchase_price")
 
 
 def ratio_bounds_sweep(spark: SparkSession, folder: str) -> DataFrame:
-    """How the price rule's hits and false alarms move with its bounds."""
+    """How the price rule's hits and false alarms move with its bounds.
+
+    One row for each of 30 pairs of bounds, summed over the draws of `price_error_injection`, for
+    the business to choose its trade-off.
+    """
     return benchmark.sweep_bounds(read_catalog(spark, folder))
 
 
 def detector_draw_metrics(spark: SparkSession, folder: str) -> DataFrame:
-    """The four formula detectors scored against the planted errors, draw by draw."""
+    """The four formula detectors scored against the planted errors, draw by draw.
+
+    One row per draw and method: confusion counts, and rates rounded to three decimals. Means and
+    quartiles come from the altered prices, as they would in real use.
+    """
     catalog = read_catalog(spark, folder)
     tally = benchmark.run_detectors(catalog, detectors=detectors.FORMULA_DETECTORS)
     return benchmark.draw_metrics(tally)
 
 
 def detector_benchmark(spark: SparkSession, folder: str) -> DataFrame:
-    """All seven detectors ranked by their mean F1 over 20 draws of planted errors."""
+    """All seven detectors ranked by their mean F1 over 20 draws of planted errors.
+
+    One row per method, with the mean and spread of its rates. Each is fitted anew on every draw and
+    never sees which prices were altered.
+    """
     delivery = jobs.run_benchmark(spark, folder, work_folder(spark, "benchmark"))
     return delivery.read("summary").drop("accepted")
 
 
 def detector_recall_by_type(spark: SparkSession, folder: str) -> DataFrame:
-    """Each detector's blind spots: the share of planted errors it finds, by kind of slip."""
+    """Each detector's blind spots: the share of planted errors it finds, by kind of slip.
+
+    One row per method of `detector_benchmark` and one column per slip: the mean of its recalls in
+    the draws where that slip occurs.
+    """
     return benchmark.recall_by_type(benchmark.run_detectors(read_catalog(spark, folder)))
 
 

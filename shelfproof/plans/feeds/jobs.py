@@ -13,9 +13,10 @@ from shelfproof.settings import DEFAULT_FEED_POLICY, FeedPolicy
 from shelfproof.sinks.deliveries import Delivery, current_delivery, publish
 from shelfproof.sources.feeds import page_entries, parse_pages, rejected_pages
 from shelfproof.sources.tables import read_table
-from shelfproof.storage import Folder
+from shelfproof.storage import Folder, tidy_up_after
 
 
+@tidy_up_after()
 def run_parsing(spark: SparkSession, input_folder: str, output_folder: str | Folder) -> Delivery:
     """Publish the `entries` of the landed pages, and the `rejected_pages` with body and reason."""
     pages = materialize(parse_pages(read_table(spark, input_folder, "feed_documents")))

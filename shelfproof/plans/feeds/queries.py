@@ -17,34 +17,58 @@ from shelfproof.storage import work_folder
 
 
 def feed_parse_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """The entries of all readable RSS and Atom pages, with their dates in UTC."""
+    """The entries of all readable RSS and Atom pages, with their dates in UTC.
+
+    One row per page and entry, numbered in page order. A page that is not well-formed gives none,
+    and an unreadable date is null.
+    """
     return jobs.run_parsing(spark, folder, work_folder(spark, "pages")).read("entries")
 
 
 def feed_salvage_entries(spark: SparkSession, folder: str) -> DataFrame:
-    """The entries that can still be recovered from pages that are cut short or malformed."""
+    """The entries that can still be recovered from pages that are cut short or malformed.
+
+    The columns of `feed_parse_documents`, for each entry whose link is whole. `complete` is false
+    if the entry broke off and may lack later fields.
+    """
     return salvage_entries(_pages(spark, folder))
 
 
 def feed_source_health(spark: SparkSession, folder: str) -> DataFrame:
-    """Which watched feeds are dead, unreadable or silent."""
+    """Which watched feeds are dead, unreadable or silent.
+
+    One row per source, also for those that never returned a page, with the last run in which it
+    could be read.
+    """
     return source_health(_pages(spark, folder), read_table(spark, folder, "feed_sources"))
 
 
 def feed_summary_clean(spark: SparkSession, folder: str) -> DataFrame:
-    """Each entry's HTML summary as the short plain text that a digest shows."""
+    """Each entry's HTML summary as the short plain text that a digest shows.
+
+    One row per entry. Tags and runs of white space become single spaces; beyond 400 characters the
+    text ends in an ellipsis and is marked `truncated`.
+    """
     cleaned = selection.with_clean_summary(_entries(spark, folder))
     return cleaned.select("entry_id", "summary", "truncated").distinct()
 
 
 def feed_keyword_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Each entry's score by the weighted dictionary, with the terms that spoke for it."""
+    """Each entry's score by the weighted dictionary, with the terms that spoke for it.
+
+    One row per entry. Each term that occurs in the title and the displayed summary adds its weight
+    once, whatever its case; negative weights reject other fields' jargon.
+    """
     scored = selection.with_scores(_entries(spark, folder), _dictionary(spark, folder))
     return scored.select("entry_id", "score", "terms").distinct()
 
 
 def feed_collect(spark: SparkSession, folder: str) -> DataFrame:
-    """The new, recent and relevant entries of each run, each link once, in reading order."""
+    """The new, recent and relevant entries of each run, each link once, in reading order.
+
+    One row per link, for its first entry that is undated or at most seven days old and reaches its
+    theme's threshold. Links reported before are left out.
+    """
     shown = ["source_id", "axe", "title", "entry_date", "score"]
     kept = Watch.read(spark, folder).new_entries(_entries(spark, folder))
     ranked = with_rank(
@@ -54,41 +78,67 @@ def feed_collect(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def feed_digest_markdown(spark: SparkSession, folder: str) -> DataFrame:
-    """The Markdown blocks of each run's digest, in order."""
+    """The Markdown blocks of each run's digest, in order.
+
+    One row per entry of `feed_collect`, grouped by theme. The job behind it also writes one
+    document per run date.
+    """
     return jobs.run_digests(spark, folder, work_folder(spark, "digests"))
 
 
 def feed_seen_links_merge(spark: SparkSession, folder: str) -> DataFrame:
-    """The 5,000 most recent links once the newly reported ones are remembered too."""
+    """The 5,000 most recent links once the newly reported ones are remembered too.
+
+    The memory that the next run starts from. `is_new` marks what `feed_collect` added; links that
+    were only rejected never enter.
+    """
     return jobs.run_seen_links_merge(spark, folder, work_folder(spark, "seen")).read("seen_links")
 
 
 def feed_rejection_funnel(spark: SparkSession, folder: str) -> DataFrame:
-    """For each source, how many entries reached a digest and why the others did not."""
+    """For each source, how many entries reached a digest and why the others did not.
+
+    Each entry counts once, under the first outcome that applies: 'no_link', 'already_seen',
+    'too_old', 'low_score' or 'kept'.
+    """
     outcomes = Watch.read(spark, folder).outcomes(_entries(spark, folder))
     return outcomes.groupBy("source_id", "outcome").agg(F.count("*").alias("entries"))
 
 
 def feed_filter_evaluation(spark: SparkSession, folder: str) -> DataFrame:
-    """Precision and recall of the keyword filter against readers' verdicts."""
+    """Precision and recall of the keyword filter against readers' verdicts.
+
+    One row per theme and one, '(all)', over all verdicts.
+    """
     dictionary = _dictionary(spark, folder)
     return tuning.filter_quality(_scored_labels(spark, folder, dictionary))
 
 
 def feed_threshold_sweep(spark: SparkSession, folder: str) -> DataFrame:
-    """How precision and recall trade off in each theme as the threshold moves."""
+    """How precision and recall trade off in each theme as the threshold moves.
+
+    One row per theme and score that occurs in readers' verdicts, taken as the threshold.
+    """
     dictionary = _dictionary(spark, folder)
     return tuning.threshold_sweep(_scored_labels(spark, folder, dictionary))
 
 
 def feed_term_diagnostics(spark: SparkSession, folder: str) -> DataFrame:
-    """How often each term fires on irrelevant entries, and what dropping it would change."""
+    """How often each term fires on irrelevant entries, and what dropping it would change.
+
+    One row per term. If dropping one would mend more decisions than it would spoil, it is ambiguous
+    and better replaced by a phrase.
+    """
     dictionary = _dictionary(spark, folder)
     return tuning.term_diagnostics(_scored_labels(spark, folder, dictionary), dictionary)
 
 
 def feed_term_weights_fit(spark: SparkSession, folder: str) -> DataFrame:
-    """The dictionary's weights as learnt from readers' verdicts."""
+    """The dictionary's weights as learnt from readers' verdicts.
+
+    One row per term, with its present weight and its coefficient in a logistic regression of the
+    verdicts. A term that never matches gets 0.
+    """
     dictionary = _dictionary(spark, folder)
     return tuning.fit_weights(_scored_labels(spark, folder, dictionary), dictionary)
 
@@ -106,4 +156,4 @@ def _dictionary(spark: SparkSession, folder: str) -> Dictionary:
 
 
 def _scored_labels(spark: SparkSession, folder: str, dictionary: Dictionary) -> DataFrame:
-    return tuning.scored_labels(read_table(spark, folder, "feed_labels"), dictionary)
+    return tuning.scored_labels(spread(read_table(spark, folder, "feed_labels")), dictionary)

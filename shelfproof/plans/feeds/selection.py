@@ -12,6 +12,7 @@ from shelfproof.functions.dates import days_before
 from shelfproof.functions.text import SUMMARY_LENGTH, excerpt, plain_text
 from shelfproof.operators.joins import lookup
 from shelfproof.operators.keywords import Dictionary, favourable_terms
+from shelfproof.operators.ranking import first_rows
 from shelfproof.operators.reshape import first_per_key, union_all, with_costly_column
 from shelfproof.operators.reuse import materialize, pin
 from shelfproof.settings import DEFAULT_FEED_POLICY, FeedPolicy
@@ -127,7 +128,7 @@ class Watch:
         links = links.unionByName(new.withColumn("is_new", F.lit(True)))
         if limit is None:
             return links
-        return links.orderBy(F.desc("first_seen_at"), F.desc("link")).limit(limit)
+        return first_rows(links, [F.desc("first_seen_at"), F.desc("link")], limit)
 
     def _placed(self, entries: DataFrame) -> DataFrame:
         sources = self.sources.select("source_id", "axe", "source_name")

@@ -1,7 +1,8 @@
 -- uses: feed_summary_clean, feed_keyword_scores
 WITH
 entries AS (
-    SELECT DISTINCT entry_id, run_at, source_id, link, axe, source_name, clean.summary, score, terms,
+    SELECT DISTINCT
+        entry_id, run_at, source_id, link, axe, source_name, clean.summary, score, terms,
         coalesce(title, '(sans titre)') AS title,
         coalesce(published_at, updated_at) AS entry_date,
         (entry_date < run_at - INTERVAL 168 HOURS) IS TRUE AS too_old,

@@ -11,7 +11,7 @@ from shelfproof.sinks.deliveries import Delivery, publish
 from shelfproof.sources.schemas import PRODUCT_COLUMNS
 from shelfproof.sources.tables import read_table
 from shelfproof.sources.workbooks import read_workbook_files, scan_workbooks, typed_rows
-from shelfproof.storage import Folder
+from shelfproof.storage import Folder, tidy_up_after
 
 
 def run_staging(spark: SparkSession, input_folder: str, output_folder: str | Folder) -> Delivery:
@@ -21,6 +21,7 @@ def run_staging(spark: SparkSession, input_folder: str, output_folder: str | Fol
     return publish(spark, output_folder, tables)
 
 
+@tidy_up_after()
 def run_workbooks(
     spark: SparkSession, input_folder: str, output_folder: str | Folder, loose_files: bool = False
 ) -> Delivery:

@@ -29,7 +29,10 @@ POST_FIELDS = ("sku", "total_sales", "product_type", "post_type", "tax_status")
 
 
 def source_table_shapes(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows and columns of the three extracts, to notice a truncated delivery at a glance."""
+    """Rows and columns of the three extracts, to notice a truncated delivery at a glance.
+
+    One row per extract. Blank and repeated rows count.
+    """
     tables = {name: read_table(spark, folder, name) for name in EXTRACTS}
     return union_all(
         table.agg(
@@ -42,7 +45,11 @@ def source_table_shapes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def source_column_profile(spark: SparkSession, folder: str) -> DataFrame:
-    """Missing, different and repeated values in every column of the three extracts."""
+    """Missing, different and repeated values in every column of the three extracts.
+
+    One row per table and column, on the raw data. Null and NaN are missing; an empty text is a
+    value. Counts are exact, so a key column should show no duplicates.
+    """
     return union_all(
         profiling.column_profile(read_table(spark, folder, name)).select(
             F.lit(name).alias("table_name"), "*"
@@ -52,7 +59,11 @@ def source_column_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def category_value_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """How often each value of the categorical columns occurs, which shows up misspellings."""
+    """How often each value of the categorical columns occurs, which shows up misspellings.
+
+    One row per column and non-null value, compared as typed, with its share of the column's filled
+    rows and its rank by frequency.
+    """
     counts = union_all(
         profiling.value_counts(read_table(spark, folder, name), columns)
         for name, columns in CATEGORIES.items()
@@ -71,12 +82,20 @@ def category_value_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def web_missingness_patterns(spark: SparkSession, folder: str) -> DataFrame:
-    """Which fields of the shop export go missing together."""
+    """Which fields of the shop export go missing together.
+
+    One row per combination of missing fields that occurs. Blank lines and posts that are no
+    products stand out as patterns of their own.
+    """
     return profiling.missingness_patterns(read_table(spark, folder, "web_posts"), POST_FIELDS)
 
 
 def key_cardinality_approx(spark: SparkSession, folder: str) -> DataFrame:
-    """About how many different keys the large tables hold, to spot duplication before a join."""
+    """About how many different keys the large tables hold, to spot duplication before a join.
+
+    One row per key column: its exact filled rows, and its different values to about 1%. Only
+    sketches are shuffled, so this is cheap to run before anything else.
+    """
     return union_all(
         profiling.key_cardinality(read_table(spark, folder, name), key).select(
             F.lit(f"{name}.{key}").alias("key_name"), "*"
@@ -86,25 +105,45 @@ def key_cardinality_approx(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def staging_type_coercion(spark: SparkSession, folder: str) -> DataFrame:
-    """The hand-typed rows in the ERP's types, naming the cells that could not be converted."""
+    """The hand-typed rows in the ERP's types, naming the cells that could not be converted.
+
+    One row per staged row. '12.0' and '0012' read as 12. Decimal commas, units, 'NaN' and fractions
+    in whole-number columns are not guessed at: they become null and are listed in `failed_columns`.
+    An empty cell is null without failing.
+    """
     return jobs.run_staging(spark, folder, work_folder(spark, "staging")).read("products")
 
 
 def staging_failed_cells(spark: SparkSession, folder: str) -> DataFrame:
-    """Each hand-typed cell that is no valid number, with its text and the type it should have."""
+    """Each hand-typed cell that is no valid number, with its text and the type it should have.
+
+    One row per cell, as it was typed, so that its author can correct it.
+    """
     return staging.failed_cells(read_table(spark, folder, "erp_staging"))
 
 
 def staging_duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
-    """The hand-typed rows that share a product id and would multiply a join."""
+    """The hand-typed rows that share a product id and would multiply a join.
+
+    Ids are compared after conversion, so '12' and '12.0' collide. Every row of a repeated id is
+    listed; `conflicting` tells true rivals from plain copies.
+    """
     return staging.duplicate_keys(read_table(spark, folder, "erp_staging"))
 
 
 def workbook_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """The rows of all readable landed workbooks as one typed, uncorrected table."""
+    """The rows of all readable landed workbooks as one typed, uncorrected table.
+
+    One row per file and filled sheet row, which `file_id` and `sheet_row` lead back to. Columns are
+    found by their header. An unreadable file gives no rows and stops nothing.
+    """
     return jobs.run_workbooks(spark, folder, work_folder(spark, "workbooks")).read("products")
 
 
 def workbook_schema_check(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether each landed workbook can be read and has the columns of the ERP extract."""
+    """Whether each landed workbook can be read and has the columns of the ERP extract.
+
+    One row per file, with the verdict 'ok', 'missing_columns' or 'unreadable'. Extra columns are
+    named but allowed.
+    """
     return verdicts(scan_workbooks(read_table(spark, folder, "erp_workbooks"))).drop("problem")

@@ -1,7 +1,9 @@
 WITH
 posts AS (SELECT * REPLACE (nullif(total_sales, 'NaN') AS total_sales) FROM web_posts),
 products AS (
-    SELECT * REPLACE (nullif(price, 'NaN') AS price, nullif(purchase_price, 'NaN') AS purchase_price)
+    SELECT * REPLACE (
+        nullif(price, 'NaN') AS price, nullif(purchase_price, 'NaN') AS purchase_price
+    )
     FROM erp_products
 ),
 counted (table_name, column_name, counts) AS (

@@ -10,135 +10,241 @@ from shelfproof.sources.tables import read_table
 
 
 def revenue_vat_bridge(spark: SparkSession, folder: str) -> DataFrame:
-    """The month's takings split into collected tax and true revenue."""
+    """The month's takings split into collected tax and true revenue.
+
+    Three steps over the listed products: with tax, the tax, and without it.
+    """
     return revenue.vat_bridge(read_catalog(spark, folder))
 
 
 def revenue_pareto_curve(spark: SparkSession, folder: str) -> DataFrame:
-    """All sold products ranked by revenue, with running shares of revenue and of products."""
+    """All sold products ranked by revenue, with running shares of revenue and of products.
+
+    One row per listed product with positive revenue, ties going to the smaller id. Shares are of
+    the whole sold catalog and end at 1.
+    """
     return revenue.pareto_curve(read_catalog(spark, folder))
 
 
 def revenue_pareto_by_family(spark: SparkSession, folder: str) -> DataFrame:
-    """Products ranked by revenue within their family, marking those that make its first 80%."""
+    """Products ranked by revenue within their family, marking those that make its first 80%.
+
+    One row per sold product that has a family. `in_core` includes the product that crosses the 80%.
+    """
     return revenue.pareto_by_family(read_catalog(spark, folder))
 
 
 def revenue_concentration(spark: SparkSession, folder: str) -> DataFrame:
-    """How many products make 80% of revenue and of units: a few best sellers or a long tail."""
+    """How many products make 80% of revenue and of units: a few best sellers or a long tail.
+
+    One row per measure. It reads 'concentration' if at most 30% of the sold products suffice, else
+    'dispersion', and gives the true share of the top 20.
+    """
     return revenue.core_size(read_catalog(spark, folder))
 
 
 def revenue_cutoff_approx(spark: SparkSession, folder: str) -> DataFrame:
-    """About how many products make 50%, 80% and 95% of revenue, without a ranking."""
+    """About how many products make 50%, 80% and 95% of revenue, without a ranking.
+
+    One row per target, accurate to about 0.5%, from a single aggregation. The count and total of
+    the sold products are exact.
+    """
     return revenue.estimated_core_sizes(read_catalog(spark, folder))
 
 
 def revenue_lorenz_grid(spark: SparkSession, folder: str) -> DataFrame:
-    """The concentration curve of revenue on 200 points, with equality and the 20/80 law."""
+    """The concentration curve of revenue on 200 points, with equality and the 20/80 law.
+
+    Always 200 rows, however large the catalog, so that it can be plotted directly.
+    """
     return revenue.lorenz_grid(read_catalog(spark, folder))
 
 
 def top_revenue_products(spark: SparkSession, folder: str) -> DataFrame:
-    """The 20 best products by revenue, with their true weight and their share of the list."""
+    """The 20 best products by revenue, with their true weight and their share of the list.
+
+    `part_cumulee` is the running share of all revenue. `part_cumulee_top20` is that of the list
+    alone, which always ends at 1 and must not be taken for it.
+    """
     return revenue.best_sellers(read_catalog(spark, folder), "ca_ht")
 
 
 def top_unit_products(spark: SparkSession, folder: str) -> DataFrame:
-    """The 20 best products by units sold, with their true weight and their share of the list."""
+    """The 20 best products by units sold, with their true weight and their share of the list.
+
+    Like `top_revenue_products`, but a product needs no price to appear.
+    """
     return revenue.best_sellers(read_catalog(spark, folder), "total_sales")
 
 
 def margin_definitions(spark: SparkSession, folder: str) -> DataFrame:
-    """Mean profitability under three definitions that are easily taken for one another."""
+    """Mean profitability under three definitions that are easily taken for one another.
+
+    Three rows over the listed products: profit as a share of the taxed price, of the net price
+    (`taux_marque`) and of the purchase price (`taux_marge`). Means are unweighted.
+    """
     return margins.definitions(read_catalog(spark, folder))
 
 
 def family_markup_comparison(spark: SparkSession, folder: str) -> DataFrame:
-    """Each family's mean markup on the net price, beside the flattering one on the taxed price."""
+    """Each family's mean markup on the net price, beside the flattering one on the taxed price.
+
+    One row per family with at least two listed products.
+    """
     return margins.family_comparison(read_catalog(spark, folder))
 
 
 def family_weighted_markup(spark: SparkSession, folder: str) -> DataFrame:
-    """Each family's revenue and the markup that it really earns on it."""
+    """Each family's revenue and the markup that it really earns on it.
+
+    One row per family. The markup weighted by revenue stands beside the plain mean, in which a
+    product that hardly sells counts as much as a best seller.
+    """
     return margins.family_weighted(read_catalog(spark, folder))
 
 
 def stock_valuation(spark: SparkSession, folder: str) -> DataFrame:
-    """Units and purchase value of the stock, in and out of the shop."""
+    """Units and purchase value of the stock, in and out of the shop.
+
+    Three rows: 'all', 'listed' and 'unlisted'. Quarantined products count.
+    """
     return stock.valuation(read_catalog(spark, folder))
 
 
 def stock_rotation_comparison(spark: SparkSession, folder: str) -> DataFrame:
-    """The overstock with sales read as one month, and misread as a year."""
+    """The overstock with sales read as one month, and misread as a year.
+
+    One row per method: the listed products with over 12 months of stock, their value, and the exact
+    median and maximum. Products without sales have no months and are left out.
+    """
     return stock.rotation_comparison(read_catalog(spark, folder))
 
 
 def stock_rotation_histogram(spark: SparkSession, folder: str) -> DataFrame:
-    """Products per bin of months of stock, by the corrected and the legacy formula."""
+    """Products per bin of months of stock, by the corrected and the legacy formula.
+
+    45 bins from 0 to 60 months per method, empty ones too. The last also takes all slower products.
+    """
     return stock.rotation_histogram(read_catalog(spark, folder))
 
 
 def dormant_stock(spark: SparkSession, folder: str) -> DataFrame:
-    """Shop products that hold stock and sold nothing, and the money they tie up."""
+    """Shop products that hold stock and sold nothing, and the money they tie up.
+
+    Their months of stock are undefined, so they appear in no rotation report. `dormant_value`
+    repeats their total on every row.
+    """
     return stock.dormant(read_catalog(spark, folder))
 
 
 def top_overstock(spark: SparkSession, folder: str) -> DataFrame:
-    """The 15 overstocked products that tie up the most money."""
+    """The 15 overstocked products that tie up the most money.
+
+    Among the listed products with over 12 months of stock: 'alerte' up to 24 months and 'critique'
+    beyond.
+    """
     return stock.costliest_overstock(read_catalog(spark, folder))
 
 
 def slowest_rotation(spark: SparkSession, folder: str) -> DataFrame:
-    """The 20 products whose stock would last longest."""
+    """The 20 products whose stock would last longest.
+
+    Among the listed products that sold at all, quarantined ones included.
+    """
     return stock.slowest(read_catalog(spark, folder))
 
 
 def price_boxplot_by_status(spark: SparkSession, folder: str) -> DataFrame:
-    """Box-plot figures of the prices of products in and out of stock."""
+    """Box-plot figures of the prices of products in and out of stock.
+
+    One row per corrected status, over all ERP products: exact quartiles of the taxed price, the
+    whiskers within 1.5 times their distance, and the count beyond.
+    """
     return prices.box_plot_by_status(clean_products(read_table(spark, folder, "erp_products")))
 
 
 def price_normality_diagnostic(spark: SparkSession, folder: str) -> DataFrame:
-    """Moments and a normality test of all net prices and of their logarithms."""
-    return prices.normality(read_catalog(spark, folder))
+    """Moments and a normality test of all net prices and of their logarithms.
+
+    One row per scale, with the Jarque-Bera test. A z-score only means something on a scale whose
+    skewness and excess kurtosis are near 0.
+    """
+    return prices.moments(read_catalog(spark, folder))
+
+
+def price_shapiro_wilk(spark: SparkSession, folder: str) -> DataFrame:
+    """The Shapiro-Wilk statistic of all net prices and of their logarithms.
+
+    One row per scale; the nearer `w` is to 1, the more normal the prices. The test's p-value is
+    only defined for 12 to 5,000 prices and is null otherwise.
+    """
+    return prices.shapiro_wilk(read_catalog(spark, folder))
 
 
 def price_histogram(spark: SparkSession, folder: str) -> DataFrame:
-    """Net prices in 45 bins, on a linear and on a logarithmic scale."""
+    """Net prices in 45 bins, on a linear and on a logarithmic scale.
+
+    The bins run from each scale's smallest to its largest value; empty ones are included.
+    """
     return prices.histogram(read_catalog(spark, folder))
 
 
 def price_qq_points(spark: SparkSession, folder: str) -> DataFrame:
-    """All net prices against normal quantiles, with the line through their middle half."""
+    """All net prices against normal quantiles, with the line through their middle half.
+
+    One row per listed product with a price. Points that leave the line at the top show the long
+    tail of expensive products.
+    """
     return prices.qq_points(read_catalog(spark, folder))
 
 
 def price_seeded_sample(spark: SparkSession, folder: str) -> DataFrame:
-    """A repeatable random sample of 500 net prices, for tests and spot checks."""
+    """A repeatable random sample of 500 net prices, for tests and spot checks.
+
+    Products are chosen by a hash of the seed and their id, so the sample does not depend on how the
+    input is ordered or split.
+    """
     return prices.sample(read_catalog(spark, folder))
 
 
 def family_price_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:
-    """Approximate price quartiles and outlier fences of each family, in one pass."""
+    """Approximate price quartiles and outlier fences of each family, in one pass.
+
+    One row per family of listed products. Each quartile is a taxed price that stands within 0.05%
+    of the family's size from the exact position.
+    """
     return prices.family_quartiles(read_catalog(spark, folder))
 
 
 def catalog_numeric_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """Count, mean, spread and exact quartiles of each measure of the catalog."""
+    """Count, mean, spread and exact quartiles of each measure of the catalog.
+
+    Ten rows, each over the non-null values of all products, listed or not.
+    """
     return overview.numeric_summary(read_catalog(spark, folder))
 
 
 def kpi_correlations(spark: SparkSession, folder: str) -> DataFrame:
-    """Pearson and Spearman correlations between prices, stock, sales and margin."""
+    """Pearson and Spearman correlations between prices, stock, sales and margin.
+
+    One row for each of the 21 pairs of seven measures, over the listed products that have all
+    seven. Equal values share their mean rank; a constant measure gives null.
+    """
     return overview.correlations(read_catalog(spark, folder)).drop("pair_no")
 
 
 def kpi_correlation_gaps(spark: SparkSession, folder: str) -> DataFrame:
-    """The four pairs of measures whose linear and rank correlations differ most."""
+    """The four pairs of measures whose linear and rank correlations differ most.
+
+    These are the pairs on which a few extreme products make the linear figure mislead.
+    """
     return overview.correlation_gaps(read_catalog(spark, folder))
 
 
 def kpi_restatement(spark: SparkSession, folder: str) -> DataFrame:
-    """Each headline figure as first reported, as corrected, and the gap between them."""
+    """Each headline figure as first reported, as corrected, and the gap between them.
+
+    Six rows for management: revenue, overstocked products and their value, median months of stock,
+    mean markup, and price alerts.
+    """
     return overview.restatement(read_catalog(spark, folder))

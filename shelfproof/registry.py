@@ -1,20 +1,24 @@
-"""Finding the named queries, and the SQL statements of their results."""
+"""What the library offers by name: queries, SQL statements of their results, and views."""
 
 from __future__ import annotations
 
 import inspect
 import re
 from collections.abc import Callable, Iterator
+from contextlib import suppress
 from functools import cache
 from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfproof.plans.catalog import queries as catalog
+from shelfproof.plans.catalog.build import read_catalog
 from shelfproof.plans.detection import queries as detection
 from shelfproof.plans.feeds import queries as feeds
 from shelfproof.plans.intake import queries as intake
 from shelfproof.plans.reports import queries as reports
+from shelfproof.sources.schemas import TABLES
+from shelfproof.sources.tables import read_table
 from shelfproof.streaming import queries as streaming
 
 Query = Callable[[SparkSession, str], DataFrame]
@@ -35,6 +39,15 @@ def named_queries() -> dict[str, Query]:
     }
 
 
+def register_views(spark: SparkSession, folder: str) -> None:
+    """Offer to Spark SQL each table that `folder` holds, and the `catalog` if it can be built."""
+    for name in TABLES:
+        with suppress(FileNotFoundError):
+            read_table(spark, folder, name).createOrReplaceTempView(name)
+    with suppress(FileNotFoundError):
+        read_catalog(spark, folder).createOrReplaceTempView("catalog")
+
+
 def sql_statements() -> dict[str, str]:
     """The statement of each named query whose result SQL can express."""
     return {name: sql_statement(name) for name in named_queries() if name in _sql_files()}

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -11,6 +12,8 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
+_ACTIONS_AT_ONCE = 8
+
 # Results do not depend on these settings; speed and tidiness do.
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -36,9 +39,9 @@ def build_session(
 
 def run_together(spark: SparkSession, actions: Mapping[str, Callable[[], T]]) -> dict[str, T]:
     """Submit independent Spark actions at once, so that one's last tasks don't idle the cluster."""
-    with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
+    with ThreadPoolExecutor(max_workers=_ACTIONS_AT_ONCE) as pool:
         running = {
-            name: pool.submit(inheritable_thread_target(spark)(action))
+            name: pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
             for name, action in actions.items()
         }
         return {name: future.result() for name, future in running.items()}

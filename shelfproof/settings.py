@@ -39,6 +39,7 @@ class FeedPolicy:
         window_days: entries dated longer than this before their run are stale.
         min_scores: lowest accepted score by theme; None accepts every entry of the theme.
         default_min_score: lowest accepted score in any other theme.
+        salvage: whether entries recovered from damaged pages may be reported too.
     """
 
     window_days: int = 7
@@ -46,6 +47,7 @@ class FeedPolicy:
         default_factory=lambda: {"dependances": None, "recherche": 6}
     )
     default_min_score: int = 3
+    salvage: bool = False
 
     def __post_init__(self) -> None:
         if self.window_days < 0:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfproof.functions.coercion import from_text
+from shelfproof.sources.pages import read_page_files
 from shelfproof.sources.schemas import TABLES, ddl
 from shelfproof.sources.workbooks import read_workbook_table
 from shelfproof.storage import Folder
@@ -16,8 +17,11 @@ from shelfproof.storage import Folder
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read `name.parquet`, else `name.csv`, else `name.xlsx`, with the table's declared columns.
 
-    Each may be one file or a folder of files. Values are not corrected.
+    Each may be one file or a folder of files. Values are not corrected. Feed pages may also be
+    loose files in a folder `feed_documents.xml`, which then takes precedence.
     """
+    if pages := _page_folder(spark, folder, name):
+        return read_page_files(spark.read, pages.path)
     for extension, read in _READERS.items():
         location = Folder(spark, folder) / f"{name}.{extension}"
         if location.exists():
@@ -41,14 +45,21 @@ def empty_table(spark: SparkSession, columns: Mapping[str, str]) -> DataFrame:
 def stream_table(
     spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The Parquet files of `name.parquet` as a stream; later files are picked up as they land."""
-    reader = spark.readStream.schema(ddl(TABLES[name]))
+    """A table's Parquet files or loose feed pages as a stream, picked up as they land."""
+    # By default the source skips files last modified a week before the newest one it has read.
+    reader = spark.readStream.option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if pages := _page_folder(spark, folder, name):
+        return read_page_files(reader, pages.path)
     # The file source takes a plain path for a folder; written as a pattern it may be a file too.
     location = Folder(spark, folder) / f"{{{name}.parquet}}"
-    # By default it would skip files last modified a week before the newest one it has read.
-    return reader.option("maxFileAge", "36500d").parquet(location.path)
+    return reader.schema(ddl(TABLES[name])).parquet(location.path)
+
+
+def _page_folder(spark: SparkSession, folder: str, name: str) -> Folder | None:
+    location = Folder(spark, folder) / f"{name}.xml"
+    return location if name == "feed_documents" and location.exists() else None
 
 
 def _read_parquet(spark: SparkSession, path: str, columns: Mapping[str, str]) -> DataFrame:

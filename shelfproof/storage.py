@@ -7,11 +7,15 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# The working folders made so far in the innermost `tidy_up_after` block.
+_work_folders: ContextVar[list[Folder]] = ContextVar("work_folders")
+
 
 class Folder:
     """A path on a Hadoop-compatible file system; `folder / "name"` descends into it."""
@@ -64,8 +68,13 @@ class Folder:
         try:
             yield draft
         finally:
-            file_system, path = draft._resolve()
-            file_system.delete(path, True)
+            draft._discard()
+
+    def _discard(self) -> None:
+        """Only for the uniquely named folders that `draft` and `work_folder` have just made."""
+        file_system, path = self._resolve()
+        file_system.delete(path, True)
+        file_system.cancelDeleteOnExit(path)
 
     def _resolve(self):
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
@@ -73,14 +82,32 @@ class Folder:
 
 
 def work_folder(spark: SparkSession, purpose: str) -> Folder:
-    """A new folder that every executor can reach, removed when the application ends."""
+    """A new folder that every executor can reach, removed at the latest when Spark ends."""
     folder = _shared_root(spark) / f"{purpose}-{uuid.uuid4().hex}"
     file_system, path = folder._resolve()
     file_system.mkdirs(path)
     file_system.deleteOnExit(path)
+    _work_folders.get([]).append(folder)
     return folder
 
 
+@contextmanager
+def tidy_up_after() -> Iterator[None]:
+    """Remove the working folders that a block or decorated job makes, once it has succeeded.
+
+    Without it a long session would keep the intermediate results of every job and micro-batch.
+    Nothing that outlives the block may still read from them.
+    """
+    made: list[Folder] = []
+    token = _work_folders.set(made)
+    try:
+        yield
+    finally:
+        _work_folders.reset(token)
+    for folder in made:
+        folder._discard()
+
+
 def _shared_root(spark: SparkSession) -> Folder:
     root = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if not root:

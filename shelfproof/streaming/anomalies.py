@@ -13,9 +13,9 @@ from shelfproof.plans.detection.detectors import FEATURES, PriceSets, examinable
 from shelfproof.settings import DEFAULT_SEED
 from shelfproof.sinks.batches import BatchTable
 from shelfproof.sinks.deliveries import Delivery, current_delivery, publish
-from shelfproof.storage import Folder
+from shelfproof.storage import Folder, tidy_up_after
 from shelfproof.streaming.runner import process_available
-from shelfproof.streaming.updates import arriving_updates, read_shop
+from shelfproof.streaming.updates import arriving_updates, shop_for_run
 
 
 def save_model(catalog: DataFrame, folder: str | Folder, seed: int = DEFAULT_SEED) -> Delivery:
@@ -43,6 +43,7 @@ def score_rows(rows: DataFrame, model: Delivery) -> DataFrame:
     )
 
 
+@tidy_up_after()
 def run_scoring(
     spark: SparkSession,
     input_folder: str,
@@ -58,7 +59,7 @@ def run_scoring(
     model = current_delivery(spark, output / "model")
     if model is None:
         model = save_model(read_catalog(spark, input_folder), output / "model")
-    shop = read_shop(spark, input_folder, files_per_batch)
+    shop = shop_for_run(spark, input_folder, files_per_batch)
 
     def score(updates: DataFrame, batch_id: int) -> None:
         scored = score_rows(enrich(updates, shop), model)

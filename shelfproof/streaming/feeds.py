@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,11 +15,13 @@ from shelfproof.plans.feeds import digest
 from shelfproof.plans.feeds.selection import PAGE_ORDER, Watch
 from shelfproof.settings import DEFAULT_FEED_POLICY, FeedPolicy
 from shelfproof.sinks.batches import BatchTable
-from shelfproof.sources.feeds import page_entries, parse_pages
+from shelfproof.sources.feeds import READABLE, page_entries, parse_pages, salvage_entries
 from shelfproof.sources.tables import read_table, stream_table
 from shelfproof.storage import Folder
 from shelfproof.streaming.runner import process_available
 
+logger = logging.getLogger(__name__)
+
 
 class DigestArchive:
     """What the digest job keeps in its folder.
@@ -77,7 +80,7 @@ def run_digest(
 
     def report(pages: DataFrame, batch_id: int) -> None:
         reported = archive.entries.read_between(0, batch_id - 1)
-        kept = _remembering(watch, reported).new_entries(page_entries(pages), PAGE_ORDER)
+        kept = _new_on_pages(_remembering(watch, reported), pages)
         archive.entries.append(kept.withColumn("day", utc_day(F.col("run_at"))), batch_id)
 
         days = pages.select(utc_day(F.col("run_at")).alias("day")).distinct()
@@ -85,6 +88,8 @@ def run_digest(
         blocks = digest.entry_blocks(of_those_days, watch.sources, PAGE_ORDER)
         digest.write_digests(blocks, pages.select("run_at"), policy, archive.digests)
         archive.pages.append(pages.drop("entries"), batch_id)
+        if failed := pages.where(F.col("status") != READABLE).count():
+            logger.warning("%d pages are dead or unreadable; see %s", failed, archive.pages.folder)
 
     arriving = stream_table(spark, input_folder, "feed_documents", files_per_batch)
     process_available(arriving, archive.folder, report, prepare=parse_pages)
@@ -106,12 +111,19 @@ def preview_digest(
     documents = read_table(spark, input_folder, "feed_documents")
     if done := archive.pages.read_between(0, last_done):
         documents = materialize(documents.join(done, "document_id", "left_anti"))
-    kept = watch.new_entries(page_entries(parse_pages(documents)), PAGE_ORDER)
-    blocks = digest.entry_blocks(kept, watch.sources, PAGE_ORDER)
-    paragraphs = digest.paragraphs(blocks, documents.select("run_at"), policy)
+    pages = materialize(parse_pages(documents))
+    blocks = digest.entry_blocks(_new_on_pages(watch, pages), watch.sources, PAGE_ORDER)
+    paragraphs = digest.paragraphs(blocks, pages.select("run_at"), policy)
     return paragraphs.orderBy("day", *digest.PARAGRAPH_ORDER).select("day", "text")
 
 
+def _new_on_pages(watch: Watch, pages: DataFrame) -> DataFrame:
+    entries = page_entries(pages)
+    if watch.policy.salvage:
+        entries = entries.unionByName(salvage_entries(pages).drop("complete"))
+    return watch.new_entries(entries, PAGE_ORDER)
+
+
 def _remembering(watch: Watch, reported: DataFrame | None) -> Watch:
     if reported is None:
         return watch

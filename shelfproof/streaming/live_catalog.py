@@ -11,9 +11,9 @@ from shelfproof.settings import DEFAULT_ASSUMPTIONS, Assumptions
 from shelfproof.sinks.batches import BatchTable
 from shelfproof.sinks.deliveries import current_delivery, publish
 from shelfproof.sources.tables import stream_table
-from shelfproof.storage import Folder
+from shelfproof.storage import Folder, tidy_up_after
 from shelfproof.streaming.runner import process_available
-from shelfproof.streaming.updates import read_shop
+from shelfproof.streaming.updates import shop_for_run
 
 BATCHES_PER_SNAPSHOT = 20
 
@@ -71,6 +71,7 @@ class LiveCatalog:
         )
 
 
+@tidy_up_after()
 def run_upsert(
     spark: SparkSession,
     input_folder: str,
@@ -87,7 +88,7 @@ def run_upsert(
     catalog = LiveCatalog(spark, output_folder)
     if not catalog.exists():
         catalog.create(read_catalog(spark, input_folder, assumptions))
-    shop = read_shop(spark, input_folder, files_per_batch)
+    shop = shop_for_run(spark, input_folder, files_per_batch)
 
     def latest(updates: DataFrame) -> DataFrame:
         return last_per_key(updates, "product_id", _RECENCY)

@@ -10,7 +10,11 @@ from shelfproof.streaming import anomalies, feeds, live_catalog, updates
 
 
 def erp_stream_corrections(spark: SparkSession, folder: str) -> DataFrame:
-    """The running register of the cells that cleaning changes in arriving ERP updates."""
+    """The running register of the cells that cleaning changes in arriving ERP updates.
+
+    One row per update and corrected column, by the rules of `erp_clean`. An update counts once,
+    however late or often it is delivered.
+    """
     tables = updates.run_corrections(spark, folder, work_folder(spark, "update-corrections"))
     return tables.register.read().select(
         "update_id",
@@ -25,34 +29,58 @@ def erp_stream_corrections(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def erp_stream_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether each arriving ERP update was blocked, raised a price alert, or passed."""
+    """Whether each arriving ERP update was blocked, raised a price alert, or passed.
+
+    One row per update, enriched and validated like a catalog row. Blocked ones go to a quarantine
+    table and all others to a sound one.
+    """
     tables = updates.run_quarantine(spark, folder, work_folder(spark, "update-quarantine"))
     routed = union_all(table.read() for table in tables)
     return routed.select("update_id", "product_id", "tier", "failed_columns")
 
 
 def price_alerts_daily_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """The running count of implausible prices entered in the ERP on each day."""
+    """The running count of implausible prices entered in the ERP on each day.
+
+    One row per UTC day of entry. A late update revises its own day, and a product counts once per
+    day in `suspect_products`.
+    """
     return updates.run_daily_alerts(spark, folder, work_folder(spark, "alerts")).read("daily")
 
 
 def catalog_stream_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """The catalog once all arrived ERP updates are merged into it."""
+    """The catalog once all arrived ERP updates are merged into it.
+
+    One row per product. The update entered last replaces the whole ERP row, whenever it arrived;
+    `last_update_id` is null where the extract still stands.
+    """
     return live_catalog.run_upsert(spark, folder, work_folder(spark, "live-catalog")).read()
 
 
 def forest_stream_scoring(spark: SparkSession, folder: str) -> DataFrame:
-    """How unusual each arriving ERP update looks to a forest learnt from the catalog."""
+    """How unusual each arriving ERP update looks to a forest learnt from the catalog.
+
+    One row per update of a listed product with usable prices. The model is saved once and never
+    refitted, so scores stay comparable. An alert blocks nothing.
+    """
     return anomalies.run_scoring(spark, folder, work_folder(spark, "update-scores")).read()
 
 
 def feed_stream_new_links(spark: SparkSession, folder: str) -> DataFrame:
-    """Each new relevant link among the arriving feed entries, once."""
+    """Each new relevant link among the arriving feed entries, once.
+
+    The links of `feed_collect`, however the stream is cut or restarted. Which of a link's entries
+    is reported depends on their arrival.
+    """
     return feeds.run_new_links(spark, folder, work_folder(spark, "new-links")).read()
 
 
 def feed_digest_run(spark: SparkSession, folder: str) -> DataFrame:
-    """Every entry that the weekly watch reports from the landed RSS and Atom pages."""
+    """Every entry that the weekly watch reports from the landed RSS and Atom pages.
+
+    One row per link, chosen as in `feed_collect`. The job behind it writes a digest for each run
+    date, notes dead feeds and remembers what it has reported.
+    """
     archive = feeds.run_digest(spark, folder, work_folder(spark, "watch"))
     return archive.entries.read().select(
         "link", "run_at", "axe", "source_name", "title", "entry_date", "summary", "score", "terms"

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfproof.operators.reuse import materialize
-from shelfproof.storage import Folder
+from shelfproof.storage import Folder, tidy_up_after
 
 logger = logging.getLogger(__name__)
 
@@ -56,10 +56,11 @@ def process_available(
 
     The prepared batch is written out and read back in the caller's session. It can then be used
     several times and gets adaptive execution, which Spark turns off inside a stateful stream.
-    After a failure the last batch comes again under the same id, so `handle` must be safe to repeat.
+    After a failure the last batch comes again under the same id, so `handle` must be repeatable.
     """
     spark = stream.sparkSession
 
+    @tidy_up_after()
     def process(rows: DataFrame, batch_id: int) -> None:
         handle(materialize(prepare(rows), spark), batch_id)
         logger.info("Finished batch %d of %s", batch_id, output)

@@ -18,14 +18,15 @@ from shelfproof.plans.catalog.build import (
     clean_products,
     corrections_register,
     enrich,
+    read_shop,
     suspect_price,
 )
 from shelfproof.plans.catalog.quality import validate_updates
 from shelfproof.settings import DEFAULT_ASSUMPTIONS, Assumptions
 from shelfproof.sinks.batches import BatchTable
 from shelfproof.sinks.deliveries import Delivery, current_delivery, publish
-from shelfproof.sources.tables import read_table, stream_table
-from shelfproof.storage import Folder
+from shelfproof.sources.tables import stream_table
+from shelfproof.storage import Folder, tidy_up_after
 from shelfproof.streaming.runner import first_arrivals, process_available
 
 
@@ -44,9 +45,9 @@ def arriving_updates(spark: SparkSession, folder: str, files_per_batch: int | No
     return first_arrivals(stream_table(spark, folder, "erp_updates", files_per_batch), "update_id")
 
 
-def read_shop(spark: SparkSession, folder: str, files_per_batch: int | None) -> Shop:
+def shop_for_run(spark: SparkSession, folder: str, files_per_batch: int | None) -> Shop:
     """The shop for one run of a job. If the run may take several batches, they share one copy."""
-    shop = Shop.of(*(read_table(spark, folder, name) for name in ("web_links", "web_posts")))
+    shop = read_shop(spark, folder)
     return shop.stored() if files_per_batch else shop
 
 
@@ -69,6 +70,7 @@ def run_corrections(
     return tables
 
 
+@tidy_up_after()
 def run_quarantine(
     spark: SparkSession,
     input_folder: str,
@@ -80,7 +82,7 @@ def run_quarantine(
     """Append each arriving update to the table `sound`, or with its reasons to `quarantine`."""
     output = Folder(spark, output_folder)
     tables = RoutedUpdates(BatchTable(output / "sound"), BatchTable(output / "quarantine"))
-    shop = read_shop(spark, input_folder, files_per_batch)
+    shop = shop_for_run(spark, input_folder, files_per_batch)
 
     def route(updates: DataFrame, batch_id: int) -> None:
         graded = materialize(validate_updates(enrich(updates, shop, assumptions), rules).graded())

@@ -84,6 +84,18 @@ def clipped(values: Sequence[float]) -> dict:
     }
 
 
+def shapiro_wilk(values: Sequence[float]) -> float:
+    """The statistic W from the explicit vector of Royston's weights."""
+    n, normal = len(values), statistics.NormalDist()
+    scores = np.array([normal.inv_cdf((rank - 0.375) / (n + 0.25)) for rank in range(1, n + 1)])
+    weights = scores / np.linalg.norm(scores)
+    weights[-1] += np.polyval([-2.706056, 4.434685, -2.071190, -0.147981, 0.221157, 0], n**-0.5)
+    weights[-2] += np.polyval([-3.582633, 5.682633, -1.752461, -0.293762, 0.042981, 0], n**-0.5)
+    weights[:2] = -weights[:-3:-1]
+    weights[2:-2] *= math.sqrt(1 - 2 * (weights[:2] ** 2).sum()) / np.linalg.norm(weights[2:-2])
+    return float(np.corrcoef(weights, sorted(values))[0, 1] ** 2)
+
+
 def log_loss(design: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> float:
     return np.logaddexp(0, np.where(labels, -1, 1) * (design @ weights)).mean()
 

@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 from shelfproof import build_session
 from tests.awkward import awkward_tables
-from tests.support import session_settings, write_tables
+from tests.support import CLUSTER_SETTINGS, session_settings, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -19,6 +19,8 @@ def spark() -> SparkSession:
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
+            # Nothing here runs long enough to repay the JVM's optimising compiler.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.ui.showConsoleProgress": "false",
         },
     )
@@ -28,14 +30,7 @@ def spark() -> SparkSession:
 
 @pytest.fixture
 def like_a_cluster(spark):
-    """Plans as large inputs get them, in a session whose clock is not on UTC."""
-    settings = {
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.shuffle.partitions": "4",
-        "spark.sql.session.timeZone": "America/Los_Angeles",
-    }
-    with session_settings(spark, settings):
+    with session_settings(spark, CLUSTER_SETTINGS):
         yield
 
 

@@ -22,6 +22,14 @@ from shelfproof.operators.reuse import constant_table
 from shelfproof.registry import sql_statement
 from shelfproof.sources.schemas import TABLES
 
+# Plans as large inputs get them, in a session whose clock is not on UTC.
+CLUSTER_SETTINGS = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.shuffle.partitions": "4",
+    "spark.sql.session.timeZone": "America/Los_Angeles",
+}
+
 _ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),

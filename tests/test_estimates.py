@@ -1,4 +1,4 @@
-"""Reports that SQL cannot state: sketches, samples, Q-Q points and calibrated bands."""
+"""Reports that SQL cannot state: sketches, samples, normality and calibrated bands."""
 
 import math
 from bisect import bisect_left, bisect_right
@@ -9,8 +9,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shelfproof.operators.distribution import qq_points
+from shelfproof.operators.normality import qq_points, shapiro_wilk
 from shelfproof.operators.profiling import key_cardinality
+from shelfproof.operators.reuse import constant_table
 from shelfproof.plans.catalog.build import read_catalog
 from shelfproof.plans.detection.queries import ratio_bounds_calibration
 from shelfproof.plans.intake.queries import key_cardinality_approx
@@ -88,7 +89,8 @@ def test_the_sample_resembles_its_population(spark, folder):
     for name in ("product_id", "prix_ht"):
         few, many = (sorted(row[name] for row in rows) for rows in (drawn.values(), population))
         for value in many:
-            assert abs(bisect_right(few, value) / size - bisect_right(many, value) / len(many)) < 0.1
+            share = bisect_right(many, value) / len(many)
+            assert abs(bisect_right(few, value) / size - share) < 0.1
 
 
 def test_the_sample_depends_on_the_seed_alone(spark, sample_folder):
@@ -117,12 +119,39 @@ def test_the_qq_line_needs_two_points(spark, count, has_line):
     assert (qq_points(values, "x", "id").first().slope is not None) == has_line
 
 
+def test_shapiro_wilk_gives_the_textbook_figures(spark, like_a_cluster):
+    # Miles per gallon of the 32 cars of the 1974 Motor Trend road tests, a standard example.
+    cars = [
+        *(21.0, 21.0, 22.8, 21.4, 18.7, 18.1, 14.3, 24.4, 22.8, 19.2, 17.8, 16.4, 17.3, 15.2),
+        *(10.4, 10.4, 14.7, 32.4, 30.4, 33.9, 21.5, 15.5, 15.2, 13.3, 19.2, 27.3, 26.0, 30.4),
+        *(15.8, 19.7, 15.0, 21.4),
+    ]
+    groups = {"cars": [*cars, None], "constant": [0.1] * 20, "few": cars[:4], "one": [1.0]}
+    rows = [(name, key, x) for name, values in groups.items() for key, x in enumerate(values)]
+    values = constant_table(spark, rows, "grp string, key int, x double")
+    found = by_key(shapiro_wilk(values, "x", "key", ["grp"]), "grp")
+    assert list(found.pop("cars").values())[1:] == pytest.approx([32, 0.94756, 0.1229], abs=5e-5)
+    assert [(row["w"], row["p_value"]) for row in found.values()] == [(None, None)] * 3
+
+
+def test_shapiro_wilk_of_all_prices(spark, folder):
+    scales = defaultdict(list)
+    for row in sql_rows(folder, "prices_by_basis"):
+        scales[row["basis"]].append(row["x"])
+    expected = [
+        {"basis": basis, "n": len(values), "w": brute_force.shapiro_wilk(values)}
+        for basis, values in scales.items()
+    ]
+    assert_same_rows(queries.price_shapiro_wilk(spark, folder).drop("p_value"), expected)
+
+
 def test_calibrated_bands(spark, folder):
     expected = []
     for family, products in families(folder).items():
         usable = [p for p in products if p["price"] > 0 and (p["purchase_price"] or 0) > 0]
         if usable:
-            fit = brute_force.clipped([math.log(p["prix_ht"] / p["purchase_price"]) for p in usable])
+            multiples = [p["prix_ht"] / p["purchase_price"] for p in usable]
+            fit = brute_force.clipped([math.log(multiple) for multiple in multiples])
             low, high = (
                 None if fit["std"] is None else math.exp(fit["mean"] + side * fit["std"])
                 for side in (-3, 3)

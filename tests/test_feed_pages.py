@@ -7,7 +7,7 @@ from xml.etree import ElementTree
 import pytest
 
 from shelfproof.plans.feeds import jobs, queries
-from tests.support import assert_same_rows, by_key, rows_of, table_rows, utc, write_tables
+from tests.support import by_key, rows_of, table_rows, utc, write_tables
 
 RUN = utc("2025-12-01T08:00")
 FIELDS = ("title", "link", "published_at", "updated_at", "summary")
@@ -49,7 +49,7 @@ def test_both_formats(spark, tmp_path):
             "<p>A & B</item></description></p>",
         ),
         (None, "https://news.example/2", None, None, ""),
-        (None, "https://news.example/3", None, utc("2025-11-30T15:00"), "<b>bold\N{NO-BREAK SPACE}"),
+        (None, "https://news.example/3", None, utc("2025-11-30T15:00"), "<b>bold\xa0"),
         (None,) * 5,
     ]
 
@@ -86,7 +86,8 @@ def test_generated_pages_against_the_standard_library(spark, larger_folder):
         return texts.get("title"), link, *dates, texts.get("summary")
 
     expected = []
-    for _, page in sorted(by_key(table_rows(larger_folder, "feed_documents"), "document_id").items()):
+    pages = by_key(table_rows(larger_folder, "feed_documents"), "document_id")
+    for _, page in sorted(pages.items()):
         try:
             root = ElementTree.fromstring(page["body"] or "")
         except ElementTree.ParseError:
@@ -113,7 +114,8 @@ def test_a_page_cut_anywhere_yields_only_true_values(spark, tmp_path):
 @pytest.mark.parametrize("summary", ["a < b & c", "word <b>&</b> " * 20_000 + "end"], ids=len)
 def test_unescaped_characters_are_mended(spark, tmp_path, summary):
     rss = (
-        "<rss><channel><item><title>R&D\x0c &amp; more</title><link>https://news.example/?a&b</link>"
+        "<rss><channel><item><title>R&D\x0c &amp; more</title>"
+        "<link>https://news.example/?a&b</link>"
         f"<description>{summary}</description></item></channel></rss>"
     )
     atom = '<feed><entry><link href="https://news.example/?c&d"/><title>T</title></entry></feed>'

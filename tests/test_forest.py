@@ -5,14 +5,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfproof.operators.forest import fit_forests, with_forest_score
-from shelfproof.operators.reuse import constant_table
+from shelfproof.operators.reuse import constant_table, materialize
 from shelfproof.plans.detection import queries
 from tests import brute_force
 from tests.support import by_key, rows_of, sql_rows
 
 
 def scores_of(frame, **shape):
-    scored = with_forest_score(frame, fit_forests(frame, ["x", "y"], "key", **shape), ["x", "y"])
+    forests = materialize(fit_forests(frame, ["x", "y"], "key", **shape))
+    scored = with_forest_score(frame, forests, ["x", "y"])
     return {(row["seed"], row["key"]): row["score"] for row in rows_of(scored)}
 
 
@@ -52,6 +53,22 @@ def test_scores_depend_on_the_seed_but_not_on_the_split(spark):
     assert scores[1, 3000] == scores[1, 3001] > np.quantile(list(scores.values()), 0.99)
 
 
+def test_a_score_sums_the_one_leaf_of_each_tree_that_holds_the_point(spark):
+    # Evenly spread points give trees of well over 64 leaves, which take several words of bits.
+    square = np.random.default_rng(2).random((600, 2))
+    frame = points(spark, [(1, key, *at) for key, at in enumerate(square.tolist())])
+    leaves = rows_of(fit_forests(frame, ["x", "y"], "key", trees=60))
+    tree, low, high, path = (
+        np.array([leaf[name] for leaf in leaves]) for name in ("tree", "low", "high", "path")
+    )
+    assert np.bincount(tree).max() > 64
+    scores = scores_of(frame, trees=60)
+    for key, at in enumerate(square):
+        holds = ((low < at) & (at <= high)).all(axis=1)
+        assert sorted(tree[holds]) == list(range(60))
+        assert scores[1, key] == pytest.approx(2 ** -path[holds].sum(), rel=1e-12)
+
+
 def test_rows_that_cannot_be_told_apart_get_the_neutral_score(spark):
     frame = points(spark, [(1, 0, 5.0, 5.0), *((2, key, 1.0, 1.0) for key in range(40))])
     assert list(scores_of(frame).values()) == pytest.approx([0.5] * 41)

@@ -9,12 +9,15 @@ from shelfproof.operators.joins import CardinalityError
 from shelfproof.operators.reuse import materialize
 from shelfproof.operators.validation import ValidationError
 from shelfproof.plans.catalog import jobs
-from shelfproof.plans.catalog.build import enrich
+from shelfproof.plans.catalog.acceptance import acceptance_report
+from shelfproof.plans.catalog.build import corrections_register, enrich, read_catalog
 from shelfproof.plans.intake.jobs import run_staging
-from shelfproof.registry import named_queries
+from shelfproof.plans.reports.jobs import monthly_reports, run_reports
+from shelfproof.registry import named_queries, sql_statements
 from shelfproof.sinks.deliveries import current_delivery, publish
+from shelfproof.sources.tables import read_table
 from shelfproof.storage import SHARED_FOLDER_SETTING, Folder
-from tests.support import assert_same_rows, by_key, rows_of, write_tables
+from tests.support import assert_same_rows, by_key, rows_of, sql_rows, write_tables
 
 RIVAL_POST = ("a", 99.0, "wine", "product")
 
@@ -82,6 +85,8 @@ def test_publication_is_replaced_only_by_a_run_that_passes(spark, shop, out):
     journal = jobs.run_publication(spark, shop, out, draws=2).read("journal").first()
     assert (journal.coverage, journal.ratio_max, journal.draws) == (0.6667, 3.0, 2)
     assert sizes() == (1, [2, 1, 3, 1, 7])
+    unmet = current_delivery(spark, out).read("acceptance").where("NOT met")
+    assert all(name.startswith("price_rule") for name in by_key(unmet, "criterion"))
     jobs.run_publication(spark, shop, out, draws=2)
     assert sizes() == (2, [2, 1, 3, 1, 7])
 
@@ -94,6 +99,35 @@ def test_publication_is_replaced_only_by_a_run_that_passes(spark, shop, out):
     assert sizes() == (2, [2, 1, 3, 1, 7])
 
 
+def test_acceptance_notices_a_delivery_that_was_tampered_with(spark, shop):
+    products, catalog = read_table(spark, shop, "erp_products"), read_catalog(spark, shop)
+    report = acceptance_report(
+        products,
+        sound=catalog.where("product_id < 3").withColumn("stock_status", F.lit("outofstock")),
+        quarantine=catalog.where("product_id = 2"),
+        register=corrections_register(products).where("product_id = 1"),
+        ranking=spark.sql("SELECT 'ratio_rule' AS method, 0.8d AS recall_mean, 0d AS fp_mean"),
+    )
+    assert {row["criterion"]: row["measured"] for row in rows_of(report.where("NOT met"))} == {
+        "products_not_delivered_once": 2,
+        "inconsistent_statuses": 2,
+        "markups_beyond_limit": 1,
+        "changes_not_in_register": 2,
+        "price_rule_recall": 0.8,
+    }
+
+
+def test_the_reports_of_one_delivery_equal_their_statements(spark, sample_folder, out):
+    delivery = run_reports(spark, sample_folder, out)
+    assert set(delivery.table_names()) == monthly_reports().keys() <= named_queries().keys()
+    for name in monthly_reports().keys() & sql_statements().keys():
+        table = delivery.read(name).drop("old_label", "new_label")
+        assert_same_rows(table, sql_rows(sample_folder, name))
+    headlines = by_key(delivery.read("kpi_restatement"), "indicator")
+    assert headlines["revenue"]["new_label"].endswith(" k€")
+    assert headlines["price_alerts"]["new_label"].isdecimal()
+
+
 def test_a_legacy_export_replaces_the_last_and_multiplies_products(spark, shop, out):
     jobs.run_legacy_export(spark, shop, out)
     write_tables(shop, web_posts=[RIVAL_POST])
@@ -135,6 +169,15 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert shared.removeprefix("file:") in file
 
 
+def test_a_job_removes_its_own_intermediate_results_and_no_others(spark, shop, out):
+    kept = materialize(spark.range(3))
+    shared = Folder(spark, kept.inputFiles()[0].partition("/step-")[0])
+    before = shared.names()
+    delivery = jobs.run_build(spark, shop, out)
+    assert shared.names() == before
+    assert (kept.count(), delivery.read("catalog").count()) == (3, 3)
+
+
 def test_the_command_line_runs_jobs_and_reports_refusals(spark, shop, out, tmp_path, capsys):
     assert main(["build", shop, out, "--vat-rate", "0.5"]) == 0
     catalog = current_delivery(spark, out).read("catalog")
@@ -153,6 +196,10 @@ def test_the_command_line_lists_and_shows_queries(spark, shop, capsys):
     assert len(capsys.readouterr().out.splitlines()) == len(named_queries())
     main(["query", "revenue_vat_bridge", shop])
     assert "excl_tax" in capsys.readouterr().out
+    main(["describe", "revenue_vat_bridge"])
+    assert "tax" in capsys.readouterr().out
+    main(["sql", shop, "SELECT sum(ca_ht) FROM catalog JOIN web_links USING (product_id)"])
+    assert "110.0" in capsys.readouterr().out
 
 
 @pytest.mark.parametrize("command", [[], *([name] for name in JOBS)], ids=str)

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from shelfproof.operators.joins import CardinalityError, JoinPromise, with_figures
+from shelfproof.operators.joins import CardinalityError, JoinPromise, lookup, with_figures
 from shelfproof.operators.reuse import constant_table, pin
 from shelfproof.plans.catalog.build import Extracts, build_catalog, read_catalog
 from shelfproof.plans.reports.revenue import vat_bridge
@@ -57,6 +57,15 @@ def test_a_sku_shared_by_a_third_of_the_products_is_split_between_tasks(spark):
         assert catalog.dropna().count() == 60_000
 
 
+def test_rows_without_a_key_are_spread_over_all_tasks(spark, like_a_cluster):
+    rows = spark.range(400).selectExpr("id", "IF(id = 0, 'a', NULL) AS code")
+    table = constant_table(spark, [("a", 1), (None, 2)], "code string, found int")
+    joined = lookup(rows, table, ["code"], spread_nulls_by="id")
+    placed = rows_of(joined.withColumn("task", F.spark_partition_id()))
+    assert [row["found"] for row in placed if row["found"]] == [1]
+    assert len({row["task"] for row in placed if row["code"] is None}) == 4
+
+
 @pytest.mark.parametrize(("max_rows", "broadcast"), [(50, True), (49, False)])
 def test_figures_are_broadcast_only_when_they_prove_few(spark, like_a_cluster, max_rows, broadcast):
     joined = spark.range(500).join(pin(spark.range(50), max_rows), "id")

@@ -8,6 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from shelfproof.operators import concentration
+from shelfproof.operators.bands import values_spanning
 from shelfproof.operators.quantiles import exact_quantiles
 from shelfproof.operators.ranking import with_mean_rank, with_rank, with_running_totals
 from shelfproof.operators.reuse import constant_table
@@ -41,9 +42,8 @@ def sold(spark, revenues):
 def test_rank_equals_a_window(skewed, by):
     order = [F.desc("x"), "key"]
     window = Window.partitionBy(*by)
-    expected = skewed.withColumns(
-        {"rang": F.row_number().over(window.orderBy(*order)), "group_size": F.count("*").over(window)}
-    )
+    rank = F.row_number().over(window.orderBy(*order))
+    expected = skewed.withColumns({"rang": rank, "group_size": F.count("*").over(window)})
     assert_same_rows(with_rank(skewed, order, by), expected)
 
 
@@ -83,6 +83,36 @@ def test_quantiles_equal_numpy(skewed):
     assert_same_rows(exact_quantiles(skewed, "x", wanted, ["grp"]), expected)
 
 
+def test_quantiles_across_zero_and_the_whole_range_of_doubles(spark):
+    values = [-1e300, -2.0, -5e-324, -0.0, 0.0, 5e-324, 1e-300, 1.0, 1.0 + 2**-52, 1e300]
+    wanted = {f"p{place}": place / 9 for place in range(10)}
+    found = exact_quantiles(constant_table(spark, zip(values), "x double"), "x", wanted).first()
+    assert list(found) == values
+
+
+@pytest.mark.parametrize("descending", [False, True])
+def test_a_full_band_is_divided_until_it_fits_a_task(spark, descending):
+    random = np.random.default_rng(4)
+    # Ever tighter clusters around one frequent value, which all start in the same band.
+    offsets = [random.uniform(-width, width, 300) for width in (1e-4, 1e-9, 1e-14, 0)]
+    values = sorted((7 + np.concatenate(offsets)).tolist(), reverse=descending)
+    places = [0, 200, 400, 600, 1199]
+    holds = F.expr(" OR ".join(f"(rows_before <= {at} AND {at} < rows_through)" for at in places))
+    frame = constant_table(spark, zip(values), "x double")
+    expected = [
+        {
+            "x": x,
+            "rows_before": values.index(x),
+            "rows_through": values.index(x) + values.count(x),
+            "rows_total": len(values),
+            "amount_before": float(sum(values[: values.index(x)])),
+        }
+        for x in {values[place] for place in places}
+    ]
+    found = values_spanning(frame, "x", holds, descending=descending, band_rows=50)
+    assert_same_rows(found.select(*expected[0]), expected)
+
+
 def test_pareto_shares_are_of_the_whole_catalog(spark):
     curve = by_key(revenue.pareto_curve(sold(spark, [20, 100, 0, 50, -5, 30])), "rang")
     assert [curve[rank]["part_cumulee"] for rank in sorted(curve)] == [0.5, 0.75, 0.9, 1.0]

@@ -81,7 +81,9 @@ def test_daily_alerts(interrupted, awkward_folder, crash_after):
 
 @pytest.mark.parametrize("crash_after", ["changes/batch_id=1", "snapshots/v000002"])
 def test_upsert(interrupted, awkward_folder, crash_after):
-    stored = interrupted(live_catalog.run_upsert, "erp_updates", crash_after, batches_per_snapshot=2)
+    stored = interrupted(
+        live_catalog.run_upsert, "erp_updates", crash_after, batches_per_snapshot=2
+    )
     assert_as_in_sql(stored.read(), awkward_folder, "catalog_stream_upsert")
 
 
@@ -132,7 +134,9 @@ class TestDigestJob:
     @staticmethod
     def page(key, source, day, *items):
         date = "<pubDate>30 Nov 2025 12:00 GMT</pubDate>"
-        listed = (f"<item><title>{title}</title><link>{link}</link>{date}</item>" for link, title in items)
+        listed = (
+            f"<item><title>{title}</title><link>{link}</link>{date}</item>" for link, title in items
+        )
         return key, source, utc(day), f"<rss><channel>{''.join(listed)}</channel></rss>"
 
     @pytest.fixture
@@ -176,10 +180,11 @@ class TestDigestJob:
 
     def test_late_pages_join_the_digest_of_their_day(self, spark, tmp_path, weeks):
         seen = [("old", utc("2025-01-01"))]
-        folder = write_tables(tmp_path / "in", **self.FEEDS, feed_documents=weeks[0], seen_links=seen)
-        feeds.run_digest(spark, folder, tmp_path / "out")
+        folder = write_tables(tmp_path / "in", **self.FEEDS, seen_links=seen)
+        feeds.run_digest(spark, write_tables(folder, feed_documents=weeks[0]), tmp_path / "out")
         late = self.page(7, 2, "2025-12-01", ("c", "ledger"), ("old", "audit"))
-        archive = feeds.run_digest(spark, write_tables(folder, feed_documents=[late]), tmp_path / "out")
+        write_tables(folder, feed_documents=[late])
+        archive = feeds.run_digest(spark, folder, tmp_path / "out")
         text = self.text(archive, "2025-12-01")
         assert all(part in text for part in ("**2**", "(a)", "(c)"))
 
@@ -196,3 +201,25 @@ class TestDigestJob:
         shown = capsys.readouterr().out
         assert [part in shown for part in ("(b)", "(stale)", "(a)", "01/12")] == [1, 1, 0, 0]
         assert sorted(out.rglob("*")) == stored
+
+    @pytest.mark.parametrize("salvage", [False, True])
+    def test_pages_may_land_as_loose_files(self, spark, like_a_cluster, tmp_path, salvage):
+        folder = write_tables(tmp_path / "in", **self.FEEDS)
+        day = Path(folder, "feed_documents.xml", "2025-12-01")
+        day.mkdir(parents=True)
+
+        def body(link):
+            return self.page(0, 0, "2025-12-01", (link, "audit d'été"))[-1]
+
+        (day / "1.xml").write_bytes(body("a").encode("utf-8-sig"))
+        (day / "2-second page.xml").write_bytes(body("b").encode("latin-1"))
+        (day / "2-cut.xml").write_bytes(body("c").encode()[:-12])
+        (day / "notes.xml").write_bytes(body("not a page").encode())
+
+        policy, out = FeedPolicy(salvage=salvage), tmp_path / "out"
+        shown = feeds.preview_digest(spark, folder, out, policy).where("text LIKE '###%'").count()
+        entries = by_key(feeds.run_digest(spark, folder, out, policy).entries.read(), "link")
+        assert sorted(entries) == (["a", "b", "c"] if salvage else ["a", "b"])
+        assert shown == len(entries)
+        found = {(entry["title"], entry["run_at"]) for entry in entries.values()}
+        assert found == {("audit d'été", utc("2025-12-01"))}

@@ -54,7 +54,13 @@ def join_groups(
 ) -> DataFrame:
     """Join rows to a table about their groups. As in `groupBy`, null is a key like any other."""
     keys = {name: f"_group_{name}" for name in by}
-    same = [F.col(mine).eqNullSafe(F.col(theirs)) for mine, theirs in keys.items()]
+    # A null-safe key is twice as slow to look up, so it is used only where a group may be null.
+    same = [
+        F.col(mine).eqNullSafe(F.col(theirs))
+        if groups.schema[mine].nullable
+        else F.col(mine) == F.col(theirs)
+        for mine, theirs in keys.items()
+    ]
     return rows.join(groups.withColumnsRenamed(keys), same, how).drop(*keys.values())
 
 

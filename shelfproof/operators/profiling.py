@@ -11,6 +11,7 @@ from shelfproof.operators.reshape import as_rows
 
 # A sketch of 2**16 hashes estimates a number of different values to about 0.4%.
 _SKETCH_BITS = 16
+_DIGEST_LENGTH = 64
 
 
 def column_profile(frame: DataFrame) -> DataFrame:
@@ -19,7 +20,7 @@ def column_profile(frame: DataFrame) -> DataFrame:
     counts = frame.agg(
         F.count("*").alias("row_count"),
         F.array(*map(F.count, values.values())).alias("filled"),
-        F.array(*map(F.count_distinct, values.values())).alias("different"),
+        F.array(*(F.count_distinct(_compact(frame, name)) for name in values)).alias("different"),
     )
     rows = F.col("row_count")
 
@@ -64,6 +65,13 @@ def key_cardinality(frame: DataFrame, key: str) -> DataFrame:
     )
 
 
+def _compact(frame: DataFrame, name: str) -> Column:
+    """A value as it is shuffled: a long text is represented by the SHA-256 of all of it."""
+    if dict(frame.dtypes)[name] != "string":
+        return _present(frame, name)
+    return F.when(F.octet_length(name) < _DIGEST_LENGTH, F.col(name)).otherwise(F.sha2(name, 256))
+
+
 def _present(frame: DataFrame, name: str) -> Column:
     floating = dict(frame.dtypes)[name] in ("float", "double")
     return F.when(~F.isnan(name), F.col(name)) if floating else F.col(name)

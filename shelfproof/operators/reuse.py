@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from shelfproof.storage import work_folder
 
@@ -32,7 +32,11 @@ def pin(frame: DataFrame, max_rows: int = SMALL_ROWS) -> DataFrame:
     head = frame.limit(max_rows + 1).toArrow()
     if head.num_rows > max_rows:
         return materialize(frame)
-    return F.broadcast(frame.sparkSession.createDataFrame(head, frame.schema))
+    fields = [
+        StructField(field.name, field.dataType, nullable=values.null_count > 0)
+        for field, values in zip(frame.schema, head.columns)
+    ]
+    return F.broadcast(frame.sparkSession.createDataFrame(head, StructType(fields)))
 
 
 def spread(frame: DataFrame) -> DataFrame:

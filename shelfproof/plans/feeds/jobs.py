@@ -52,5 +52,5 @@ def run_seen_links_merge(
     watch = Watch.read(spark, input_folder, policy)
     if previous := current_delivery(spark, output_folder):
         watch = replace(watch, seen=previous.read("seen_links"))
-    kept = watch.new_entries(spread(read_table(spark, input_folder, "feed_entries")))
+    kept = watch.new_entries(spread(read_table(spark, input_folder, "feed_entries")), shown=())
     return publish(spark, output_folder, {"seen_links": watch.remember(kept, limit)})

@@ -69,12 +69,10 @@ def feed_collect(spark: SparkSession, folder: str) -> DataFrame:
     One row per link, for its first entry that is undated or at most seven days old and reaches its
     theme's threshold. Links reported before are left out.
     """
-    shown = ["source_id", "axe", "title", "entry_date", "score"]
-    kept = Watch.read(spark, folder).new_entries(_entries(spark, folder))
-    ranked = with_rank(
-        kept.select("link", "entry_id", "run_at", *shown), selection.reading_order(), ["run_at"]
-    )
-    return ranked.select("link", "entry_id", "run_at", "rang", *shown)
+    shown = ["axe", "title", "entry_date", "score"]
+    kept = Watch.read(spark, folder).new_entries(_entries(spark, folder), shown=shown)
+    ranked = with_rank(kept, selection.reading_order(), ["run_at"])
+    return ranked.select("link", "entry_id", "run_at", "rang", "source_id", *shown)
 
 
 def feed_digest_markdown(spark: SparkSession, folder: str) -> DataFrame:

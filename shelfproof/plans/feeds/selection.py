@@ -25,6 +25,8 @@ REMEMBERED_LINKS = 5_000
 LISTING_ORDER = ("entry_id",)
 PAGE_ORDER = ("document_id", "entry_no")
 
+DIGEST_COLUMNS = ("axe", "source_name", "title", "entry_date", "summary", "score", "terms")
+
 
 def with_clean_summary(entries: DataFrame) -> DataFrame:
     """Replace the HTML `summary` by a short plain text, and tell whether it was `truncated`."""
@@ -82,10 +84,17 @@ class Watch:
         candidates = self._placed(entries).where(_has_link() & self._is_recent())
         return with_scores(candidates, self.dictionary).where(self._is_relevant())
 
-    def new_entries(self, entries: DataFrame, order: Sequence[str] = LISTING_ORDER) -> DataFrame:
-        """The first eligible entry of each unreported link. A rejected one blocks no later one."""
+    def new_entries(
+        self,
+        entries: DataFrame,
+        order: Sequence[str] = LISTING_ORDER,
+        shown: Sequence[str] = DIGEST_COLUMNS,
+    ) -> DataFrame:
+        """The first eligible entry of each unreported link. A rejected one blocks no later one.
+
+        Only the link, what tells its arrival and the `shown` columns go through the shuffle.
+        """
         arrival = ["run_at", "source_id", *order]
-        shown = ["axe", "source_name", "title", "entry_date", "summary", "score", "terms"]
         eligible = self.eligible(entries).select("link", *arrival, *shown)
         return first_per_key(eligible, "link", arrival).join(self.seen, "link", "left_anti")
 

@@ -52,7 +52,8 @@ def run_new_links(
     watch = Watch.read(spark, input_folder, policy)
 
     def select(entries: DataFrame) -> DataFrame:
-        return watch.new_entries(spread(entries)).select("link", "entry_id", "run_at", "score")
+        kept = watch.new_entries(spread(entries), shown=["score"])
+        return kept.select("link", "entry_id", "run_at", "score")
 
     def report(kept: DataFrame, batch_id: int) -> None:
         if reported := links.read_between(0, batch_id - 1):
@@ -83,12 +84,15 @@ def run_digest(
         kept = _new_on_pages(_remembering(watch, reported), pages)
         archive.entries.append(kept.withColumn("day", utc_day(F.col("run_at"))), batch_id)
 
-        days = pages.select(utc_day(F.col("run_at")).alias("day")).distinct()
-        of_those_days = archive.entries.read().join(days, "day", "left_semi").drop("day")
+        days = pages.select(utc_day(F.col("run_at")).alias("day"), "status")
+        first_day, failed = days.agg(F.min("day"), F.count_if(F.col("status") != READABLE)).first()
+        # The constant lets the scan skip the files of all earlier days.
+        recent = archive.entries.read().where(F.col("day") >= first_day)
+        of_those_days = recent.join(days.select("day").distinct(), "day", "left_semi").drop("day")
         blocks = digest.entry_blocks(of_those_days, watch.sources, PAGE_ORDER)
         digest.write_digests(blocks, pages.select("run_at"), policy, archive.digests)
         archive.pages.append(pages.drop("entries"), batch_id)
-        if failed := pages.where(F.col("status") != READABLE).count():
+        if failed:
             logger.warning("%d pages are dead or unreadable; see %s", failed, archive.pages.folder)
 
     arriving = stream_table(spark, input_folder, "feed_documents", files_per_batch)

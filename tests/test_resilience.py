@@ -15,14 +15,14 @@ SECONDS_BETWEEN_LOSSES = 1.0
 @contextmanager
 def losing_shuffle_output(spark) -> Iterator[None]:
     """Make Spark forget all map output again and again, so that it has to repeat those stages."""
-    tracker, finished = spark.sparkContext._jsc.sc().env().mapOutputTracker(), Event()
+    environment, finished = spark.sparkContext._jsc.sc().env(), Event()
 
     def forget() -> None:
         # Spark gives up on a stage after four failures in a row.
         for _ in range(3):
             if finished.wait(SECONDS_BETWEEN_LOSSES):
                 return
-            tracker.removeOutputsOnExecutor("driver")
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
 
     saboteur = Thread(target=forget)
     saboteur.start()

@@ -11,11 +11,12 @@ from shelfproof import FeedPolicy
 from shelfproof.cli import main
 from shelfproof.plans.detection.queries import isolation_forest_outliers
 from shelfproof.plans.feeds.digest import NO_ENTRIES
+from shelfproof.plans.feeds.queries import feed_parse_documents
 from shelfproof.sinks.documents import document_parts
 from shelfproof.storage import Folder
 from shelfproof.streaming import anomalies, feeds, live_catalog, queries, updates
 from tests.awkward import awkward_tables
-from tests.support import assert_same_rows, by_key, rows_of, sql_rows, utc, write_tables
+from tests.support import assert_same_rows, by_key, rows_of, sql_rows, table_rows, utc, write_tables
 
 
 @contextmanager
@@ -123,6 +124,25 @@ def test_a_forest_of_no_products_scores_no_update(spark, tmp_path):
     assert rows_of(queries.forest_stream_scoring(spark, folder)) == []
 
 
+def test_the_watch_reports_what_sql_selects_from_the_parsed_pages(spark, larger_folder, tmp_path):
+    parsed = rows_of(feed_parse_documents(spark, larger_folder).orderBy("document_id", "entry_no"))
+    static = ("feed_sources", "feed_terms", "seen_links")
+    folder = write_tables(
+        tmp_path,
+        feed_entries=[{**entry, "entry_id": key} for key, entry in enumerate(parsed)],
+        **{name: table_rows(larger_folder, name) for name in static},
+    )
+    judged = by_key(sql_rows(folder, "judged_entries"), "entry_id")
+    kept = [judged[row["entry_id"]] for row in sql_rows(folder, "feed_collect")]
+    reported = queries.feed_digest_run(spark, larger_folder)
+    assert len(kept) > 100
+    assert_same_rows(reported, [{name: row[name] for name in reported.columns} for row in kept])
+
+
+def test_the_watch_runs_without_any_page(spark, empty_folder):
+    assert rows_of(queries.feed_digest_run(spark, empty_folder)) == []
+
+
 class TestDigestJob:
     """Three weekly runs over pages that are made up for the test."""
 

@@ -1,6 +1,10 @@
 """Landed Excel files. Their content, and the damage done to some, is made up for the tests."""
 
 import csv
+import html
+import io
+import re
+import zipfile
 from random import Random
 
 import pytest
@@ -85,6 +89,32 @@ def test_every_counted_row_is_ingested(spark, sample_folder):
     assert queries.workbook_ingest(spark, sample_folder).count() == counted > 0
 
 
+def test_generated_workbooks_against_a_reading_by_patterns(spark, larger_folder, tmp_path):
+    def cells_of(content):
+        with zipfile.ZipFile(io.BytesIO(content)) as package:
+            xml = "".join(package.read(name).decode() for name in package.namelist())
+        shared = re.findall(r"<si>(.*?)</si>", xml)
+        for column, row, kind, inner in re.findall(r'<c r="([A-Z]+)(\d+)"([^>/]*)>(.*?)</c>', xml):
+            text = re.sub("<[^>]+>", "", inner)
+            text = re.sub("<[^>]+>", "", shared[int(text)]) if 't="s"' in kind else text
+            yield int(row), column, html.unescape(text)
+
+    typed = {}
+    for file in table_rows(larger_folder, "erp_workbooks"):
+        if zipfile.is_zipfile(io.BytesIO(file["content"] or b"")):
+            cells = list(cells_of(file["content"]))
+            header = {column: text for row, column, text in cells if row == 1}
+            for row, column, text in cells[len(header) :]:
+                typed.setdefault(file["file_id"] * 10_000 + row, {})[header[column]] = text
+    staged = [{"row_id": key, **cells} for key, cells in typed.items()]
+    expected = sql_rows(write_tables(tmp_path, erp_staging=staged), "staging_type_coercion")
+    found = queries.workbook_ingest(spark, larger_folder).selectExpr(
+        "file_id * 10000 + sheet_row AS row_id", *HEADER
+    )
+    assert len(expected) > 1_000
+    assert_same_rows(found, [{name: row[name] for name in found.columns} for row in expected])
+
+
 def test_a_folder_of_loose_files(spark, tmp_path):
     inbox = tmp_path / "inbox"
     (inbox / "late").mkdir(parents=True)

@@ -21,7 +21,7 @@ from shelfproof.plans.intake import jobs as intake_jobs
 from shelfproof.plans.reports import jobs as report_jobs
 from shelfproof.registry import named_queries, register_views
 from shelfproof.session import build_session
-from shelfproof.settings import Assumptions, FeedPolicy
+from shelfproof.settings import Assumptions, FeedPolicy, ParameterError
 from shelfproof.sinks.deliveries import current_delivery, publish, publish_csv
 from shelfproof.streaming import anomalies, feeds, live_catalog, updates
 
@@ -62,7 +62,7 @@ _COUNTS = {
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command. Returns 1 if a check refused the data."""
+    """Run one command. Returns 1 if a check refused the data, and 2 if it was called wrongly."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
@@ -71,6 +71,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
     except (CardinalityError, ValidationError) as refusal:
         print(f"refused: {refusal}", file=sys.stderr)
         return 1
+    except (FileNotFoundError, ParameterError) as mistake:
+        print(f"error: {mistake}", file=sys.stderr)
+        return 2
     return 0
 
 
@@ -172,7 +175,7 @@ def _to_csv(options: argparse.Namespace) -> None:
     """Publish a CSV copy of a job's current delivery."""
     delivery = current_delivery(_session(), options.delivery_folder)
     if delivery is None:
-        sys.exit(f"{options.delivery_folder} holds no delivery")
+        raise FileNotFoundError(f"{options.delivery_folder} holds no delivery")
     publish_csv(delivery, options.output_folder)
 
 

@@ -15,6 +15,7 @@ from shelfproof.operators.reuse import pin
 
 RELATIONS = ("one_to_one", "many_to_one", "one_to_many", "many_to_many")
 EXAMPLE_KEYS = 10
+BROADCAST_KEYS = 200_000
 
 
 class CardinalityError(ValueError):
@@ -49,6 +50,19 @@ def lookup(
     return joined.drop(*renamed.values())
 
 
+def narrowed(
+    table: DataFrame, rows: DataFrame, on: Sequence[str], max_keys: int = BROADCAST_KEYS
+) -> DataFrame:
+    """Those rows of `table` that can match `rows`, if these prove few; otherwise all of `table`.
+
+    Spark cannot broadcast the left side of an outer or anti join, so a small batch would shuffle
+    all of a large table. Narrowed first, that table is only scanned. `rows` should be stored.
+    """
+    if rows.count() > max_keys:
+        return table
+    return table.join(F.broadcast(rows.select(*on)), list(on), "left_semi")
+
+
 def join_groups(
     rows: DataFrame, groups: DataFrame, by: Sequence[str], how: str = "inner"
 ) -> DataFrame:

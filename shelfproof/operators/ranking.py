@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfproof.operators.joins import join_groups
-from shelfproof.operators.reuse import materialize, pin, shuffle_tasks
+from shelfproof.operators.reuse import materialize, pin, parallel_tasks
 
 Order = Sequence[Column | str]
 
@@ -48,7 +48,7 @@ def with_running_totals(
     slices = pin(accumulate(sums, ["_slice"], amounts, by).drop(*amounts))
     # Hashing would send several slices to one task and none to others.
     placed = join_groups(rows, slices, ["_slice", *by]).repartitionById(
-        shuffle_tasks(frame.sparkSession), F.col("_slice")
+        parallel_tasks(frame.sparkSession), F.col("_slice")
     )
     return continue_totals(placed, order, amounts, ["_slice", *by]).drop("_slice")
 
@@ -56,10 +56,10 @@ def with_running_totals(
 def first_rows(frame: DataFrame, order: Order, count: int) -> DataFrame:
     """The first `count` rows in `order`.
 
-    Every task hands its own best to a single last one. They are as many as in a shuffle, not one
-    per input split, so what that last task receives does not grow with the input.
+    Every task hands its own best to a single last one. Their number follows the cluster, not the
+    input's splits, so what that last task receives does not grow with the input.
     """
-    return frame.coalesce(shuffle_tasks(frame.sparkSession)).orderBy(*order).limit(count)
+    return frame.coalesce(parallel_tasks(frame.sparkSession)).orderBy(*order).limit(count)
 
 
 def top_rows(frame: DataFrame, order: Order, count: int) -> DataFrame:

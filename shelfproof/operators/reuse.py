@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
+from shelfproof.session import SHUFFLE_PARTITIONS
 from shelfproof.storage import work_folder
 
 SMALL_ROWS = 10_000
@@ -50,9 +51,10 @@ def spread(frame: DataFrame) -> DataFrame:
     return frame if 2 * frame.rdd.getNumPartitions() > cores else frame.repartition(cores)
 
 
-def shuffle_tasks(spark: SparkSession) -> int:
-    """The number of partitions that the session gives a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+def parallel_tasks(spark: SparkSession) -> int:
+    """Enough tasks to keep the cluster busy: as many as in a shuffle, and one per core at least."""
+    cores = spark.sparkContext.defaultParallelism
+    return max(int(spark.conf.get(SHUFFLE_PARTITIONS)), cores)
 
 
 def constant_table(

@@ -84,19 +84,23 @@ class Watch:
         candidates = self._placed(entries).where(_has_link() & self._is_recent())
         return with_scores(candidates, self.dictionary).where(self._is_relevant())
 
-    def new_entries(
+    def first_entries(
         self,
         entries: DataFrame,
         order: Sequence[str] = LISTING_ORDER,
         shown: Sequence[str] = DIGEST_COLUMNS,
     ) -> DataFrame:
-        """The first eligible entry of each unreported link. A rejected one blocks no later one.
+        """The first eligible entry of each link. A rejected one blocks no later one.
 
         Only the link, what tells its arrival and the `shown` columns go through the shuffle.
         """
         arrival = ["run_at", "source_id", *order]
         eligible = self.eligible(entries).select("link", *arrival, *shown)
-        return first_per_key(eligible, "link", arrival).join(self.seen, "link", "left_anti")
+        return first_per_key(eligible, "link", arrival)
+
+    def new_entries(self, entries: DataFrame, shown: Sequence[str] = DIGEST_COLUMNS) -> DataFrame:
+        """The `first_entries` of a listing whose link has not been reported."""
+        return self.first_entries(entries, shown=shown).join(self.seen, "link", "left_anti")
 
     def outcomes(self, entries: DataFrame) -> DataFrame:
         """Each listed entry once, with the first `outcome` that applies to it."""

@@ -6,6 +6,10 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 
+class ParameterError(ValueError):
+    """A job was given a parameter that makes no sense."""
+
+
 @dataclass(frozen=True)
 class Assumptions:
     """What the indicators assume about the extracts.
@@ -24,11 +28,11 @@ class Assumptions:
 
     def __post_init__(self) -> None:
         if self.vat_rate < 0:
-            raise ValueError("vat_rate must not be negative")
+            raise ParameterError("vat_rate must not be negative")
         if self.months_covered <= 0:
-            raise ValueError("months_covered must be positive")
+            raise ParameterError("months_covered must be positive")
         if self.ratio_min >= self.ratio_max:
-            raise ValueError("ratio_min must be below ratio_max")
+            raise ParameterError("ratio_min must be below ratio_max")
 
 
 @dataclass(frozen=True)
@@ -51,7 +55,7 @@ class FeedPolicy:
 
     def __post_init__(self) -> None:
         if self.window_days < 0:
-            raise ValueError("window_days must not be negative")
+            raise ParameterError("window_days must not be negative")
 
 
 DEFAULT_ASSUMPTIONS = Assumptions()

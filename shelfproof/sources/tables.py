@@ -52,6 +52,8 @@ def stream_table(
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if pages := _page_folder(spark, folder, name):
         return read_page_files(reader, pages.path)
+    if not (Folder(spark, folder) / f"{name}.parquet").exists():
+        raise FileNotFoundError(f"{folder} holds no {name}.parquet")
     # The file source takes a plain path for a folder; written as a pattern it may be a file too.
     location = Folder(spark, folder) / f"{{{name}.parquet}}"
     return reader.schema(ddl(TABLES[name])).parquet(location.path)

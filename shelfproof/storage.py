@@ -11,6 +11,8 @@ from contextvars import ContextVar
 
 from pyspark.sql import SparkSession
 
+from shelfproof.session import is_local
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 # The working folders made so far in the innermost `tidy_up_after` block.
@@ -111,7 +113,7 @@ def tidy_up_after() -> Iterator[None]:
 def _shared_root(spark: SparkSession) -> Folder:
     root = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        if spark.sparkContext.master.partition("[")[0] != "local":
+        if not is_local(spark):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="shelfproof-")
         spark.sparkContext.setCheckpointDir(root)

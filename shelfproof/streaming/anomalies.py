@@ -8,16 +8,17 @@ from pyspark.sql import functions as F
 from shelfproof.operators.forest import with_forest_score
 from shelfproof.operators.joins import with_figures
 from shelfproof.operators.outliers import standardise
-from shelfproof.plans.catalog.build import enrich, read_catalog
+from shelfproof.plans.catalog.build import read_catalog
 from shelfproof.plans.detection.detectors import FEATURES, PriceSets, examinable, with_raw_features
 from shelfproof.settings import DEFAULT_SEED
 from shelfproof.sinks.batches import BatchTable
 from shelfproof.sinks.deliveries import Delivery, current_delivery, publish
 from shelfproof.storage import Folder, tidy_up_after
 from shelfproof.streaming.runner import process_available
-from shelfproof.streaming.updates import arriving_updates, shop_for_run
+from shelfproof.streaming.updates import arriving_updates, enrich_updates
 
 
+@tidy_up_after()
 def save_model(catalog: DataFrame, folder: str | Folder, seed: int = DEFAULT_SEED) -> Delivery:
     """Fit a forest on the catalog and publish it with its `scaling` and alert `threshold`."""
     prices = PriceSets.of_catalog(catalog, seed)
@@ -43,7 +44,6 @@ def score_rows(rows: DataFrame, model: Delivery) -> DataFrame:
     )
 
 
-@tidy_up_after()
 def run_scoring(
     spark: SparkSession,
     input_folder: str,
@@ -59,10 +59,9 @@ def run_scoring(
     model = current_delivery(spark, output / "model")
     if model is None:
         model = save_model(read_catalog(spark, input_folder), output / "model")
-    shop = shop_for_run(spark, input_folder, files_per_batch)
 
     def score(updates: DataFrame, batch_id: int) -> None:
-        scored = score_rows(enrich(updates, shop), model)
+        scored = score_rows(enrich_updates(updates, input_folder), model)
         kept = ["update_id", "product_id", "price", "score", "threshold", "is_outlier"]
         scores.append(scored.select(*kept), batch_id)
 

@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 import logging
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfproof.functions.dates import utc_day
+from shelfproof.operators.joins import narrowed
 from shelfproof.operators.reshape import union_all
 from shelfproof.operators.reuse import materialize, spread
 from shelfproof.plans.feeds import digest
@@ -52,13 +52,11 @@ def run_new_links(
     watch = Watch.read(spark, input_folder, policy)
 
     def select(entries: DataFrame) -> DataFrame:
-        kept = watch.new_entries(spread(entries), shown=["score"])
+        kept = watch.first_entries(spread(entries), shown=["score"])
         return kept.select("link", "entry_id", "run_at", "score")
 
     def report(kept: DataFrame, batch_id: int) -> None:
-        if reported := links.read_between(0, batch_id - 1):
-            kept = kept.join(reported, "link", "left_anti")
-        links.append(kept, batch_id)
+        links.append(_unreported(kept, watch, links.read_between(0, batch_id - 1)), batch_id)
 
     arriving = stream_table(spark, input_folder, "feed_entries", files_per_batch)
     process_available(arriving, output, report, prepare=select)
@@ -81,7 +79,7 @@ def run_digest(
 
     def report(pages: DataFrame, batch_id: int) -> None:
         reported = archive.entries.read_between(0, batch_id - 1)
-        kept = _new_on_pages(_remembering(watch, reported), pages)
+        kept = _unreported(_first_on_pages(pages, watch), watch, reported)
         archive.entries.append(kept.withColumn("day", utc_day(F.col("run_at"))), batch_id)
 
         days = pages.select(utc_day(F.col("run_at")).alias("day"), "status")
@@ -110,25 +108,26 @@ def preview_digest(
     archive = DigestArchive(spark, output_folder)
     last_done = max(archive.pages.batch_ids(), default=-1)
     watch = Watch.read(spark, input_folder, policy)
-    watch = _remembering(watch, archive.entries.read_between(0, last_done))
+    reported = archive.entries.read_between(0, last_done)
 
     documents = read_table(spark, input_folder, "feed_documents")
     if done := archive.pages.read_between(0, last_done):
         documents = materialize(documents.join(done, "document_id", "left_anti"))
     pages = materialize(parse_pages(documents))
-    blocks = digest.entry_blocks(_new_on_pages(watch, pages), watch.sources, PAGE_ORDER)
+    kept = _unreported(_first_on_pages(pages, watch), watch, reported)
+    blocks = digest.entry_blocks(kept, watch.sources, PAGE_ORDER)
     paragraphs = digest.paragraphs(blocks, pages.select("run_at"), policy)
     return paragraphs.orderBy("day", *digest.PARAGRAPH_ORDER).select("day", "text")
 
 
-def _new_on_pages(watch: Watch, pages: DataFrame) -> DataFrame:
+def _first_on_pages(pages: DataFrame, watch: Watch) -> DataFrame:
     entries = page_entries(pages)
     if watch.policy.salvage:
         entries = entries.unionByName(salvage_entries(pages).drop("complete"))
-    return watch.new_entries(entries, PAGE_ORDER)
+    return materialize(watch.first_entries(entries, PAGE_ORDER))
 
 
-def _remembering(watch: Watch, reported: DataFrame | None) -> Watch:
-    if reported is None:
-        return watch
-    return replace(watch, seen=union_all(table.select("link") for table in (watch.seen, reported)))
+def _unreported(kept: DataFrame, watch: Watch, reported: DataFrame | None) -> DataFrame:
+    """The stored entries whose link was neither seen before the job began nor reported by it."""
+    history = union_all(t.select("link") for t in (watch.seen, reported) if t is not None)
+    return kept.join(narrowed(history, kept, ["link"]), "link", "left_anti")

@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfproof.operators.reshape import last_per_key
-from shelfproof.plans.catalog.build import enrich, read_catalog
+from shelfproof.plans.catalog.build import read_catalog
 from shelfproof.settings import DEFAULT_ASSUMPTIONS, Assumptions
 from shelfproof.sinks.batches import BatchTable
 from shelfproof.sinks.deliveries import current_delivery, publish
 from shelfproof.sources.tables import stream_table
-from shelfproof.storage import Folder, tidy_up_after
+from shelfproof.storage import Folder
 from shelfproof.streaming.runner import process_available
-from shelfproof.streaming.updates import shop_for_run
+from shelfproof.streaming.updates import enrich_updates
 
 BATCHES_PER_SNAPSHOT = 20
 
@@ -71,7 +71,6 @@ class LiveCatalog:
         )
 
 
-@tidy_up_after()
 def run_upsert(
     spark: SparkSession,
     input_folder: str,
@@ -88,13 +87,13 @@ def run_upsert(
     catalog = LiveCatalog(spark, output_folder)
     if not catalog.exists():
         catalog.create(read_catalog(spark, input_folder, assumptions))
-    shop = shop_for_run(spark, input_folder, files_per_batch)
 
     def latest(updates: DataFrame) -> DataFrame:
         return last_per_key(updates, "product_id", _RECENCY)
 
     def merge(updates: DataFrame, batch_id: int) -> None:
-        catalog.merge(enrich(updates, shop, assumptions), batch_id, batches_per_snapshot)
+        changes = enrich_updates(updates, input_folder, assumptions)
+        catalog.merge(changes, batch_id, batches_per_snapshot)
 
     arriving = stream_table(spark, input_folder, "erp_updates", files_per_batch)
     versions = arriving.drop("received_at").withColumnRenamed("update_id", "last_update_id")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfproof.functions.dates import utc_day
 from shelfproof.functions.numeric import sum_or_zero
+from shelfproof.operators.joins import narrowed
 from shelfproof.operators.reshape import union_all
 from shelfproof.operators.reuse import materialize
 from shelfproof.operators.validation import BLOCK, Rule
@@ -18,15 +19,14 @@ from shelfproof.plans.catalog.build import (
     clean_products,
     corrections_register,
     enrich,
-    read_shop,
     suspect_price,
 )
 from shelfproof.plans.catalog.quality import validate_updates
 from shelfproof.settings import DEFAULT_ASSUMPTIONS, Assumptions
 from shelfproof.sinks.batches import BatchTable
 from shelfproof.sinks.deliveries import Delivery, current_delivery, publish
-from shelfproof.sources.tables import stream_table
-from shelfproof.storage import Folder, tidy_up_after
+from shelfproof.sources.tables import read_table, stream_table
+from shelfproof.storage import Folder
 from shelfproof.streaming.runner import first_arrivals, process_available
 
 
@@ -45,10 +45,16 @@ def arriving_updates(spark: SparkSession, folder: str, files_per_batch: int | No
     return first_arrivals(stream_table(spark, folder, "erp_updates", files_per_batch), "update_id")
 
 
-def shop_for_run(spark: SparkSession, folder: str, files_per_batch: int | None) -> Shop:
-    """The shop for one run of a job. If the run may take several batches, they share one copy."""
-    shop = read_shop(spark, folder)
-    return shop.stored() if files_per_batch else shop
+def enrich_updates(
+    updates: DataFrame, folder: str, assumptions: Assumptions = DEFAULT_ASSUMPTIONS
+) -> DataFrame:
+    """Turn a stored batch of updates into catalog rows, joining only what it needs of the shop."""
+    links, posts = (read_table(updates.sparkSession, folder, t) for t in ("web_links", "web_posts"))
+    needed = narrowed(links, updates, ["product_id"])
+    if needed is not links:
+        links = materialize(needed)
+        posts = narrowed(posts, links.withColumnRenamed("id_web", "sku"), ["sku"])
+    return enrich(updates, Shop.of(links, posts), assumptions)
 
 
 def run_corrections(
@@ -70,7 +76,6 @@ def run_corrections(
     return tables
 
 
-@tidy_up_after()
 def run_quarantine(
     spark: SparkSession,
     input_folder: str,
@@ -82,10 +87,10 @@ def run_quarantine(
     """Append each arriving update to the table `sound`, or with its reasons to `quarantine`."""
     output = Folder(spark, output_folder)
     tables = RoutedUpdates(BatchTable(output / "sound"), BatchTable(output / "quarantine"))
-    shop = shop_for_run(spark, input_folder, files_per_batch)
 
     def route(updates: DataFrame, batch_id: int) -> None:
-        graded = materialize(validate_updates(enrich(updates, shop, assumptions), rules).graded())
+        enriched = enrich_updates(updates, input_folder, assumptions)
+        graded = materialize(validate_updates(enriched, rules).graded())
         blocked = F.col("tier") == BLOCK
         if batch_id in tables.quarantine.batch_ids():
             # Going by what was stored keeps the tables apart if the shop changed before a replay.
@@ -123,7 +128,8 @@ def run_daily_alerts(
         )
         pairs = judged.where(F.col("suspects") > 0).select("entry_day", "product_id").distinct()
         if earlier := counted_pairs.read_between(0, batch_id - 1):
-            pairs = pairs.join(earlier, pairs.columns, "left_anti")
+            pairs = materialize(pairs)
+            pairs = pairs.join(narrowed(earlier, pairs, pairs.columns), pairs.columns, "left_anti")
         counted_pairs.append(pairs, batch_id)
 
         new_pairs = counted_pairs.read_batch(batch_id).withColumn("suspect_products", F.lit(1))

@@ -191,6 +191,13 @@ def test_the_command_line_runs_jobs_and_reports_refusals(spark, shop, out, tmp_p
     assert "unlinked" in capsys.readouterr().err
 
 
+def test_the_command_line_names_a_mistake(spark, shop, out, capsys):
+    assert main(["build", shop, out, "--vat-rate", "-1"]) == 2
+    assert "vat_rate" in capsys.readouterr().err
+    assert main(["stream-alerts", shop, out]) == 2
+    assert "erp_updates" in capsys.readouterr().err
+
+
 def test_the_command_line_lists_and_shows_queries(spark, shop, capsys):
     main(["list"])
     assert len(capsys.readouterr().out.splitlines()) == len(named_queries())

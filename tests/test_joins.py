@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from shelfproof.operators.joins import CardinalityError, JoinPromise, lookup, with_figures
+from shelfproof.operators.joins import CardinalityError, JoinPromise, lookup, narrowed, with_figures
 from shelfproof.operators.reuse import constant_table, pin
 from shelfproof.plans.catalog.build import Extracts, build_catalog, read_catalog
 from shelfproof.plans.reports.revenue import vat_bridge
@@ -73,6 +73,14 @@ def test_figures_are_broadcast_only_when_they_prove_few(spark, like_a_cluster, m
     assert joined.count() == 50
 
 
+@pytest.mark.parametrize(("max_keys", "rows_left"), [(3, 2), (2, 500)])
+def test_a_table_is_narrowed_only_to_few_keys(spark, like_a_cluster, max_keys, rows_left):
+    batch = constant_table(spark, [(7,), (7,), (9,)], "id bigint")
+    table = narrowed(spark.range(500), batch, ["id"], max_keys)
+    assert "hashpartitioning" not in executed_plan(table)
+    assert table.count() == rows_left
+
+
 def test_overall_figures_need_no_join(spark):
     numbers = spark.range(4)
     beside = with_figures(numbers, numbers.agg(F.sum("id").alias("total")))

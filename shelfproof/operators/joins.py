@@ -2,52 +2,94 @@
 
 from __future__ import annotations
 
-import operator
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfproof.operators.reshape import union_all
-from shelfproof.operators.reuse import pin
+from shelfproof.operators.reuse import parallel_tasks, pin
 
 RELATIONS = ("one_to_one", "many_to_one", "one_to_many", "many_to_many")
 EXAMPLE_KEYS = 10
 BROADCAST_KEYS = 200_000
 
+_SALT_SAMPLE = 0.01
+_SALTED_KEYS = 100
+_FEWEST_SIGHTINGS = 20
+
 
 class CardinalityError(ValueError):
     """A join would multiply rows, or has."""
 
 
+@dataclass(frozen=True)
+class Salt:
+    """How `lookup` spreads rows that would crowd one task.
+
+    Attributes:
+        by: a column that tells such rows apart.
+        frequent: the keys whose rows are spread. Rows without a key always are.
+    """
+
+    by: str
+    frequent: Sequence[object] = ()
+
+    @classmethod
+    def measured(cls, rows: DataFrame, key: str, by: str) -> Salt:
+        """The salt for the `frequent_keys` of `rows`."""
+        return cls(by, frequent_keys(rows, key))
+
+
+def frequent_keys(rows: DataFrame, key: str) -> list:
+    """Up to 100 values of `key` that would fill half a task or more, judged by a sample.
+
+    `rows` should be a plain scan. One of a single split is too small to matter and is not read.
+    """
+    if rows.rdd.getNumPartitions() <= 1:
+        return []
+    counts = rows.select(key).sample(_SALT_SAMPLE, seed=0).rollup(key).count()
+    # The first row is the sample's total, which `rollup` lists under a null key.
+    top = counts.orderBy(F.desc("count")).take(_SALTED_KEYS + 1)
+    half_a_task = top[0][1] / parallel_tasks(rows.sparkSession) / 2 if top else 0
+    enough = max(half_a_task, _FEWEST_SIGHTINGS)
+    return [value for value, count in top if value is not None and count >= enough]
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
-    on: Sequence[str] | Mapping[str, str],
+    on: str | tuple[str, str],
     how: str = "left",
-    spread_nulls_by: str | None = None,
+    salt: Salt | None = None,
 ) -> DataFrame:
-    """Attach to `rows` the columns of `table`, which holds each key once.
+    """Join `rows`, many of which may share one key, to a `table` with few rows per key.
 
-    `on` names the shared key columns, or maps those of `rows` to those of `table`, which are then
-    kept too. One key may fill much of `rows`. Adaptive execution splits such a partition only if
-    both sides come straight from a shuffle, which a table just aggregated on the key does not.
-    Joining on the key's hash as well gives it that shuffle.
+    `on` names the shared key column, or that of `rows` and that of `table`, which is then kept too.
 
-    Rows without a key match nothing, so they are salted with the column `spread_nulls_by`.
+    Rows whose key `salt` knows are dealt over all tasks, each of which gets a copy of their match.
+    Any other crowded key is left to adaptive execution. That splits a partition only if both sides
+    come straight from a shuffle, which a table just aggregated on the key does not; joining on a
+    bucket as well gives it that shuffle.
     """
-    renamed = {} if isinstance(on, Mapping) else {name: f"_lookup_{name}" for name in on}
-    keys = renamed or on
-    bucket = F.xxhash64(*keys)
-    if spread_nulls_by:
-        keyless = reduce(operator.or_, map(F.isnull, keys))
-        bucket = F.when(keyless, F.xxhash64(spread_nulls_by)).otherwise(bucket)
-    same_key = [F.col(mine) == F.col(theirs) for mine, theirs in keys.items()]
-    same_bucket = bucket == F.xxhash64(*keys.values())
-    joined = rows.join(table.withColumnsRenamed(renamed), [same_bucket, *same_key], how)
-    return joined.drop(*renamed.values())
+    mine, theirs = (on, "_lookup_key") if isinstance(on, str) else on
+    if isinstance(on, str):
+        table = table.withColumnRenamed(on, theirs)
+
+    my_bucket, their_bucket = F.xxhash64(mine), F.xxhash64(theirs)
+    if salt and salt.frequent:
+        copies, frequent = 4 * parallel_tasks(rows.sparkSession), list(salt.frequent)
+        any_copy = F.pmod(F.xxhash64(salt.by), F.lit(copies))
+        my_bucket = F.when(F.col(mine).isin(frequent), any_copy).otherwise(my_bucket)
+        every_copy = F.when(F.col(theirs).isin(frequent), F.sequence(F.lit(0), F.lit(copies - 1)))
+        their_bucket = F.explode(every_copy.otherwise(F.array(their_bucket)))
+    if salt:
+        my_bucket = F.when(F.isnull(mine), F.xxhash64(salt.by)).otherwise(my_bucket)
+
+    same = [my_bucket == F.col("_bucket"), F.col(mine) == F.col(theirs)]
+    joined = rows.join(table.withColumn("_bucket", their_bucket), same, how)
+    return joined.drop("_bucket", "_lookup_key")
 
 
 def narrowed(

@@ -63,7 +63,7 @@ class Dictionary:
             .agg(F.sort_array(F.collect_set(F.struct(*self.terms.columns))).alias("matches"))
         )
         return (
-            lookup(keyed, found, ["_digest"])
+            lookup(keyed, found, "_digest")
             .withColumn("matches", F.coalesce("matches", F.array().cast(_MATCHES_TYPE)))
             .drop("_digest")
         )

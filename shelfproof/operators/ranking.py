@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfproof.operators.joins import join_groups
-from shelfproof.operators.reuse import materialize, pin, parallel_tasks
+from shelfproof.operators.reuse import materialize, parallel_tasks, pin
 
 Order = Sequence[Column | str]
 

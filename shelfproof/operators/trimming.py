@@ -32,7 +32,7 @@ def clip_groups(
 
     schema = f"`{group}` {dict(values.dtypes)[group]}, {_FIGURES}"
     small_groups = (
-        lookup(values, large, [group], "left_anti")
+        lookup(values, large, group, "left_anti")
         .groupBy(group)
         .applyInArrow(lambda rows: _clip_in_task(rows, sigmas), schema)
     )
@@ -78,7 +78,8 @@ def _clip_on_cluster(
             .groupBy(*state)
             .agg(
                 F.count("*").alias("kept"),
-                F.avg(value).alias("mean"),
+                # A long sum of equal values drifts, and would leave them all "far" from their mean.
+                F.least(F.greatest(F.avg(value), F.min(value)), F.max(value)).alias("mean"),
                 F.stddev_samp(value).alias("std"),
                 F.min(value).alias("_smallest"),
                 F.max(value).alias("_largest"),

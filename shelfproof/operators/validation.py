@@ -167,7 +167,7 @@ class Validation:
         rows = self._typed
         for key in {rule.column for rule in self._rules if rule.check == UNIQUE}:
             repeats = repeated_keys(self._typed, key).toDF(key, f"_repeats_{key}")
-            rows = lookup(rows, pin(repeats), [key])
+            rows = lookup(rows, pin(repeats), key)
         return rows
 
     def _explanations(self) -> list[Column]:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from shelfproof.functions import indicators
 from shelfproof.functions.numeric import finite
 from shelfproof.operators.corrections import Correction, apply_corrections, list_corrections
-from shelfproof.operators.joins import lookup
+from shelfproof.operators.joins import Salt, lookup
 from shelfproof.operators.reuse import materialize
 from shelfproof.settings import DEFAULT_ASSUMPTIONS, Assumptions
 from shelfproof.sources.tables import read_table
@@ -76,6 +76,14 @@ class Shop:
         """The same shop with its records computed now, for jobs that use them more than once."""
         return Shop(self.links, materialize(self.records))
 
+    def with_sales(self, rows: DataFrame) -> DataFrame:
+        """Add `id_web`, `sku`, `total_sales` and `product_type` to rows with a `product_id`.
+
+        A sku whose posts disagree matches nothing, since any choice among them would be a guess.
+        """
+        agreed = self.records.where(~F.col("conflicting")).drop("conflicting")
+        return follow_links(rows, self.links, agreed)
+
     def conflicting_skus(self) -> DataFrame:
         """The skus whose posts disagree on sales or family."""
         return self.records.where("conflicting").select("sku")
@@ -95,7 +103,7 @@ def read_shop(spark: SparkSession, folder: str) -> Shop:
 def read_catalog(
     spark: SparkSession, folder: str, assumptions: Assumptions = DEFAULT_ASSUMPTIONS
 ) -> DataFrame:
-    """The catalog of a folder's extracts, as a plan that has not run yet."""
+    """The catalog of a folder's extracts, as a plan: it is joined anew each time it is read."""
     return build_catalog(read_extracts(spark, folder), assumptions)
 
 
@@ -107,14 +115,17 @@ def build_catalog(extracts: Extracts, assumptions: Assumptions = DEFAULT_ASSUMPT
 def enrich(
     rows: DataFrame, shop: Shop, assumptions: Assumptions = DEFAULT_ASSUMPTIONS
 ) -> DataFrame:
-    """Turn raw ERP rows, be they products or updates, into catalog rows. None is gained or lost.
+    """Turn raw ERP rows into catalog rows. None is gained or lost."""
+    return with_indicators(shop.with_sales(clean_products(rows).drop("corrections")), assumptions)
+
+
+def follow_links(rows: DataFrame, links: DataFrame, by_sku: DataFrame) -> DataFrame:
+    """Left-join ERP rows to the link table, and through its `id_web` to a table keyed by `sku`.
 
-    A sku whose posts disagree matches nothing, since any choice among them would be a guess.
+    A placeholder code, or none at all, may stand on a large share of the links.
     """
-    linked = clean_products(rows).drop("corrections").join(shop.links, "product_id", "left")
-    agreed = shop.records.where(~F.col("conflicting")).drop("conflicting")
-    matched = lookup(linked, agreed, {"id_web": "sku"}, spread_nulls_by="product_id")
-    return with_indicators(matched, assumptions)
+    salt = Salt.measured(links, "id_web", by="product_id")
+    return lookup(rows.join(links, "product_id", "left"), by_sku, ("id_web", "sku"), salt=salt)
 
 
 def clean_products(products: DataFrame) -> DataFrame:

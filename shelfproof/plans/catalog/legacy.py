@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from shelfproof.functions import indicators
 from shelfproof.operators.concentration import leaders
 from shelfproof.operators.correlation import pearson_pairs
+from shelfproof.operators.joins import frequent_keys
 from shelfproof.operators.outliers import with_zscores
 from shelfproof.operators.reshape import union_all
-from shelfproof.operators.reuse import materialize
-from shelfproof.plans.catalog.build import Extracts, clean_products, product_posts
+from shelfproof.operators.reuse import materialize, pin
+from shelfproof.plans.catalog.build import Extracts, clean_products, follow_links, product_posts
 
 _TOP = 20
 _CORRELATED = ("stock_quantity", "total_sales", "price")
@@ -25,9 +26,7 @@ def legacy_rows(extracts: Extracts) -> DataFrame:
     """One row per product and matching post, with the indicators by the first formulas."""
     price, cost = F.col("price"), F.col("purchase_price")
     stock, sales = F.col("stock_quantity"), F.col("total_sales")
-    linked = clean_products(extracts.products).join(extracts.links, "product_id", "left")
-    posts = product_posts(extracts.posts)
-    return linked.join(posts, F.col("id_web") == F.col("sku"), "left").select(
+    return _with_every_post(extracts).select(
         "product_id",
         "sku",
         price,
@@ -86,3 +85,23 @@ def top_only_concentration(rows: DataFrame) -> DataFrame:
         )
         for measure, column in {"revenue": "ca_par_article", "units": "total_sales"}.items()
     )
+
+
+def _with_every_post(extracts: Extracts) -> DataFrame:
+    """Left-join the cleaned products to the product posts, copies and all.
+
+    Spark cannot split the right side of a left join. So the posts of a sku that fills much of the
+    export stay where they are, and the products linked to it are brought to them.
+    """
+    products, links = clean_products(extracts.products), extracts.links
+    posts = product_posts(extracts.posts)
+    crowded = frequent_keys(posts, "sku")
+    if not crowded:
+        return follow_links(products, links, posts)
+
+    code, sku = F.col("id_web"), F.col("sku")
+    ordinary = follow_links(products, links, posts.where(~sku.isin(crowded)))
+    visiting = pin(products.join(links.where(code.isin(crowded)), "product_id"))
+    return ordinary.where(code.isNull() | ~code.isin(crowded)).unionByName(
+        posts.where(sku.isin(crowded)).join(visiting, code == sku)
+    )

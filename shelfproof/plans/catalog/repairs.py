@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfproof.functions.numeric import sum_or_zero
-from shelfproof.operators.joins import lookup
+from shelfproof.operators.joins import Salt, lookup
 from shelfproof.operators.reuse import materialize
 from shelfproof.plans.catalog.build import Shop, listed
 
@@ -23,9 +23,10 @@ def link_suggestions(shop: Shop) -> DataFrame:
         .agg(F.min("sku").alias("suggested_sku"), F.count("*").alias("skus"))
         .where((F.col("skus") == 1) & (F.col("tidy_code") != ""))
     )
-    dangling = shop.links.dropna().join(skus, F.col("id_web") == F.col("sku"), "left_anti")
+    salt = Salt.measured(shop.links, "id_web", by="product_id")
+    dangling = lookup(shop.links.dropna(), skus, ("id_web", "sku"), "left_anti", salt)
     tidied = dangling.withColumn("tidy_code", _tidy_code(F.col("id_web")))
-    return lookup(tidied, candidates, ["tidy_code"], "inner").select(
+    return lookup(tidied, candidates, "tidy_code", "inner").select(
         "product_id", "id_web", "suggested_sku"
     )
 
@@ -89,7 +90,7 @@ def family_variants(catalog: DataFrame) -> DataFrame:
     most_usual = F.min(F.struct(-F.col("products"), name))["product_type"]
     usual = spellings.groupBy("family").agg(most_usual.alias("usual_spelling"))
     return (
-        lookup(spellings, usual, ["family"])
+        lookup(spellings, usual, "family")
         .where(name != F.col("usual_spelling"))
         .select(name, "usual_spelling", "products", "revenue")
     )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfproof.functions.dates import days_before
 from shelfproof.functions.text import SUMMARY_LENGTH, excerpt, plain_text
-from shelfproof.operators.joins import lookup
+from shelfproof.operators.joins import Salt, lookup
 from shelfproof.operators.keywords import Dictionary, favourable_terms
 from shelfproof.operators.ranking import first_rows
 from shelfproof.operators.reshape import first_per_key, union_all, with_costly_column
@@ -130,7 +130,8 @@ class Watch:
             .when(~F.col("relevant"), "low_score")
             .otherwise("kept")
         )
-        return lookup(judged, first_claims, ["link"], spread_nulls_by="entry_id").select(
+        salt = Salt.measured(judged, "link", by="entry_id")
+        return lookup(judged, first_claims, "link", salt=salt).select(
             "entry_id", "source_id", "run_at", outcome.alias("outcome")
         )
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfproof.functions.coercion import from_text, is_filled
 from shelfproof.functions.text import names_where
-from shelfproof.operators.joins import lookup
+from shelfproof.operators.joins import Salt, lookup
 from shelfproof.operators.reshape import as_rows, with_costly_column
 from shelfproof.sources.schemas import PRODUCT_COLUMNS
 
@@ -46,7 +46,8 @@ def duplicate_keys(staging: DataFrame) -> DataFrame:
     )
     product_id = from_text(F.col("product_id"), PRODUCT_COLUMNS["product_id"])
     ids = with_costly_column(staging.select("row_id", "product_id"), "product_id", product_id)
-    return lookup(ids, repeated, ["product_id"], "inner")
+    salt = Salt.measured(ids, "product_id", by="row_id")
+    return lookup(ids, repeated, "product_id", "inner", salt)
 
 
 def _with_typed(staging: DataFrame) -> DataFrame:

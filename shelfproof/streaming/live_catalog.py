@@ -89,13 +89,13 @@ def run_upsert(
         catalog.create(read_catalog(spark, input_folder, assumptions))
 
     def latest(updates: DataFrame) -> DataFrame:
-        return last_per_key(updates, "product_id", _RECENCY)
+        return last_per_key(updates.drop("received_at"), "product_id", ["entered_at", "update_id"])
 
     def merge(updates: DataFrame, batch_id: int) -> None:
-        changes = enrich_updates(updates, input_folder, assumptions)
+        enriched = enrich_updates(updates, input_folder, assumptions)
+        changes = enriched.withColumnRenamed("update_id", "last_update_id")
         catalog.merge(changes, batch_id, batches_per_snapshot)
 
     arriving = stream_table(spark, input_folder, "erp_updates", files_per_batch)
-    versions = arriving.drop("received_at").withColumnRenamed("update_id", "last_update_id")
-    process_available(versions, Folder(spark, output_folder), merge, prepare=latest)
+    process_available(arriving, Folder(spark, output_folder), merge, prepare=latest)
     return catalog

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfproof.functions.dates import utc_day
 from shelfproof.functions.numeric import sum_or_zero
-from shelfproof.operators.joins import narrowed
+from shelfproof.operators.joins import Salt, lookup, narrowed
 from shelfproof.operators.reshape import union_all
 from shelfproof.operators.reuse import materialize
 from shelfproof.operators.validation import BLOCK, Rule
@@ -18,8 +18,8 @@ from shelfproof.plans.catalog.build import (
     Shop,
     clean_products,
     corrections_register,
-    enrich,
     suspect_price,
+    with_indicators,
 )
 from shelfproof.plans.catalog.quality import validate_updates
 from shelfproof.settings import DEFAULT_ASSUMPTIONS, Assumptions
@@ -48,13 +48,19 @@ def arriving_updates(spark: SparkSession, folder: str, files_per_batch: int | No
 def enrich_updates(
     updates: DataFrame, folder: str, assumptions: Assumptions = DEFAULT_ASSUMPTIONS
 ) -> DataFrame:
-    """Turn a stored batch of updates into catalog rows, joining only what it needs of the shop."""
+    """Turn a stored batch of updates into catalog rows, joining only what it needs of the shop.
+
+    One product may have most of the updates, so each product is looked up once.
+    """
     links, posts = (read_table(updates.sparkSession, folder, t) for t in ("web_links", "web_posts"))
     needed = narrowed(links, updates, ["product_id"])
     if needed is not links:
         links = materialize(needed)
         posts = narrowed(posts, links.withColumnRenamed("id_web", "sku"), ["sku"])
-    return enrich(updates, Shop.of(links, posts), assumptions)
+    sales = Shop.of(links, posts).with_sales(updates.select("product_id").distinct())
+    cleaned = clean_products(updates).drop("corrections")
+    salt = Salt.measured(updates, "product_id", by="update_id")
+    return with_indicators(lookup(cleaned, sales, "product_id", salt=salt), assumptions)
 
 
 def run_corrections(

@@ -3,11 +3,18 @@
 import pytest
 from pyspark.sql import functions as F
 
-from shelfproof.operators.joins import CardinalityError, JoinPromise, lookup, narrowed, with_figures
+from shelfproof.operators.joins import (
+    CardinalityError,
+    JoinPromise,
+    Salt,
+    lookup,
+    narrowed,
+    with_figures,
+)
 from shelfproof.operators.reuse import constant_table, pin
 from shelfproof.plans.catalog.build import Extracts, build_catalog, read_catalog
 from shelfproof.plans.reports.revenue import vat_bridge
-from tests.support import executed_plan, rows_of, session_settings
+from tests.support import assert_same_rows, executed_plan, rows_of, session_settings
 
 
 def promise(spark, left, right, relation):
@@ -31,7 +38,7 @@ def test_a_broken_promise_names_its_keys(spark):
         promise(spark, ["a", "a"], ["b", "b"], "many_to_one").enforce()
 
 
-def test_a_sku_shared_by_a_third_of_the_products_is_split_between_tasks(spark):
+def test_a_sku_shared_by_a_third_of_the_products_is_split_between_tasks(spark, like_a_cluster):
     ids = spark.range(0, 60_000, numPartitions=8).withColumnRenamed("id", "product_id")
     code = F.col("product_id").cast("string")
     extracts = Extracts(
@@ -43,6 +50,23 @@ def test_a_sku_shared_by_a_third_of_the_products_is_split_between_tasks(spark):
             "*", "1d total_sales", "'wine' product_type", "'product' post_type"
         ),
     )
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "16"}):
+        catalog = build_catalog(extracts).withColumn("task", F.spark_partition_id())
+        loads = [row["count"] for row in rows_of(catalog.dropna().groupBy("task").count())]
+    assert sum(loads) == 60_000
+    assert max(loads) < 2 * 60_000 / 16
+
+
+@pytest.mark.parametrize("how", ["left", "inner", "left_anti"])
+def test_salting_does_not_change_a_join(spark, like_a_cluster, how):
+    rows = constant_table(spark, enumerate([*"aaaabbbbcd", None]), "id bigint, code string")
+    table = constant_table(spark, zip([*"aac", None], range(4)), "code string, found int")
+    salted = lookup(rows, table, "code", how, Salt("id", frequent=["a", "b"]))
+    assert_same_rows(salted, rows.join(table, "code", how))
+
+
+def test_adaptive_execution_can_split_a_key_that_was_not_salted(spark):
+    rows = spark.range(0, 60_000, numPartitions=8).selectExpr("id", "IF(id % 3 = 0, 7, id) AS key")
     # The thresholds shrink with the data, so that these rows count as large.
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -52,15 +76,15 @@ def test_a_sku_shared_by_a_third_of_the_products_is_split_between_tasks(spark):
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }
     with session_settings(spark, settings):
-        catalog = build_catalog(extracts).select("product_id", "ca_ht")
-        assert "skew=true" in executed_plan(catalog)
-        assert catalog.dropna().count() == 60_000
+        joined = lookup(rows, rows.groupBy("key").count(), "key")
+        assert "skew=true" in executed_plan(joined)
+        assert joined.dropna().count() == 60_000
 
 
 def test_rows_without_a_key_are_spread_over_all_tasks(spark, like_a_cluster):
     rows = spark.range(400).selectExpr("id", "IF(id = 0, 'a', NULL) AS code")
     table = constant_table(spark, [("a", 1), (None, 2)], "code string, found int")
-    joined = lookup(rows, table, ["code"], spread_nulls_by="id")
+    joined = lookup(rows, table, "code", salt=Salt("id"))
     placed = rows_of(joined.withColumn("task", F.spark_partition_id()))
     assert [row["found"] for row in placed if row["found"]] == [1]
     assert len({row["task"] for row in placed if row["code"] is None}) == 4

@@ -30,6 +30,7 @@ FEATURES = 1 << 18
 _LENGTH_CLASSES = 32
 _VARIETY_CLASSES = 16
 _PLAIN_FEATURES = _LENGTH_CLASSES * (_VARIETY_CLASSES + 2)
+_CONVINCING_EVIDENCE = 20.0
 
 
 @dataclass(frozen=True)
@@ -73,8 +74,8 @@ def fit_grader(
     documents: DataFrame,
     ratings: DataFrame,
     max_examples: int = 10_000,
-    ridge: float = 0.01,
-    iterations: int = 80,
+    ridge: float = 0.001,
+    iterations: int = 60,
 ) -> Grader:
     """Learn from `ratings` (`doc_id`, numeric `grade`), on a sample of at most `max_examples`.
 
@@ -98,9 +99,10 @@ def fit_grader(
         return Grader(grades, np.empty(0), np.zeros(FEATURES))
 
     features = Ragged.of_lists(examples["features"].combine_chunks())
-    loss = partial(ordinal_loss, features, levels, ridge)
+    leeway = _leeway(features, levels)
+    loss = partial(ordinal_loss, features, levels, leeway, ridge)
     fitted = minimize(loss, np.zeros(FEATURES + len(grades) - 1), iterations)
-    return Grader(grades, _thresholds(fitted[FEATURES:]), fitted[:FEATURES])
+    return Grader(grades, _thresholds(fitted[FEATURES:]), fitted[:FEATURES] * leeway)
 
 
 def text_features(texts: pa.Array) -> Ragged:
@@ -119,15 +121,16 @@ def text_features(texts: pa.Array) -> Ragged:
 
 
 def ordinal_loss(
-    features: Ragged, levels: np.ndarray, ridge: float, parameters: np.ndarray
+    features: Ragged, levels: np.ndarray, leeway: np.ndarray, ridge: float, parameters: np.ndarray
 ) -> tuple[float, np.ndarray]:
     """The penalised negative log-likelihood and its gradient.
 
-    After the weights come the first threshold and the logarithms of the gaps between the others.
+    The parameters are the weights in units of their `leeway`, the first threshold, and the
+    logarithms of the gaps between the others.
     """
     weights, spacing = parameters[:FEATURES], parameters[FEATURES:]
     cuts = np.concatenate(([-np.inf], _thresholds(spacing), [np.inf]))
-    scores = _scores(features, weights)
+    scores = _scores(features, weights * leeway)
     upper, lower = cuts[levels + 1] - scores, cuts[levels] - scores
     between = -np.expm1(lower - upper)
     value = np.sum(np.logaddexp(0, -upper) + np.logaddexp(0, lower) - np.log(between))
@@ -137,10 +140,23 @@ def ordinal_loss(
     by_score = np.repeat(-(by_upper + by_lower) * _scales(features), features.sizes)
     by_cut = np.bincount(levels + 1, by_upper, len(cuts)) + np.bincount(levels, by_lower, len(cuts))
     by_spacing = np.cumsum(by_cut[-2:0:-1])[::-1] * np.append(1, np.exp(spacing[1:]))
-    by_weight = np.bincount(features.values, by_score, FEATURES) + ridge * weights
+    by_weight = np.bincount(features.values, by_score, FEATURES) * leeway + ridge * weights
     return value + ridge * (weights @ weights) / 2, np.concatenate([by_weight, by_spacing])
 
 
+def _leeway(features: Ragged, levels: np.ndarray) -> np.ndarray:
+    """How far each weight may move, from 0 to 1, by a G-test of its feature against the grades.
+
+    Otherwise the many rare words would explain the examples by heart before the telling ones do.
+    """
+    cells = np.repeat(levels, features.sizes) * FEATURES + features.values
+    seen = np.bincount(cells, minlength=(levels.max() + 1) * FEATURES).reshape(-1, FEATURES)
+    expected = np.outer(seen.sum(axis=1) / seen.sum(), seen.sum(axis=0))
+    surprise = np.log(np.divide(seen, expected, out=np.ones(seen.shape), where=seen > 0))
+    evidence = 2 * (seen * surprise).sum(axis=0)
+    return (evidence / (evidence + _CONVINCING_EVIDENCE)) ** 2
+
+
 def _featurize(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in portions(batches):
         features = text_features(batch["text"]).to_lists()

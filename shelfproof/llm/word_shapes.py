@@ -82,7 +82,8 @@ class Tokens(NamedTuple):
         padded = np.concatenate([texts.values, np.zeros(8, np.uint8)])
         gaps = (classes[starts - 1] == _SPACE).astype(np.int16) + (padded[starts - 1] == ord("\n"))
         gaps[bounds[:-1][np.diff(bounds) > 0]] = _GAPS - 1
-        shapes = _forms(padded, starts, ends - starts) * _GAPS + gaps
+        forms = _forms(padded, starts, ends - starts)
+        shapes = forms * _GAPS + gaps * (forms < _FIRST_CUE)
         return cls(starts, ends, _with_neighbours(Ragged(shapes, bounds)), bounds)
 
 

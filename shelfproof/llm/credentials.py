@@ -54,7 +54,8 @@ DETECTORS = (
     Detector(
         "account",
         IDENTIFIER,
-        rf"(?i:user(?:_?name|_?id)?|login|client_?id|account_?(?:id|sid|name)){_ASSIGNED}[\w.@-]{{2,}}",
+        r"(?i:user(?:_?name|_?id)?|login|client_?id|account_?(?:id|sid|name))"
+        rf"{_ASSIGNED}[\w.@-]{{2,}}",
     ),
     Detector(
         "passcode", SECRET, rf"""(?i:pwd|pass(?:word|wd|phrase)?){_ASSIGNED}[^\s"',;]{{3,}}"""
@@ -110,8 +111,9 @@ def _candidates(corpus: DataFrame, detectors: Sequence[Detector]) -> DataFrame:
     found = F.concat(*(_measured_matches(number, d) for number, d in enumerate(detectors)))
     of_kind = Window.partitionBy(*DOCUMENT_KEY, "detector").orderBy("number")
     in_text = Window.partitionBy(*DOCUMENT_KEY).orderBy("start")
+    detector = F.when(F.col("valid"), F.col("detector"))
     properties = {
-        name: F.when(F.col("valid"), F.lit([getattr(d, name) for d in detectors])[F.col("detector")])
+        name: F.lit([getattr(d, name) for d in detectors])[detector]
         for name in ("kind", "role", "strong")
     }
     return (

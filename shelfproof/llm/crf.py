@@ -128,7 +128,8 @@ def chain_loss(
     ]
     labelled = scores[np.arange(len(tags)), tags].sum() + (observed * model.transitions).sum()
     value = np.log(scale).sum() + np.log(closing).sum() - labelled + ridge * (weights @ weights) / 2
-    return value, np.vstack([np.transpose(by_feature), expected - observed]).ravel() + ridge * weights
+    gradient = np.vstack([np.transpose(by_feature), expected - observed])
+    return value, gradient.ravel() + ridge * weights
 
 
 def _unpacked(weights: np.ndarray, n_tags: int) -> ChainModel:
@@ -137,7 +138,7 @@ def _unpacked(weights: np.ndarray, n_tags: int) -> ChainModel:
 
 
 def _later_steps(bounds: np.ndarray) -> list[np.ndarray]:
-    """The second tokens of all chains, then the third ones and so on, in batches of bounded size."""
+    """The second tokens of all chains, then the third ones and so on, in bounded batches."""
     steps, tokens, ends = [], bounds[:-1], bounds[1:]
     while (goes_on := tokens + 1 < ends).any():
         tokens, ends = tokens[goes_on] + 1, ends[goes_on]

@@ -122,9 +122,10 @@ def _prefixes(tokens: DataFrame, frequencies: DataFrame, min_containment: float)
     """The rarest shingles of each window, of which an occurrence must hold one."""
     shingles = F.size("window") - F.col("width") + 1
     needed = F.ceil(shingles * F.lit(min_containment).cast("decimal(10, 9)"))
-    by_rarity = Window.partitionBy("item_id", "window").orderBy(F.asc_nulls_first("count"), "offset")
+    by_rarity = Window.partitionBy("item_id", "window").orderBy("count", "offset")
     return (
         tokens.join(frequencies, "shingle", "left")
+        .fillna(0, "count")
         .withColumns({"needed": needed, "rank": F.row_number().over(by_rarity)})
         .where((F.col("rank") <= shingles - F.col("needed") + 1) & (F.col("count") > 0))
         .drop("rank", "count")

@@ -124,8 +124,8 @@ def _expected_counts(tokens: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
             uses += vocabulary.expected_counts(batch["token"], batch["trained"].to_numpy())
         yield pa.record_batch({"piece": np.flatnonzero(uses), "uses": uses[uses != 0]})
 
-    trained = spread(tokens.where(F.col("trained") > 0))
-    sums = trained.mapInArrow(count, "piece long, uses double").groupBy("piece").sum("uses").toArrow()
+    shares = spread(tokens.where("trained > 0")).mapInArrow(count, "piece long, uses double")
+    sums = shares.groupBy("piece").sum("uses").toArrow()
     return np.bincount(sums[0].to_numpy(), sums[1].to_numpy(), len(vocabulary.pieces))
 
 

@@ -11,7 +11,7 @@ that are still outside its main component. Nothing is capped.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 
 import numpy as np
@@ -106,7 +106,7 @@ def _bucket_members(sets: DataFrame, block_documents: int) -> tuple[DataFrame, i
         banded.groupBy("bucket")
         .agg(
             F.count("*").alias("size"),
-            _blocks(block_documents).alias("blocks"),
+            F.ceil(_load(block_documents)).alias("blocks"),
             F.min("band").alias("band"),
             F.min("doc_id").alias("first"),
             F.bit_xor(F.xxhash64(*_KEY)).alias("roster"),
@@ -116,14 +116,14 @@ def _bucket_members(sets: DataFrame, block_documents: int) -> tuple[DataFrame, i
         .agg(F.min_by("bucket", "band").alias("bucket"))
         .select("bucket", "size", "blocks")
     )
-    members = join_counted(banded, buckets, ["bucket"], "size").withColumn("block", _block("blocks"))
-    return stored_with_total(members, (F.col("block") > 0).cast("int"))
+    members = join_counted(banded, buckets, ["bucket"], "size")
+    placed = members.withColumn("block", _block("blocks"))
+    return stored_with_total(placed, (F.col("block") > 0).cast("int"))
 
 
-def _blocks(block_documents: int) -> Column:
-    """How many blocks the aggregated sets need."""
-    needed = F.greatest(F.count("*") / block_documents, F.sum("n_shingles") / _BLOCK_SHINGLES)
-    return F.ceil(needed)
+def _load(block_documents: int) -> Column:
+    """Aggregate: how many blocks the sets would fill."""
+    return F.greatest(F.count("*") / block_documents, F.sum("n_shingles") / _BLOCK_SHINGLES)
 
 
 def _block(blocks: str) -> Column:
@@ -144,10 +144,9 @@ def _remaining_probes(members: DataFrame, known: DataFrame, block_documents: int
         .withColumn("component_id", F.coalesce("component_id", "doc_id"))
     )
     # Blocks for all the components but the largest, whose members need not meet again.
-    load = F.greatest(F.count("*") / block_documents, F.sum("n_shingles") / _BLOCK_SHINGLES)
     open_buckets = materialize(
         rest.groupBy("bucket", "size", "component_id")
-        .agg(load.alias("load"))
+        .agg(_load(block_documents).alias("load"))
         .groupBy("bucket", "size")
         .agg(
             F.max_by("component_id", "load").alias("main"),
@@ -182,7 +181,7 @@ def _links(members: DataFrame, sets: DataFrame, corpus: DataFrame, hasher: MinHa
 def _tiles(members: DataFrame) -> DataFrame:
     """Each member `answers` in one tile per block of probes; a probe `asks` in one per block."""
 
-    def tiles(count: str, place) -> Column:
+    def tiles(count: str, place: Callable[[Column], tuple]) -> Column:
         numbers = F.sequence(F.lit(0), F.col(count).cast("long") - 1)
         return F.transform(numbers, lambda number: F.array(*place(number)))
 

@@ -73,14 +73,11 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 def assemble_sequences(packed: DataFrame) -> DataFrame:
     """Each sequence: `sequence_id`, its `ids` end to end, and the `lengths` of its pieces."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "length", "ids"))).alias("parts")
+    ids = F.aggregate("parts.ids", F.lit(b""), lambda before, more: F.concat(before, more))
     return (
         packed.groupBy("sequence_id")
         .agg(parts)
-        .select(
-            "sequence_id",
-            F.aggregate("parts.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
-            F.col("parts.length").alias("lengths"),
-        )
+        .select("sequence_id", ids.alias("ids"), F.col("parts.length").alias("lengths"))
     )
 
 

@@ -47,9 +47,11 @@ _LOOKALIKES = [
     *["#", "##", "###", "####", "#####", "#########", "################", "#.#", "#.#.#", "##.##"],
     *["#,###", "##%", "$###", "####-####", "(####)", "##:##", "#### #### #### ####", "[#]"],
     *["####-##-##", "##/##/####", "##.##.####", "on ##/##/####", "{W}: ####-##-##", "## {W} ####"],
-    *["###.###.##.###", "##.#.###.##", "{w}.{w}@{w}.{w}", "{w}.##@{w}#.{w}.{w}", "{w}://{w}.{w}/{w}"],
+    *["###.###.##.###", "##.#.###.##", "{w}.{w}@{w}.{w}", "{w}.##@{w}#.{w}.{w}"],
+    "{w}://{w}.{w}/{w}",
     *["{W} {W}", "{W}: {W} {W}", "{W} {W} {W}", "## {W} {W}", "{W} {I}. {W}", "{w}-{w}", "({w})"],
-    *["{w}#{w}##", "###{w}###{w}####", "##{w}##{w}##", '{w} = "#{w}###{w}"', "is {W}", "at {W} {W}", "at {w}", "is {w}", "At {w}"],
+    *["{w}#{w}##", "###{w}###{w}####", "##{w}##{w}##", '{w} = "#{w}###{w}"'],
+    *["is {W}", "at {W} {W}", "at {w}", "is {w}", "At {w}"],
     *[" ".join([word] * count) for word in ("{W}", "{I}", "at", "At") for count in (2, 5, 9)],
     *[f"{{{cue}}} {{w}}" for group in CUES for cue in (group, group.title())],
 ]

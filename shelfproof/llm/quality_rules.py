@@ -152,7 +152,9 @@ def learn_fences(
     return join_groups(own, shared, ["lang"]).select(*GROUP, fences.alias("fences"))
 
 
-def apply_fences(measured: DataFrame, fences: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
+def apply_fences(
+    measured: DataFrame, fences: DataFrame, rules: Sequence[Rule] = RULES
+) -> DataFrame:
     """Add `failed_rules` and `kept` to stored measures. A group without fences fails no rule."""
     group = F.to_json(F.struct(*GROUP)).alias("group")
     groups = join_groups(measured.groupBy(*GROUP).count(), fences, GROUP, "left")

@@ -6,7 +6,7 @@ Texts, spans and token ids are reduced to counts and digests, so that two runs a
 from __future__ import annotations
 
 import os
-from importlib import resources
+from importlib.resources import files
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -34,7 +34,7 @@ SCORING_VOCABULARY = "piece_bpe_32k.model"
 JUNK, TOXIC, SOUND = range(3)
 
 # DuckDB's statement of `benchmark_overlap`, over views of the tables.
-BENCHMARK_OVERLAP_SQL = (resources.files(__package__) / "sql/benchmark_overlap.sql").read_text("utf-8")
+BENCHMARK_OVERLAP_SQL = (files(__package__) / "sql/benchmark_overlap.sql").read_text("utf-8")
 
 
 def tokenizer_file(name: str) -> str:

@@ -30,7 +30,9 @@ from shelfproof.operators.reuse import parallel_tasks, spread
 
 _SPAN_COLUMNS = "doc_id long, version long, start int, size int"
 _SEGMENT_COLUMNS = f"{_SPAN_COLUMNS}, anchor long, digest long, settled boolean"
-_RESULT_COLUMNS = "doc_id long, n_bytes long, removed array<struct<start:long,end:long>>, kept binary"
+_RESULT_COLUMNS = (
+    "doc_id long, n_bytes long, removed array<struct<start:long,end:long>>, kept binary"
+)
 _REMOVED_TYPE = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
 
 _BLOCK_WINDOWS = 1 << 15
@@ -114,8 +116,9 @@ def _crowded_anchors(corpus: DataFrame, min_bytes: int) -> np.ndarray:
     They are judged by a sample, which decides only where the work is done.
     """
     sample = corpus.where(F.xxhash64(*DOCUMENT_KEY) % _SAMPLE_ONE_IN == 0)
+    cut = partial(_cut_segments, min_bytes, np.empty(0, np.int64))
     variants = (
-        sample.mapInArrow(partial(_cut_segments, min_bytes, np.empty(0, np.int64)), _SEGMENT_COLUMNS)
+        sample.mapInArrow(cut, _SEGMENT_COLUMNS)
         .groupBy("anchor")
         .agg(F.count_distinct("digest").alias("variants"))
         .where(F.col("variants") >= _CROWDED_VARIANTS)

@@ -94,10 +94,10 @@ def _forms(padded: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndar
     heads = np.ndarray(len(padded) - 7, "<u8", padded, strides=(1,))[starts]
     keys = (heads | _LOWER_CASE) & _HEAD_MASKS[sizes]
     cues = np.searchsorted(_CUE_KEYS, keys).clip(max=len(_CUE_KEYS) - 1)
-    kind = _CLASS_OF[first]
+    kind, group = _CLASS_OF[first], _CUE_GROUPS[cues].astype(np.int16)
     return np.select(
         [kind == _MARK, kind == _DIGIT, _CUE_KEYS[cues] == keys],
-        [first, _FIRST_NUMBER + sizes - 1, _FIRST_CUE + _CASES * _CUE_GROUPS[cues].astype(int) + case],
+        [first, _FIRST_NUMBER + sizes - 1, _FIRST_CUE + _CASES * group + case],
         _FIRST_WORD + _CASES * (sizes > 1) + case,
     ).astype(np.int16)
 

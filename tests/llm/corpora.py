@@ -15,8 +15,8 @@ from shelfproof.operators.reuse import constant_table
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long"
 
 # Names that operators use for their own columns and results.
-CLASHING = """version words position start end size count score row document group bucket component_id
-    kept spans piece length offset held_out grade chance n_words tile digest odd.name""".split()
+CLASHING = """version words position start end size count score row document group bucket
+    component_id kept spans piece length offset held_out grade chance n_words odd.name""".split()
 
 
 def prose(seed: int, words: int, letters: str = "abcdefghijklmnop") -> str:

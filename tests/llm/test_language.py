@@ -51,7 +51,8 @@ def test_empty_tables(spark):
 
 
 def test_a_sample_is_bounded_and_spares_rare_labels(spark):
-    rows = [(i, f"text {i % 300}", "en") for i in range(900)] + [(-1, "rare", "el"), (-2, "x", None)]
+    rows = [(i, f"text {i % 300}", "en") for i in range(900)]
+    rows += [(-1, "rare", "el"), (-2, "x", None)]
     sample = sample_per_label(documents(spark, rows), "lang", 40)
     assert dict(sample.groupBy("lang").count().collect()) == {"en": 40, "el": 1}
 

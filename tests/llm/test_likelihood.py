@@ -13,7 +13,9 @@ from shelfproof.llm.likelihood import score_likelihood
 from tests.llm.corpora import ODD_ROWS, documents, lower_ascii, odd_documents, prose, words_of
 from tests.support import assert_same_rows, rows_of, table_rows
 
-VOCABULARY = Vocabulary({b" a": 9, b"a": 7, b"b": 5, b"ab": 4, b"bab": 3, b" aba": 2, b"\xc3\xa9": 1})
+VOCABULARY = Vocabulary(
+    {b" a": 9, b"a": 7, b"b": 5, b"ab": 4, b"bab": 3, b" aba": 2, "é".encode(): 1}
+)
 PIECES = dict(zip(VOCABULARY.pieces, np.exp(VOCABULARY.log_probabilities)))
 
 
@@ -72,8 +74,8 @@ def test_given_scores_are_used_as_they_are_without_adaptation(spark):
 @pytest.mark.parametrize("common_words", [20, 200_000])
 def test_odd_rows_score_the_same_whichever_words_are_joined(spark, common_words):
     rows = [(i, prose(i, 30, "ab") + " " + "ab" * 40) for i in range(20)]
-    held_out = F.col("doc_id") % 3 == 0
-    found = score_likelihood(odd_documents(spark, rows), VOCABULARY, held_out, 1, 50.0, common_words)
+    corpus, held_out = odd_documents(spark, rows), F.col("doc_id") % 3 == 0
+    found = score_likelihood(corpus, VOCABULARY, held_out, 1, 50.0, common_words)
 
     rows += ODD_ROWS
     expected = list(word_model(rows, lambda doc_id: doc_id is not None and doc_id % 3 == 0))

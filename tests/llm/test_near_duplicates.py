@@ -9,7 +9,15 @@ from shelfproof.llm.components import connected_components
 from shelfproof.llm.minhash import MinHasher, Similarity
 from shelfproof.llm.near_duplicates import near_duplicate_groups
 from shelfproof.operators.reuse import constant_table
-from tests.llm.corpora import ODD_ROWS, documents, edited, lower_ascii, odd_documents, prose, words_of
+from tests.llm.corpora import (
+    ODD_ROWS,
+    documents,
+    edited,
+    lower_ascii,
+    odd_documents,
+    prose,
+    words_of,
+)
 from tests.support import assert_same_rows, by_key, table_rows
 
 STRICT = Similarity(shingle_words=3, threshold=0.85)

@@ -27,6 +27,8 @@ REDACTIONS = {
     "SSN: 000-12-3456 or tel (555) 555-0199": "SSN: <NATIONAL_ID> or tel <LOCAL_PHONE>",
     "The Northern Lights appear in Version 3.": "The Northern Lights appear in Version 3.",
 }
+FRAGMENTS = [*"a@@..+- (é_0", "a@b.c", "0.0.", "255", "256", "0000", "+1"]
+UNUSABLE_EXAMPLES = [(None, None), ("", []), ("x", [None, {"kind": "name"}])]
 
 
 @pytest.fixture(scope="module")
@@ -64,7 +66,7 @@ def path_score(model, features, path):
 
 
 @settings(max_examples=1500, deadline=None)
-@given(st.lists(st.sampled_from([*"a@@..+- (é_0", "a@b.c", "0.0.", "255", "256", "0000", "+1"]), max_size=40))
+@given(st.lists(st.sampled_from(FRAGMENTS), max_size=40))
 def test_the_linear_searches_equal_the_plain_patterns(parts):
     text = "".join(parts)
     assert sorted(pattern_spans(text)) == sorted(plain_spans(text))
@@ -124,7 +126,7 @@ def test_odd_rows_have_no_spans_and_no_documents_no_rows(spark, tagger):
     assert find_personal_data(documents(spark, []), tagger).collect() == []
 
 
-@pytest.mark.parametrize("examples", [[], [(None, None), ("", []), ("x", [None, {"kind": "name"}])]])
+@pytest.mark.parametrize("examples", [[], UNUSABLE_EXAMPLES])
 def test_without_labelled_spans_only_the_patterns_speak(spark, examples):
     untaught = fit_tagger(constant_table(spark, examples, EXAMPLE_COLUMNS))
     found = find_personal_data(documents(spark, [(1, "Dr. Quill, a@b.c")]), untaught)

@@ -6,7 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfproof.llm import queries
-from shelfproof.llm.quality_rules import judge_quality, learn_fences, measure, merge_sketches, sketch
+from shelfproof.llm.quality_rules import (
+    judge_quality,
+    learn_fences,
+    measure,
+    merge_sketches,
+    sketch,
+)
 from tests.llm.corpora import ODD_ROWS, documents, odd_documents, prose, words_of
 from tests.support import assert_same_rows, by_key, executed_plan, table_rows
 
@@ -75,6 +81,7 @@ def test_the_report_keeps_good_generated_documents_and_drops_junk(spark, larger_
     found = by_key(queries.quality_verdicts(spark, larger_folder), "doc_id")
     for row in table_rows(larger_folder, "documents"):
         assert brute_force(row["doc_id"], row["text"]).items() <= found[row["doc_id"]].items()
-    labelled = [(row["quality"], found[row["doc_id"]]) for row in table_rows(larger_folder, "labels")]
-    assert np.mean([row["kept"] for good, row in labelled if good and not row["base_failed"]]) > 0.98
-    assert np.mean([row["kept"] for good, row in labelled if not good]) < 0.05
+    labels = table_rows(larger_folder, "labels")
+    junk, good = ([found[row["doc_id"]] for row in labels if row["quality"] == q] for q in (0, 1))
+    assert np.mean([row["kept"] for row in good if not row["base_failed"]]) > 0.98
+    assert np.mean([row["kept"] for row in junk]) < 0.05

@@ -39,7 +39,8 @@ def test_the_index_marks_exactly_the_repeated_suffixes(values, batch):
         index.add(added)
 
     counts = Counter(bytes(text[p : p + 5]) for p in positions)
-    assert list(index.repeated[positions]) == [counts[bytes(text[p : p + 5])] > 1 for p in positions]
+    repeated = [counts[bytes(text[p : p + 5])] > 1 for p in positions]
+    assert list(index.repeated[positions]) == repeated
     assert sum(2**k for k, level in enumerate(index.levels) if level is not None) == len(batches)
     for level in (level for level in index.levels if level is not None):
         prefixes = [bytes(text[p : p + 5]) for p in level]

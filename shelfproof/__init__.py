@@ -5,10 +5,10 @@ import sys
 from pyspark import cloudpickle
 
 from shelfproof.session import build_session
-from shelfproof.settings import Assumptions, FeedPolicy
+from shelfproof.settings import Assumptions, FeedPolicy, OutlierLimits
 
 # The few helpers that run inside tasks travel with them, so executors need not install the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-__all__ = ["Assumptions", "FeedPolicy", "build_session"]
+__all__ = ["Assumptions", "FeedPolicy", "OutlierLimits", "build_session"]
 __version__ = "0.1.0"

@@ -21,13 +21,14 @@ from shelfproof.plans.intake import jobs as intake_jobs
 from shelfproof.plans.reports import jobs as report_jobs
 from shelfproof.registry import named_queries, register_views
 from shelfproof.session import build_session
-from shelfproof.settings import Assumptions, FeedPolicy, ParameterError
+from shelfproof.settings import Assumptions, FeedPolicy, OutlierLimits, ParameterError
 from shelfproof.sinks.deliveries import current_delivery, publish, publish_csv
 from shelfproof.streaming import anomalies, feeds, live_catalog, updates
 
 JOBS: dict[str, Callable] = {
     "workbooks": intake_jobs.run_workbooks,
     "staging": intake_jobs.run_staging,
+    "new-products": intake_jobs.run_new_products,
     "build": catalog_jobs.run_build,
     "register": catalog_jobs.run_register,
     "quarantine": catalog_jobs.run_quarantine,
@@ -51,6 +52,7 @@ JOBS: dict[str, Callable] = {
 _SWITCHES = {
     "strict": "stop if the shop's posts disagree on any sku",
     "allow_quarantine": "publish although some rows are blocked",
+    "appendix": "deliver the further reports too",
     "loose_files": "read the .xlsx files of the input folder",
 }
 _COUNTS = {
@@ -59,6 +61,7 @@ _COUNTS = {
     "limit": "number of links to remember",
     "files_per_batch": "most files to take in one micro-batch",
 }
+_NUMBER_SETS = {"assumptions": Assumptions, "limits": OutlierLimits}
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -116,11 +119,12 @@ def _add_options(parser: argparse.ArgumentParser, job: Callable) -> None:
             parser.add_argument(flag, action=action, default=default, help=_SWITCHES[name])
         elif name in _COUNTS:
             parser.add_argument(flag, type=int, default=default, help=_COUNTS[name])
-        elif name == "assumptions":
-            for field in fields(Assumptions):
+        elif name in _NUMBER_SETS:
+            for field in fields(_NUMBER_SETS[name]):
                 parser.add_argument(_flag(field.name), type=float, default=field.default)
         elif name == "policy":
             parser.add_argument("--days", type=int, default=default.window_days, help="window")
+            parser.add_argument("--summary-length", type=int, default=default.summary_length)
             parser.add_argument("--salvage", action="store_true", help="use damaged pages too")
         elif name == "rules":
             parser.add_argument("--suspect-prices", choices=(ALERT, BLOCK), default=ALERT)
@@ -129,10 +133,12 @@ def _add_options(parser: argparse.ArgumentParser, job: Callable) -> None:
 def _run_job(options: argparse.Namespace):
     given = vars(options)
     parameters = {name: given[name] for name in (*_SWITCHES, *_COUNTS) if name in given}
-    if "vat_rate" in given:
-        parameters["assumptions"] = Assumptions(*(given[f.name] for f in fields(Assumptions)))
+    for name in _NUMBER_SETS.keys() & inspect.signature(options.job).parameters.keys():
+        parameters[name] = _NUMBER_SETS[name](*(given[f.name] for f in fields(_NUMBER_SETS[name])))
     if "days" in given:
-        parameters["policy"] = FeedPolicy(window_days=options.days, salvage=options.salvage)
+        parameters["policy"] = FeedPolicy(
+            options.days, salvage=options.salvage, summary_length=options.summary_length
+        )
     if "suspect_prices" in given:
         parameters["rules"] = catalog_rules(options.suspect_prices)
     return options.job(_session(), options.input_folder, options.output_folder, **parameters)

@@ -7,7 +7,9 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SUMMARY_LENGTH = 400
+from shelfproof.settings import DEFAULT_FEED_POLICY
+
+SUMMARY_LENGTH = DEFAULT_FEED_POLICY.summary_length
 ELLIPSIS = "…"
 
 _TAG = r"<[^>]+>"

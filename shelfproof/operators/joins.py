@@ -92,17 +92,43 @@ def lookup(
     return joined.drop("_bucket", "_lookup_key")
 
 
+def lookup_in_place(
+    rows: DataFrame, table: DataFrame, on: tuple[str, str], salt: Salt
+) -> DataFrame:
+    """A left `lookup` in a `table` with one row per key, which keeps its partitioning on that key.
+
+    Rows with a frequent key or none pass the join under made-up keys that spread them evenly. The
+    former get their match from a broadcast of the table's few rows for those keys.
+    """
+    mine, theirs = map(F.col, on)
+    ordinary = F.coalesce(~mine.isin(*salt.frequent) & mine.isNotNull(), F.lit(False))
+    scattered = F.col(salt.by).cast(table.schema[on[1]].dataType)
+    key = F.when(ordinary, mine).otherwise(scattered)
+    joined = rows.join(table, [key == theirs, ordinary], "left")
+    if not salt.frequent:
+        return joined
+    matches = table.where(theirs.isin(*salt.frequent)).select(F.struct("*").alias("_match"))
+    return (
+        joined.join(F.broadcast(matches), mine == F.col("_match")[on[1]], "left")
+        .withColumns({name: F.coalesce(name, F.col("_match")[name]) for name in table.columns})
+        .drop("_match")
+    )
+
+
 def narrowed(
     table: DataFrame, rows: DataFrame, on: Sequence[str], max_keys: int = BROADCAST_KEYS
 ) -> DataFrame:
-    """Those rows of `table` that can match `rows`, if these prove few; otherwise all of `table`.
+    """Those rows of `table` that can match `rows`, if these have few keys; otherwise all.
 
     Spark cannot broadcast the left side of an outer or anti join, so a small batch would shuffle
     all of a large table. Narrowed first, that table is only scanned. `rows` should be stored.
     """
-    if rows.count() > max_keys:
+    keys = rows.select(*on).distinct()
+    head = keys.limit(max_keys + 1).toArrow()
+    if head.num_rows > max_keys:
         return table
-    return table.join(F.broadcast(rows.select(*on)), list(on), "left_semi")
+    few = rows.sparkSession.createDataFrame(head, keys.schema)
+    return table.join(F.broadcast(few), list(on), "left_semi")
 
 
 def join_groups(

@@ -3,27 +3,39 @@
 from __future__ import annotations
 
 import json
+import math
 
+import ahocorasick
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfproof.operators.joins import lookup
 from shelfproof.operators.reshape import with_costly_column
+from shelfproof.operators.reuse import materialize
 
 INLINE_TERMS = 2_000
+# An automaton takes about 40 bytes for each character of its terms.
+BLOCK_CHARACTERS = 2_000_000
 
 _MATCHES_TYPE = "array<struct<term_id: bigint, term: string, weight: int>>"
-_ANCHOR_LENGTH = 8
+_MATCHES = pa.list_(pa.struct({"term_id": pa.int64(), "term": pa.string(), "weight": pa.int32()}))
 
 
 class Dictionary:
     """A table of `term_id`, lower-case `term` and `weight`.
 
-    Up to `inline_terms` terms become a constant of the plan: matching is then a projection, which
-    needs no shuffle and works on streams. A larger dictionary is joined to the texts instead.
+    Up to `inline_terms` terms become a constant of the plan. A larger dictionary goes to the tasks
+    as Aho-Corasick automata of about `block_characters`, one pass over the texts for each. Texts
+    are never shuffled, so it does not matter how often one of them or a term occurs.
     """
 
-    def __init__(self, terms: DataFrame, inline_terms: int = INLINE_TERMS):
+    def __init__(
+        self,
+        terms: DataFrame,
+        inline_terms: int = INLINE_TERMS,
+        block_characters: int = BLOCK_CHARACTERS,
+    ):
+        self._block_characters = block_characters
         self.terms = terms.select("term_id", "term", "weight")
         head = self.terms.limit(inline_terms + 1).collect()
         self.is_inline = len(head) <= inline_terms
@@ -32,7 +44,7 @@ class Dictionary:
     def match(self, frame: DataFrame, text: Column) -> DataFrame:
         """Add `matches`, the terms in the lower-cased text by `term_id`, and their `score`."""
         texts = with_costly_column(frame, "_text", F.lower(F.coalesce(text, F.lit(""))))
-        matched = self._match_inline(texts) if self.is_inline else self._match_joined(texts)
+        matched = self._match_inline(texts) if self.is_inline else self._match_blocks(texts)
         score = F.aggregate("matches", F.lit(0), lambda total, found: total + found["weight"])
         return matched.drop("_text").withColumn("score", score)
 
@@ -41,34 +53,32 @@ class Dictionary:
         found = F.filter(terms, lambda entry: F.contains("_text", entry["term"]))
         return with_costly_column(texts, "matches", found)
 
-    def _match_joined(self, texts: DataFrame) -> DataFrame:
-        """Join each place in a text to the terms that begin alike, then compare the whole term."""
-        anchored = self.terms.withColumn("_anchor", F.left("term", F.lit(_ANCHOR_LENGTH)))
-        anchor_lengths, longest = anchored.agg(
-            F.collect_set(F.length("_anchor")), F.max(F.length("term"))
-        ).first()
-        keyed = texts.withColumn("_digest", F.unhex(F.sha2("_text", 256)))
-        onward = F.regexp_extract_all("_text", F.lit(rf"(?s)(?=(.{{0,{longest}}})).?"), 1)
-        places = (
-            keyed.select("_digest", "_text")
-            .distinct()
-            .select("_digest", F.explode(F.array_distinct(onward)).alias("_onward"))
-            .withColumn("_length", F.explode(F.lit(anchor_lengths)))
-            .withColumn("_anchor", F.left("_onward", "_length"))
-        )
-        found = (
-            places.join(anchored, "_anchor")
-            .where(F.startswith("_onward", "term"))
-            .groupBy("_digest")
-            .agg(F.sort_array(F.collect_set(F.struct(*self.terms.columns))).alias("matches"))
-        )
-        return (
-            lookup(keyed, found, "_digest")
-            .withColumn("matches", F.coalesce("matches", F.array().cast(_MATCHES_TYPE)))
-            .drop("_digest")
-        )
+    def _match_blocks(self, texts: DataFrame) -> DataFrame:
+        characters = self.terms.agg(F.sum(F.length("term") + 1)).first()[0]
+        blocks = math.ceil(characters / self._block_characters)
+        matched = texts.withColumn("matches", F.array().cast(_MATCHES_TYPE))
+        for block in range(blocks):
+            terms = self.terms.where(F.pmod(F.xxhash64("term"), F.lit(blocks)) == block)
+            found = F.sort_array(F.concat("matches", _found_terms(terms, F.col("_text"))))
+            matched = (materialize(matched) if block else matched).withColumn("matches", found)
+        return matched
 
 
 def favourable_terms(matches: Column) -> Column:
     """The texts of the matched terms of positive weight."""
     return F.filter(matches, lambda found: found["weight"] > 0)["term"]
+
+
+def _found_terms(terms: DataFrame, text: Column) -> Column:
+    automaton, entries = ahocorasick.Automaton(), [tuple(row) for row in terms.collect()]
+    for entry in entries:
+        automaton.add_word(entry[1], entry)
+    automaton.make_automaton()
+    everywhere = {entry for entry in entries if entry[1] == ""}
+
+    def search(texts: pa.Array) -> pa.Array:
+        hits = (automaton.iter(text) if len(automaton) else () for text in texts.to_pylist())
+        return pa.array([[*everywhere.union(hit for _, hit in own)] for own in hits], _MATCHES)
+
+    # Marked non-deterministic so that Spark does not search again for each filter on the result.
+    return F.arrow_udf(search, _MATCHES_TYPE).asNondeterministic()(text)

@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 from shelfproof.functions.numeric import finite, varies
 from shelfproof.operators.joins import with_figures
 from shelfproof.operators.quantiles import QUARTILES, exact_quantiles
+from shelfproof.settings import DEFAULT_LIMITS
 
-Z_LIMIT = 3.0
-FENCE_WIDTH = 1.5
+Z_LIMIT = DEFAULT_LIMITS.z_limit
+FENCE_WIDTH = DEFAULT_LIMITS.fence_width
 CONTAMINATION = 0.05
 
 # Prices often lie exactly on a fence; rounding in the fence must not push them out.
-_FENCE_TOLERANCE = 1e-9
+FENCE_TOLERANCE = 1e-9
 
 
 def with_zscores(
@@ -32,12 +33,12 @@ def with_zscores(
     return with_figures(frame, moments, by).withColumns(scores).drop(*figures)
 
 
-def is_extreme(zscore: Column, limit: float = Z_LIMIT) -> Column:
+def is_extreme(zscore: Column, limit: float | Column = Z_LIMIT) -> Column:
     """Whether a z-score lies strictly beyond the limit on either side; never null."""
     return F.coalesce(F.abs(zscore) > limit, F.lit(False))
 
 
-def fences(width: float = FENCE_WIDTH) -> dict[str, Column]:
+def fences(width: float | Column = FENCE_WIDTH) -> dict[str, Column]:
     """Tukey's `fence_low` and `fence_high` from the columns `q1` and `q3`."""
     reach = width * (F.col("q3") - F.col("q1"))
     return {"fence_low": F.col("q1") - reach, "fence_high": F.col("q3") + reach}
@@ -51,11 +52,10 @@ def with_fences(
     return with_figures(frame, quartiles.withColumns(fences(width)), by)
 
 
-def fence_side(value: Column) -> Column:
-    """'low' or 'high' for a value outside the row's fences, else null."""
-    return F.when(F.col("fence_low") - value > _FENCE_TOLERANCE, "low").when(
-        value - F.col("fence_high") > _FENCE_TOLERANCE, "high"
-    )
+def fence_side(value: Column, bounds: Mapping[str, Column] | None = None) -> Column:
+    """'low' or 'high' for a value outside the row's fences or other `fences`, else null."""
+    low, high = (bounds[name] if bounds else F.col(name) for name in ("fence_low", "fence_high"))
+    return F.when(low - value > FENCE_TOLERANCE, "low").when(value - high > FENCE_TOLERANCE, "high")
 
 
 def flag_top_share(

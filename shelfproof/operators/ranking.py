@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfproof.operators.joins import join_groups
+from shelfproof.operators.joins import BROADCAST_KEYS, Salt, join_groups, lookup
 from shelfproof.operators.reuse import materialize, parallel_tasks, pin
 
 Order = Sequence[Column | str]
@@ -68,14 +68,36 @@ def top_rows(frame: DataFrame, order: Order, count: int) -> DataFrame:
     return first_rows(frame, order, count).withColumn("rang", rank)
 
 
-def with_mean_rank(frame: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
-    """Add `mean_rank`, the ascending rank of `value`; equal values share the mean of theirs."""
-    ties = frame.groupBy(*by, value).agg(F.count("*").alias("_ties"))
-    ranks = with_running_totals(ties, [value], ["_ties"], by).select(
-        *by, value, (F.col("_ties_before") + (F.col("_ties") + 1) / 2).alias("mean_rank")
+def with_mean_ranks(
+    frame: DataFrame, columns: Sequence[str], key: str, max_broadcast: int = BROADCAST_KEYS
+) -> DataFrame:
+    """Add `rank_<column>` for numeric columns of stored rows; equal values share their mean rank.
+
+    The different values of all columns are ranked in one pass. A column with few of them gets its
+    ranks by broadcast. Any other is joined, with its frequent values spread by the unique `key`.
+    """
+    # Adding zero turns -0.0 into 0.0.
+    values = [F.col(name).cast("double") + 0.0 for name in columns]
+    cells = frame.select(F.posexplode(F.array(*values)).alias("position", "_value")).dropna()
+    ties = cells.groupBy("position", "_value").agg(F.count("*").alias("ties"))
+    ranks = materialize(with_running_totals(ties, ["_value"], ["ties"], ["position"]))
+    crowds_a_task = 2 * parallel_tasks(frame.sparkSession) * F.col("ties") > F.col("ties_total")
+    profiles = ranks.groupBy("position").agg(
+        F.count("*"), F.collect_list(F.when(crowds_a_task, F.col("_value")))
     )
-    # With the value first, the join's sort settles nearly every comparison on one column.
-    return frame.join(ranks, [value, *by], "left").select(*frame.columns, "mean_rank")
+    profile_of = {position: profile for position, *profile in profiles.collect()}
+
+    mean_rank = F.col("ties_before") + (F.col("ties") + 1) / 2
+    for position, (name, value) in enumerate(zip(columns, values)):
+        different, frequent = profile_of.get(position, (0, []))
+        own = ranks.where(F.col("position") == position)
+        own = own.select("_value", mean_rank.alias(f"rank_{name}"))
+        frame = frame.withColumn("_value", value)
+        if different <= max_broadcast:
+            frame = frame.join(F.broadcast(own), "_value", "left")
+        else:
+            frame = lookup(frame, own, "_value", salt=Salt(key, frequent))
+    return frame.drop("_value")
 
 
 def accumulate(

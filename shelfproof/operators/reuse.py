@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -29,10 +30,14 @@ def materialize(frame: DataFrame, spark: SparkSession | None = None) -> DataFram
 
 
 def pin(frame: DataFrame, max_rows: int = SMALL_ROWS) -> DataFrame:
-    """Fix a table of figures for joining: broadcast if it proves small, else materialized."""
-    head = frame.limit(max_rows + 1).toArrow()
-    if head.num_rows > max_rows:
-        return materialize(frame)
+    """Fix a table of figures for joining: broadcast if it proves small, else materialized.
+
+    Either way it is computed once.
+    """
+    with _cached(frame):
+        head = frame.limit(max_rows + 1).toArrow()
+        if head.num_rows > max_rows:
+            return materialize(frame)
     fields = [
         StructField(field.name, field.dataType, nullable=values.null_count > 0)
         for field, values in zip(frame.schema, head.columns)
@@ -64,3 +69,16 @@ def constant_table(
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
+@contextmanager
+def _cached(frame: DataFrame) -> Iterator[None]:
+    """Cache `frame` for the block, unless the caller has done so."""
+    if frame.is_cached:
+        yield
+        return
+    frame.persist()
+    try:
+        yield
+    finally:
+        frame.unpersist()

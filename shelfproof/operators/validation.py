@@ -11,7 +11,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfproof.functions.coercion import from_text, is_filled
@@ -29,6 +29,7 @@ TYPE = "type"
 MISSING_COLUMN = "missing_column"
 REASON_SEPARATOR = " · "
 
+_REPEATS = "_repeats_"
 _DESCRIPTION = ["column_name", "check_name", "severity", "message"]
 
 
@@ -84,7 +85,16 @@ def one_of(column: str, allowed: Sequence[str]) -> Rule:
 
 def unique(column: str) -> Rule:
     """No value may occur twice; every row of a repeated value fails. Not for streams."""
-    return Rule(column, UNIQUE, f"`_repeats_{column}` IS NULL", f"{column} must be unique")
+    return Rule(column, UNIQUE, f"`{_REPEATS}{column}` IS NULL", f"{column} must be unique")
+
+
+def with_repeats(frame: DataFrame, column: str) -> DataFrame:
+    """Count for `unique(column)` in advance, at a step of a plan that is partitioned by it anyway.
+
+    A `Validation` of the finished plan then neither shuffles nor runs that plan a second time.
+    """
+    occurrences = F.count(column).over(Window.partitionBy(column))
+    return frame.withColumn(_REPEATS + column, F.when(occurrences > 1, True))
 
 
 class Validation:
@@ -99,7 +109,7 @@ class Validation:
         self, frame: DataFrame, rules: Iterable[Rule], types: Mapping[str, str] | None = None
     ):
         rules, types = list(rules), dict(types or {})
-        self._columns = frame.columns
+        self._columns = [name for name in frame.columns if not name.startswith(_REPEATS)]
         declared = dict.fromkeys([*types, *(rule.column for rule in rules)])
         self.missing_columns = [name for name in declared if name not in self._columns]
 
@@ -166,8 +176,9 @@ class Validation:
     def _rows(self) -> DataFrame:
         rows = self._typed
         for key in {rule.column for rule in self._rules if rule.check == UNIQUE}:
-            repeats = repeated_keys(self._typed, key).toDF(key, f"_repeats_{key}")
-            rows = lookup(rows, pin(repeats), key)
+            if _REPEATS + key not in rows.columns:
+                repeats = repeated_keys(self._typed, key).toDF(key, _REPEATS + key)
+                rows = lookup(rows, pin(repeats), key)
         return rows
 
     def _explanations(self) -> list[Column]:

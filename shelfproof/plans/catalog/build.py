@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfproof.functions import indicators
 from shelfproof.functions.numeric import finite
 from shelfproof.operators.corrections import Correction, apply_corrections, list_corrections
-from shelfproof.operators.joins import Salt, lookup
+from shelfproof.operators.joins import Salt, frequent_keys, lookup_in_place
 from shelfproof.operators.reuse import materialize
+from shelfproof.operators.validation import with_repeats
 from shelfproof.settings import DEFAULT_ASSUMPTIONS, Assumptions
 from shelfproof.sources.tables import read_table
 
@@ -63,26 +64,41 @@ class Extracts:
 
 @dataclass(frozen=True)
 class Shop:
-    """What an ERP row is looked up in: the link table, and the `shop_records` of the export."""
+    """What an ERP row is looked up in.
+
+    Attributes:
+        records: the `shop_records` of the export.
+        salt: the codes, such as placeholders, that stand on a large share of the `links`.
+    """
 
     links: DataFrame
     records: DataFrame
+    salt: Salt
 
     @classmethod
     def of(cls, links: DataFrame, posts: DataFrame) -> Shop:
-        return cls(links, shop_records(posts))
+        """Frequent codes are measured here, once for all the lookups of a job."""
+        return cls(links, shop_records(posts), Salt.measured(links, "id_web", by="product_id"))
 
     def stored(self) -> Shop:
         """The same shop with its records computed now, for jobs that use them more than once."""
-        return Shop(self.links, materialize(self.records))
+        return replace(self, records=materialize(self.records))
 
-    def with_sales(self, rows: DataFrame) -> DataFrame:
+    def with_sales(self, rows: DataFrame, count_repeats: bool = False) -> DataFrame:
         """Add `id_web`, `sku`, `total_sales` and `product_type` to rows with a `product_id`.
 
+        `count_repeats` prepares them for validation while they are partitioned by that id.
+        """
+        coded = rows.join(self.links, "product_id", "left")
+        return self.follow_codes(with_repeats(coded, "product_id") if count_repeats else coded)
+
+    def follow_codes(self, rows: DataFrame) -> DataFrame:
+        """Add the shop's record to rows with a `product_id` and its `id_web`.
+
         A sku whose posts disagree matches nothing, since any choice among them would be a guess.
         """
         agreed = self.records.where(~F.col("conflicting")).drop("conflicting")
-        return follow_links(rows, self.links, agreed)
+        return lookup_in_place(rows, agreed, ("id_web", "sku"), self.salt)
 
     def conflicting_skus(self) -> DataFrame:
         """The skus whose posts disagree on sales or family."""
@@ -107,6 +123,14 @@ def read_catalog(
     return build_catalog(read_extracts(spark, folder), assumptions)
 
 
+def read_catalog_to_validate(spark: SparkSession, folder: str) -> DataFrame:
+    """Like `read_catalog`, with a column that spares validation a second run of the joins."""
+    extracts = read_extracts(spark, folder)
+    cleaned = clean_products(extracts.products).drop("corrections")
+    shop = Shop.of(extracts.links, extracts.posts)
+    return with_indicators(shop.with_sales(cleaned, count_repeats=True))
+
+
 def build_catalog(extracts: Extracts, assumptions: Assumptions = DEFAULT_ASSUMPTIONS) -> DataFrame:
     """One row per product of the extracts, cleaned, with its shop figures and its indicators."""
     return enrich(extracts.products, Shop.of(extracts.links, extracts.posts), assumptions)
@@ -119,15 +143,6 @@ def enrich(
     return with_indicators(shop.with_sales(clean_products(rows).drop("corrections")), assumptions)
 
 
-def follow_links(rows: DataFrame, links: DataFrame, by_sku: DataFrame) -> DataFrame:
-    """Left-join ERP rows to the link table, and through its `id_web` to a table keyed by `sku`.
-
-    A placeholder code, or none at all, may stand on a large share of the links.
-    """
-    salt = Salt.measured(links, "id_web", by="product_id")
-    return lookup(rows.join(links, "product_id", "left"), by_sku, ("id_web", "sku"), salt=salt)
-
-
 def clean_products(products: DataFrame) -> DataFrame:
     """ERP rows with sign errors and stale statuses put right, and their count in `corrections`."""
     return apply_corrections(_finite_prices(products), ERP_CORRECTIONS)
@@ -146,13 +161,25 @@ def product_posts(posts: DataFrame) -> DataFrame:
 
 
 def shop_records(posts: DataFrame) -> DataFrame:
-    """One row per product sku with its sales and family, `conflicting` if its posts disagree."""
-    figures = F.struct("total_sales", "product_type")
+    """One row per product sku with its sales and family, `conflicting` if its posts disagree.
+
+    One shuffle and one sort by `sku`, which a join on it uses again. A sku with very many posts is
+    first reduced to the two that differ most.
+    """
+    figures = ["total_sales", "product_type"]
+    versions = product_posts(posts).select("sku", *figures)
+    if frequent := frequent_keys(versions, "sku"):
+        crowded = F.col("sku").isin(frequent)
+        extremes = F.inline(F.array(F.min(F.struct(*figures)), F.max(F.struct(*figures))))
+        reduced = versions.where(crowded).groupBy("sku").agg(extremes)
+        versions = versions.where(~crowded).union(reduced)
+    rivals = Window.partitionBy("sku").orderBy(*figures)
     return (
-        product_posts(posts)
-        .groupBy("sku")
-        .agg(F.min(figures).alias("least"), F.max(figures).alias("greatest"))
-        .select("sku", "least.*", (F.col("least") != F.col("greatest")).alias("conflicting"))
+        versions.repartition("sku")
+        .distinct()
+        .withColumns({"earlier": F.lag("sku").over(rivals), "later": F.lead("sku").over(rivals)})
+        .where(F.col("earlier").isNull())
+        .select("sku", *figures, F.col("later").isNotNull().alias("conflicting"))
     )
 
 

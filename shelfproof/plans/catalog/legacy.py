@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 from shelfproof.functions import indicators
 from shelfproof.operators.concentration import leaders
 from shelfproof.operators.correlation import pearson_pairs
-from shelfproof.operators.joins import frequent_keys
+from shelfproof.operators.joins import Salt, frequent_keys, lookup
 from shelfproof.operators.outliers import with_zscores
 from shelfproof.operators.reshape import union_all
 from shelfproof.operators.reuse import materialize, pin
-from shelfproof.plans.catalog.build import Extracts, clean_products, follow_links, product_posts
+from shelfproof.plans.catalog.build import Extracts, clean_products, product_posts
 
 _TOP = 20
 _CORRELATED = ("stock_quantity", "total_sales", "price")
@@ -96,11 +96,13 @@ def _with_every_post(extracts: Extracts) -> DataFrame:
     products, links = clean_products(extracts.products), extracts.links
     posts = product_posts(extracts.posts)
     crowded = frequent_keys(posts, "sku")
+    coded = products.join(links, "product_id", "left")
+    salt = Salt.measured(links, "id_web", by="product_id")
     if not crowded:
-        return follow_links(products, links, posts)
+        return lookup(coded, posts, ("id_web", "sku"), salt=salt)
 
     code, sku = F.col("id_web"), F.col("sku")
-    ordinary = follow_links(products, links, posts.where(~sku.isin(crowded)))
+    ordinary = lookup(coded, posts.where(~sku.isin(crowded)), ("id_web", "sku"), salt=salt)
     visiting = pin(products.join(links.where(code.isin(crowded)), "product_id"))
     return ordinary.where(code.isNull() | ~code.isin(crowded)).unionByName(
         posts.where(sku.isin(crowded)).join(visiting, code == sku)

@@ -16,11 +16,10 @@ from shelfproof.plans.catalog.build import (
     clean_products,
     corrections_register,
     read_catalog,
+    read_catalog_to_validate,
     read_extracts,
     read_shop,
 )
-from shelfproof.plans.detection import benchmark
-from shelfproof.plans.detection.detectors import by_ratio_rule
 from shelfproof.sources.tables import empty_table, read_table
 from shelfproof.storage import work_folder
 
@@ -173,7 +172,8 @@ def catalog_validation_failures(spark: SparkSession, folder: str) -> DataFrame:
     One row per product and failing column, all found in one pass. 'not_null' is a missing value and
     'range' an impossible one. A suspect price alone is no failure.
     """
-    failures = quality.validate_catalog(read_catalog(spark, folder)).failures(["product_id"])
+    validation = quality.validate_catalog(read_catalog_to_validate(spark, folder))
+    failures = validation.failures(["product_id"])
     value = F.col("failure_case").try_cast("double").alias("failure_case")
     return failures.select("product_id", "column_name", "check_name", value)
 
@@ -183,7 +183,7 @@ def catalog_validation_report(spark: SparkSession, folder: str) -> DataFrame:
 
     One row per rule, also for those that nothing breaks, and one per missing column.
     """
-    return quality.validate_catalog(read_catalog(spark, folder)).report()
+    return quality.validate_catalog(read_catalog_to_validate(spark, folder)).report()
 
 
 def catalog_quarantine(spark: SparkSession, folder: str) -> DataFrame:
@@ -193,17 +193,7 @@ def catalog_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     whole catalog, so the analysis can go on while someone decides on them.
     """
     delivery = jobs.run_quarantine(spark, folder, work_folder(spark, "quarantine"))
-    return delivery.read("quarantine").select(
-        "product_id",
-        "price",
-        "prix_ht",
-        "purchase_price",
-        "stock_quantity",
-        "total_sales",
-        "taux_marque",
-        "failed_columns",
-        "motif_quarantaine",
-    )
+    return quality.quarantine_worklist(delivery.read("quarantine"))
 
 
 def catalog_control_tiers(spark: SparkSession, folder: str) -> DataFrame:
@@ -211,7 +201,7 @@ def catalog_control_tiers(spark: SparkSession, folder: str) -> DataFrame:
 
     Products, stock value and revenue per tier, separately for products in and out of the shop.
     """
-    return quality.control_tiers(read_catalog(spark, folder))
+    return quality.control_tiers(read_catalog_to_validate(spark, folder))
 
 
 def sold_at_loss(spark: SparkSession, folder: str) -> DataFrame:
@@ -220,7 +210,7 @@ def sold_at_loss(spark: SparkSession, folder: str) -> DataFrame:
     A loss is possible, so only a markup below -100% is quarantined. The others are listed here, in
     the shop or not, for a commercial decision.
     """
-    return quality.losses_let_through(read_catalog(spark, folder))
+    return quality.losses_let_through(read_catalog_to_validate(spark, folder))
 
 
 def faulty_formula_replay(spark: SparkSession, folder: str) -> DataFrame:
@@ -243,7 +233,8 @@ def quarantine_follow_up(spark: SparkSession, folder: str) -> DataFrame:
     One row per quarantined product, its updates taken in the order they were entered. The outcome
     is 'untouched', 'released', 'relapsed' or 'still_failing'.
     """
-    return quality.follow_up(read_catalog(spark, folder), read_table(spark, folder, "erp_updates"))
+    updates = read_table(spark, folder, "erp_updates")
+    return quality.follow_up(read_catalog_to_validate(spark, folder), updates)
 
 
 def catalog_publish(spark: SparkSession, folder: str) -> DataFrame:
@@ -275,19 +266,17 @@ def catalog_publish(spark: SparkSession, folder: str) -> DataFrame:
 def catalog_acceptance_report(spark: SparkSession, folder: str) -> DataFrame:
     """Whether a delivery of these extracts would meet each of the business's criteria.
 
-    One row per criterion, with the measured value and its bounds. Errors already in the prices
-    count as false alarms of the price rule, since only planted ones are known.
+    One row per criterion, with the measured value and its bounds. The price rule is the one that
+    is delivered, on the net price.
     """
     products = read_table(spark, folder, "erp_products")
     catalog = materialize(read_catalog(spark, folder))
     validation = quality.validate_catalog(catalog)
-    tally = benchmark.run_detectors(catalog, detectors={"ratio_rule": by_ratio_rule})
     return acceptance_report(
         products,
         sound=validation.sound(),
         quarantine=validation.quarantined(),
         register=corrections_register(products),
-        ranking=benchmark.ranking(benchmark.draw_metrics(tally)),
     )
 
 

@@ -21,12 +21,13 @@ def link_suggestions(shop: Shop) -> DataFrame:
     candidates = (
         skus.groupBy(_tidy_code(F.col("sku")).alias("tidy_code"))
         .agg(F.min("sku").alias("suggested_sku"), F.count("*").alias("skus"))
-        .where((F.col("skus") == 1) & (F.col("tidy_code") != ""))
+        .where(F.col("skus") == 1)
     )
-    salt = Salt.measured(shop.links, "id_web", by="product_id")
-    dangling = lookup(shop.links.dropna(), skus, ("id_web", "sku"), "left_anti", salt)
-    tidied = dangling.withColumn("tidy_code", _tidy_code(F.col("id_web")))
-    return lookup(tidied, candidates, "tidy_code", "inner").select(
+    links = shop.links.dropna().withColumn("tidy_code", _tidy_code(F.col("id_web")))
+    links = links.where(F.col("tidy_code") != "")
+    dangling = lookup(links, skus, ("id_web", "sku"), "left_anti", shop.salt)
+    salt = Salt.measured(links, "tidy_code", by="product_id")
+    return lookup(dangling, candidates, "tidy_code", "inner", salt).select(
         "product_id", "id_web", "suggested_sku"
     )
 

@@ -17,7 +17,13 @@ from shelfproof.operators.joins import with_figures
 from shelfproof.operators.lof import LocalOutlierFactor
 from shelfproof.operators.reuse import materialize, pin, spread
 from shelfproof.plans.catalog.build import listed
-from shelfproof.settings import DEFAULT_ASSUMPTIONS, DEFAULT_SEED, Assumptions
+from shelfproof.settings import (
+    DEFAULT_ASSUMPTIONS,
+    DEFAULT_LIMITS,
+    DEFAULT_SEED,
+    Assumptions,
+    OutlierLimits,
+)
 
 FEATURES = ("log_price", "log_purchase", "ratio", "log_sales")
 BASE_COLUMNS = ("product_id", "price", "purchase_price", "total_sales")
@@ -50,9 +56,15 @@ class PriceSets:
     What several detectors need is computed once, even when they run side by side.
     """
 
-    def __init__(self, rows: DataFrame, assumptions: Assumptions = DEFAULT_ASSUMPTIONS):
+    def __init__(
+        self,
+        rows: DataFrame,
+        assumptions: Assumptions = DEFAULT_ASSUMPTIONS,
+        limits: OutlierLimits = DEFAULT_LIMITS,
+    ):
         # The alias keeps a detector from reaching other columns, such as the truth, by name.
         self.rows = rows.select("seed", *BASE_COLUMNS).alias("prices")
+        self.limits = limits
         self._assumptions = assumptions
         self._results: dict[str, DataFrame] = {}
         self._locks: dict[str, Lock] = defaultdict(Lock)
@@ -73,6 +85,18 @@ class PriceSets:
         bounds = self._assumptions.ratio_min, self._assumptions.ratio_max
         return is_implausible(F.col("price"), F.col("purchase_price"), *bounds)
 
+    def zscores(self) -> DataFrame:
+        """The rows with `z` and `z_log`, the z-scores of the price and of its logarithm."""
+        scales = {"z": F.col("price"), "z_log": log_price(F.col("price"))}
+        return self._once("zscores", lambda: outliers.with_zscores(self.rows, scales, _BY_SEED))
+
+    def is_extreme(self, zscore: str) -> Column:
+        return outliers.is_extreme(F.col(zscore), self.limits.z_limit)
+
+    def with_fences(self, rows: DataFrame) -> DataFrame:
+        """Add the price's quartiles and fences to `rows` or to `zscores`."""
+        return outliers.with_fences(rows, "price", _BY_SEED, self.limits.fence_width)
+
     def scaling(self) -> DataFrame:
         """Mean and standard deviation of each feature, per seed."""
         raw = with_raw_features(self.rows)
@@ -119,17 +143,17 @@ Detector = Callable[[PriceSets], DataFrame]
 
 def by_zscore(prices: PriceSets) -> DataFrame:
     """Prices far from the mean."""
-    return _far_from_mean(prices, F.col("price"))
+    return prices.zscores().where(prices.is_extreme("z"))
 
 
 def by_log_zscore(prices: PriceSets) -> DataFrame:
     """Prices far from the mean on the logarithmic scale, which tames their long tail."""
-    return _far_from_mean(prices, log_price(F.col("price")))
+    return prices.zscores().where(prices.is_extreme("z_log"))
 
 
 def by_fences(prices: PriceSets) -> DataFrame:
     """Prices outside the interquartile fences."""
-    fenced = outliers.with_fences(prices.rows, "price", _BY_SEED)
+    fenced = prices.with_fences(prices.rows)
     return fenced.withColumn("side", outliers.fence_side(F.col("price"))).dropna(subset=["side"])
 
 
@@ -169,26 +193,19 @@ DETECTORS: Mapping[str, Detector] = {
 
 def zscore_outliers(prices: PriceSets) -> DataFrame:
     """The rows that are extreme on either scale, with both z-scores and both verdicts."""
-    scales = {"z": F.col("price"), "z_log": log_price(F.col("price"))}
-    return (
-        outliers.with_zscores(prices.rows, scales, _BY_SEED)
-        .withColumn("by_z", outliers.is_extreme(F.col("z")))
-        .withColumn("by_log", outliers.is_extreme(F.col("z_log")))
-        .where(F.col("by_z") | F.col("by_log"))
-    )
+    verdicts = {"by_z": prices.is_extreme("z"), "by_log": prices.is_extreme("z_log")}
+    return prices.zscores().withColumns(verdicts).where(F.col("by_z") | F.col("by_log"))
 
 
 def agreement(prices: PriceSets) -> DataFrame:
     """The `products` for each combination of the four formula detectors' verdicts, per seed."""
-    scales = {"z": F.col("price"), "z_log": log_price(F.col("price"))}
-    scored = outliers.with_zscores(prices.rows, scales, _BY_SEED)
     return (
-        outliers.with_fences(scored, "price", _BY_SEED)
+        prices.with_fences(prices.zscores())
         .groupBy(
             "seed",
             prices.breaks_rule().alias("by_rule"),
-            outliers.is_extreme(F.col("z")).alias("by_z"),
-            outliers.is_extreme(F.col("z_log")).alias("by_log"),
+            prices.is_extreme("z").alias("by_z"),
+            prices.is_extreme("z_log").alias("by_log"),
             outliers.fence_side(F.col("price")).isNotNull().alias("by_fences"),
         )
         .agg(F.count("*").alias("products"), F.avg("price").alias("mean_price"))
@@ -214,8 +231,3 @@ def upper_thresholds(products: DataFrame) -> DataFrame:
         beyond_fence.alias("fence_outliers"),
         F.try_divide(beyond_fence, F.count("*")).alias("fence_share"),
     )
-
-
-def _far_from_mean(prices: PriceSets, measure: Column) -> DataFrame:
-    scored = outliers.with_zscores(prices.rows, {"z": measure}, _BY_SEED)
-    return scored.where(outliers.is_extreme(F.col("z")))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfproof.plans.catalog.build import clean_products, read_catalog
-from shelfproof.plans.detection import benchmark, detectors, injection, jobs, price_rule
+from shelfproof.plans.detection import benchmark, detectors, injection, jobs, price_rule, tuning
 from shelfproof.plans.detection.detectors import PriceSets
 from shelfproof.sources.tables import read_table
 from shelfproof.storage import work_folder
@@ -118,8 +118,8 @@ def lof_outliers(spark: SparkSession, folder: str) -> DataFrame:
 def lof_outliers_approx(spark: SparkSession, folder: str) -> DataFrame:
     """The local outlier factor from approximate neighbours, which spares the joins.
 
-    Equals `lof_outliers` for catalogs that fit into one cell. Beyond that, a few products near the
-    borders of cells get a slightly different factor.
+    Space is cut into cells that work alone, so a few products near their borders get a slightly
+    different factor than in `lof_outliers`. The cells do not depend on the cluster.
     """
     factors = _prices(spark, folder).outlier_factors(exact=False)
     return factors.select("product_id", "price", "lof", "is_outlier")
@@ -190,5 +190,14 @@ def detector_recall_by_type(spark: SparkSession, folder: str) -> DataFrame:
     return benchmark.recall_by_type(benchmark.run_detectors(read_catalog(spark, folder)))
 
 
+def detector_threshold_tuning(spark: SparkSession, folder: str) -> DataFrame:
+    """The z limit or fence width that serves each statistical detector best, and at what cost.
+
+    Per method, over the draws of `price_error_injection`: the 'default' threshold, the one with the
+    'best_f1', and the largest that still gives the 'required_recall' of 0.85, if any does.
+    """
+    return tuning.tune_thresholds(read_catalog(spark, folder))
+
+
 def _prices(spark: SparkSession, folder: str) -> PriceSets:
     return PriceSets.of_catalog(read_catalog(spark, folder))

@@ -16,14 +16,14 @@ from shelfproof.sinks.documents import publish_documents
 from shelfproof.storage import Folder
 
 # The wording and layout of a digest.
-HEADER = "# Digest de veille — %s\n\nFenêtre : %d jours · Entrées retenues : **%d** · Seuil : %s"
-NO_ENTRIES = "*Aucune nouveauté au-dessus du seuil sur la période.*"
+HEADER = "# Nouveautés du %s\n\nSur %d jours, **%d** à lire. Score minimal : %s."
+NO_ENTRIES = "*Les flux n'ont rien apporté de pertinent cette fois.*"
 AXE_HEADING = "## %s"
 ENTRY_HEADING = "### [%s](%s)"
 ENTRY_FACTS = "*%s · %s · pertinence %d*"
 ENTRY_TERMS = "*Termes déclencheurs : %s*"
 UNKNOWN_DATE = "date inconnue"
-FOOTER = "---\n\n*À statuer pour chaque entrée : lue / à lire / sans suite.*"
+FOOTER = "---\n\n*Ces liens ne seront plus signalés.*"
 
 PARAGRAPH_ORDER = ("section", "axe_order", "run_at", "block_no")
 _OPENING, _BODY, _CLOSING = range(3)

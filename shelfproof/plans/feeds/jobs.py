@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfproof.operators.reuse import materialize, spread
 from shelfproof.plans.feeds import digest
@@ -24,20 +25,25 @@ def run_parsing(spark: SparkSession, input_folder: str, output_folder: str | Fol
     return publish(spark, output_folder, tables)
 
 
+@tidy_up_after()
 def run_digests(
     spark: SparkSession,
     input_folder: str,
     output_folder: str | Folder,
     policy: FeedPolicy = DEFAULT_FEED_POLICY,
 ) -> DataFrame:
-    """Write the Markdown digest of every run date in `feed_entries`, and return their blocks."""
-    watch = Watch.read(spark, input_folder, policy)
+    """Write the Markdown digest of every run date in `feed_entries`, and return their blocks.
+
+    The blocks are published as a table too, in the subfolder `tables`.
+    """
+    watch, output = Watch.read(spark, input_folder, policy), Folder(spark, output_folder)
     entries = read_table(spark, input_folder, "feed_entries")
-    blocks = materialize(digest.entry_blocks(watch.new_entries(spread(entries)), watch.sources))
-    digest.write_digests(blocks, entries.select("run_at"), policy, Folder(spark, output_folder))
-    return blocks.drop("axe_order")
+    blocks = digest.entry_blocks(watch.new_entries(spread(entries)), watch.sources)
+    digest.write_digests(blocks, entries.select("run_at"), policy, output)
+    return publish(spark, output / "tables", {"blocks": blocks.drop("axe_order")}).read("blocks")
 
 
+@tidy_up_after()
 def run_seen_links_merge(
     spark: SparkSession,
     input_folder: str,
@@ -47,10 +53,17 @@ def run_seen_links_merge(
 ) -> Delivery:
     """Publish `seen_links`: the stored links and the newly kept ones, the `limit` most recent.
 
-    The stored links are those of the last delivery, or else of the input folder, or else none.
+    Entries are never judged against that trimmed table, but against the input's `seen_links` and
+    `reported_links`, where each delivery hands on all that this job has ever added. So no link is
+    new twice, however small the limit. Either may be missing.
     """
     watch = Watch.read(spark, input_folder, policy)
+    reported = watch.seen.limit(0)
     if previous := current_delivery(spark, output_folder):
-        watch = replace(watch, seen=previous.read("seen_links"))
-    kept = watch.new_entries(spread(read_table(spark, input_folder, "feed_entries")), shown=())
-    return publish(spark, output_folder, {"seen_links": watch.remember(kept, limit)})
+        reported = previous.read("reported_links")
+        earliest = F.min("first_seen_at").alias("first_seen_at")
+        watch = replace(watch, seen=watch.seen.unionByName(reported).groupBy("link").agg(earliest))
+    entries = spread(read_table(spark, input_folder, "feed_entries"))
+    kept = materialize(watch.new_entries(entries, shown=()).select("link", "run_at"))
+    tables = {"seen_links": watch.remember(kept, limit), "reported_links": reported.union(kept)}
+    return publish(spark, output_folder, tables)

@@ -87,8 +87,7 @@ def feed_digest_markdown(spark: SparkSession, folder: str) -> DataFrame:
 def feed_seen_links_merge(spark: SparkSession, folder: str) -> DataFrame:
     """The 5,000 most recent links once the newly reported ones are remembered too.
 
-    The memory that the next run starts from. `is_new` marks what `feed_collect` added; links that
-    were only rejected never enter.
+    `is_new` marks what `feed_collect` added; links that were only rejected never enter.
     """
     return jobs.run_seen_links_merge(spark, folder, work_folder(spark, "seen")).read("seen_links")
 
@@ -103,6 +102,15 @@ def feed_rejection_funnel(spark: SparkSession, folder: str) -> DataFrame:
     return outcomes.groupBy("source_id", "outcome").agg(F.count("*").alias("entries"))
 
 
+def feed_truncation_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """The terms that cutting summaries hides, and the entries lost or let in because of it.
+
+    One row per entry of a known source with a term beyond or across the cut, negative ones too,
+    and its score on the cut and on the whole summary. It helps to choose the summary length.
+    """
+    return Watch.read(spark, folder).truncation_effects(_entries(spark, folder))
+
+
 def feed_filter_evaluation(spark: SparkSession, folder: str) -> DataFrame:
     """Precision and recall of the keyword filter against readers' verdicts.
 

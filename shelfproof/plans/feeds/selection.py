@@ -28,18 +28,20 @@ PAGE_ORDER = ("document_id", "entry_no")
 DIGEST_COLUMNS = ("axe", "source_name", "title", "entry_date", "summary", "score", "terms")
 
 
-def with_clean_summary(entries: DataFrame) -> DataFrame:
+def with_clean_summary(entries: DataFrame, length: int = SUMMARY_LENGTH) -> DataFrame:
     """Replace the HTML `summary` by a short plain text, and tell whether it was `truncated`."""
-    cleaned = with_costly_column(entries, "summary", excerpt(plain_text(F.col("summary"))))
-    return cleaned.withColumn("truncated", F.length("summary") > SUMMARY_LENGTH)
+    cleaned = with_costly_column(entries, "summary", excerpt(plain_text(F.col("summary")), length))
+    return cleaned.withColumn("truncated", F.length("summary") > length)
 
 
-def with_scores(entries: DataFrame, dictionary: Dictionary) -> DataFrame:
+def with_scores(
+    entries: DataFrame, dictionary: Dictionary, summary_length: int = SUMMARY_LENGTH
+) -> DataFrame:
     """Clean the entries and add their `score` and the `terms` that spoke for them.
 
     The score rests on what a digest shows, so a reader can see why an entry is there.
     """
-    shown = with_clean_summary(entries).fillna(UNTITLED, ["title"])
+    shown = with_clean_summary(entries, summary_length).fillna(UNTITLED, ["title"])
     matched = dictionary.match(shown, F.concat_ws(" ", "title", "summary"))
     return matched.withColumn("terms", favourable_terms(F.col("matches"))).drop("matches")
 
@@ -82,7 +84,7 @@ class Watch:
     def eligible(self, entries: DataFrame) -> DataFrame:
         """The scored entries of known sources that have a link, are recent and are relevant."""
         candidates = self._placed(entries).where(_has_link() & self._is_recent())
-        return with_scores(candidates, self.dictionary).where(self._is_relevant())
+        return self._scored(candidates).where(self._is_relevant())
 
     def first_entries(
         self,
@@ -104,7 +106,7 @@ class Watch:
 
     def outcomes(self, entries: DataFrame) -> DataFrame:
         """Each listed entry once, with the first `outcome` that applies to it."""
-        judged = with_scores(self._placed(entries), self.dictionary).select(
+        judged = self._scored(self._placed(entries)).select(
             "run_at",
             "source_id",
             "entry_id",
@@ -135,6 +137,27 @@ class Watch:
             "entry_id", "source_id", "run_at", outcome.alias("outcome")
         )
 
+    def truncation_effects(self, entries: DataFrame) -> DataFrame:
+        """Each entry in which cutting the summary hides terms, and the effect on its verdict."""
+        length = self.policy.summary_length
+        listed = self._placed(entries).select("entry_id", "axe", "title", "summary")
+        maybe_long = listed.where(F.octet_length("summary") > length).fillna(UNTITLED, ["title"])
+        cleaned = with_costly_column(maybe_long, "summary", plain_text(F.col("summary")))
+        scored = cleaned.where(F.length("summary") > length)
+        for name, summary in {"cut": excerpt(F.col("summary"), length), "whole": "summary"}.items():
+            matched = self.dictionary.match(scored, F.concat_ws(" ", "title", summary))
+            scored = matched.withColumnsRenamed({"matches": name, "score": f"score_{name}"})
+        cut, whole = (passes_threshold(F.col(n), self.policy) for n in ("score_cut", "score_whole"))
+        audited = scored.select(
+            "entry_id",
+            "axe",
+            F.array_except("whole.term", "cut.term").alias("hidden_terms"),
+            "score_cut",
+            "score_whole",
+            F.when(cut == whole, "none").when(whole, "lost").otherwise("let_in").alias("effect"),
+        )
+        return audited.where(F.size("hidden_terms") > 0).distinct()
+
     def remember(self, kept: DataFrame, limit: int | None = REMEMBERED_LINKS) -> DataFrame:
         """The seen links and those of `kept`, trimmed to the `limit` most recent unless None."""
         new = kept.select("link", F.col("run_at").alias("first_seen_at"))
@@ -149,6 +172,9 @@ class Watch:
         dated = entries.withColumn("entry_date", F.coalesce("published_at", "updated_at"))
         return dated.join(sources, "source_id")
 
+    def _scored(self, entries: DataFrame) -> DataFrame:
+        return with_scores(entries, self.dictionary, self.policy.summary_length)
+
     def _is_recent(self) -> Column:
         oldest = days_before(F.col("run_at"), self.policy.window_days)
         return F.col("entry_date").isNull() | (F.col("entry_date") >= oldest)

@@ -16,9 +16,6 @@ from shelfproof.settings import DEFAULT_FEED_POLICY, FeedPolicy
 
 ALL_AXES = "(all)"
 
-# A model holds one weight per matching term in a single vector.
-MAX_FITTED_TERMS = 1_000_000
-
 # Just enough shrinkage to keep the weight of a term that is never wrong finite.
 _RIDGE = 1e-6
 
@@ -89,9 +86,8 @@ def fit_weights(scored: DataFrame, dictionary: Dictionary) -> DataFrame:
         ).agg(F.count("*").alias("verdicts"))
     )
     term_counts = examples.select(F.explode("term_ids"), "verdicts").groupBy("col").sum("verdicts")
-    matches = dict(sorted(term_counts.take(MAX_FITTED_TERMS + 1)))
-    if len(matches) > MAX_FITTED_TERMS:
-        raise ValueError(f"cannot fit more than {MAX_FITTED_TERMS} matching terms")
+    # One row per coefficient of the model, which is held in one vector anyway.
+    matches = dict(sorted(term_counts.collect()))
 
     weights, intercept = _logistic_fit(examples, list(matches))
     fitted = constant_table(

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 from shelfproof.operators.reuse import materialize
-from shelfproof.plans.intake import staging
+from shelfproof.plans.catalog.build import read_extracts
+from shelfproof.plans.intake import admission, staging
 from shelfproof.plans.intake.workbooks import verdicts
+from shelfproof.settings import DEFAULT_ASSUMPTIONS, Assumptions
 from shelfproof.sinks.deliveries import Delivery, publish
 from shelfproof.sources.schemas import PRODUCT_COLUMNS
 from shelfproof.sources.tables import read_table
@@ -36,3 +38,27 @@ def run_workbooks(
     scan = materialize(scan_workbooks(workbooks, list(PRODUCT_COLUMNS)))
     tables = {"products": typed_rows(scan, PRODUCT_COLUMNS), "files": verdicts(scan)}
     return publish(spark, output_folder, tables)
+
+
+@tidy_up_after()
+def run_new_products(
+    spark: SparkSession,
+    input_folder: str,
+    output_folder: str | Folder,
+    assumptions: Assumptions = DEFAULT_ASSUMPTIONS,
+) -> Delivery:
+    """Publish the `catalog` extended by the sound new products of the workbooks and sheets.
+
+    With it come the `admitted` and the `refused` rows with their origin, the `corrections` made to
+    the new rows, and the `bad_files`.
+    """
+    workbooks = read_table(spark, input_folder, "erp_workbooks")
+    scan = materialize(scan_workbooks(workbooks, list(PRODUCT_COLUMNS)))
+    bad_files = verdicts(scan).where("verdict != 'ok'")
+    offered = admission.offered_rows(
+        staging.typed_rows(read_table(spark, input_folder, "erp_staging")),
+        typed_rows(scan, PRODUCT_COLUMNS),
+        bad_files,
+    )
+    tables = admission.admit(offered, read_extracts(spark, input_folder), assumptions)
+    return publish(spark, output_folder, tables | {"bad_files": bad_files})

@@ -147,3 +147,14 @@ def workbook_schema_check(spark: SparkSession, folder: str) -> DataFrame:
     named but allowed.
     """
     return verdicts(scan_workbooks(read_table(spark, folder, "erp_workbooks"))).drop("problem")
+
+
+def new_products_intake(spark: SparkSession, folder: str) -> DataFrame:
+    """What becomes of each row of the landed workbooks and hand-typed sheets.
+
+    The `outcome` is the first that applies: 'bad_file', 'no_id', 'known' to the ERP, 'conflict'
+    with another row of that id, 'copy' of an earlier one; else the row is built and validated like
+    a catalog row, as 'block', 'alert' or 'ok'. The last two enter the catalog, each id once.
+    """
+    delivery = jobs.run_new_products(spark, folder, work_folder(spark, "new-products"))
+    return delivery.read("admitted").unionByName(delivery.read("refused")).drop("offered")

@@ -6,11 +6,15 @@ from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from shelfproof.operators.reshape import as_rows, union_all
 from shelfproof.operators.reuse import materialize
 from shelfproof.plans.catalog import quality, reconciliation
-from shelfproof.plans.catalog.build import read_catalog
-from shelfproof.plans.detection import price_rule
+from shelfproof.plans.catalog.build import corrections_register, read_extracts
+from shelfproof.plans.catalog.journal import CheckedBuild
+from shelfproof.plans.detection import benchmark, price_rule
+from shelfproof.plans.detection.injection import DRAWS
 from shelfproof.plans.reports import margins, overview, prices, revenue, stock
 from shelfproof.session import run_together
 from shelfproof.settings import DEFAULT_ASSUMPTIONS, Assumptions
@@ -19,36 +23,41 @@ from shelfproof.storage import Folder, tidy_up_after
 
 Report = Callable[[DataFrame], DataFrame]
 
+# Reports that need only the catalog, each under the name of the query that gives it alone.
+CATALOG_REPORTS: dict[str, Report] = {
+    "join_coverage_funnel": reconciliation.coverage_funnel,
+    "price_normality_diagnostic": prices.moments,
+    "price_histogram": prices.histogram,
+    "price_qq_points": prices.qq_points,
+    "price_rule_suspects": price_rule.suspects,
+    "revenue_vat_bridge": revenue.vat_bridge,
+    "revenue_pareto_curve": revenue.pareto_curve,
+    "revenue_concentration": revenue.core_size,
+    "revenue_lorenz_grid": revenue.lorenz_grid,
+    "stock_rotation_comparison": stock.rotation_comparison,
+    "stock_rotation_histogram": stock.rotation_histogram,
+    "dormant_stock": stock.dormant,
+    "top_overstock": stock.costliest_overstock,
+    "margin_definitions": margins.definitions,
+    "family_markup_comparison": margins.family_comparison,
+    "family_weighted_markup": margins.family_weighted,
+    "kpi_correlations": overview.correlations,
+    "sold_at_loss": quality.losses_let_through,
+    "kpi_restatement": overview.restatement,
+}
+APPENDIX_REPORTS: dict[str, Report] = {
+    "catalog_numeric_summary": overview.numeric_summary,
+    "catalog_control_tiers": quality.control_tiers,
+    "top_revenue_products": partial(revenue.best_sellers, measure="ca_ht"),
+    "top_unit_products": partial(revenue.best_sellers, measure="total_sales"),
+    "stock_valuation": stock.valuation,
+    "slowest_rotation": stock.slowest,
+}
 
-def monthly_reports(assumptions: Assumptions = DEFAULT_ASSUMPTIONS) -> dict[str, Report]:
-    """The reports of the monthly analysis, each under the name of the query that gives it alone."""
-    return {
-        "kpi_restatement": lambda catalog: overview.with_labels(overview.restatement(catalog)),
-        "kpi_correlations": lambda catalog: overview.correlations(catalog).drop("pair_no"),
-        "catalog_numeric_summary": overview.numeric_summary,
-        "join_coverage_funnel": reconciliation.coverage_funnel,
-        "catalog_control_tiers": quality.control_tiers,
-        "revenue_vat_bridge": revenue.vat_bridge,
-        "revenue_concentration": revenue.core_size,
-        "revenue_lorenz_grid": revenue.lorenz_grid,
-        "top_revenue_products": partial(revenue.best_sellers, measure="ca_ht"),
-        "top_unit_products": partial(revenue.best_sellers, measure="total_sales"),
-        "margin_definitions": margins.definitions,
-        "family_markup_comparison": margins.family_comparison,
-        "family_weighted_markup": margins.family_weighted,
-        "sold_at_loss": quality.losses_let_through,
-        "stock_valuation": stock.valuation,
-        "stock_rotation_comparison": stock.rotation_comparison,
-        "stock_rotation_histogram": stock.rotation_histogram,
-        "dormant_stock": stock.dormant,
-        "top_overstock": stock.costliest_overstock,
-        "slowest_rotation": stock.slowest,
-        "price_normality_diagnostic": prices.moments,
-        "price_histogram": prices.histogram,
-        "price_qq_points": prices.qq_points,
-        "price_rule_suspects": price_rule.suspects,
-        "price_coherence_bands": partial(price_rule.coherence_bands, assumptions=assumptions),
-    }
+# Tables about the run and for its cover page, which are no reports.
+COMPANIONS = ("journal", "headlines")
+
+_RANDOM_REPORTS = ("detector_benchmark", "detector_recall_by_type")
 
 
 @tidy_up_after()
@@ -57,8 +66,60 @@ def run_reports(
     input_folder: str,
     output_folder: str | Folder,
     assumptions: Assumptions = DEFAULT_ASSUMPTIONS,
+    draws: int = DRAWS,
+    appendix: bool = False,
 ) -> Delivery:
-    """Publish all the monthly reports as one delivery, so that they rest on the same catalog."""
-    catalog = materialize(read_catalog(spark, input_folder, assumptions))
-    runs = {name: partial(report, catalog) for name, report in monthly_reports(assumptions).items()}
-    return publish(spark, output_folder, run_together(spark, runs))
+    """Publish every table of the management report as one delivery, all from the same catalog.
+
+    Quarantined products and conflicting skus do not stop the run; the `journal` counts them.
+    """
+    extracts = read_extracts(spark, input_folder)
+    build = CheckedBuild(extracts, assumptions)
+    catalog = materialize(build.catalog)
+    journal, validation = build.journal(), quality.validate_catalog(catalog)
+    quarantined = materialize(quality.quarantine_worklist(quality.quarantine(validation)))
+
+    reports = CATALOG_REPORTS | (APPENDIX_REPORTS if appendix else {})
+    reports["price_coherence_bands"] = partial(price_rule.coherence_bands, assumptions=assumptions)
+    detect = partial(benchmark.run_detectors, catalog, draws, assumptions=assumptions)
+    shared_steps = {
+        "tally": lambda: materialize(detect()),
+        "replay": partial(quality.replay_faulty_months, catalog),
+        "quarantined": quarantined.count,
+        "conflicting_skus": build.shop.conflicting_skus().count,
+    }
+    made = run_together(spark, shared_steps | {n: partial(r, catalog) for n, r in reports.items()})
+    counts = {name: F.lit(made[name]).cast("long") for name in ("quarantined", "conflicting_skus")}
+    ranking = benchmark.ranking(benchmark.draw_metrics(made["tally"]))
+    tables = {name: made[name] for name in reports} | {
+        "erp_corrections_register": corrections_register(extracts.products),
+        "web_export_waterfall": reconciliation.export_waterfall(extracts.posts),
+        "detector_benchmark": ranking.drop("accepted"),
+        "detector_recall_by_type": benchmark.recall_by_type(made["tally"]),
+        "kpi_correlations": made["kpi_correlations"].drop("pair_no"),
+        "kpi_correlation_gaps": overview.correlation_gaps(made["kpi_correlations"]),
+        "catalog_quarantine": quarantined,
+        "faulty_formula_replay": made["replay"].drop("message", "faulty_conforms"),
+        "headlines": overview.with_labels(made["kpi_restatement"]),
+        "journal": journal.withColumns(counts | {"conforms": counts["quarantined"] == 0}),
+    }
+    return publish(spark, output_folder, tables)
+
+
+def control_totals(delivery: Delivery) -> DataFrame:
+    """Per delivered report and numeric column: its rows, its filled values and their total size."""
+
+    def totals(name: str) -> DataFrame:
+        table = delivery.read(name)
+        repeatable = F.lit(name not in _RANDOM_REPORTS)
+        sizes = {
+            column: F.when(repeatable, sum_or_zero(F.abs(F.col(column).cast("double"))))
+            for column, kind in table.dtypes
+            if kind in ("int", "bigint", "double")
+        }
+        lines = ((name, column, F.count("*"), F.count(column), sizes[column]) for column in sizes)
+        return table.agg(
+            as_rows(["table_name", "column_name", "row_count", "filled", "abs_total"], lines)
+        )
+
+    return union_all(totals(name) for name in delivery.table_names() if name not in COMPANIONS)

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfproof.plans.catalog.build import clean_products, read_catalog
-from shelfproof.plans.reports import margins, overview, prices, revenue, stock
+from shelfproof.plans.catalog.build import clean_products, read_catalog, read_extracts
+from shelfproof.plans.reports import jobs, margins, overview, prices, revenue, sensitivity, stock
 from shelfproof.sources.tables import read_table
+from shelfproof.storage import work_folder
 
 
 def revenue_vat_bridge(spark: SparkSession, folder: str) -> DataFrame:
@@ -175,8 +176,8 @@ def price_normality_diagnostic(spark: SparkSession, folder: str) -> DataFrame:
 def price_shapiro_wilk(spark: SparkSession, folder: str) -> DataFrame:
     """The Shapiro-Wilk statistic of all net prices and of their logarithms.
 
-    One row per scale; the nearer `w` is to 1, the more normal the prices. The test's p-value is
-    only defined for 12 to 5,000 prices and is null otherwise.
+    One row per scale; the nearer `w` is to 1, the more normal the prices. For a p-value, see
+    `price_normality_diagnostic`.
     """
     return prices.shapiro_wilk(read_catalog(spark, folder))
 
@@ -238,7 +239,7 @@ def kpi_correlation_gaps(spark: SparkSession, folder: str) -> DataFrame:
 
     These are the pairs on which a few extreme products make the linear figure mislead.
     """
-    return overview.correlation_gaps(read_catalog(spark, folder))
+    return overview.correlation_gaps(overview.correlations(read_catalog(spark, folder)))
 
 
 def kpi_restatement(spark: SparkSession, folder: str) -> DataFrame:
@@ -248,3 +249,22 @@ def kpi_restatement(spark: SparkSession, folder: str) -> DataFrame:
     mean markup, and price alerts.
     """
     return overview.restatement(read_catalog(spark, folder))
+
+
+def assumption_sensitivity(spark: SparkSession, folder: str) -> DataFrame:
+    """The headline figures if the unconfirmed assumptions about sales and prices were false.
+
+    Three scenarios over the listed products: as 'stated', with 'negative_prices_excluded' instead
+    of corrected, and with sales read as 'lifetime_sales' since each sku was first posted.
+    """
+    return sensitivity.scenarios(read_extracts(spark, folder))
+
+
+def analysis_report_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Control totals of the 27 tables behind the management report, as they were delivered.
+
+    Runs the whole analysis on one catalog and reads it back. One row per table and numeric column,
+    with its rows, its filled values and the sum of their sizes; that sum is left out for the two
+    tables that depend on random forests.
+    """
+    return jobs.control_totals(jobs.run_reports(spark, folder, work_folder(spark, "reports")))

@@ -35,6 +35,23 @@ class Assumptions:
             raise ParameterError("ratio_min must be below ratio_max")
 
 
+@dataclass(frozen=True)
+class OutlierLimits:
+    """Where the statistical detectors draw the line.
+
+    Attributes:
+        z_limit: a price more standard deviations than this from the mean is extreme.
+        fence_width: so is one more interquartile ranges than this beyond a quartile.
+    """
+
+    z_limit: float = 3.0
+    fence_width: float = 1.5
+
+    def __post_init__(self) -> None:
+        if min(self.z_limit, self.fence_width) < 0:
+            raise ParameterError("z_limit and fence_width must not be negative")
+
+
 @dataclass(frozen=True)
 class FeedPolicy:
     """Which feed entries deserve a place in a digest.
@@ -44,6 +61,7 @@ class FeedPolicy:
         min_scores: lowest accepted score by theme; None accepts every entry of the theme.
         default_min_score: lowest accepted score in any other theme.
         salvage: whether entries recovered from damaged pages may be reported too.
+        summary_length: the code points of a summary that are shown and scored.
     """
 
     window_days: int = 7
@@ -52,12 +70,14 @@ class FeedPolicy:
     )
     default_min_score: int = 3
     salvage: bool = False
+    summary_length: int = 400
 
     def __post_init__(self) -> None:
-        if self.window_days < 0:
-            raise ParameterError("window_days must not be negative")
+        if min(self.window_days, self.summary_length) < 0:
+            raise ParameterError("window_days and summary_length must not be negative")
 
 
 DEFAULT_ASSUMPTIONS = Assumptions()
 DEFAULT_FEED_POLICY = FeedPolicy()
+DEFAULT_LIMITS = OutlierLimits()
 DEFAULT_SEED = 42

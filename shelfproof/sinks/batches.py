@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shelfproof.storage import Folder
 
@@ -20,16 +21,23 @@ class BatchTable:
 
     def __init__(self, folder: Folder):
         self.folder = folder
+        # Known once this object has written, which spares its reads a job to find out the columns.
+        self._schema: StructType | None = None
 
     def batch_ids(self) -> list[int]:
         return self.folder.numbers(_BATCH_PREFIX)
 
+    def last_batch_id(self) -> int:
+        """-1 before the first batch."""
+        return max(self.batch_ids(), default=-1)
+
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Store the batch's rows, unless an earlier attempt has."""
         if not self._partition(batch_id).exists():
             with self.folder.draft() as draft:
                 rows.write.parquet(draft.path)
                 draft.rename(self._partition(batch_id))
+            self._schema = rows.schema
 
     def read(self) -> DataFrame:
         """The rows of all batches."""
@@ -37,7 +45,7 @@ class BatchTable:
 
     def read_batch(self, batch_id: int) -> DataFrame:
         """The rows of one batch."""
-        return self.folder.spark.read.parquet(self._partition(batch_id).path)
+        return self.folder.spark.read.load(self._partition(batch_id).path, "parquet", self._schema)
 
     def read_between(self, first: int, last: int) -> DataFrame | None:
         """The rows of batches `first` to `last` inclusive, None if there is no such batch."""
@@ -46,7 +54,7 @@ class BatchTable:
         return self._scan().where(F.col(_BATCH_COLUMN).between(first, last)).drop(_BATCH_COLUMN)
 
     def _scan(self) -> DataFrame:
-        return self.folder.spark.read.parquet(self.folder.path)
+        return self.folder.spark.read.load(self.folder.path, "parquet", self._schema)
 
     def _partition(self, batch_id: int) -> Folder:
         return self.folder / f"{_BATCH_PREFIX}{batch_id}"

@@ -20,6 +20,7 @@ from shelfproof.operators.reuse import spread
 READABLE = "readable"
 UNREADABLE = "unreadable"
 UNREACHABLE = "unreachable"
+MISNAMED = "misnamed"
 
 # The element that holds each field of an entry, by format.
 _RSS_FIELDS = {"title": "title", "link": "link", "summary": "description", "rss_date": "pubDate"}
@@ -49,10 +50,15 @@ _FORBIDDEN_CHARACTER = r"[\x00-\x08\x0B\x0C\x0E-\x1F\x{FFFE}\x{FFFF}]"
 
 def parse_pages(documents: DataFrame) -> DataFrame:
     """Add each page's `status`, `reason` and raw `entries`; `body` is kept only if unreadable."""
+    page = _parsed(F.col("body"))
+    if "misnamed" in documents.columns:
+        reason = F.concat("misnamed", F.lit(" is not named <run date>/<source id>.xml"))
+        refusal = F.struct(F.lit(MISNAMED), reason, F.lit(None)).cast(from_arrow_type(_PAGE_TYPE))
+        page = F.when(reason.isNull(), page).otherwise(refusal)
     return (
         spread(documents)
-        .select("*", _parsed(F.col("body")).alias("_page"))
-        .select(*documents.columns, "_page.*")
+        .select("*", page.alias("_page"))
+        .select(*documents.drop("misnamed").columns, "_page.*")
         .withColumn("body", F.when(F.col("status") != READABLE, F.col("body")))
     )
 

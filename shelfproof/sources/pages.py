@@ -1,7 +1,8 @@
 """Feed pages that a fetcher saved as plain files, shaped like the table `feed_documents`.
 
 A page lies at `<run date>/<source id>.xml`, such as `2025-12-01/17.xml`. Further pages of the same
-source add something after the id: `17-2.xml`. Files named otherwise are ignored.
+source add something after the id: `17-2.xml`. A file named otherwise belongs to no source or run;
+its path stands in the extra column `misnamed`, so that it is reported among the rejected pages.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-_PAGE_PATH = r"/(\d{4}-\d\d-\d\d)/(\d+)[^/]*\z"
+_PAGE_PATH = r"/(\d{4}-\d\d-\d\d)/(\d+)[^/]*\.xml\z"
 
 
 def read_page_files(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
@@ -19,17 +20,19 @@ def read_page_files(reader: DataFrameReader | DataStreamReader, path: str) -> Da
 
     The id hashes the file's name and date, so it survives a move of the whole folder.
     """
-    files = reader.load(
-        path, "binaryFile", _FILE_SCHEMA, pathGlobFilter="*.xml", recursiveFileLookup=True
-    )
+    files = reader.load(path, "binaryFile", _FILE_SCHEMA, recursiveFileLookup=True)
     name, day, source = (F.regexp_extract("path", _PAGE_PATH, group) for group in range(3))
     # Feeds that are not in UTF-8 are nearly always in Latin-1, in which any bytes can be read.
     body = F.coalesce(
         F.try_validate_utf8(F.col("content").cast("string")), F.decode("content", "ISO-8859-1")
     )
+    source_id = source.try_cast("bigint")
+    run_at = F.concat(F.nullif(day, F.lit("")), F.lit("T00:00:00Z")).try_cast("timestamp")
+    misnamed = F.when(source_id.isNull() | run_at.isNull(), F.col("path"))
     return files.select(
-        F.xxhash64(name).alias("document_id"),
-        source.try_cast("bigint").alias("source_id"),
-        F.concat(day, F.lit("T00:00:00Z")).try_cast("timestamp").alias("run_at"),
+        F.xxhash64(F.coalesce(misnamed, name)).alias("document_id"),
+        source_id.alias("source_id"),
+        run_at.alias("run_at"),
         body.alias("body"),
-    ).dropna(subset=["source_id", "run_at"])
+        misnamed.alias("misnamed"),
+    )

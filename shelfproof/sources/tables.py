@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfproof.functions.coercion import from_text
+from shelfproof.settings import ParameterError
 from shelfproof.sources.pages import read_page_files
 from shelfproof.sources.schemas import TABLES, ddl
 from shelfproof.sources.workbooks import read_workbook_table
@@ -18,7 +19,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read `name.parquet`, else `name.csv`, else `name.xlsx`, with the table's declared columns.
 
     Each may be one file or a folder of files. Values are not corrected. Feed pages may also be
-    loose files in a folder `feed_documents.xml`, which then takes precedence.
+    loose files in a folder `feed_documents.xml`, but not beside such a table.
     """
     if pages := _page_folder(spark, folder, name):
         return read_page_files(spark.read, pages.path)
@@ -61,7 +62,12 @@ def stream_table(
 
 def _page_folder(spark: SparkSession, folder: str, name: str) -> Folder | None:
     location = Folder(spark, folder) / f"{name}.xml"
-    return location if name == "feed_documents" and location.exists() else None
+    if name != "feed_documents" or not location.exists():
+        return None
+    for extension in _READERS:
+        if (Folder(spark, folder) / f"{name}.{extension}").exists():
+            raise ParameterError(f"{folder} holds both {name}.xml and {name}.{extension}; keep one")
+    return location
 
 
 def _read_parquet(spark: SparkSession, path: str, columns: Mapping[str, str]) -> DataFrame:

@@ -116,5 +116,7 @@ def _shared_root(spark: SparkSession) -> Folder:
         if not is_local(spark):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="shelfproof-")
+        file_system, path = Folder(spark, root)._resolve()
+        file_system.deleteOnExit(path)
         spark.sparkContext.setCheckpointDir(root)
     return Folder(spark, root)

@@ -15,7 +15,7 @@ from shelfproof.sinks.batches import BatchTable
 from shelfproof.sinks.deliveries import Delivery, current_delivery, publish
 from shelfproof.storage import Folder, tidy_up_after
 from shelfproof.streaming.runner import process_available
-from shelfproof.streaming.updates import arriving_updates, enrich_updates
+from shelfproof.streaming.updates import Enricher, arriving_updates
 
 
 @tidy_up_after()
@@ -44,6 +44,7 @@ def score_rows(rows: DataFrame, model: Delivery) -> DataFrame:
     )
 
 
+@tidy_up_after()
 def run_scoring(
     spark: SparkSession,
     input_folder: str,
@@ -59,9 +60,10 @@ def run_scoring(
     model = current_delivery(spark, output / "model")
     if model is None:
         model = save_model(read_catalog(spark, input_folder), output / "model")
+    enricher = Enricher(spark, input_folder)
 
     def score(updates: DataFrame, batch_id: int) -> None:
-        scored = score_rows(enrich_updates(updates, input_folder), model)
+        scored = score_rows(enricher.enrich(updates), model)
         kept = ["update_id", "product_id", "price", "score", "threshold", "is_outlier"]
         scores.append(scored.select(*kept), batch_id)
 

@@ -17,8 +17,8 @@ from shelfproof.settings import DEFAULT_FEED_POLICY, FeedPolicy
 from shelfproof.sinks.batches import BatchTable
 from shelfproof.sources.feeds import READABLE, page_entries, parse_pages, salvage_entries
 from shelfproof.sources.tables import read_table, stream_table
-from shelfproof.storage import Folder
-from shelfproof.streaming.runner import process_available
+from shelfproof.storage import Folder, tidy_up_after
+from shelfproof.streaming.runner import drain, process_available
 
 logger = logging.getLogger(__name__)
 
@@ -29,7 +29,10 @@ class DigestArchive:
     Attributes:
         digests: one Markdown document per run date.
         entries: every reported entry. Their links are also the job's memory of what it has seen.
-        pages: every page read, with its status; dead and unreadable ones have a reason.
+        pages: every page read, parsed; dead, unreadable and misnamed ones have a reason.
+        runs: the pages and failed pages of each day, added once its digest is written.
+
+    A batch of `entries` or `runs` bears the number of the last batch of `pages` that it covers.
     """
 
     def __init__(self, spark: SparkSession, folder: str | Folder):
@@ -37,6 +40,7 @@ class DigestArchive:
         self.digests = self.folder / "digests"
         self.entries = BatchTable(self.folder / "entries")
         self.pages = BatchTable(self.folder / "pages")
+        self.runs = BatchTable(self.folder / "runs")
 
 
 def run_new_links(
@@ -63,6 +67,7 @@ def run_new_links(
     return links
 
 
+@tidy_up_after()
 def run_digest(
     spark: SparkSession,
     input_folder: str,
@@ -72,29 +77,25 @@ def run_digest(
 ) -> DigestArchive:
     """Turn newly landed `feed_documents` into dated digests of new, relevant entries.
 
-    If more pages of a day land later, its digest is written again with all of that day's entries.
+    Micro-batches only parse and store the pages. Entries are chosen once all landed files are read,
+    so neither their order nor the cuts between batches matter. If more pages of a day land later,
+    its digest is written again with all of that day's entries.
     """
     archive = DigestArchive(spark, output_folder)
     watch = Watch.read(spark, input_folder, policy)
+    arriving = stream_table(spark, input_folder, "feed_documents", files_per_batch)
 
-    def report(pages: DataFrame, batch_id: int) -> None:
-        reported = archive.entries.read_between(0, batch_id - 1)
-        kept = _unreported(_first_on_pages(pages, watch), watch, reported)
-        archive.entries.append(kept.withColumn("day", utc_day(F.col("run_at"))), batch_id)
-
-        days = pages.select(utc_day(F.col("run_at")).alias("day"), "status")
-        first_day, failed = days.agg(F.min("day"), F.count_if(F.col("status") != READABLE)).first()
-        # The constant lets the scan skip the files of all earlier days.
-        recent = archive.entries.read().where(F.col("day") >= first_day)
-        of_those_days = recent.join(days.select("day").distinct(), "day", "left_semi").drop("day")
-        blocks = digest.entry_blocks(of_those_days, watch.sources, PAGE_ORDER)
-        digest.write_digests(blocks, pages.select("run_at"), policy, archive.digests)
-        archive.pages.append(pages.drop("entries"), batch_id)
-        if failed:
-            logger.warning("%d pages are dead or unreadable; see %s", failed, archive.pages.folder)
+    def store(documents: DataFrame, batch_id: int) -> None:
+        archive.pages.append(parse_pages(documents), batch_id)
 
-    arriving = stream_table(spark, input_folder, "feed_documents", files_per_batch)
-    process_available(arriving, archive.folder, report, prepare=parse_pages)
+    drain(arriving, archive.folder, store)
+    last = archive.pages.last_batch_id()
+    if pages := archive.pages.read_between(archive.entries.last_batch_id() + 1, last):
+        reported = archive.entries.read_between(0, last)
+        kept = _unreported(_first_on_pages(pages, watch), watch, reported)
+        archive.entries.append(kept.withColumn("day", utc_day(F.col("run_at"))), last)
+    if pages := archive.pages.read_between(archive.runs.last_batch_id() + 1, last):
+        archive.runs.append(_rewrite_digests(archive, pages, watch), last)
     return archive
 
 
@@ -106,7 +107,7 @@ def preview_digest(
 ) -> DataFrame:
     """A dry run: the paragraphs of what `run_digest` would newly report. Nothing is stored."""
     archive = DigestArchive(spark, output_folder)
-    last_done = max(archive.pages.batch_ids(), default=-1)
+    last_done = archive.entries.last_batch_id()
     watch = Watch.read(spark, input_folder, policy)
     reported = archive.entries.read_between(0, last_done)
 
@@ -116,10 +117,28 @@ def preview_digest(
     pages = materialize(parse_pages(documents))
     kept = _unreported(_first_on_pages(pages, watch), watch, reported)
     blocks = digest.entry_blocks(kept, watch.sources, PAGE_ORDER)
-    paragraphs = digest.paragraphs(blocks, pages.select("run_at"), policy)
+    paragraphs = digest.paragraphs(blocks, pages.select("run_at").dropna(), policy)
     return paragraphs.orderBy("day", *digest.PARAGRAPH_ORDER).select("day", "text")
 
 
+def _rewrite_digests(archive: DigestArchive, pages: DataFrame, watch: Watch) -> DataFrame:
+    """Write the digests of the days on which `pages` were fetched, and return a tally per day."""
+    tally = pages.groupBy(utc_day(F.col("run_at")).alias("day")).agg(
+        F.min("run_at").alias("run_at"),
+        F.count("*").alias("pages"),
+        F.count_if(F.col("status") != READABLE).alias("failed"),
+    )
+    days = tally.toArrow()
+    runs = pages.sparkSession.createDataFrame(days, tally.schema)
+    # Constants let the scan skip the files of all other days.
+    entries = archive.entries.read().where(F.col("day").isin(days["day"].to_pylist())).drop("day")
+    blocks = digest.entry_blocks(entries, watch.sources, PAGE_ORDER)
+    digest.write_digests(blocks, runs.select("run_at").dropna(), watch.policy, archive.digests)
+    if failed := sum(days["failed"].to_pylist()):
+        logger.warning("%d pages gave no entries; see %s for why", failed, archive.pages.folder)
+    return runs.coalesce(1)
+
+
 def _first_on_pages(pages: DataFrame, watch: Watch) -> DataFrame:
     entries = page_entries(pages)
     if watch.policy.salvage:

@@ -11,9 +11,9 @@ from shelfproof.settings import DEFAULT_ASSUMPTIONS, Assumptions
 from shelfproof.sinks.batches import BatchTable
 from shelfproof.sinks.deliveries import current_delivery, publish
 from shelfproof.sources.tables import stream_table
-from shelfproof.storage import Folder
+from shelfproof.storage import Folder, tidy_up_after
 from shelfproof.streaming.runner import process_available
-from shelfproof.streaming.updates import enrich_updates
+from shelfproof.streaming.updates import Enricher
 
 BATCHES_PER_SNAPSHOT = 20
 
@@ -59,18 +59,21 @@ class LiveCatalog:
     def _rows(self) -> DataFrame:
         snapshot = current_delivery(self._spark, self._snapshots)
         stored = snapshot.read("rows")
-        last_batch = max(self._changes.batch_ids(), default=-1)
-        changes = self._changes.read_between(snapshot.version, last_batch)
+        changes = self._changes.read_between(snapshot.version, self._changes.last_batch_id())
         if changes is None:
             return stored
-        # Only the changed products are ranked; the rest of the snapshot passes through.
-        changed = changes.select("product_id")
-        rivals = stored.join(changed, "product_id", "left_semi").unionByName(changes)
-        return stored.join(changed, "product_id", "left_anti").unionByName(
-            last_per_key(rivals, "product_id", _RECENCY)
+        values = [name for name in stored.columns if name not in ("product_id", *_RECENCY)]
+        version = F.struct(*_RECENCY, *values)
+        latest = changes.groupBy("product_id").agg(F.max(version).alias("changed"))
+        return (
+            stored.select("product_id", version.alias("stored"))
+            .join(latest, "product_id", "full")
+            .select("product_id", F.greatest("stored", "changed").alias("current"))
+            .select("product_id", "current.*")
         )
 
 
+@tidy_up_after()
 def run_upsert(
     spark: SparkSession,
     input_folder: str,
@@ -87,13 +90,13 @@ def run_upsert(
     catalog = LiveCatalog(spark, output_folder)
     if not catalog.exists():
         catalog.create(read_catalog(spark, input_folder, assumptions))
+    enricher = Enricher(spark, input_folder, assumptions)
 
     def latest(updates: DataFrame) -> DataFrame:
         return last_per_key(updates.drop("received_at"), "product_id", ["entered_at", "update_id"])
 
     def merge(updates: DataFrame, batch_id: int) -> None:
-        enriched = enrich_updates(updates, input_folder, assumptions)
-        changes = enriched.withColumnRenamed("update_id", "last_update_id")
+        changes = enricher.enrich(updates).withColumnRenamed("update_id", "last_update_id")
         catalog.merge(changes, batch_id, batches_per_snapshot)
 
     arriving = stream_table(spark, input_folder, "erp_updates", files_per_batch)

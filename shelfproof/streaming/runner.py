@@ -1,4 +1,4 @@
-"""What the incremental jobs share: running to the end of the input, and dropping redeliveries."""
+"""What the incremental jobs share: running to the end of the input, batch by batch."""
 
 from __future__ import annotations
 
@@ -7,7 +7,6 @@ from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shelfproof.operators.reuse import materialize
 from shelfproof.storage import Folder, tidy_up_after
@@ -26,26 +25,6 @@ _STATE_SETTINGS = {
 }
 
 
-def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
-    """One row per key, in the micro-batch that first brings it, however late it comes again.
-
-    `dropDuplicates` would send every copy of a key to one task. An aggregation reduces them before
-    the shuffle; a key is new if the only batch time it has been seen at is the present one.
-    """
-    values = F.struct(*(name for name in stream.columns if name != key))
-    return (
-        stream.withColumn("_batch_time", F.current_timestamp())
-        .groupBy(key)
-        .agg(
-            F.min(values).alias("_row"),
-            (F.min("_batch_time") == F.max("_batch_time")).alias("_new"),
-        )
-        .where("_new")
-        .select(key, "_row.*")
-        .select(*stream.columns)
-    )
-
-
 def process_available(
     stream: DataFrame,
     output: Folder,
@@ -59,10 +38,15 @@ def process_available(
     After a failure the last batch comes again under the same id, so `handle` must be repeatable.
     """
     spark = stream.sparkSession
+    drain(stream, output, lambda rows, batch: handle(materialize(prepare(rows), spark), batch))
+
+
+def drain(stream: DataFrame, output: Folder, handle: BatchHandler) -> None:
+    """Like `process_available`, for a `handle` that reads its batch once and needs no copy."""
 
     @tidy_up_after()
     def process(rows: DataFrame, batch_id: int) -> None:
-        handle(materialize(prepare(rows), spark), batch_id)
+        handle(rows, batch_id)
         logger.info("Finished batch %d of %s", batch_id, output)
 
     writer = (
@@ -71,7 +55,7 @@ def process_available(
         .option("checkpointLocation", (output / "checkpoint").path)
         .trigger(availableNow=True)
     )
-    with _defaults(spark, _STATE_SETTINGS):
+    with _defaults(stream.sparkSession, _STATE_SETTINGS):
         query = writer.start()
     try:
         query.awaitTermination()

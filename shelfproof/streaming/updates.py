@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,9 +16,9 @@ from shelfproof.operators.reshape import union_all
 from shelfproof.operators.reuse import materialize
 from shelfproof.operators.validation import BLOCK, Rule
 from shelfproof.plans.catalog.build import (
-    Shop,
     clean_products,
     corrections_register,
+    read_shop,
     suspect_price,
     with_indicators,
 )
@@ -25,9 +26,9 @@ from shelfproof.plans.catalog.quality import validate_updates
 from shelfproof.settings import DEFAULT_ASSUMPTIONS, Assumptions
 from shelfproof.sinks.batches import BatchTable
 from shelfproof.sinks.deliveries import Delivery, current_delivery, publish
-from shelfproof.sources.tables import read_table, stream_table
-from shelfproof.storage import Folder
-from shelfproof.streaming.runner import first_arrivals, process_available
+from shelfproof.sources.tables import stream_table
+from shelfproof.storage import Folder, tidy_up_after, work_folder
+from shelfproof.streaming.runner import process_available
 
 
 class CleanedUpdates(NamedTuple):
@@ -40,27 +41,36 @@ class RoutedUpdates(NamedTuple):
     quarantine: BatchTable
 
 
-def arriving_updates(spark: SparkSession, folder: str, files_per_batch: int | None) -> DataFrame:
-    """The stream of `erp_updates`, each update once."""
-    return first_arrivals(stream_table(spark, folder, "erp_updates", files_per_batch), "update_id")
+class Enricher:
+    """Turns the batches of one run into catalog rows.
+
+    The shop is joined to the links when the first batch needs it, and kept until the run ends.
+    """
 
+    def __init__(
+        self, spark: SparkSession, folder: str, assumptions: Assumptions = DEFAULT_ASSUMPTIONS
+    ):
+        self._folder, self._assumptions = folder, assumptions
+        self._store = work_folder(spark, "sales") / "rows"
 
-def enrich_updates(
-    updates: DataFrame, folder: str, assumptions: Assumptions = DEFAULT_ASSUMPTIONS
-) -> DataFrame:
-    """Turn a stored batch of updates into catalog rows, joining only what it needs of the shop.
+    def enrich(self, updates: DataFrame) -> DataFrame:
+        """A small stored batch only scans the products' sales. One product may fill most of it."""
+        sales = narrowed(self._sales, updates, ["product_id"])
+        cleaned = clean_products(updates).drop("corrections")
+        salt = Salt.measured(updates, "product_id", by="update_id")
+        return with_indicators(lookup(cleaned, sales, "product_id", salt=salt), self._assumptions)
 
-    One product may have most of the updates, so each product is looked up once.
-    """
-    links, posts = (read_table(updates.sparkSession, folder, t) for t in ("web_links", "web_posts"))
-    needed = narrowed(links, updates, ["product_id"])
-    if needed is not links:
-        links = materialize(needed)
-        posts = narrowed(posts, links.withColumnRenamed("id_web", "sku"), ["sku"])
-    sales = Shop.of(links, posts).with_sales(updates.select("product_id").distinct())
-    cleaned = clean_products(updates).drop("corrections")
-    salt = Salt.measured(updates, "product_id", by="update_id")
-    return with_indicators(lookup(cleaned, sales, "product_id", salt=salt), assumptions)
+    @cached_property
+    def _sales(self) -> DataFrame:
+        shop = read_shop(self._store.spark, self._folder)
+        sales = shop.follow_codes(shop.links)
+        sales.write.parquet(self._store.path)
+        return self._store.spark.read.schema(sales.schema).parquet(self._store.path)
+
+
+def arriving_updates(spark: SparkSession, folder: str, files_per_batch: int | None) -> DataFrame:
+    """The stream of `erp_updates`, each once however late it comes again. Only ids are kept."""
+    return stream_table(spark, folder, "erp_updates", files_per_batch).dropDuplicates(["update_id"])
 
 
 def run_corrections(
@@ -82,6 +92,7 @@ def run_corrections(
     return tables
 
 
+@tidy_up_after()
 def run_quarantine(
     spark: SparkSession,
     input_folder: str,
@@ -93,10 +104,10 @@ def run_quarantine(
     """Append each arriving update to the table `sound`, or with its reasons to `quarantine`."""
     output = Folder(spark, output_folder)
     tables = RoutedUpdates(BatchTable(output / "sound"), BatchTable(output / "quarantine"))
+    enricher = Enricher(spark, input_folder, assumptions)
 
     def route(updates: DataFrame, batch_id: int) -> None:
-        enriched = enrich_updates(updates, input_folder, assumptions)
-        graded = materialize(validate_updates(enriched, rules).graded())
+        graded = materialize(validate_updates(enricher.enrich(updates), rules).graded())
         blocked = F.col("tier") == BLOCK
         if batch_id in tables.quarantine.batch_ids():
             # Going by what was stored keeps the tables apart if the shop changed before a replay.

@@ -34,16 +34,22 @@ def like_a_cluster(spark):
         yield
 
 
+def generated_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to the folder that holds the generated data sets")
+    return str(Path(os.environ["TEST_DATA_DIR"], name))
+
+
 @pytest.fixture(scope="session")
 def sample_folder() -> str:
     """The smallest of the generated data sets: 800 products."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return generated_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def larger_folder() -> str:
     """Ten times the sample."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return generated_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")

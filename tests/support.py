@@ -140,6 +140,12 @@ def executed_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def largest_share(frame: DataFrame) -> float:
+    """The share of the rows that the fullest task of the last stage produces."""
+    loads = [row["count"] for row in rows_of(frame.groupBy(F.spark_partition_id()).count())]
+    return max(loads) / sum(loads)
+
+
 def workbook(rows: Iterable[Sequence]) -> bytes:
     """An .xlsx file of numbers and inline strings; None leaves a cell out."""
 

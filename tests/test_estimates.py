@@ -130,8 +130,8 @@ def test_shapiro_wilk_gives_the_textbook_figures(spark, like_a_cluster):
     rows = [(name, key, x) for name, values in groups.items() for key, x in enumerate(values)]
     values = constant_table(spark, rows, "grp string, key int, x double")
     found = by_key(shapiro_wilk(values, "x", "key", ["grp"]), "grp")
-    assert list(found.pop("cars").values())[1:] == pytest.approx([32, 0.94756, 0.1229], abs=5e-5)
-    assert [(row["w"], row["p_value"]) for row in found.values()] == [(None, None)] * 3
+    assert list(found.pop("cars").values())[1:] == pytest.approx([32, 0.94756], abs=5e-5)
+    assert [row["w"] for row in found.values()] == [None] * 3
 
 
 def test_shapiro_wilk_of_all_prices(spark, folder):
@@ -142,7 +142,7 @@ def test_shapiro_wilk_of_all_prices(spark, folder):
         {"basis": basis, "n": len(values), "w": brute_force.shapiro_wilk(values)}
         for basis, values in scales.items()
     ]
-    assert_same_rows(queries.price_shapiro_wilk(spark, folder).drop("p_value"), expected)
+    assert_same_rows(queries.price_shapiro_wilk(spark, folder), expected)
 
 
 def test_calibrated_bands(spark, folder):

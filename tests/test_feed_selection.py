@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from shelfproof import FeedPolicy
 from shelfproof.operators.keywords import Dictionary
 from shelfproof.plans.feeds import digest, jobs, queries
+from shelfproof.plans.feeds.selection import Watch
 from shelfproof.sinks.documents import document_parts
 from shelfproof.sources.tables import read_table
 from shelfproof.storage import Folder
@@ -53,10 +54,10 @@ def test_what_is_kept(spark, tmp_path):
 def test_a_large_dictionary_matches_like_a_small_one(spark, like_a_cluster, awkward_folder):
     labels, terms = (read_table(spark, awkward_folder, t) for t in ("feed_labels", "feed_terms"))
     terms = terms.union(spark.sql("SELECT 1L, '', 1 UNION ALL SELECT 2L, '🍷', 2"))
-    joined = Dictionary(terms, inline_terms=3)
-    assert not joined.is_inline
+    large = Dictionary(terms, inline_terms=3, block_characters=20)
+    assert not large.is_inline
     text = F.col("summary")
-    assert_same_rows(joined.match(labels, text), Dictionary(terms).match(labels, text))
+    assert_same_rows(large.match(labels, text), Dictionary(terms).match(labels, text))
 
 
 def test_digest_documents(spark, tmp_path):
@@ -68,9 +69,9 @@ def test_digest_documents(spark, tmp_path):
     )
     jobs.run_digests(spark, folder, tmp_path / "out")
     assert digest_text(spark, tmp_path / "out", "2025-09-01").split("\n\n") == [
-        "# Digest de veille — 01/09/2025",
-        "Fenêtre : 7 jours · Entrées retenues : **2** · "
-        "Seuil : aucun (dependances) / 6 (recherche) / 3 (autres)",
+        "# Nouveautés du 01/09/2025",
+        "Sur 7 jours, **2** à lire. "
+        "Score minimal : aucun (dependances) / 6 (recherche) / 3 (autres).",
         "## dependances",
         "### [(sans titre)](https://code.example/2)",
         "*Releases · date inconnue · pertinence 0*",
@@ -115,6 +116,41 @@ def test_seen_links_start_empty_and_carry_over(spark, tmp_path):
     assert merge(limit=2) == {"b": True, "z": False}
 
 
+def test_a_link_trimmed_from_the_memory_never_comes_back_as_new(spark, tmp_path):
+    def merge():
+        delivery = jobs.run_seen_links_merge(spark, folder, tmp_path / "state", limit=2)
+        return {row["link"]: row["is_new"] for row in rows_of(delivery.read("seen_links"))}
+
+    folder = watched(tmp_path / "in", *((1, MONDAY, "", link) for link in "abcxyz"))
+    write_tables(folder, seen_links=[(link, utc("2025-01-01")) for link in "xyz"])
+    assert merge() == {"c": True, "b": True}
+    assert merge() == {"c": False, "b": False}
+    again = [(10 + i, 1, NEXT_MONDAY, "", link) for i, link in enumerate("adz")]
+    write_tables(folder, feed_entries=again)
+    assert merge() == {"d": True, "c": False}
+
+
+def test_the_summary_length_decides_what_is_scored(spark, tmp_path):
+    folder = watched(
+        tmp_path,
+        (3, MONDAY, "", "split by the cut", None, None, "a <b>fine</b> harvest"),
+        (3, MONDAY, None, "jargon beyond it", None, None, "ledger and karaoke"),
+        (1, MONDAY, "", "always kept", None, None, "ledger for the harvest karaoke"),
+        (3, MONDAY, "", "short", None, None, "harvest"),
+        (9, MONDAY, "", "unknown source", None, None, "a fine harvest"),
+    )
+    entries = read_table(spark, folder, "feed_entries")
+    usual, short = (Watch.read(spark, folder, FeedPolicy(summary_length=n)) for n in (400, 10))
+    assert sorted(by_key(usual.new_entries(entries), "entry_id")) == [0, 2, 3]
+    assert sorted(by_key(short.new_entries(entries), "entry_id")) == [1, 2, 3]
+    assert usual.truncation_effects(entries).isEmpty()
+    assert sorted(short.truncation_effects(entries).collect()) == [
+        (0, "ecosysteme", ["harvest"], 0, 3, "lost"),
+        (1, "ecosysteme", ["karaoke"], 3, 0, "let_in"),
+        (2, "dependances", ["harvest", "karaoke"], 3, 3, "none"),
+    ]
+
+
 @pytest.mark.parametrize("tables", ["larger_folder", "sample_folder", "awkward_folder"])
 def test_fitted_weights_come_close_to_the_lowest_loss(spark, request, tables):
     folder = request.getfixturevalue(tables)

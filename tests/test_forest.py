@@ -4,11 +4,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from shelfproof.operators import forest
 from shelfproof.operators.forest import fit_forests, with_forest_score
 from shelfproof.operators.reuse import constant_table, materialize
 from shelfproof.plans.detection import queries
 from tests import brute_force
-from tests.support import by_key, rows_of, sql_rows
+from tests.support import by_key, largest_share, rows_of, sql_rows
 
 
 def scores_of(frame, **shape):
@@ -53,6 +54,15 @@ def test_scores_depend_on_the_seed_but_not_on_the_split(spark):
     assert scores[1, 3000] == scores[1, 3001] > np.quantile(list(scores.values()), 0.99)
 
 
+def test_trees_draw_from_the_whole_base_and_grow_in_several_tasks(spark):
+    frame = spark.range(200_000).selectExpr("1 seed", "id key", "double(id) x", "sin(id) y")
+    drawn = forest._candidates(frame, "key", trees=200, sample_size=256)
+    for tree in drawn.groupBy("tree").agg(F.count("*").alias("rows"), F.avg("x")).collect():
+        assert tree.rows >= 256 and 85_000 < tree[2] < 115_000
+    assert drawn.groupBy("key").count().where("count > 1").isEmpty()
+    assert largest_share(fit_forests(frame, ["x", "y"], "key")) < 0.3
+
+
 def test_a_score_sums_the_one_leaf_of_each_tree_that_holds_the_point(spark):
     # Evenly spread points give trees of well over 64 leaves, which take several words of bits.
     square = np.random.default_rng(2).random((600, 2))

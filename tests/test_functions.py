@@ -81,11 +81,6 @@ def test_quotients_round_exact_halves_to_even(outcomes):
     assert outcomes(lambda n, d: numeric.rounded_quotient(n, d, 3), "int int", cases) == cases
 
 
-def test_normal_tail(outcomes):
-    cases = {z: NormalDist().cdf(-z) for z in (-40.0, -3.0, -0.5, 0.0, 1.96, 6.0, 40.0)}
-    assert outcomes(normal.normal_tail, "double", cases) == pytest.approx(cases, abs=1e-7)
-
-
 def test_normal_quantile(outcomes):
     chances = [1e-300, 1e-15, 1e-9, *(step / 200 for step in range(1, 200)), 1 - 1e-13]
     cases = {chance: NormalDist().inv_cdf(chance) for chance in chances}

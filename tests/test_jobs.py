@@ -8,16 +8,18 @@ from shelfproof.cli import JOBS, main
 from shelfproof.operators.joins import CardinalityError
 from shelfproof.operators.reuse import materialize
 from shelfproof.operators.validation import ValidationError
-from shelfproof.plans.catalog import jobs
+from shelfproof.plans.catalog import jobs, journal
 from shelfproof.plans.catalog.acceptance import acceptance_report
 from shelfproof.plans.catalog.build import corrections_register, enrich, read_catalog
-from shelfproof.plans.intake.jobs import run_staging
-from shelfproof.plans.reports.jobs import monthly_reports, run_reports
+from shelfproof.plans.feeds.jobs import run_digests
+from shelfproof.plans.intake.jobs import run_new_products, run_staging
+from shelfproof.plans.reports.jobs import APPENDIX_REPORTS, COMPANIONS, control_totals, run_reports
 from shelfproof.registry import named_queries, sql_statements
 from shelfproof.sinks.deliveries import current_delivery, publish
+from shelfproof.sources.schemas import PRODUCT_COLUMNS
 from shelfproof.sources.tables import read_table
 from shelfproof.storage import SHARED_FOLDER_SETTING, Folder
-from tests.support import assert_same_rows, by_key, rows_of, sql_rows, write_tables
+from tests.support import assert_same_rows, by_key, rows_of, sql_rows, workbook, write_tables
 
 RIVAL_POST = ("a", 99.0, "wine", "product")
 
@@ -53,9 +55,9 @@ def test_build_publishes_catalog_register_and_journal(spark, shop, out):
     assert (first["prix_ht"], first["mois_stock"], first["prix_suspect"]) == (16, 6, True)
     assert delivery.read("corrections").dropna(subset=["corrected_at"]).count() == 3
     assert rows_of(delivery.read("conflicting_skus")) == [{"sku": "unlinked"}]
-    (journal,) = rows_of(delivery.read("journal"))
-    assert (journal["export"], journal["attachments"], journal["usable"]) == (5, 1, 4)
-    assert (journal["coverage"], journal["vat_rate"], journal["months_covered"]) == (0.6667, 0.5, 3)
+    (entry,) = rows_of(delivery.read("journal"))
+    assert (entry["export"], entry["attachments"], entry["usable"]) == (5, 1, 4)
+    assert (entry["coverage"], entry["vat_rate"], entry["months_covered"]) == (0.6667, 0.5, 3)
 
 
 def test_a_strict_build_stops_on_any_conflict(spark, shop, out):
@@ -71,7 +73,7 @@ def test_a_repeated_link_stops_the_build(spark, shop, out):
 
 
 def test_a_join_that_loses_products_stops_the_build(spark, shop, out, monkeypatch):
-    monkeypatch.setattr(jobs, "enrich", lambda *given: enrich(*given).dropna())
+    monkeypatch.setattr(journal, "enrich", lambda *given: enrich(*given).dropna())
     with pytest.raises(CardinalityError, match="3 products into 2"):
         jobs.run_build(spark, shop, out)
     assert current_delivery(spark, out) is None
@@ -82,8 +84,8 @@ def test_publication_is_replaced_only_by_a_run_that_passes(spark, shop, out):
         delivery = current_delivery(spark, out)
         return delivery.version, [delivery.read(name).count() for name in jobs.DELIVERED_TABLES]
 
-    journal = jobs.run_publication(spark, shop, out, draws=2).read("journal").first()
-    assert (journal.coverage, journal.ratio_max, journal.draws) == (0.6667, 3.0, 2)
+    entry = jobs.run_publication(spark, shop, out, draws=2).read("journal").first()
+    assert (entry.coverage, entry.ratio_max, entry.draws) == (0.6667, 3.0, 2)
     assert sizes() == (1, [2, 1, 3, 1, 7])
     unmet = current_delivery(spark, out).read("acceptance").where("NOT met")
     assert all(name.startswith("price_rule") for name in by_key(unmet, "criterion"))
@@ -106,24 +108,79 @@ def test_acceptance_notices_a_delivery_that_was_tampered_with(spark, shop):
         sound=catalog.where("product_id < 3").withColumn("stock_status", F.lit("outofstock")),
         quarantine=catalog.where("product_id = 2"),
         register=corrections_register(products).where("product_id = 1"),
-        ranking=spark.sql("SELECT 'ratio_rule' AS method, 0.8d AS recall_mean, 0d AS fp_mean"),
     )
     assert {row["criterion"]: row["measured"] for row in rows_of(report.where("NOT met"))} == {
         "products_not_delivered_once": 2,
         "inconsistent_statuses": 2,
         "markups_beyond_limit": 1,
         "changes_not_in_register": 2,
-        "price_rule_recall": 0.8,
+        "price_rule_recall": 0,
     }
 
 
+def test_acceptance_measures_the_rule_on_the_net_price(spark, tmp_path):
+    # Against a cost of 10: 33 is implausible only with its tax, 12.40 and 11.50 only without.
+    # Swapped digits explain 12.40, a moved point explains 240, and nothing explains 11.50.
+    prices = dict(enumerate([33.0, 12.4, 11.5, 240.0]))
+    folder = write_tables(
+        tmp_path,
+        erp_products=[(key, 1, price, 1, "instock", 10.0) for key, price in prices.items()],
+        web_links=[(key, "a") for key in prices],
+        web_posts=[RIVAL_POST],
+    )
+    report = by_key(named_queries()["catalog_acceptance_report"](spark, folder), "criterion")
+    assert report["price_alerts"]["measured"] == 3
+    assert report["price_rule_false_alarm_rate"]["measured"] == 1 / 4
+
+
+def test_new_products_are_admitted_once_and_every_row_is_accounted_for(spark, shop, out):
+    header, sound = list(PRODUCT_COLUMNS), ["1", "-24", "2", "instock", "10"]
+    sheet = [header, [11, 1, -24, 2, "instock", 10], [12, 1, 24, 2, "instock", 10]]
+    sheet += [[13, 1, 48, 0, "outofstock", 10], [14, 1, None, 1, "instock", 10]]
+    files = [workbook(sheet), workbook([header[:3], [13, 1, 5]]), b"no workbook"]
+    write_tables(
+        shop,
+        erp_staging=[(key, id_, *sound) for key, id_ in enumerate(["n/a", "1", "11.0", "12"])],
+        erp_workbooks=[(key, "new.xlsx", None, content) for key, content in enumerate(files)],
+        web_links=[(11, "a")],
+    )
+    nothing, unpriced = (None,) * 5, "price,prix_ht,taux_marge,taux_marque"
+    assert sorted(named_queries()["new_products_intake"](spark, shop).collect()) == [
+        ("staging", 0, 0, None, "no_id", *nothing),
+        ("staging", 1, 0, 1, "known", *nothing),
+        ("staging", 2, 0, 11, "ok", 24.0, 2, 50.0, 20.0, ""),
+        ("staging", 3, 0, 12, "conflict", *nothing),
+        ("workbook", 0, 2, 11, "copy", *nothing),
+        ("workbook", 0, 3, 12, "conflict", *nothing),
+        ("workbook", 0, 4, 13, "alert", 48.0, 0, 75.0, 0.0, ""),
+        ("workbook", 0, 5, 14, "block", None, 1, None, 10.0, unpriced),
+        ("workbook", 1, 2, 13, "bad_file", *nothing),
+    ]
+    delivery = run_new_products(spark, shop, out)
+    catalog = by_key(delivery.read("catalog"), "product_id")
+    assert (sorted(catalog), catalog[11]["ca_ht"]) == ([1, 2, 3, 11, 13], 100)
+    assert delivery.read("corrections").select("product_id", "champ").collect() == [(11, "price")]
+    assert sorted(by_key(delivery.read("bad_files"), "file_id")) == [1, 2]
+
+
 def test_the_reports_of_one_delivery_equal_their_statements(spark, sample_folder, out):
-    delivery = run_reports(spark, sample_folder, out)
-    assert set(delivery.table_names()) == monthly_reports().keys() <= named_queries().keys()
-    for name in monthly_reports().keys() & sql_statements().keys():
-        table = delivery.read(name).drop("old_label", "new_label")
-        assert_same_rows(table, sql_rows(sample_folder, name))
-    headlines = by_key(delivery.read("kpi_restatement"), "indicator")
+    delivery = run_reports(spark, sample_folder, out, draws=2, appendix=True)
+    reports = set(delivery.table_names()) - set(COMPANIONS)
+    assert len(reports - APPENDIX_REPORTS.keys()) == 27 and reports <= named_queries().keys()
+    tables = {name: rows_of(delivery.read(name)) for name in reports}
+    for name in reports & sql_statements().keys():
+        assert_same_rows(tables[name], sql_rows(sample_folder, name))
+    entry = delivery.read("journal").first()
+    assert (entry.conforms, entry.quarantined) == (False, len(tables["catalog_quarantine"]))
+
+    totals = control_totals(delivery).collect()
+    assert {line.table_name for line in totals} == reports
+    for name, column, row_count, filled, abs_total in totals:
+        sizes = [abs(row[column]) for row in tables[name] if row[column] is not None]
+        assert (row_count, filled) == (len(tables[name]), len(sizes))
+        assert abs_total == (None if name.startswith("detector") else pytest.approx(sum(sizes)))
+
+    headlines = by_key(delivery.read("headlines"), "indicator")
     assert headlines["revenue"]["new_label"].endswith(" k€")
     assert headlines["price_alerts"]["new_label"].isdecimal()
 
@@ -169,11 +226,14 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert shared.removeprefix("file:") in file
 
 
-def test_a_job_removes_its_own_intermediate_results_and_no_others(spark, shop, out):
+def test_a_job_removes_its_own_intermediate_results_and_no_others(
+    spark, shop, awkward_folder, out
+):
     kept = materialize(spark.range(3))
     shared = Folder(spark, kept.inputFiles()[0].partition("/step-")[0])
     before = shared.names()
     delivery = jobs.run_build(spark, shop, out)
+    assert run_digests(spark, awkward_folder, out).count()
     assert shared.names() == before
     assert (kept.count(), delivery.read("catalog").count()) == (3, 3)
 

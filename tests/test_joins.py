@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from shelfproof.operators import validation
 from shelfproof.operators.joins import (
     CardinalityError,
     JoinPromise,
@@ -12,6 +13,7 @@ from shelfproof.operators.joins import (
     with_figures,
 )
 from shelfproof.operators.reuse import constant_table, pin
+from shelfproof.plans.catalog import queries
 from shelfproof.plans.catalog.build import Extracts, build_catalog, read_catalog
 from shelfproof.plans.reports.revenue import vat_bridge
 from tests.support import assert_same_rows, executed_plan, rows_of, session_settings
@@ -97,7 +99,7 @@ def test_figures_are_broadcast_only_when_they_prove_few(spark, like_a_cluster, m
     assert joined.count() == 50
 
 
-@pytest.mark.parametrize(("max_keys", "rows_left"), [(3, 2), (2, 500)])
+@pytest.mark.parametrize(("max_keys", "rows_left"), [(2, 2), (1, 500)])
 def test_a_table_is_narrowed_only_to_few_keys(spark, like_a_cluster, max_keys, rows_left):
     batch = constant_table(spark, [(7,), (7,), (9,)], "id bigint")
     table = narrowed(spark.range(500), batch, ["id"], max_keys)
@@ -117,3 +119,38 @@ def test_a_report_reads_only_the_posts_and_columns_it_needs(spark, sample_folder
         plan = executed_plan(vat_bridge(read_catalog(spark, sample_folder)))
     assert "EqualTo(post_type,product)" in plan
     assert not any(name in plan for name in ("post_excerpt", "stock_status", "purchase_price"))
+
+
+@pytest.mark.parametrize("max_rows", [50, 49])
+def test_figures_are_computed_once_however_many(spark, max_rows):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    assert pin(spark.range(50).mapInArrow(counted, "id long"), max_rows).count() == 50
+    assert seen.value == 50
+
+
+def test_the_shop_is_shuffled_and_sorted_once(spark, like_a_cluster, sample_folder):
+    plan = executed_plan(read_catalog(spark, sample_folder))
+    assert "SortAggregate" not in plan
+    assert (plan.count("Exchange hashpartitioning(sku"), plan.count("Sort [sku")) == (1, 1)
+    assert plan.count("Exchange") == 4
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        queries.catalog_validation_failures,
+        queries.catalog_validation_report,
+        queries.catalog_control_tiers,
+        queries.sold_at_loss,
+    ],
+)
+def test_validation_joins_the_links_once(spark, like_a_cluster, sample_folder, monkeypatch, query):
+    monkeypatch.delattr(validation, "repeated_keys")
+    plan = executed_plan(query(spark, sample_folder))
+    assert plan.count("Exchange hashpartitioning(product_id") == 2

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shelfproof.operators import concentration
 from shelfproof.operators.bands import values_spanning
 from shelfproof.operators.quantiles import exact_quantiles
-from shelfproof.operators.ranking import with_mean_rank, with_rank, with_running_totals
+from shelfproof.operators.ranking import with_mean_ranks, with_rank, with_running_totals
 from shelfproof.operators.reuse import constant_table
 from shelfproof.operators.trimming import clip_groups
 from shelfproof.plans.reports import revenue
@@ -63,10 +63,12 @@ def test_a_large_group_is_shared_between_tasks(skewed):
     assert tasks.count() > 1
 
 
-def test_ties_share_their_mean_rank(spark):
-    values = constant_table(spark, [(1.0,), (5.0,), (5.0,), (9.0,), (-0.0,), (0.0,)], "x double")
-    ranks = {row["x"]: row["mean_rank"] for row in rows_of(with_mean_rank(values, "x"))}
-    assert ranks == {0.0: 1.5, 1.0: 3.0, 5.0: 4.5, 9.0: 6.0}
+@pytest.mark.parametrize("max_broadcast", [0, 100])
+def test_ties_share_their_mean_rank(spark, max_broadcast):
+    values = constant_table(spark, enumerate([1.0, 5.0, 5.0, 9.0, -0.0, 0.0]), "key int, x double")
+    ranked = rows_of(with_mean_ranks(values, ["x", "key"], "key", max_broadcast))
+    assert {row["x"]: row["rank_x"] for row in ranked} == {0.0: 1.5, 1.0: 3.0, 5.0: 4.5, 9.0: 6.0}
+    assert sorted(row["rank_key"] for row in ranked) == [1, 2, 3, 4, 5, 6]
 
 
 def test_quantiles_equal_numpy(skewed):

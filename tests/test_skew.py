@@ -3,13 +3,26 @@
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import functions as F
 
 from shelfproof.operators.joins import frequent_keys
-from shelfproof.plans.catalog.build import product_posts
+from shelfproof.operators.keywords import Dictionary
+from shelfproof.operators.ranking import with_mean_ranks
+from shelfproof.plans.catalog.build import Shop, product_posts
+from shelfproof.plans.catalog.reconciliation import product_versions
+from shelfproof.plans.catalog.repairs import link_suggestions
 from shelfproof.registry import named_queries
 from shelfproof.sources.schemas import TABLES
 from shelfproof.sources.tables import read_table
-from tests.support import assert_same_rows, rows_of, sql_rows, table_rows, write_tables
+from tests.support import (
+    assert_same_rows,
+    largest_share,
+    rows_of,
+    session_settings,
+    sql_rows,
+    table_rows,
+    write_tables,
+)
 
 COPIES = 4_000
 QUERIES = (
@@ -57,3 +70,39 @@ def test_queries_equal_their_statements(spark, like_a_cluster, skewed_folder):
         found = pool.map(lambda name: rows_of(named_queries()[name](spark, skewed_folder)), QUERIES)
         for name, rows in zip(QUERIES, found):
             assert_same_rows(rows, sql_rows(skewed_folder, name))
+
+
+class TestNoTaskGetsTheCrowd:
+    """A third of 30,000 rows share the `key` 0; sixteen tasks should get about 6% each."""
+
+    @pytest.fixture
+    def rows(self, spark, like_a_cluster):
+        with session_settings(spark, {"spark.sql.shuffle.partitions": "16"}):
+            yield spark.range(0, 30_000, 1, 16).selectExpr("id", "IF(id % 3 = 0, 0, id) AS key")
+
+    @staticmethod
+    def posts(rows, sku):
+        kinds = ["'wine' AS product_type", "'product' AS post_type"]
+        return rows.selectExpr(f"string({sku}) AS sku", "double(id) AS total_sales", *kinds)
+
+    def test_tied_values(self, rows):
+        ranked = with_mean_ranks(rows, ["key"], "id", max_broadcast=0)
+        assert ranked.where("rank_key = 5000.5").count() == 10_000
+        assert largest_share(ranked.dropna()) < 0.125
+
+    def test_a_dangling_code(self, rows):
+        links = rows.selectExpr("id AS product_id", "key || '.0' AS id_web")
+        suggestions = link_suggestions(Shop.of(links, self.posts(rows, "id")))
+        assert suggestions.where("suggested_sku = '0'").count() == 10_000
+        assert largest_share(suggestions) < 0.125
+
+    def test_a_sku_with_many_different_posts(self, rows):
+        versions = product_versions(self.posts(rows, "key"))
+        assert versions.where("conflicting").count() == 10_000
+        assert largest_share(versions) < 0.125
+
+    def test_one_text_under_a_large_dictionary(self, spark, rows):
+        terms = spark.sql("VALUES (1L, '<0>', 5), (2L, '<', 1) AS t(term_id, term, weight)")
+        matched = Dictionary(terms, inline_terms=1).match(rows, F.expr("'<' || key || '>'"))
+        assert dict(matched.groupBy("score").count().collect()) == {6: 10_000, 1: 20_000}
+        assert largest_share(matched.where("score > 0")) < 0.125

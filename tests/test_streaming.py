@@ -1,5 +1,6 @@
 """Incremental jobs give the batch result however their input is cut and wherever they crash."""
 
+import os
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -12,6 +13,7 @@ from shelfproof.cli import main
 from shelfproof.plans.detection.queries import isolation_forest_outliers
 from shelfproof.plans.feeds.digest import NO_ENTRIES
 from shelfproof.plans.feeds.queries import feed_parse_documents
+from shelfproof.settings import ParameterError
 from shelfproof.sinks.documents import document_parts
 from shelfproof.storage import Folder
 from shelfproof.streaming import anomalies, feeds, live_catalog, queries, updates
@@ -31,7 +33,7 @@ def crashing_after(written: str):
 
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(Folder, "rename", rename_and_die)
-        with pytest.raises(StreamingQueryException, match="power cut"):
+        with pytest.raises((StreamingQueryException, OSError), match="power cut"):
             yield
 
 
@@ -88,6 +90,18 @@ def test_upsert(interrupted, awkward_folder, crash_after):
     assert_as_in_sql(stored.read(), awkward_folder, "catalog_stream_upsert")
 
 
+def test_several_batches_prepare_the_shop_once_and_remember_only_ids(spark, tmp_path, monkeypatch):
+    tables, read_shop, reads = awkward_tables(), updates.read_shop, []
+    folder = write_tables(tmp_path / "in", **tables)
+    write_tables(folder, erp_updates=tables["erp_updates"][:50])
+    monkeypatch.setattr(updates, "read_shop", lambda *given: reads.append(1) or read_shop(*given))
+    routed = updates.run_quarantine(spark, folder, tmp_path / "out", files_per_batch=1)
+    assert (routed.sound.batch_ids(), len(reads)) == ([0, 1], 1)
+    state = spark.read.format("statestore").load(str(tmp_path / "out/checkpoint"))
+    assert state.select("key.*").columns == ["update_id"]
+    assert "price" not in state.schema.simpleString()
+
+
 def test_new_links(interrupted, awkward_folder):
     stored = interrupted(feeds.run_new_links, "feed_entries", "links/batch_id=1")
     links = by_key(stored.read(), "link")
@@ -198,6 +212,29 @@ class TestDigestJob:
             6: "unreadable",
         }
 
+    def test_neither_landing_order_nor_batch_cuts_nor_crashes_matter(self, spark, tmp_path, weeks):
+        folder, landed = write_tables(tmp_path / "in", **self.FEEDS), set()
+        rival = self.page(7, 2, "2025-12-01", ("a", "ledger"))
+        for minute, pages in enumerate([weeks[1], [rival], weeks[0]]):
+            write_tables(folder, feed_documents=pages)
+            (file,) = set(Path(folder, "feed_documents.parquet").iterdir()) - landed
+            os.utime(file, (0, file.stat().st_mtime - 3600 + 60 * minute))
+            landed.add(file)
+
+        def outcome(name, **options):
+            archive = feeds.run_digest(spark, folder, tmp_path / name, **options)
+            entries = archive.entries.read().selectExpr("link", "string(day)", "source_name")
+            texts = [self.text(archive, day) for day in ("2025-12-01", "2025-12-07")]
+            return sorted(entries.collect()), texts
+
+        at_once = outcome("at once")
+        assert at_once[0] == [("a", "2025-12-01", "Papers"), ("b", "2025-12-07", "Blog")]
+        assert outcome("file by file", files_per_batch=1) == at_once
+        for written in ("pages/batch_id=0", "2025-12-01/v000001"):
+            with crashing_after(written):
+                outcome("crashed", files_per_batch=1)
+        assert outcome("crashed") == at_once
+
     def test_late_pages_join_the_digest_of_their_day(self, spark, tmp_path, weeks):
         seen = [("old", utc("2025-01-01"))]
         folder = write_tables(tmp_path / "in", **self.FEEDS, seen_links=seen)
@@ -238,8 +275,15 @@ class TestDigestJob:
 
         policy, out = FeedPolicy(salvage=salvage), tmp_path / "out"
         shown = feeds.preview_digest(spark, folder, out, policy).where("text LIKE '###%'").count()
-        entries = by_key(feeds.run_digest(spark, folder, out, policy).entries.read(), "link")
+        archive = feeds.run_digest(spark, folder, out, policy)
+        entries = by_key(archive.entries.read(), "link")
         assert sorted(entries) == (["a", "b", "c"] if salvage else ["a", "b"])
         assert shown == len(entries)
         found = {(entry["title"], entry["run_at"]) for entry in entries.values()}
         assert found == {("audit d'été", utc("2025-12-01"))}
+        (misnamed,) = archive.pages.read().where("status = 'misnamed'").collect()
+        assert "notes.xml" in misnamed.reason
+        assert archive.digests.names("2") == ["2025-12-01"]
+
+        with pytest.raises(ParameterError, match="both"):
+            feeds.run_digest(spark, write_tables(folder, feed_documents=[]), out)

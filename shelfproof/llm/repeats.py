@@ -6,12 +6,13 @@ losing a match. Neighbouring windows mostly share their anchor and travel togeth
 
 Segments are first grouped by fingerprint. That sets aside those whose anchor is unique, and folds
 equal ones into one. Every other segment goes as bytes to its shard, where it enters a
-`SuffixIndex` with the next batch.
+`SuffixIndex` with the next batch. An anchor with more variants than a shard holds is split: its
+windows become segments of their own.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -22,14 +23,13 @@ from pyspark.sql import functions as F
 
 from shelfproof.llm.batches import Ragged, bounds_of, portions, ranges, run_bounds, whole_groups
 from shelfproof.llm.corpus import DOCUMENT_KEY, keyed
-from shelfproof.llm.joins import stored_with_total
 from shelfproof.llm.suffix_index import SuffixIndex
 from shelfproof.operators.joins import join_groups
 from shelfproof.operators.ranking import first_rows
-from shelfproof.operators.reuse import parallel_tasks, spread
+from shelfproof.operators.reuse import materialize, parallel_tasks, spread
 
 _SPAN_COLUMNS = "doc_id long, version long, start int, size int"
-_SEGMENT_COLUMNS = f"{_SPAN_COLUMNS}, anchor long, digest long, settled boolean"
+_SEGMENT_COLUMNS = f"{_SPAN_COLUMNS}, anchor long, digest long, periodic boolean, settled boolean"
 _RESULT_COLUMNS = (
     "doc_id long, n_bytes long, removed array<struct<start:long,end:long>>, kept binary"
 )
@@ -65,48 +65,51 @@ def remove_repeats(
     if not 0 < min_bytes <= _BLOCK_WINDOWS:
         raise ValueError(f"min_bytes must be between 1 and {_BLOCK_WINDOWS}")
     corpus = keyed(documents).withColumn("text", F.col("text").cast("binary"))
-    windows = F.when(F.col("to_index"), F.col("size") - min_bytes + 1)
-    segments, suffixes = stored_with_total(_shared_segments(spread(corpus), min_bytes), windows)
+    segments = _cut(spread(corpus), min_bytes, _crowded_anchors(corpus, min_bytes))
+    shared = materialize(_shared(segments, min_bytes))
+    to_index, fits = shared.where("to_index"), F.col("load") <= 2 * shard_suffixes
+    suffixes = dict(to_index.groupBy(fits).agg(F.sum(F.col("size") - min_bytes + 1)).collect())
 
     tasks = parallel_tasks(documents.sparkSession)
-    shards = tasks * (1 + suffixes // (tasks * shard_suffixes))
+    shards = tasks * (1 + suffixes.get(True, 0) // (tasks * shard_suffixes))
     matched = (
-        _with_spans(corpus, segments.where("to_index"))
-        .select(*DOCUMENT_KEY, "text", F.inline_outer("spans"))
-        .where(F.col("start").isNotNull())
-        .select(
-            *DOCUMENT_KEY,
-            "start",
-            F.substring("text", F.col("start") + 1, F.col("size")).alias("text"),
-            F.pmod(F.xxhash64("anchor"), F.lit(shards)).alias("shard"),
-        )
+        _with_bytes(corpus, to_index.where(fits))
+        .withColumn("shard", F.pmod(F.xxhash64("anchor"), F.lit(shards)))
         .repartitionById(tasks, (F.col("shard") % tasks).cast("int"))
         .sortWithinPartitions("shard", *DOCUMENT_KEY, "start")
         .mapInArrow(partial(_scan_shards, min_bytes, batch_suffixes), _SPAN_COLUMNS)
     )
-    covered = segments.where("repeated").select(matched.columns).unionByName(matched)
+    if suffixes.get(False):
+        windows = _cut(_with_bytes(corpus, to_index.where(~fits)), min_bytes, crowded=None)
+        shared = shared.union(_shared(windows, min_bytes))
+    covered = shared.where("repeated").select(matched.columns).union(matched)
     return _with_spans(corpus, covered).mapInArrow(_cut_out, _RESULT_COLUMNS)
 
 
-def _shared_segments(corpus: DataFrame, min_bytes: int) -> DataFrame:
-    """Segments that are `repeated` whole, or `to_index` because others share only their anchor."""
-    cut = partial(_cut_segments, min_bytes, _crowded_anchors(corpus, min_bytes))
+def _cut(texts: DataFrame, min_bytes: int, crowded: Sequence[int] | None) -> DataFrame:
+    """The segments of documents, or of parts with a `start`. None: every anchor is crowded."""
+    placed = texts if "start" in texts.columns else texts.withColumn("start", F.lit(0))
+    return placed.mapInArrow(partial(_cut_segments, min_bytes, crowded), _SEGMENT_COLUMNS)
+
+
+def _shared(segments: DataFrame, min_bytes: int) -> DataFrame:
+    """Segments that are `repeated` whole, or `to_index` because some of their windows may be.
+
+    `load` counts the windows of the different segments with the same anchor.
+    """
     by_anchor = Window.partitionBy("anchor").orderBy("digest")
     whole = by_anchor.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     as_before = F.lag("digest").over(by_anchor).eqNullSafe(F.col("digest"))
     as_after = F.lead("digest").over(by_anchor).eqNullSafe(F.col("digest"))
-    has_variants = F.min("digest").over(whole) != F.max("digest").over(whole)
+    first, windows = F.col("first"), F.col("size") - min_bytes + 1
     return (
-        corpus.mapInArrow(cut, _SEGMENT_COLUMNS)
-        .select(
-            *DOCUMENT_KEY,
-            "start",
-            "size",
-            "anchor",
-            (F.col("settled") | as_before | as_after).alias("repeated"),
-            (has_variants & ~as_before).alias("to_index"),
+        segments.withColumns(
+            {"first": ~as_before, "repeated": F.col("settled") | as_before | as_after}
         )
+        .withColumn("load", F.sum(F.when(first, windows)).over(whole))
+        .withColumn("to_index", first & ((F.col("load") > windows) | F.col("periodic")))
         .where(F.col("repeated") | F.col("to_index"))
+        .select(*DOCUMENT_KEY, "start", "size", "anchor", "load", "repeated", "to_index")
     )
 
 
@@ -116,9 +119,8 @@ def _crowded_anchors(corpus: DataFrame, min_bytes: int) -> np.ndarray:
     They are judged by a sample, which decides only where the work is done.
     """
     sample = corpus.where(F.xxhash64(*DOCUMENT_KEY) % _SAMPLE_ONE_IN == 0)
-    cut = partial(_cut_segments, min_bytes, np.empty(0, np.int64))
     variants = (
-        sample.mapInArrow(cut, _SEGMENT_COLUMNS)
+        _cut(sample, min_bytes, crowded=[])
         .groupBy("anchor")
         .agg(F.count_distinct("digest").alias("variants"))
         .where(F.col("variants") >= _CROWDED_VARIANTS)
@@ -133,8 +135,19 @@ def _with_spans(corpus: DataFrame, spans: DataFrame) -> DataFrame:
     return join_groups(corpus, per_document, DOCUMENT_KEY, "left")
 
 
+def _with_bytes(corpus: DataFrame, segments: DataFrame) -> DataFrame:
+    """Each segment with its own `text`."""
+    return (
+        _with_spans(corpus, segments.select(*DOCUMENT_KEY, "start", "size", "anchor"))
+        .select(*DOCUMENT_KEY, "text", F.inline_outer("spans"))
+        .where(F.col("start").isNotNull())
+        .withColumn("text", F.substring("text", F.col("start") + 1, F.col("size")))
+        .drop("size")
+    )
+
+
 def _cut_segments(
-    min_bytes: int, crowded: np.ndarray, batches: Iterable[pa.RecordBatch]
+    min_bytes: int, crowded: Sequence[int] | None, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Fingerprint the segments, so that no anchor gets more than a task can take.
 
@@ -144,8 +157,8 @@ def _cut_segments(
     seen: dict[bytes, int] = {}
     for batch in portions(batches):
         texts = Ragged.of_bytes(batch["text"])
-        starts, windows, anchors = _anchored_runs(texts, min_bytes)
-        singly = np.isin(anchors, crowded)
+        starts, windows, anchors, periodic = _anchored_runs(texts, min_bytes)
+        singly = np.isin(anchors, anchors if crowded is None else crowded)
         parts = np.where(singly, windows, 1)
         starts = ranges(starts, parts)
         ends = starts + np.repeat(np.where(singly, 1, windows), parts) + min_bytes - 1
@@ -163,6 +176,7 @@ def _cut_segments(
             | {
                 "anchor": np.where(sightings > 2, own_anchors + sightings, anchors),
                 "digest": digests,
+                "periodic": np.repeat((periodic > 0) & ~singly, parts) & (sightings <= 2),
                 "settled": sightings > 2,
             }
         )
@@ -174,24 +188,29 @@ def _count_sightings(prints: list[bytes], seen: dict[bytes, int]) -> Iterator[in
         yield count
 
 
-def _anchored_runs(texts: Ragged, min_bytes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The runs of windows with one anchor: where each starts, how many they are, and the anchor."""
+def _anchored_runs(texts: Ragged, min_bytes: int) -> np.ndarray:
+    """Four rows about the runs of windows with one anchor.
+
+    They tell where a run starts, its windows, its anchor, and whether that occurs at several places
+    in it. Only then can two of its own windows be equal.
+    """
     fits = np.ones(len(texts.values), bool)
     tails = np.minimum(texts.sizes, min_bytes - 1)
     fits[ranges(texts.bounds[1:] - tails, tails)] = False
     opens = np.zeros(len(fits) + 1, bool)
     opens[texts.bounds] = opens[texts.bounds[1:] - tails] = True
 
-    runs = [np.empty((3, 0), np.int64)]
+    runs = [np.empty((4, 0), np.int64)]
     for first in range(0, len(fits) - min_bytes + 1, _BLOCK_WINDOWS):
         block = texts.values[first : first + _BLOCK_WINDOWS + min_bytes - 1]
-        anchors = _window_anchors(block, min_bytes)
+        placed = _window_anchors(block, min_bytes)
+        anchors = (placed & ~_POSITION_BITS).view(np.int64)
         changes = np.concatenate(([True], anchors[1:] != anchors[:-1]))
         starts = np.flatnonzero(changes | opens[first : first + len(anchors)])
-        hashed = (anchors[starts] & ~_POSITION_BITS).view(np.int64)
-        found = np.stack([first + starts, np.diff(starts, append=len(anchors)), hashed])
-        runs.append(found[:, fits[first + starts]])
-    return tuple(np.concatenate(runs, axis=1))
+        ends = np.append(starts[1:], len(anchors))
+        found = [first + starts, ends - starts, anchors[starts], placed[starts] != placed[ends - 1]]
+        runs.append(np.stack(found)[:, fits[first + starts]])
+    return np.concatenate(runs, axis=1)
 
 
 def _window_anchors(block: np.ndarray, min_bytes: int) -> np.ndarray:
@@ -228,14 +247,16 @@ def _scan_shards(
             rows = np.searchsorted(segments.bounds, hits, "right") - 1
             runs = run_bounds(hits - np.arange(len(hits)) + rows)
             hits, rows = hits[runs[:-1]], rows[runs[:-1]]
-            starts = shard["start"].to_numpy()[rows] + hits - segments.bounds[rows]
+            starts = hits - segments.bounds[rows]
             yield pa.record_batch(_span_columns(shard, rows, starts, np.diff(runs) + min_bytes - 1))
 
 
 def _span_columns(
     batch: pa.RecordBatch, rows: np.ndarray, starts: np.ndarray, sizes: np.ndarray
 ) -> dict:
+    """Spans that are given within some rows' texts, as spans of those rows' documents."""
     keys = {name: batch[name].take(rows) for name in DOCUMENT_KEY}
+    starts = starts + batch["start"].to_numpy()[rows]
     return keys | {"start": starts.astype(np.int32), "size": sizes.astype(np.int32)}
 
 

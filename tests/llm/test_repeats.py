@@ -62,17 +62,21 @@ def test_odd_rows_and_tiny_batches_match_brute_force(spark, like_a_cluster, size
     chance, source = random.Random(size), prose(3, 900, "abé")
     starts = [chance.randrange(len(source)) for _ in range(60)]
     rows = [(i, prose(i, 9) + source[s : s + chance.randint(5, 330)]) for i, s in enumerate(starts)]
-    rows += [(100, "ab" * 101), (101, "q" * 200), (102, prose(4, 50) + "|" + prose(4, 50))]
+    rows += [(100, "ab" * 101), (101, "q" * 200), (103, "r" * 201), (104, "stu" * 40_000)]
+    rows += [(102, prose(4, 50) + "|" + prose(4, 50))]
     found = remove_repeats(odd_documents(spark, rows), size, batch_suffixes=97, shard_suffixes=900)
     assert_same_rows(found, list(brute_force([*rows, *ODD_ROWS], size)))
 
 
-def test_a_ubiquitous_passage_is_spread_window_by_window(spark, monkeypatch):
-    monkeypatch.setattr(repeats, "_SAMPLE_ONE_IN", 2)
+@pytest.mark.parametrize(("one_in", "noticed"), [(2, True), (50, False)])
+def test_a_ubiquitous_passage_is_split_even_if_the_sample_misses_it(
+    spark, monkeypatch, one_in, noticed
+):
+    monkeypatch.setattr(repeats, "_SAMPLE_ONE_IN", one_in)
     rows = [(i, f"{prose(i + 10, 20)} {prose(5, 45)} {prose(-i - 999, 20)}") for i in range(400)]
     corpus = documents(spark, rows)
-    assert len(repeats._crowded_anchors(repeats.keyed(corpus), 200))
-    assert_same_rows(remove_repeats(corpus), list(brute_force(rows, 200)))
+    assert bool(len(repeats._crowded_anchors(repeats.keyed(corpus), 200))) == noticed
+    assert_same_rows(remove_repeats(corpus, shard_suffixes=500), list(brute_force(rows, 200)))
 
 
 def test_no_documents_give_no_rows(spark):

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 
-from shelfproof.llm.batches import Ragged, stretches
+from shelfproof.llm.batches import Ragged, run_bounds
 
 # Words are spelt with a leading space. They hold no other white space, so a line feed is free to
 # stand for the end of a text.
@@ -39,7 +40,9 @@ class Vocabulary:
                 nodes.setdefault(piece[:size], len(nodes))
         edges = np.array([nodes[prefix[:-1]] << 8 | prefix[-1] for prefix in nodes if prefix])
         self._edges, self._children = np.sort(edges), np.argsort(edges) + 1
-        self._piece_at = np.full(len(nodes), -1, np.int32)
+        # One more piece, which is impossible, stands wherever no real one fits.
+        self._weights = np.append(self.log_probabilities, -np.inf)
+        self._piece_at = np.full(len(nodes), len(weights), np.min_scalar_type(len(weights)))
         self._piece_at[[nodes[piece] for piece in self.pieces]] = np.arange(len(self.pieces))
 
     @classmethod
@@ -65,68 +68,58 @@ class Vocabulary:
 
     def log_marginals(self, tokens: pa.Array) -> np.ndarray:
         """The natural logarithm of each token's probability. A token is a word or `END`."""
-        parts = [self._forward(words, self._arcs(words))[1] for _, words in _spelt(tokens)]
-        return np.concatenate([np.empty(0), *parts])
+        marginals = np.empty(len(tokens))
+        for rows, words in _by_length(tokens):
+            marginals[rows] = self._forward(self._arcs(words))[-1]
+        return marginals
 
     def expected_counts(self, tokens: pa.Array, occurrences: np.ndarray) -> np.ndarray:
         """How often each piece is used, with segmentations weighted by their posterior."""
-        counts = np.zeros(len(self.pieces))
-        for rows, words in _spelt(tokens):
+        counts = np.zeros(len(self._weights))
+        for rows, words in _by_length(tokens):
             arcs = self._arcs(words)
-            forward, _ = self._forward(words, arcs)
-            flow = np.zeros(len(words.values))
-            flow[words.bounds[1:] - 1] = occurrences[rows]
-            for depth, ends in reversed(list(_steps(words))):
-                pieces, origins, terms = self._terms(arcs, forward, depth, ends)
-                shares = flow[ends] * np.exp(terms - forward[ends])
-                np.add.at(counts, pieces[pieces >= 0], shares[pieces >= 0])
-                flow[origins[:depth]] += shares[:depth]
-        return counts
-
-    def _arcs(self, words: Ragged) -> np.ndarray:
-        """Row k: the piece of k + 1 bytes that ends at each byte, or -1."""
-        limits = np.repeat(words.bounds[1:], words.sizes)
-        ends, nodes, rows = np.arange(len(words.values)), np.zeros(len(words.values), np.int64), []
+            forward, longest = self._forward(arcs), arcs.shape[1]
+            flow = np.zeros_like(forward)
+            flow[-1] = occurrences[rows]
+            for byte in reversed(range(len(arcs))):
+                end = byte + longest
+                paths = forward[byte:end] + self._weights.take(arcs[byte])
+                shares = flow[end] * np.exp(paths - forward[end])
+                np.add.at(counts, arcs[byte].ravel(), shares.ravel())
+                flow[byte:end] += shares
+        return counts[:-1]
+
+    def _arcs(self, words: np.ndarray) -> np.ndarray:
+        """For each byte, each length from the longest down, and each word: the piece that ends."""
+        data, stride, by_length = words.ravel(), words.shape[1], []
+        ends, nodes = np.arange(len(data)), np.zeros(len(data), np.int64)
         while len(ends):
-            wanted = nodes << 8 | words.values[ends]
+            wanted = nodes << 8 | data[ends]
             places = np.searchsorted(self._edges, wanted).clip(max=len(self._edges) - 1)
             found = self._edges[places] == wanted
             ends, nodes = ends[found], self._children[places[found]]
-            rows.append(np.full(len(words.values), -1, np.int32))
-            rows[-1][ends] = self._piece_at[nodes]
-            goes_on = ends + 1 < limits[ends]
-            ends, nodes = ends[goes_on] + 1, nodes[goes_on]
-        return np.stack(rows)
-
-    def _forward(self, words: Ragged, arcs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The log-probability of every prefix of every word, and of the whole words."""
-        forward = np.zeros(len(words.values))
-        for depth, ends in _steps(words):
-            terms = self._terms(arcs, forward, depth, ends)[2]
-            top = terms.max(axis=0)
-            forward[ends] = top + np.log(np.exp(terms - top).sum(axis=0))
-        return forward, forward[words.bounds[1:] - 1]
-
-    def _terms(self, arcs: np.ndarray, forward: np.ndarray, depth: int, ends: np.ndarray) -> tuple:
-        """The pieces that could end these prefixes, the byte before each, and the paths' weight."""
-        pieces = arcs[: depth + 1, ends]
-        origins = ends - np.arange(1, len(pieces) + 1)[:, None]
-        terms = np.where(pieces >= 0, self.log_probabilities[pieces], -np.inf)
-        terms[:depth] += forward[origins[:depth]]
-        return pieces, origins, terms
-
-
-def _spelt(tokens: pa.Array) -> Iterator[tuple[slice, Ragged]]:
+            by_length.append(np.full(words.shape, self._piece_at[0]))
+            by_length[-1].put(ends, self._piece_at[nodes])
+            goes_on = ends + stride < len(data)
+            ends, nodes = ends[goes_on] + stride, nodes[goes_on]
+        return np.stack(by_length[::-1], axis=1)
+
+    def _forward(self, arcs: np.ndarray) -> np.ndarray:
+        """The log-probability of every prefix of every word, after padding for the longest arc."""
+        size, longest, words = arcs.shape
+        forward = np.zeros((longest + size, words))
+        for byte, pieces in enumerate(arcs):
+            paths = forward[byte : byte + longest] + self._weights.take(pieces)
+            forward[byte + longest] = np.logaddexp.reduce(paths)
+        return forward
+
+
+def _by_length(tokens: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The numbers of some equally long tokens, and their spellings as the columns of a matrix."""
     spaced = pc.binary_join_element_wise(b"", tokens, b" ")
-    spelt = pc.if_else(pc.equal(tokens, END), tokens, spaced)
-    for rows in stretches(Ragged.of_bytes(spelt).bounds, _BYTES_AT_ONCE):
-        yield rows, Ragged.of_bytes(spelt[rows])
-
-
-def _steps(words: Ragged) -> Iterator[tuple[int, np.ndarray]]:
-    """For each depth, the position of that byte in all the words that have one."""
-    starts, sizes, depth = words.bounds[:-1], words.sizes, 0
-    while len(starts):
-        yield depth, starts + depth
-        depth += 1
-        starts, sizes = starts[sizes > depth], sizes[sizes > depth]
+    spelt = Ragged.of_bytes(pc.if_else(pc.equal(tokens, END), tokens, spaced))
+    order, sizes = np.argsort(spelt.sizes), np.sort(spelt.sizes)
+    for first, end in pairwise(run_bounds(sizes)):
+        at_once = max(_BYTES_AT_ONCE // sizes[first], 1)
+        for rows in np.split(order[first:end], range(at_once, end - first, at_once)):
+            yield rows, spelt.values[spelt.bounds[rows] + np.arange(sizes[first])[:, None]]

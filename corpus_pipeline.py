@@ -1,4 +1,4 @@
-"""From raw documents to the layout of training sequences, in five stages.
+"""From raw documents to training sequences, in five stages: `python corpus_pipeline.py IN OUT`.
 
 Each stage takes the session, the documents that the one before kept, and the folder of the input
 tables. All but the last return documents with the columns that they were given, whatever those are
@@ -7,17 +7,22 @@ called. No documents give no rows at every stage.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfproof import build_session
 from shelfproof.llm.corpus import read_corpus_table
 from shelfproof.llm.decontamination import drop_contaminated
 from shelfproof.llm.near_duplicates import drop_near_duplicates
+from shelfproof.llm.packing import assemble_sequences, cut_pieces, pack
 from shelfproof.llm.personal_data import fit_tagger, redact_personal_data
 from shelfproof.llm.personal_examples import starter_examples
 from shelfproof.llm.quality_rules import drop_low_quality
-from shelfproof.llm.queries import packing_layout
+from shelfproof.llm.queries import PACKING_TOKENIZER, tokenizer_file
 from shelfproof.operators.reuse import materialize
+from shelfproof.sinks.deliveries import publish
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,12 +48,16 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     redacted = redact_personal_data(docs, fit_tagger(starter_examples(spark)))
     if "n_chars" not in docs.columns:
         return redacted
-    return redacted.withColumn("n_chars", F.length("text").cast("long"))
+    return redacted.withColumn("n_chars", F.coalesce(F.length("text"), "n_chars"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every row in sequences of 2,048 tokens; a null or empty text takes one token."""
-    return packing_layout(docs)
+    """Every row's pieces with their token `ids` and their place in sequences of 2,048 tokens.
+
+    A null or empty text takes one token.
+    """
+    packed = pack(cut_pieces(docs, tokenizer_file(PACKING_TOKENIZER)))
+    return packed.withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [
@@ -66,3 +75,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Publish the `sequences`, and the `layout` that tells where each document went."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("input_folder", help="holds documents.parquet and benchmark.parquet")
+    parser.add_argument("output_folder")
+    options, spark = parser.parse_args(), build_session()
+    pieces = run(spark, options.input_folder)
+    tables = {"sequences": assemble_sequences(pieces), "layout": pieces.drop("ids")}
+    publish(spark, options.output_folder, tables)
+
+
+if __name__ == "__main__":
+    main()

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from shelfproof.llm.batches import Ragged, bounds_of, portions, ranges
 from shelfproof.llm.corpus import id_and_text
+from shelfproof.llm.joins import joinable
 from shelfproof.llm.tokens import Encoder, TokenizerFile
 from shelfproof.operators.ranking import with_rank
 from shelfproof.operators.reuse import materialize, spread
@@ -51,7 +52,8 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     Other columns are carried along. Pieces of equal length are placed in the order of their ids.
     A length that is missing or not between 1 and `capacity` is an error. No pieces give no rows.
     """
-    stored = materialize(pieces.select("length", "doc_id", "piece", F.struct("*").alias("row")))
+    whole, number = F.struct("*").alias("row"), F.monotonically_increasing_id().alias("number")
+    stored = materialize(pieces.select("length", "doc_id", "piece", number, whole))
     fits = F.when(F.col("length").between(1, capacity), F.col("length"))
     histogram = dict(stored.groupBy(fits).count().collect())
     if None in histogram:
@@ -63,10 +65,10 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
         return _places(plan, ranks.to_numpy())
 
     carried = pieces.drop("sequence_id", "offset").columns
-    return (
-        with_rank(stored, [F.desc("length"), "doc_id", "piece"])
-        .select("row", place(F.col("rang") - 1).alias("place"))
-        .select(*(F.col("row")[name].alias(name) for name in carried), "place.*")
+    ranked = with_rank(stored.drop("row"), [F.desc("length"), "doc_id", "piece", "number"])
+    places = joinable(ranked.select("number", place(F.col("rang") - 1).alias("place")))
+    return stored.join(places, "number").select(
+        *(F.col("row")[name].alias(name) for name in carried), "place.*"
     )
 
 

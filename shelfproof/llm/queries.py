@@ -91,12 +91,7 @@ def leaked_credentials(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """The place of each piece of each document in sequences of 2,048 tokens."""
-    return packing_layout(_documents(spark, folder))
-
-
-def packing_layout(documents: DataFrame) -> DataFrame:
-    """The packed pieces of `documents`, each with a checksum in place of its ids."""
-    pieces = cut_pieces(documents, tokenizer_file(PACKING_TOKENIZER))
+    pieces = cut_pieces(_documents(spark, folder), tokenizer_file(PACKING_TOKENIZER))
     return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 

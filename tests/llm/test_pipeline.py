@@ -1,8 +1,11 @@
+import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
-from shelfproof.llm.queries import packing_layout
+from shelfproof.llm.queries import PACKING_TOKENIZER, tokenizer_file
 from shelfproof.operators.reuse import constant_table
+from shelfproof.sinks.deliveries import current_delivery
 from tests.llm.corpora import ODD_ROWS, documents, edited, odd_documents, prose
 from tests.support import assert_same_rows, rows_of
 
@@ -29,11 +32,18 @@ def folder(spark, tmp_path_factory):
     return str(path)
 
 
-def test_each_stage_works_on_what_the_one_before_kept(spark, folder):
+def test_each_stage_works_on_what_the_one_before_kept(spark, folder, tmp_path, monkeypatch):
     """Document 7 stays because its shouted twin is rejected before duplicates are looked for."""
     survivors = [ROWS[0], (5, f"{prose(5, 40)} <EMAIL>"), *ROWS[6:]]
-    expected = packing_layout(documents(spark, survivors))
-    assert_same_rows(corpus_pipeline.run(spark, folder), expected)
+    monkeypatch.setattr("sys.argv", ["corpus_pipeline.py", folder, str(tmp_path)])
+    corpus_pipeline.main()
+    delivery = current_delivery(spark, tmp_path)
+    sequences = {row.sequence_id: row.ids for row in delivery.read("sequences").collect()}
+    tokenizer, texts = Tokenizer.from_file(tokenizer_file(PACKING_TOKENIZER)), []
+    for piece in delivery.read("layout").collect():
+        ids = np.frombuffer(sequences[piece.sequence_id], "<u4")[piece.offset :][: piece.length]
+        texts.append((piece.doc_id, tokenizer.decode(ids[:-1].tolist())))
+    assert sorted(texts) == survivors
 
 
 @pytest.mark.parametrize(

@@ -113,7 +113,7 @@ def _candidates(corpus: DataFrame, detectors: Sequence[Detector]) -> DataFrame:
     in_text = Window.partitionBy(*DOCUMENT_KEY).orderBy("start")
     detector = F.when(F.col("valid"), F.col("detector"))
     properties = {
-        name: F.lit([getattr(d, name) for d in detectors])[detector]
+        name: F.get(F.lit([getattr(d, name) for d in detectors]), detector)
         for name in ("kind", "role", "strong")
     }
     return (

@@ -4,9 +4,10 @@ Documents with the same shingle set are searched as one. Sets with the same key
 *bucket*, and a bucket is worked off in *tiles* of bounded size: a block of *probes* against a block
 of members. Pairs exist only inside a tile, which hands on no more links than it has documents.
 
-A first pass takes the first block of each bucket as probes. That settles small buckets, and
-connects most of a large group of copies. In the second, only those members of a large bucket probe
-that are still outside its main component. Nothing is capped.
+A large group of copies fills a bucket in every band; such buckets are merged into one. A first pass
+takes the first block of each bucket as probes. That settles small buckets and connects most of a
+large group. In the second, only those members probe that are still outside their bucket's main
+component. Nothing is capped.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfproof.llm.batches import Ragged, portions, run_bounds, whole_groups
@@ -26,6 +27,7 @@ from shelfproof.llm.corpus import DOCUMENT_KEY, keyed
 from shelfproof.llm.joins import join_counted, joinable, only, stored_with_total, without
 from shelfproof.llm.minhash import MinHasher, Similarity
 from shelfproof.operators.reuse import materialize, parallel_tasks, spread
+from shelfproof.operators.sampling import uniform_hash
 
 _KEY = list(DOCUMENT_KEY)
 _SKETCH_COLUMNS = (
@@ -35,6 +37,7 @@ _SURVIVOR_COLUMNS = (
     "tile long, doc_id long, version long, component_id long, slot long, partners array<long>"
 )
 _BLOCK_SHINGLES = 500_000
+_SEVERAL_BANDS = -1
 
 
 def near_duplicate_groups(
@@ -61,12 +64,15 @@ def near_duplicate_groups(
         .select("digest", "copies", "first.*")
     )
 
-    members, beyond_first_block = _bucket_members(sets, block_documents)
+    members, crowded = _bucket_members(sets, block_documents)
+    if crowded:
+        crowds = _merge_overlapping(members.where("blocks > 1"), block_documents)
+        members = members.where("blocks = 1").unionByName(crowds)
     links = _links(_first_probes(members), sets, corpus, hasher)
-    if beyond_first_block:
-        known = connected_components(links)
-        probes = _remaining_probes(members, known, block_documents)
-        links = _links(probes, sets, corpus, hasher).union(known)
+    if crowded:
+        links = materialize(links)
+        probes = _remaining_probes(crowds, links, block_documents)
+        links = links.union(_links(probes, sets, corpus, hasher))
 
     originals = sets.where("copies > 1").select("digest", "copies", F.col("doc_id").alias("first"))
     copies = join_counted(linkable.select("digest", "doc_id"), originals, ["digest"], "copies")
@@ -97,7 +103,7 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
 
 
 def _bucket_members(sets: DataFrame, block_documents: int) -> tuple[DataFrame, int]:
-    """The sets in each bucket of two or more with their `block`, and how many are not in block 0.
+    """The sets in each bucket of two or more, and how many are in buckets of several `blocks`.
 
     Close copies meet in most bands; of buckets with the same members only the first is needed.
     """
@@ -105,8 +111,7 @@ def _bucket_members(sets: DataFrame, block_documents: int) -> tuple[DataFrame, i
     buckets = materialize(
         banded.groupBy("bucket")
         .agg(
-            F.count("*").alias("size"),
-            F.ceil(_load(block_documents)).alias("blocks"),
+            *_size_and_blocks(block_documents),
             F.min("band").alias("band"),
             F.min("doc_id").alias("first"),
             F.bit_xor(F.xxhash64(*_KEY)).alias("roster"),
@@ -117,8 +122,31 @@ def _bucket_members(sets: DataFrame, block_documents: int) -> tuple[DataFrame, i
         .select("bucket", "size", "blocks")
     )
     members = join_counted(banded, buckets, ["bucket"], "size")
-    placed = members.withColumn("block", _block("blocks"))
-    return stored_with_total(placed, (F.col("block") > 0).cast("int"))
+    return stored_with_total(members, (F.col("blocks") > 1).cast("int"))
+
+
+def _merge_overlapping(members: DataFrame, block_documents: int) -> DataFrame:
+    """Pour each bucket into the one that is the largest for most of its members."""
+    largest = F.max(F.struct("size", "bucket")).over(Window.partitionBy(*_KEY)).bucket
+    targets = materialize(
+        members.withColumn("target", largest)
+        .groupBy("bucket", "size", "target")
+        .count()
+        .groupBy("bucket", "size")
+        .agg(F.max_by("target", "count").alias("target"))
+    )
+    merged = materialize(
+        join_counted(members.drop("size"), targets, ["bucket"], "size")
+        .select(*_KEY, "n_shingles", F.col("target").alias("bucket"))
+        .distinct()
+        .withColumn("band", F.lit(_SEVERAL_BANDS))
+    )
+    sizes = materialize(merged.groupBy("bucket").agg(*_size_and_blocks(block_documents)))
+    return join_counted(merged, sizes, ["bucket"], "size")
+
+
+def _size_and_blocks(block_documents: int) -> list[Column]:
+    return [F.count("*").alias("size"), F.ceil(_load(block_documents)).alias("blocks")]
 
 
 def _load(block_documents: int) -> Column:
@@ -126,20 +154,28 @@ def _load(block_documents: int) -> Column:
     return F.greatest(F.count("*") / block_documents, F.sum("n_shingles") / _BLOCK_SHINGLES)
 
 
+def _rank(doc_id: str = "doc_id") -> Column:
+    """A random order of documents, from 0 to 1, that is the same in every bucket."""
+    return uniform_hash(doc_id)
+
+
 def _block(blocks: str) -> Column:
-    """A set's block. The same sets come first in every bucket."""
-    return F.floor(F.pmod(F.xxhash64(*_KEY), F.lit(1 << 40)) / (1 << 40) * F.col(blocks))
+    return F.floor(_rank() * F.col(blocks))
 
 
 def _first_probes(members: DataFrame) -> DataFrame:
-    return members.withColumns(
+    return members.withColumn("block", _block("blocks")).withColumns(
         {"component_id": F.col("doc_id"), "probe": F.col("block") == 0, "probe_blocks": F.lit(1)}
     )
 
 
-def _remaining_probes(members: DataFrame, known: DataFrame, block_documents: int) -> DataFrame:
+def _remaining_probes(members: DataFrame, links: DataFrame, block_documents: int) -> DataFrame:
+    """Tiles name a component after its first document, so those that share a block mostly agree."""
+    first = F.min_by("right", _rank("right")).alias("component_id")
+    known = links.groupBy(F.col("left").alias("doc_id")).agg(first)
     rest = materialize(
-        members.where(F.col("block") > 0)
+        members.withColumn("block", _block("blocks"))
+        .where(F.col("block") > 0)
         .join(known, "doc_id", "left")
         .withColumn("component_id", F.coalesce("component_id", "doc_id"))
     )
@@ -166,7 +202,7 @@ def _links(members: DataFrame, sets: DataFrame, corpus: DataFrame, hasher: MinHa
         _tiles(members)
         .join(sets.select(*_KEY, "bands", "signature"), _KEY)
         .repartition(tasks, "tile")
-        .sortWithinPartitions("tile", *_KEY)
+        .sortWithinPartitions("tile", _rank())
         .mapInArrow(partial(_screen, hasher), _SURVIVOR_COLUMNS)
     )
     return (
@@ -232,8 +268,10 @@ def _screen(hasher: MinHasher, batches: Iterable[pa.RecordBatch]) -> Iterator[pa
             wanted = asks[tile, None] & answers[tile] & (components[tile, None] != components[tile])
             wanted &= ~probe[tile] | (ids[tile, None] < ids[tile])
             pairs = first + hasher.plausible(signatures[tile], np.argwhere(wanted))
-            first_band = (bands[pairs[:, 0]] == bands[pairs[:, 1]]).argmax(axis=1)
-            survivors.append(pairs[first_band == band[pairs[:, 0]]])
+            if band[first] != _SEVERAL_BANDS:
+                first_band = (bands[pairs[:, 0]] == bands[pairs[:, 1]]).argmax(axis=1)
+                pairs = pairs[first_band == band[first]]
+            survivors.append(pairs)
 
         pairs = np.concatenate(survivors)
         slots = np.flatnonzero(np.bincount(pairs.ravel()))
@@ -264,6 +302,6 @@ def _connect(hasher: MinHasher, tile: pa.RecordBatch) -> np.ndarray:
         others = others[components[others] != components[row]]
         if len(others):
             reached = others[hasher.linked(sets[row], [sets[other] for other in others])]
-            merged = np.append(components[reached], components[row])
-            components[(components[:, None] == merged).any(axis=1)] = merged.min()
+            merged = (components[:, None] == components[np.append(reached, row)]).any(axis=1)
+            components[merged] = components[merged][0]
     return components

@@ -89,7 +89,9 @@ def remove_repeats(
 def _cut(texts: DataFrame, min_bytes: int, crowded: Sequence[int] | None) -> DataFrame:
     """The segments of documents, or of parts with a `start`. None: every anchor is crowded."""
     placed = texts if "start" in texts.columns else texts.withColumn("start", F.lit(0))
-    return placed.mapInArrow(partial(_cut_segments, min_bytes, crowded), _SEGMENT_COLUMNS)
+    # A task that is run again must settle the same copies, or its output would not fit the first.
+    ordered = placed.sortWithinPartitions(*DOCUMENT_KEY, "start")
+    return ordered.mapInArrow(partial(_cut_segments, min_bytes, crowded), _SEGMENT_COLUMNS)
 
 
 def _shared(segments: DataFrame, min_bytes: int) -> DataFrame:

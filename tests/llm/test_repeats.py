@@ -12,6 +12,7 @@ from shelfproof.llm.repeats import remove_repeats
 from shelfproof.llm.suffix_index import SuffixIndex
 from tests.llm.corpora import ODD_ROWS, documents, odd_documents, prose, sha256
 from tests.support import assert_same_rows, by_key, table_rows
+from tests.test_resilience import losing_shuffle_output
 
 
 def brute_force(rows, size):
@@ -83,7 +84,7 @@ def test_no_documents_give_no_rows(spark):
     assert remove_repeats(documents(spark, [])).collect() == []
 
 
-def test_the_report_on_generated_documents(spark, sample_folder):
+def test_the_report_survives_lost_shuffle_output(spark, like_a_cluster, sample_folder):
     rows = [(row["doc_id"], row["text"]) for row in table_rows(sample_folder, "documents")]
     expected = [
         {
@@ -95,4 +96,5 @@ def test_the_report_on_generated_documents(spark, sample_folder):
         }
         for row in brute_force(rows, 200)
     ]
-    assert_same_rows(queries.repeated_passages(spark, sample_folder), expected)
+    with losing_shuffle_output(spark):
+        assert_same_rows(queries.repeated_passages(spark, sample_folder), expected)

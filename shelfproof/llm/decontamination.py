@@ -73,10 +73,11 @@ def find_contamination(
     stretch = F.slice("context", start - context_start + 1, F.size("window"))
     occurs = F.when((start >= 0) & (end <= F.col("n_words")), _overlap(stretch) >= F.col("needed"))
     # The first position of each document stays in, so that clean documents get their row too.
+    # No filter on `hit` may follow: Spark would merge it in and cut a context for every word.
     return _summary(
         _meet(probes, prefixes, "left", small)
+        .where(F.col("offset").isNotNull() | (F.col("position") == 0))
         .withColumn("hit", F.when(occurs, F.struct(start.alias("start"), end.alias("end"))))
-        .where(F.col("hit").isNotNull() | (F.col("position") == 0))
     )
 
 

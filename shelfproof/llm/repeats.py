@@ -41,7 +41,7 @@ _BYTE_HASHES = np.array([xxhash.xxh3_64_intdigest(bytes([b])) for b in range(256
 _REMEMBERED_SEGMENTS = 300_000
 
 _SAMPLE_ONE_IN = 50
-_CROWDED_VARIANTS = 100
+_CROWDED_VARIANTS = 12
 _CROWDED_ANCHORS = 10_000
 
 

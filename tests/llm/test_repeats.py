@@ -69,7 +69,7 @@ def test_odd_rows_and_tiny_batches_match_brute_force(spark, like_a_cluster, size
     assert_same_rows(found, list(brute_force([*rows, *ODD_ROWS], size)))
 
 
-@pytest.mark.parametrize(("one_in", "noticed"), [(2, True), (50, False)])
+@pytest.mark.parametrize(("one_in", "noticed"), [(2, True), (1000, False)])
 def test_a_ubiquitous_passage_is_split_even_if_the_sample_misses_it(
     spark, monkeypatch, one_in, noticed
 ):

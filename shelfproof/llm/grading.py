@@ -30,7 +30,7 @@ FEATURES = 1 << 18
 _LENGTH_CLASSES = 32
 _VARIETY_CLASSES = 16
 _PLAIN_FEATURES = _LENGTH_CLASSES * (_VARIETY_CLASSES + 2)
-_CONVINCING_EVIDENCE = 20.0
+_CONVINCING_EVIDENCE = 60.0
 
 
 @dataclass(frozen=True)
@@ -74,7 +74,7 @@ def fit_grader(
     documents: DataFrame,
     ratings: DataFrame,
     max_examples: int = 10_000,
-    ridge: float = 0.001,
+    ridge: float = 0.0001,
     iterations: int = 60,
 ) -> Grader:
     """Learn from `ratings` (`doc_id`, numeric `grade`), on a sample of at most `max_examples`.
@@ -106,10 +106,11 @@ def fit_grader(
 
 
 def text_features(texts: pa.Array) -> Ragged:
-    """The features present in each text: its bare words, their endings, its length and variety."""
+    """The features present in each text: its words, their stems and ends, length and variety."""
     words = Words.of(texts)
     bare = pc.ascii_trim(words.vocabulary.view(pa.string()), string.punctuation).view(pa.binary())
-    parts = np.stack([hashes(bare), ~hashes(pc.binary_slice(words.vocabulary, -2))], axis=1)
+    stems, ends = pc.binary_slice(bare, 0, 4), pc.binary_slice(words.vocabulary, -2)
+    parts = np.stack([hashes(bare), hashes(stems) + 1, hashes(ends) + 2], axis=1)
     buckets = (_PLAIN_FEATURES + parts % (FEATURES - _PLAIN_FEATURES)).astype(np.int32)
     rows = []
     for codes in words.codes.rows():

@@ -40,6 +40,7 @@ class Rule:
         part, whole: columns of `measure`.
         margin: the least distance of a fence from its quartile, for groups that hardly vary.
         two_sided: whether unusually low values fail too.
+        least_whole: with less, the ratio is mostly chance and the rule is not applied.
     """
 
     name: str
@@ -47,10 +48,11 @@ class Rule:
     whole: str
     margin: float
     two_sided: bool = False
+    least_whole: int = 1
 
 
 RULES = (
-    Rule("word_length", "word_chars", "n_words", margin=2.0, two_sided=True),
+    Rule("word_length", "word_chars", "n_words", margin=2.0, two_sided=True, least_whole=30),
     Rule("symbols", "n_symbols", "n_words", margin=0.1),
     Rule("capitals", "n_capitals", "word_chars", margin=0.2),
     Rule("duplicate_lines", "n_dup_lines", "n_lines", margin=0.35),
@@ -159,18 +161,16 @@ def apply_fences(
     group = F.to_json(F.struct(*GROUP)).alias("group")
     groups = join_groups(measured.groupBy(*GROUP).count(), fences, GROUP, "left")
     groups = materialize(groups.select(group, "count", "fences"))
-    failures = [
-        F.when(
-            ~ratio(rule.part, rule.whole).between(
-                F.col("fences")[rule.name].low, F.col("fences")[rule.name].high
-            ),
-            rule.name,
-        )
-        for rule in rules
-    ]
+
+    def failure(rule: Rule) -> Column:
+        fence = F.col("fences")[rule.name]
+        outside = ~ratio(rule.part, rule.whole).between(fence.low, fence.high)
+        return F.when(outside & (F.col(rule.whole) >= rule.least_whole), rule.name)
+
     return (
         join_counted(measured.select("*", group), groups, ["group"], "count")
-        .select(*measured.columns, F.array_compact(F.array(*failures)).alias("failed_rules"))
+        .withColumn("failed_rules", F.array_compact(F.array(*map(failure, rules))))
+        .drop(*groups.columns)
         .withColumn("kept", ~F.col("base_failed") & (F.size("failed_rules") == 0))
     )
 

@@ -45,8 +45,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
     """Attach each node and all its smaller neighbours to the smallest of them."""
     others = F.col("low") != F.col("smallest")
     return (
-        edges.repartition("high")
-        .groupBy("high", "low")
+        edges.groupBy("high", "low")
         .agg(F.max("moved").alias("moved"))
         .withColumn("smallest", F.min("low").over(Window.partitionBy("high")))
         .select(

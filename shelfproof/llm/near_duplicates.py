@@ -76,8 +76,8 @@ def near_duplicate_groups(
 
     originals = sets.where("copies > 1").select("digest", "copies", F.col("doc_id").alias("first"))
     copies = join_counted(linkable.select("digest", "doc_id"), originals, ["digest"], "copies")
-    groups = connected_components(links.union(copies.select("doc_id", "first")))
-    return sketches.join(groups, "doc_id", "left").select(
+    links = links.drop("leader").union(copies.select("doc_id", "first"))
+    return sketches.join(connected_components(links), "doc_id", "left").select(
         *_KEY,
         "n_shingles",
         F.coalesce("component_id", "doc_id").alias("component_id"),
@@ -170,9 +170,9 @@ def _first_probes(members: DataFrame) -> DataFrame:
 
 
 def _remaining_probes(members: DataFrame, links: DataFrame, block_documents: int) -> DataFrame:
-    """Tiles name a component after its first document, so those that share a block mostly agree."""
-    first = F.min_by("right", _rank("right")).alias("component_id")
-    known = links.groupBy(F.col("left").alias("doc_id")).agg(first)
+    """Components are known by their `leader`, on which the tiles of a bucket mostly agree."""
+    leader = F.min_by("leader", _rank("leader")).alias("component_id")
+    known = links.groupBy(F.col("left").alias("doc_id")).agg(leader)
     rest = materialize(
         members.withColumn("block", _block("blocks"))
         .where(F.col("block") > 0)
@@ -196,7 +196,10 @@ def _remaining_probes(members: DataFrame, links: DataFrame, block_documents: int
 
 
 def _links(members: DataFrame, sets: DataFrame, corpus: DataFrame, hasher: MinHasher) -> DataFrame:
-    """Confirmed links that connect every probe with the similar members of its bucket."""
+    """Confirmed links that connect every probe with the similar members of its bucket.
+
+    Of all that `left` reaches in a tile, `right` is the smallest id and `leader` the first by rank.
+    """
     tasks = parallel_tasks(members.sparkSession)
     survivors = materialize(
         _tiles(members)
@@ -210,7 +213,7 @@ def _links(members: DataFrame, sets: DataFrame, corpus: DataFrame, hasher: MinHa
         .join(survivors, _KEY)
         .repartition(tasks, "tile")
         .sortWithinPartitions("tile", "slot")
-        .mapInArrow(partial(_verify, hasher), "left long, right long")
+        .mapInArrow(partial(_verify, hasher), "left long, right long, leader long")
     )
 
 
@@ -287,21 +290,22 @@ def _screen(hasher: MinHasher, batches: Iterable[pa.RecordBatch]) -> Iterator[pa
 def _verify(hasher: MinHasher, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for group in whole_groups(batches, "tile"):
         bounds = run_bounds(group["tile"].to_numpy())
-        before = group["component_id"].to_numpy()
-        after = np.concatenate([_connect(hasher, group[a:b]) for a, b in zip(bounds, bounds[1:])])
-        yield pa.record_batch({"left": before[before != after], "right": after[before != after]})
+        parts = [_connect(hasher, group[first:end]) for first, end in zip(bounds, bounds[1:])]
+        yield pa.record_batch(list(np.concatenate(parts, axis=1)), ["left", "right", "leader"])
 
 
 def _connect(hasher: MinHasher, tile: pa.RecordBatch) -> np.ndarray:
-    """The component of each row once its partners are compared, skipping those already reached."""
+    """The links of one tile, as three rows. Partners that are already reached are not compared."""
     sets = [shingles for part in portions([tile]) for shingles in hasher.shingle_sets(part["text"])]
-    components, slots = tile["component_id"].to_numpy().copy(), tile["slot"].to_numpy()
-    partners = Ragged.of_lists(tile["partners"])
+    before, slots = tile["component_id"].to_numpy(), tile["slot"].to_numpy()
+    components, partners = before.copy(), Ragged.of_lists(tile["partners"])
     for row in np.flatnonzero(partners.sizes):
         others = np.searchsorted(slots, partners.row(row))
         others = others[components[others] != components[row]]
         if len(others):
             reached = others[hasher.linked(sets[row], [sets[other] for other in others])]
             merged = (components[:, None] == components[np.append(reached, row)]).any(axis=1)
-            components[merged] = components[merged][0]
-    return components
+            components[merged] = components[merged].min()
+    together = components[:, None] == components
+    links = np.stack([before, components, before[together.argmax(axis=1)]])
+    return links[:, together.sum(axis=1) > 1]

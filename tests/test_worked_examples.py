@@ -46,6 +46,10 @@ TABLES = {
         (1, 5, TUESDAY, TUESDAY, 1, 60.0, 70, "instock", 25.0),
         (2, 5, MONDAY, TUESDAY, 1, 60.0, 60, "instock", 25.0),
     ],
+    "erp_staging": [
+        (1, "012", "1", "9,5", "3.0", "instock", ""),
+        (2, "12.0", "1", "9.5", "3.5", "instock", None),
+    ],
     "feed_sources": [(1, "recherche", "Papers", "feed:1")],
     "feed_terms": [(1, "ledger", 6), (2, "karaoke", -3), (3, "unused", 1)],
     "feed_labels": [
@@ -57,7 +61,7 @@ TABLES = {
     "feed_entries": [
         (1, 1, MONDAY, "ledger", ""),
         (2, 1, MONDAY, "ledger", "a", utc("2025-10-26T23:59")),
-        (3, 1, MONDAY, "ledger karaoke", "a"),
+        (3, 1, MONDAY, "ledger", "a", None, None, "<p>Karaoke</p>\n  night"),
         (4, 1, MONDAY, "ledger", "a", utc("2025-10-27")),
         (5, 1, TUESDAY, "ledger", "a"),
     ],
@@ -65,6 +69,104 @@ TABLES = {
 
 # For each query: a filter on its rows, some of its columns, and their values.
 EXPECTED = {
+    "source_table_shapes": ("true", "row_count column_count", [(8, 6), (8, 2), (9, 8)]),
+    "source_column_profile": (
+        "column_name = 'id_web'",
+        "null_count distinct_count duplicate_count",
+        [(1, 6, 1)],
+    ),
+    "category_value_counts": (
+        "column_name = 'product_type'",
+        "rang category share",
+        [(1, "wine", 3 / 8), (2, "gin", 2 / 8), (3, "rum", 2 / 8), (4, "Gin", 1 / 8)],
+    ),
+    "web_missingness_patterns": (
+        "true",
+        "no_sku no_product_type row_count",
+        [(False, False, 7), (False, True, 1), (True, False, 1)],
+    ),
+    "staging_type_coercion": (
+        "true",
+        "product_id price stock_quantity failed_columns",
+        [(12, None, 3, "price"), (12, 9.5, None, "stock_quantity")],
+    ),
+    "staging_duplicate_keys": ("conflicting", "row_id first_row_id", [(1, 1), (2, 1)]),
+    "erp_clean": (
+        "corrections > 0",
+        "price stock_quantity stock_status corrections",
+        [(12.0, 65, "instock", 1), (None, 0, "outofstock", 2)],
+    ),
+    "web_products_clean": ("posts > 1", "total_sales posts conflicting", [(5.0, 2, False)]),
+    "stock_status_crosscheck": ("true", "products agrees", [(7, True), (1, False)]),
+    "join_cardinality_check": (
+        "true",
+        "joined_rows relation holds",
+        [(8, "one_to_one", True), (10, "many_to_many", False), (12, "many_to_many", False)],
+    ),
+    "join_repeated_keys": ("true", "key occurrences", [("1", 2), ("1", 3)]),
+    "sku_code_audit": (
+        "linked_products != 1",
+        "sku product_posts attachments linked_products",
+        [("1", 2, 1, 2), ("7", 1, 0, 0)],
+    ),
+    "catalog_build": (
+        "product_id IN (3, 4, 7)",
+        "sku ca_ht taux_marge mois_stock prix_suspect",
+        [("3", 80.0, 300.0, 60.0, True), ("4", 0.0, -50.0, None, True)]
+        + [(None, None, 100.0, None, False)],
+    ),
+    "catalog_validation_failures": (
+        "column_name IN ('price', 'mois_stock')",
+        "product_id check_name failure_case",
+        [(5, "range", 61.0), (6, "not_null", None)],
+    ),
+    "legacy_catalog_export": (
+        "product_id IN (1, 4)",
+        "ca_par_article mois_stock",
+        [(120.0, 24.0), (120.0, 24.0), (0.0, 0.0)],
+    ),
+    "legacy_negative_margins": ("true", "product_id taux_marge", [(4, -200 / 3)]),
+    "legacy_family_margins": (
+        "product_type != 'gin'",
+        "row_count at_loss mean_positive_margin",
+        [(4, 0, 700 / 12), (1, 1, None)],
+    ),
+    # Sales add up to 23, prices to 192, their squares to 105 and 7488, products to 516.
+    "legacy_correlations": (
+        "var_a = 'total_sales'",
+        "n pearson",
+        [(7, (7 * 516 - 23 * 192) / math.sqrt((7 * 105 - 23**2) * (7 * 7488 - 192**2)))],
+    ),
+    "revenue_pareto_by_family": (
+        "product_type = 'wine'",
+        "product_id part_cumulee in_core",
+        [(1, 2 / 3, True), (2, 1.0, True)],
+    ),
+    "top_revenue_products": ("rang > 2", "rang product_id", [(3, 2), (4, 5)]),
+    "slowest_rotation": ("true", "rang product_id", [(1, 5), (2, 3), (3, 2), (4, 1), (5, 6)]),
+    "price_normality_diagnostic": (
+        "basis = 'linear'",
+        "n mean median skewness",
+        [(5, 26.0, 20.0, 1632 / 264**1.5)],
+    ),
+    "catalog_numeric_summary": (
+        "column_name = 'stock_quantity'",
+        "mean q1 median q3",
+        [(33.0, 2.5, 7.0, 62.0)],
+    ),
+    "erp_stream_quarantine": ("true", "update_id tier", [(1, "block"), (2, "ok")]),
+    "price_alerts_daily_stream": (
+        "true",
+        "entry_day updates suspects",
+        [(MONDAY.date(), 1, 0), (TUESDAY.date(), 1, 0)],
+    ),
+    "catalog_stream_upsert": (
+        "last_update_id IS NOT NULL",
+        "product_id last_update_id mois_stock",
+        [(5, 1, 70.0)],
+    ),
+    "feed_summary_clean": ("summary != ''", "summary truncated", [("Karaoke night", False)]),
+    "feed_keyword_scores": ("score != 6", "entry_id score terms", [(3, 3, ["ledger"])]),
     "erp_corrections_register": (
         "true",
         "product_id champ",
@@ -215,21 +317,48 @@ EXPECTED = {
     ),
 }
 
+# Nineteen prices of 24 and one of 240, all at a cost of 10.
+ONE_TYPO = {
+    "erp_products": [(key, 1, 24.0 if key else 240.0, 1, "instock", 10.0) for key in range(20)],
+    "web_links": [(key, "1") for key in range(20)],
+    "web_posts": [("1", 5.0, "wine", "product")],
+}
+EXPECTED_OF_ONE_TYPO = {
+    "price_typo_hypotheses": ("true", "error_type proposed_price", [("virgule_haut", 24.0)]),
+    "price_zscore_outliers": ("true", "z z_log", [(19 / math.sqrt(20), 19 / math.sqrt(20))]),
+    "price_iqr_outliers": ("true", "product_id side fence_high", [(0, "high", 24.0)]),
+    "price_outlier_thresholds": ("true", "mean z_min_price fence_share", [(34.8, 240.0, 0.05)]),
+    "detector_agreement": (
+        "true",
+        "by_rule by_z by_fences products",
+        [(True, True, True, 1), (False, False, False, 19)],
+    ),
+    "anomaly_features": ("product_id = 0", "ratio log_purchase", [(math.sqrt(19), 0.0)]),
+    # The smallest ticket of the first draw is the MD5 of "0-10", 02812b6b6db0fa4a386582985bd645cf.
+    "price_error_injection": ("seed = 0", "product_id apres", [(10, 10.0)]),
+    "detector_draw_metrics": (
+        "seed = 0 AND method = 'ratio_rule'",
+        "tp fp fn f1",
+        [(1, 1, 0, 0.667)],
+    ),
+}
+CASES = EXPECTED | EXPECTED_OF_ONE_TYPO
+
 
 @pytest.fixture(scope="module")
 def results(spark, tmp_path_factory):
-    folder = write_tables(tmp_path_factory.mktemp("worked"), **TABLES)
+    shop, typo = (write_tables(tmp_path_factory.mktemp("worked"), **t) for t in (TABLES, ONE_TYPO))
 
     def run(name):
-        condition, columns, _ = EXPECTED[name]
-        result = named_queries()[name](spark, folder)
+        condition, columns, _ = CASES[name]
+        result = named_queries()[name](spark, shop if name in EXPECTED else typo)
         return rows_of(result.where(condition).select(columns.split()))
 
     with ThreadPoolExecutor(6) as pool:
-        yield {name: pool.submit(run, name) for name in EXPECTED}
+        yield {name: pool.submit(run, name) for name in CASES}
 
 
-@pytest.mark.parametrize("name", EXPECTED)
+@pytest.mark.parametrize("name", CASES)
 def test_query_gives_the_answer_worked_out_by_hand(results, name):
-    _, columns, rows = EXPECTED[name]
+    _, columns, rows = CASES[name]
     assert_same_rows(results[name].result(), [dict(zip(columns.split(), row)) for row in rows])

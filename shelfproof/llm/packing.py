@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 
 from shelfproof.llm.batches import Ragged, bounds_of, portions, ranges
 from shelfproof.llm.corpus import id_and_text
-from shelfproof.llm.joins import joinable
 from shelfproof.llm.tokens import Encoder, TokenizerFile
 from shelfproof.operators.ranking import with_rank
 from shelfproof.operators.reuse import materialize, spread
@@ -66,7 +65,7 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
     carried = pieces.drop("sequence_id", "offset").columns
     ranked = with_rank(stored.drop("row"), [F.desc("length"), "doc_id", "piece", "number"])
-    places = joinable(ranked.select("number", place(F.col("rang") - 1).alias("place")))
+    places = ranked.select("number", place(F.col("rang") - 1).alias("place"))
     return stored.join(places, "number").select(
         *(F.col("row")[name].alias(name) for name in carried), "place.*"
     )

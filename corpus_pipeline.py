@@ -21,8 +21,8 @@ from shelfproof.llm.personal_data import fit_tagger, redact_personal_data
 from shelfproof.llm.personal_examples import starter_examples
 from shelfproof.llm.quality_rules import drop_low_quality
 from shelfproof.llm.queries import PACKING_TOKENIZER, tokenizer_file
-from shelfproof.operators.reuse import materialize
 from shelfproof.sinks.deliveries import publish
+from shelfproof.storage import tidy_up_after, work_folder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -72,8 +72,11 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to `documents`; each result is written as Parquet and read again."""
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    results = work_folder(spark, "pipeline")
+    for name, stage in STAGES:
+        with tidy_up_after():
+            stage(spark, docs, sf_dir).write.parquet((results / name).path)
+        docs = spark.read.parquet((results / name).path)
     return docs
 
 

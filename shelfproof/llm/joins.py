@@ -41,6 +41,13 @@ def join_counted(rows: DataFrame, groups: DataFrame, key: Sequence[str], size: s
     return rows.join(busiest, key).unionByName(others)
 
 
+def with_texts(listed: DataFrame, corpus: DataFrame) -> DataFrame:
+    """Each row of the stored table `listed` with its `text`, once however often `corpus` has it."""
+    key = list(DOCUMENT_KEY)
+    wanted = corpus.join(joinable(listed.select(key)), key, "left_semi")
+    return wanted.dropDuplicates(key).join(listed, key)
+
+
 def without(documents: DataFrame, listed: DataFrame) -> DataFrame:
     """The documents, with all their columns, whose `doc_id` and `version` are not `listed`."""
     return _select(documents, listed, "left_anti")

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from shelfproof.llm.batches import Ragged, portions, run_bounds, whole_groups
 from shelfproof.llm.components import connected_components
 from shelfproof.llm.corpus import DOCUMENT_KEY, keyed
-from shelfproof.llm.joins import join_counted, joinable, only, stored_with_total, without
+from shelfproof.llm.joins import join_counted, only, stored_with_total, with_texts, without
 from shelfproof.llm.minhash import MinHasher, Similarity
 from shelfproof.operators.reuse import materialize, parallel_tasks, spread
 from shelfproof.operators.sampling import uniform_hash
@@ -209,8 +209,7 @@ def _links(members: DataFrame, sets: DataFrame, corpus: DataFrame, hasher: MinHa
         .mapInArrow(partial(_screen, hasher), _SURVIVOR_COLUMNS)
     )
     return (
-        corpus.join(joinable(survivors.select(*_KEY)), _KEY, "left_semi")
-        .join(survivors, _KEY)
+        with_texts(survivors, corpus)
         .repartition(tasks, "tile")
         .sortWithinPartitions("tile", "slot")
         .mapInArrow(partial(_verify, hasher), "left long, right long, leader long")

@@ -6,6 +6,8 @@ import pyarrow as pa
 
 from shelfproof.llm import queries
 from shelfproof.llm.components import connected_components
+from shelfproof.llm.corpus import keyed
+from shelfproof.llm.joins import with_texts
 from shelfproof.llm.minhash import MinHasher, Similarity
 from shelfproof.llm.near_duplicates import near_duplicate_groups
 from shelfproof.operators.reuse import constant_table
@@ -71,6 +73,12 @@ def test_buckets_of_many_blocks_lose_no_link(spark, like_a_cluster):
     assert_same_rows(found.drop("version"), expected)
 
 
+def test_a_repeated_row_is_fetched_once_for_verification(spark, like_a_cluster):
+    corpus = keyed(documents(spark, [(1, "again")] * 500 + [(1, "other"), (2, "unwanted")]))
+    listed = corpus.where("doc_id = 1").drop("text").distinct()
+    assert sorted(row.text for row in with_texts(listed, corpus).collect()) == ["again", "other"]
+
+
 def test_no_documents_give_no_rows(spark):
     assert near_duplicate_groups(documents(spark, [])).collect() == []
 

@@ -6,13 +6,17 @@ import math
 from dataclasses import dataclass
 from fractions import Fraction
 from itertools import accumulate
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark.sql import Column
 
 from shelfproof.llm.batches import Ragged, Words, distinct, hashes
 
+_Sizes = TypeVar("_Sizes", np.ndarray, Column)
+
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 _SHINGLES_AT_ONCE = 512
 # A signature keeps one byte of each minimum, so different minima agree this often.
@@ -114,5 +118,8 @@ class MinHasher:
         theirs = Ragged.of_rows(others, np.uint64)
         common = own.take(np.searchsorted(own, theirs.values), mode="clip") == theirs.values
         shared = np.add.reduceat(common, theirs.bounds[:-1], dtype=np.int64)
-        united = len(own) + theirs.sizes - shared
+        return self.reaches_threshold(shared, len(own) + theirs.sizes - shared)
+
+    def reaches_threshold(self, shared: _Sizes, united: _Sizes) -> _Sizes:
+        """Whether an intersection and a union of these sizes make a link, without rounding."""
         return shared * self._threshold.denominator >= united * self._threshold.numerator

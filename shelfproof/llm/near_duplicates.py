@@ -7,7 +7,8 @@ of members. Pairs exist only inside a tile, which hands on no more links than it
 A large group of copies fills a bucket in every band; such buckets are merged into one. A first pass
 takes the first block of each bucket as probes. That settles small buckets and connects most of a
 large group. In the second, only those members probe that are still outside their bucket's main
-component. Nothing is capped.
+component. If those are many, an exact bound first drops the members that share too little with the
+others. Nothing is capped.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ from shelfproof.llm.components import connected_components
 from shelfproof.llm.corpus import DOCUMENT_KEY, keyed
 from shelfproof.llm.joins import join_counted, only, stored_with_total, with_texts, without
 from shelfproof.llm.minhash import MinHasher, Similarity
+from shelfproof.llm.overlap_bounds import within_reach
 from shelfproof.operators.reuse import materialize, parallel_tasks, spread
 from shelfproof.operators.sampling import uniform_hash
 
@@ -38,6 +40,8 @@ _SURVIVOR_COLUMNS = (
 )
 _BLOCK_SHINGLES = 500_000
 _SEVERAL_BANDS = -1
+# Up to here, sending a signature to each block of probes costs less than shuffling its shingles.
+_CHEAP_PROBE_BLOCKS = 24
 
 
 def near_duplicate_groups(
@@ -71,7 +75,7 @@ def near_duplicate_groups(
     links = _links(_first_probes(members), sets, corpus, hasher)
     if crowded:
         links = materialize(links)
-        probes = _remaining_probes(crowds, links, block_documents)
+        probes = _remaining_probes(_unprobed(crowds, links), corpus, hasher, block_documents)
         links = links.union(_links(probes, sets, corpus, hasher))
 
     originals = sets.where("copies > 1").select("digest", "copies", F.col("doc_id").alias("first"))
@@ -169,30 +173,61 @@ def _first_probes(members: DataFrame) -> DataFrame:
     )
 
 
-def _remaining_probes(members: DataFrame, links: DataFrame, block_documents: int) -> DataFrame:
-    """Components are known by their `leader`, on which the tiles of a bucket mostly agree."""
+def _unprobed(members: DataFrame, links: DataFrame) -> DataFrame:
+    """The members beyond the first block, each with its component as far as that is known.
+
+    Components go by their `leader`, on which the tiles of a bucket mostly agree.
+    """
     leader = F.min_by("leader", _rank("leader")).alias("component_id")
     known = links.groupBy(F.col("left").alias("doc_id")).agg(leader)
-    rest = materialize(
-        members.withColumn("block", _block("blocks"))
-        .where(F.col("block") > 0)
+    return (
+        members.where(_block("blocks") > 0)
         .join(known, "doc_id", "left")
         .withColumn("component_id", F.coalesce("component_id", "doc_id"))
     )
-    # Blocks for all the components but the largest, whose members need not meet again.
-    open_buckets = materialize(
-        rest.groupBy("bucket", "size", "component_id")
-        .agg(_load(block_documents).alias("load"))
-        .groupBy("bucket", "size")
+
+
+def _remaining_probes(
+    members: DataFrame, corpus: DataFrame, hasher: MinHasher, block_documents: int
+) -> DataFrame:
+    """Those outside their bucket's main component probe. Where they are many, it is thinned."""
+    members, contested = _in_open_buckets(members, block_documents)
+    if contested:
+        thinned = within_reach(members.where("contested"), corpus, hasher)
+        members = members.where("NOT contested").unionByName(thinned)
+        members, _ = _in_open_buckets(members, block_documents)
+    return members.withColumns(
+        {"block": _block("blocks"), "probe": F.col("component_id") != F.col("main")}
+    )
+
+
+def _in_open_buckets(members: DataFrame, block_documents: int) -> tuple[DataFrame, int]:
+    """The members of buckets with several components, and how many buckets are `contested`.
+
+    The `probe_blocks` hold all components but the `main` one, whose members need not meet again.
+    """
+    members = materialize(members.select("bucket", "band", *_KEY, "n_shingles", "component_id"))
+    buckets, contested = stored_with_total(
+        members.groupBy("bucket", "component_id")
         .agg(
+            F.count("*").alias("size"),
+            F.min("n_shingles").alias("smallest"),
+            _load(block_documents).alias("load"),
+        )
+        .groupBy("bucket")
+        .agg(
+            F.sum("size").alias("size"),
+            F.min("smallest").alias("smallest"),
             F.max_by("component_id", "load").alias("main"),
+            # The ranks of the first block are vacant, so the rest needs one block more.
+            (F.ceil(F.sum("load")) + 1).alias("blocks"),
             F.ceil(F.sum("load") - F.max("load")).alias("probe_blocks"),
         )
         .where(F.col("probe_blocks") > 0)
+        .withColumn("contested", F.col("probe_blocks") > _CHEAP_PROBE_BLOCKS),
+        F.col("contested").cast("int"),
     )
-    return join_counted(rest.drop("size"), open_buckets, ["bucket"], "size").withColumn(
-        "probe", F.col("component_id") != F.col("main")
-    )
+    return join_counted(members, buckets, ["bucket"], "size"), contested
 
 
 def _links(members: DataFrame, sets: DataFrame, corpus: DataFrame, hasher: MinHasher) -> DataFrame:

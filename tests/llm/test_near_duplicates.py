@@ -3,13 +3,15 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import functions as F
 
-from shelfproof.llm import queries
+from shelfproof.llm import near_duplicates, queries
 from shelfproof.llm.components import connected_components
 from shelfproof.llm.corpus import keyed
 from shelfproof.llm.joins import with_texts
 from shelfproof.llm.minhash import MinHasher, Similarity
 from shelfproof.llm.near_duplicates import near_duplicate_groups
+from shelfproof.llm.overlap_bounds import within_reach
 from shelfproof.operators.reuse import constant_table
 from tests.llm.corpora import (
     ODD_ROWS,
@@ -73,6 +75,43 @@ def test_buckets_of_many_blocks_lose_no_link(spark, like_a_cluster):
     assert_same_rows(found.drop("version"), expected)
 
 
+def test_a_bucket_of_boilerplate_is_thinned_and_loses_no_link(spark, monkeypatch):
+    """With a single band, the copies can find each other only inside the crowded bucket."""
+    similarity = Similarity(3, 0.85, miss_probability=0.2, band_rows=1, batches=1)
+    rows = [(i, f"{prose(6, 150)} {prose(1000 + i, 30)}") for i in range(200)]
+    rows += [(500 + i, f"{text} more") for i, text in rows[:20]]
+    sizes = []
+
+    def counting(members, *others):
+        thinned = within_reach(members, *others)
+        sizes.extend([members.count(), thinned.count()])
+        return thinned
+
+    monkeypatch.setattr(near_duplicates, "within_reach", counting)
+    found = near_duplicate_groups(documents(spark, rows), similarity, block_documents=3)
+    assert_same_rows(found.drop("version"), brute_force(rows, similarity))
+    assert similarity.bands == 1 and sizes[0] > 100 and 0 < sizes[1] <= 40
+
+
+def test_the_overlap_bound_spares_a_pair_right_at_the_threshold(spark):
+    """Each text has the same 34 shingles, and so many of its own."""
+    buckets = {0: [3, 3, 4], 1: [0, 6, 7]}
+    rows = [
+        (10 * bucket + i, bucket, 34 + own, 34 + min(owns))
+        for bucket, owns in buckets.items()
+        for i, own in enumerate(owns)
+    ]
+    texts = [(i, f"{prose(7, 36)} {prose(100 + i, size - 34)}") for i, _, size, _ in rows]
+    corpus = keyed(documents(spark, texts))
+    members = (
+        constant_table(spark, rows, "doc_id long, bucket long, n_shingles long, smallest long")
+        .join(corpus.drop("text"), "doc_id")
+        .withColumn("component_id", F.col("doc_id"))
+    )
+    spared = within_reach(members, corpus, MinHasher(STRICT))
+    assert sorted(row.doc_id for row in spared.collect()) == [0, 1, 10, 11]
+
+
 def test_a_repeated_row_is_fetched_once_for_verification(spark, like_a_cluster):
     corpus = keyed(documents(spark, [(1, "again")] * 500 + [(1, "other"), (2, "unwanted")]))
     listed = corpus.where("doc_id = 1").drop("text").distinct()

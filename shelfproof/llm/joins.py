@@ -42,10 +42,16 @@ def join_counted(rows: DataFrame, groups: DataFrame, key: Sequence[str], size: s
 
 
 def with_texts(listed: DataFrame, corpus: DataFrame) -> DataFrame:
-    """Each row of the stored table `listed` with its `text`, once however often `corpus` has it."""
+    """Each row of the stored table `listed` with its `text`. If they are few, no other moves."""
     key = list(DOCUMENT_KEY)
-    wanted = corpus.join(joinable(listed.select(key)), key, "left_semi")
-    return wanted.dropDuplicates(key).join(listed, key)
+    return corpus.join(joinable(listed.select(key)), key, "left_semi").join(listed, key)
+
+
+def once_each(corpus: DataFrame, keys: DataFrame) -> DataFrame:
+    """`corpus` without repeated rows. That sorts texts, so its stored `keys` are asked first."""
+    key = list(DOCUMENT_KEY)
+    repeated = keys.groupBy(key).count().where(F.col("count") > 1)
+    return corpus.dropDuplicates(key) if repeated.count() else corpus
 
 
 def without(documents: DataFrame, listed: DataFrame) -> DataFrame:

@@ -25,7 +25,14 @@ from pyspark.sql import functions as F
 from shelfproof.llm.batches import Ragged, portions, run_bounds, whole_groups
 from shelfproof.llm.components import connected_components
 from shelfproof.llm.corpus import DOCUMENT_KEY, keyed
-from shelfproof.llm.joins import join_counted, only, stored_with_total, with_texts, without
+from shelfproof.llm.joins import (
+    join_counted,
+    once_each,
+    only,
+    stored_with_total,
+    with_texts,
+    without,
+)
 from shelfproof.llm.minhash import MinHasher, Similarity
 from shelfproof.llm.overlap_bounds import within_reach
 from shelfproof.operators.reuse import materialize, parallel_tasks, spread
@@ -61,6 +68,7 @@ def near_duplicate_groups(
     corpus, hasher = keyed(documents), MinHasher(similarity)
     sketches = materialize(spread(corpus).mapInArrow(partial(_sketch, hasher), _SKETCH_COLUMNS))
     linkable = sketches.where((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull())
+    corpus = once_each(corpus, linkable)
     first = F.min(F.struct(*_KEY, "n_shingles", "bands", "signature")).alias("first")
     sets = materialize(
         linkable.groupBy("digest")

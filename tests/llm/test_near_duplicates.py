@@ -112,10 +112,17 @@ def test_the_overlap_bound_spares_a_pair_right_at_the_threshold(spark):
     assert sorted(row.doc_id for row in spared.collect()) == [0, 1, 10, 11]
 
 
-def test_a_repeated_row_is_fetched_once_for_verification(spark, like_a_cluster):
-    corpus = keyed(documents(spark, [(1, "again")] * 500 + [(1, "other"), (2, "unwanted")]))
-    listed = corpus.where("doc_id = 1").drop("text").distinct()
-    assert sorted(row.text for row in with_texts(listed, corpus).collect()) == ["again", "other"]
+def test_a_repeated_row_is_fetched_once_for_verification(spark, monkeypatch):
+    rows, fetched = [(1, prose(8, 40))] * 500 + [(2, f"{prose(8, 40)} more")], []
+
+    def recording(listed, corpus):
+        fetched.append(with_texts(listed, corpus))
+        return fetched[-1]
+
+    monkeypatch.setattr(near_duplicates, "with_texts", recording)
+    found = near_duplicate_groups(documents(spark, rows), STRICT).collect()
+    assert [row.component_id for row in found] == [1] * 501
+    assert sorted(row.doc_id for texts in fetched for row in texts.collect()) == [1, 2]
 
 
 def test_no_documents_give_no_rows(spark):

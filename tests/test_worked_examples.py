@@ -2,7 +2,9 @@
 
 import math
 from concurrent.futures import ThreadPoolExecutor
+from itertools import combinations
 
+import pandas as pd
 import pytest
 
 from shelfproof.registry import named_queries
@@ -90,6 +92,11 @@ EXPECTED = {
         "product_id price stock_quantity failed_columns",
         [(12, None, 3, "price"), (12, 9.5, None, "stock_quantity")],
     ),
+    "staging_failed_cells": (
+        "true",
+        "row_id column_name cell_text",
+        [(1, "price", "9,5"), (2, "stock_quantity", "3.5")],
+    ),
     "staging_duplicate_keys": ("conflicting", "row_id first_row_id", [(1, 1), (2, 1)]),
     "erp_clean": (
         "corrections > 0",
@@ -303,6 +310,8 @@ EXPECTED = {
     # The repeated post doubles products 1 and 2, so the units are 8 5 5 5 5 2 1.
     "legacy_top_concentration": ("measure = 'units'", "articles", [(4,)]),
     "feed_collect": ("true", "entry_id score", [(4, 6)]),
+    "feed_seen_links_merge": ("true", "link first_seen_at is_new", [("a", MONDAY, True)]),
+    "feed_stream_new_links": ("true", "link score", [("a", 6)]),
     "feed_rejection_funnel": (
         "true",
         "outcome entries",
@@ -362,3 +371,42 @@ def results(spark, tmp_path_factory):
 def test_query_gives_the_answer_worked_out_by_hand(results, name):
     _, columns, rows = CASES[name]
     assert_same_rows(results[name].result(), [dict(zip(columns.split(), row)) for row in rows])
+
+
+def test_the_widest_correlation_gaps_are_those_of_the_table_above(spark, tmp_path):
+    table = pd.DataFrame(
+        {
+            "prix_ht": [20, 10, 40, 10, 50],
+            "purchase_price": [10, 5, 10, 20, 25],
+            "stock_quantity": [10, 65, 120, 4, 61],
+            "total_sales": [5, 5, 2, 0, 1],
+            "taux_marque": [50, 50, 75, -100, 50],
+            "ca_ht": [100, 50, 80, 0, 50],
+            "valo_stock": [100, 325, 1200, 80, 1525],
+        }
+    )
+    gaps = (table.corr() - table.rank().corr()).abs()
+    widest = sorted(combinations(table, 2), key=lambda pair: -gaps.loc[pair])[:4]
+    expected = [
+        {"rang": rank, "var_a": a, "var_b": b, "gap": float(gaps.loc[a, b])}
+        for rank, (a, b) in enumerate(widest, start=1)
+    ]
+    found = named_queries()["kpi_correlation_gaps"](spark, write_tables(tmp_path, **TABLES))
+    assert_same_rows(found.select(*expected[0]), expected)
+
+
+def test_a_term_is_hidden_from_the_first_character_beyond_the_cut(spark, tmp_path):
+    texts = [
+        ("fits", "x" * 393 + " ledger"),
+        ("split", "x" * 394 + " ledger"),
+        ("ledger", "x" * 400 + " karaoke"),
+        ("harmless", "x" * 400 + " unused"),
+    ]
+    entries = [(i, 1, MONDAY, head, "a", None, None, text) for i, (head, text) in enumerate(texts)]
+    folder = write_tables(tmp_path, **TABLES | {"feed_entries": entries})
+    found = named_queries()["feed_truncation_audit"](spark, folder).drop("axe")
+    assert sorted(found.collect()) == [
+        (1, ["ledger"], 0, 6, "lost"),
+        (2, ["karaoke"], 6, 3, "let_in"),
+        (3, ["unused"], 0, 1, "none"),
+    ]

@@ -1,8 +1,15 @@
-"""The probability of words summed over all their segmentations into the pieces of a vocabulary."""
+"""The probability of words summed over all their segmentations into the pieces of a vocabulary.
+
+A word falls into independent parts wherever no piece lies across two bytes, and parts of similar
+length are summed side by side. So links, encoded data and scripts without spaces cost about as much
+per byte as ordinary words do.
+"""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Mapping
+from functools import cached_property
 from itertools import pairwise
 
 import numpy as np
@@ -10,13 +17,15 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 
-from shelfproof.llm.batches import Ragged, run_bounds
+from shelfproof.llm.batches import Ragged, run_bounds, stretches
 
 # Words are spelt with a leading space. They hold no other white space, so a line feed is free to
 # stand for the end of a text.
 END = b"\n"
 
-_BYTES_AT_ONCE = 1 << 17
+_BYTES_AT_ONCE = 1 << 18
+# A step of a recursion has a fixed cost of about this many additions of probabilities.
+_STEP_COST = 500
 _ZIPF_SHIFT = 10
 
 
@@ -40,9 +49,10 @@ class Vocabulary:
                 nodes.setdefault(piece[:size], len(nodes))
         edges = np.array([nodes[prefix[:-1]] << 8 | prefix[-1] for prefix in nodes if prefix])
         self._edges, self._children = np.sort(edges), np.argsort(edges) + 1
-        # One more piece, which is impossible, stands wherever no real one fits.
-        self._weights = np.append(self.log_probabilities, -np.inf)
-        self._piece_at = np.full(len(nodes), len(weights), np.min_scalar_type(len(weights)))
+        # An impossible piece stands wherever no real one fits, and a certain one pads short parts.
+        self._impossible, self._certain = len(weights), len(weights) + 1
+        self._weights = np.append(self.log_probabilities, [-np.inf, 0])
+        self._piece_at = np.full(len(nodes), self._impossible, np.min_scalar_type(self._certain))
         self._piece_at[[nodes[piece] for piece in self.pieces]] = np.arange(len(self.pieces))
 
     @classmethod
@@ -68,58 +78,114 @@ class Vocabulary:
 
     def log_marginals(self, tokens: pa.Array) -> np.ndarray:
         """The natural logarithm of each token's probability. A token is a word or `END`."""
-        marginals = np.empty(len(tokens))
-        for rows, words in _by_length(tokens):
-            marginals[rows] = self._forward(self._arcs(words))[-1]
+        marginals = np.zeros(len(tokens))
+        for rows, arcs in self._lattices(tokens):
+            np.add.at(marginals, rows, self._forward(arcs)[-1])
         return marginals
 
     def expected_counts(self, tokens: pa.Array, occurrences: np.ndarray) -> np.ndarray:
         """How often each piece is used, with segmentations weighted by their posterior."""
-        counts = np.zeros(len(self._weights))
-        for rows, words in _by_length(tokens):
-            arcs = self._arcs(words)
-            forward, longest = self._forward(arcs), arcs.shape[1]
-            flow = np.zeros_like(forward)
-            flow[-1] = occurrences[rows]
-            for byte in reversed(range(len(arcs))):
-                end = byte + longest
-                paths = forward[byte:end] + self._weights.take(arcs[byte])
-                shares = flow[end] * np.exp(paths - forward[end])
-                np.add.at(counts, arcs[byte].ravel(), shares.ravel())
-                flow[byte:end] += shares
-        return counts[:-1]
-
-    def _arcs(self, words: np.ndarray) -> np.ndarray:
-        """For each byte, each length from the longest down, and each word: the piece that ends."""
-        data, stride, by_length = words.ravel(), words.shape[1], []
+        counts = np.zeros(len(self.pieces))
+        for rows, arcs in self._lattices(tokens):
+            forward, backward = self._forward(arcs), self._forward(_mirrored(arcs))[::-1]
+            for length in range(1, arcs.shape[1] + 1):
+                last, part = np.nonzero(arcs[:, -length] < self._impossible)
+                pieces = arcs[last, -length, part]
+                around = forward[last + 1 - length, part] + backward[last + 1, part]
+                shares = np.exp(around - forward[-1, part] + self._weights.take(pieces))
+                np.add.at(counts, pieces, shares * occurrences[rows[part]])
+        return counts
+
+    @cached_property
+    def _child_at(self) -> np.ndarray:
+        """The trie as a table by node and byte, 0 for no child. It is built where it is used."""
+        table = np.zeros(len(self._piece_at) << 8, np.min_scalar_type(len(self._piece_at)))
+        table[self._edges] = self._children
+        return table
+
+    def _lattices(self, tokens: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Parts of similar length: their tokens' numbers, and arcs by byte, length and part."""
+        spaced = pc.binary_join_element_wise(b"", tokens, b" ")
+        data, bounds = Ragged.of_bytes(pc.if_else(pc.equal(tokens, END), tokens, spaced))
+        for rows in stretches(bounds, _BYTES_AT_ONCE):
+            own = bounds[rows.start : rows.stop + 1]
+            words = Ragged(data[own[0] : own[-1]], own - own[0])
+            arcs, reach = self._arcs(words)
+            places = np.arange(len(reach))
+            ends = np.flatnonzero(np.maximum.accumulate(places + reach) == places + 1) + 1
+            sizes = np.diff(ends, prepend=0)
+            starts = ends - sizes
+            longest = np.maximum.reduceat(reach, starts)
+            owners = rows.start + np.searchsorted(words.bounds, starts, "right") - 1
+            for parts in _of_similar_size(sizes):
+                byte = np.arange(sizes[parts].max())[:, None]
+                padded = np.where(byte < sizes[parts], starts[parts] + byte, -1)
+                yield owners[parts], arcs[-longest[parts].max() :].take(padded, 1).swapaxes(0, 1)
+
+    def _arcs(self, words: Ragged) -> tuple[np.ndarray, np.ndarray]:
+        """The pieces that end at each byte, longest first, and the longest that starts at each.
+
+        The pieces have one more column, for padding.
+        """
+        data, by_length = words.values, []
+        goes_on = np.ones(len(data), bool)
+        goes_on[words.bounds[1:] - 1] = False
+        reach = np.ones(len(data), np.int32)
         ends, nodes = np.arange(len(data)), np.zeros(len(data), np.int64)
         while len(ends):
-            wanted = nodes << 8 | data[ends]
-            places = np.searchsorted(self._edges, wanted).clip(max=len(self._edges) - 1)
-            found = self._edges[places] == wanted
-            ends, nodes = ends[found], self._children[places[found]]
-            by_length.append(np.full(words.shape, self._piece_at[0]))
-            by_length[-1].put(ends, self._piece_at[nodes])
-            goes_on = ends + stride < len(data)
-            ends, nodes = ends[goes_on] + stride, nodes[goes_on]
-        return np.stack(by_length[::-1], axis=1)
+            nodes = self._child_at.take(nodes << 8 | data.take(ends))
+            pieces = self._piece_at.take(nodes)
+            reach[ends[pieces != self._impossible] - len(by_length)] = len(by_length) + 1
+            by_length.append(np.full(len(data) + 1, self._impossible, pieces.dtype))
+            by_length[-1][ends] = pieces
+            alive = (nodes > 0) & goes_on.take(ends)
+            ends, nodes = ends[alive] + 1, nodes[alive].astype(np.int64)
+        by_length[0][-1] = self._certain
+        return np.stack(by_length[::-1]), reach
 
     def _forward(self, arcs: np.ndarray) -> np.ndarray:
-        """The log-probability of every prefix of every word, after padding for the longest arc."""
-        size, longest, words = arcs.shape
-        forward = np.zeros((longest + size, words))
+        """The log-probability of every prefix of every part, from the empty one on.
+
+        A few long parts are cut into blocks, which advance side by side: first from each place
+        where a piece may enter them, then, once those results are chained, from their true start.
+        """
+        size, longest, parts = arcs.shape
+        state = np.zeros((longest, parts))
+        if size < 4 * longest**2 or parts * longest**2 > _STEP_COST:
+            return self._advance(state, arcs)[longest - 1 :]
+
+        side = math.isqrt(size - 1) + 1
+        blocks = np.pad(arcs, [(0, -size % side), (0, 0), (0, 0)], constant_values=self._certain)
+        blocks = blocks.reshape(-1, side, longest, parts).transpose(1, 2, 0, 3)
+        crossings = np.empty((longest, *blocks.shape[1:]))
+        for place, entrance in enumerate(np.where(np.eye(longest), 0, -np.inf)):
+            crossings[place] = self._advance(entrance[:, None, None], blocks)[-longest:]
+        states = np.empty(blocks.shape[1:])
+        for block in range(states.shape[1]):
+            states[:, block] = state
+            state = np.logaddexp.reduce(state[:, None] + crossings[:, :, block])
+        forward = self._advance(states, blocks)[longest:].swapaxes(0, 1).reshape(-1, parts)
+        return np.vstack([np.zeros(parts), forward[:size]])
+
+    def _advance(self, state: np.ndarray, arcs: np.ndarray) -> np.ndarray:
+        """The log-probabilities of the last prefixes in `state`, continued byte by byte."""
+        longest = len(state)
+        forward = np.empty((longest + len(arcs), *arcs.shape[2:]))
+        forward[:longest] = state
         for byte, pieces in enumerate(arcs):
             paths = forward[byte : byte + longest] + self._weights.take(pieces)
             forward[byte + longest] = np.logaddexp.reduce(paths)
         return forward
 
 
-def _by_length(tokens: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The numbers of some equally long tokens, and their spellings as the columns of a matrix."""
-    spaced = pc.binary_join_element_wise(b"", tokens, b" ")
-    spelt = Ragged.of_bytes(pc.if_else(pc.equal(tokens, END), tokens, spaced))
-    order, sizes = np.argsort(spelt.sizes), np.sort(spelt.sizes)
-    for first, end in pairwise(run_bounds(sizes)):
-        at_once = max(_BYTES_AT_ONCE // sizes[first], 1)
-        for rows in np.split(order[first:end], range(at_once, end - first, at_once)):
-            yield rows, spelt.values[spelt.bounds[rows] + np.arange(sizes[first])[:, None]]
+def _of_similar_size(sizes: np.ndarray) -> Iterator[np.ndarray]:
+    """The positions of the sizes, in sets within which they differ by less than half."""
+    classes = (np.log(sizes) / math.log(1.5)).astype(np.uint8)
+    order = np.argsort(classes, stable=True)
+    return (order[first:end] for first, end in pairwise(run_bounds(classes[order])))
+
+
+def _mirrored(arcs: np.ndarray) -> np.ndarray:
+    """The arcs of the same parts read backwards."""
+    lengths = range(arcs.shape[1], 0, -1)
+    return np.stack([np.roll(arcs[::-1, -size], size - 1, axis=0) for size in lengths], axis=1)

@@ -155,16 +155,15 @@ def _key(token: Column) -> Column:
 
 def _sum_common(common: pa.Table, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each text's sums over its common tokens, and the keys of its `rare` ones."""
-    places = {key: place for place, key in enumerate(common["key"].to_numpy())}
     figures = {name: np.append(common[name].to_numpy(), 0) for name in _SUMS}
-    for batch in portions(batches):
+    for batch in portions(batches, limit=_COUNTED_BYTES):
         codes, vocabulary = _tokenize(batch["text"])
-        keys = vocabulary.to_numpy(zero_copy_only=False)
-        for long in np.flatnonzero(pc.binary_length(vocabulary).to_numpy() >= _LONGEST_KEY):
-            keys[long] = hashlib.sha256(keys[long]).digest()
-        found = np.array([places.get(key, -1) for key in keys])[codes.values]
+        long = pc.greater_equal(pc.binary_length(vocabulary), _LONGEST_KEY)
+        digests = [hashlib.sha256(token).digest() for token in vocabulary.filter(long).to_pylist()]
+        keys = pc.replace_with_mask(vocabulary, long, pa.array(digests, pa.binary()))
+        found = pc.index_in(keys, common["key"]).fill_null(-1).to_numpy()[codes.values]
         rare_counts = Ragged((found < 0).astype(np.int64), codes.bounds).sums()
-        rare = pa.array(keys, pa.binary()).take(codes.values[found < 0])
+        rare = keys.take(codes.values[found < 0])
         yield pa.record_batch(
             {"doc_id": batch["doc_id"], "held_out": batch["held_out"], "n_tokens": codes.sizes}
             | {name: Ragged(figures[name][found], codes.bounds).sums() for name in _SUMS}

@@ -1,4 +1,5 @@
 import math
+import sys
 import zlib
 from collections import Counter
 
@@ -64,6 +65,34 @@ def test_the_recursions_sum_over_all_segmentations():
     assert counts == pytest.approx([uses[piece] for piece in VOCABULARY.pieces])
 
 
+def plain_log_marginal(token):
+    spelt, prefixes = b" " + token, [0.0]
+    for end in range(1, len(spelt) + 1):
+        starts = (start for start in range(max(end - 4, 0), end) if spelt[start:end] in PIECES)
+        paths = [prefixes[start] + math.log(PIECES[spelt[start:end]]) for start in starts]
+        prefixes.append(np.logaddexp.reduce(paths))
+    return prefixes[-1]
+
+
+@pytest.mark.parametrize("sizes", [[100_000], range(300, 600)], ids=["one word", "many lengths"])
+@pytest.mark.parametrize("syllables", [[b"ab"], [b"a", b"b", b"z"]], ids=["overlapping", "mixed"])
+def test_long_words_are_exact_without_a_python_step_per_byte(sizes, syllables):
+    random = np.random.default_rng(0)
+    tokens = [b"".join(random.choice(syllables, size))[:size] for size in sizes]
+    calls = Counter()
+    sys.setprofile(lambda frame, event, argument: calls.update([event]))
+    try:
+        marginals = VOCABULARY.log_marginals(pa.array(tokens))
+        uses = VOCABULARY.expected_counts(pa.array(tokens), np.ones(len(tokens)))
+    finally:
+        sys.setprofile(None)
+    assert calls["c_call"] < sum(sizes) / 2
+    assert marginals == pytest.approx([plain_log_marginal(token) for token in tokens], rel=1e-9)
+    for byte in b" abz":
+        spelt = uses @ [piece.count(byte) for piece in VOCABULARY.pieces]
+        assert spelt == pytest.approx(sum((b" " + token).count(byte) for token in tokens))
+
+
 def test_given_scores_are_used_as_they_are_without_adaptation(spark):
     found = score_likelihood(documents(spark, [(1, "Abab\n b")]), VOCABULARY, adaptations=0)
     paths = segmentations(b" abab b" + END)

@@ -19,8 +19,8 @@ from shelfproof.operators.ranking import with_running_totals
 from shelfproof.operators.reshape import as_rows, union_all
 from shelfproof.operators.reuse import constant_table
 from shelfproof.plans.detection.benchmark import REQUIRED_RECALL
-from shelfproof.plans.detection.detectors import PriceSets
-from shelfproof.plans.detection.injection import DRAWS, altered_prices, clean_base, plant_errors
+from shelfproof.plans.detection.detectors import with_price_zscores
+from shelfproof.plans.detection.injection import DRAWS, clean_base, marked_prices, plant_errors
 from shelfproof.settings import DEFAULT_LIMITS, OutlierLimits
 
 STEPS_PER_UNIT = 100
@@ -86,7 +86,7 @@ def _levels(catalog: DataFrame, draws: int) -> DataFrame:
     """For each price of each draw and each `method`: its `level`, and 1 if it was `altered`."""
     base, price = clean_base(catalog), F.col("price")
     planted = plant_errors(base, range(draws))
-    prices = PriceSets(altered_prices(base, planted, range(draws)))
+    prices = marked_prices(base, planted, range(draws))
 
     def by_zscore(name: str) -> Column:
         return _level(F.abs(name), lambda limit: outliers.is_extreme(F.col(name), limit))
@@ -102,12 +102,9 @@ def _levels(catalog: DataFrame, draws: int) -> DataFrame:
         "zscore_log": by_zscore("z_log"),
         "iqr": F.when(always, _ALWAYS).otherwise(_level(ranges, outside_fences)),
     }
-    truth = planted.select("seed", "product_id", F.lit(1).alias("altered"))
     return (
-        prices.with_fences(prices.zscores())
-        .select("seed", "product_id", *(level.alias(name) for name, level in levels.items()))
-        .join(truth, ["seed", "product_id"], "left")
-        .fillna(0, "altered")
+        outliers.with_fences(with_price_zscores(prices), "price", ["seed"])
+        .select(F.col("altered").cast("int"), *(x.alias(name) for name, x in levels.items()))
         .unpivot("altered", list(levels), "method", "level")
     )
 

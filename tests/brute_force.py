@@ -9,14 +9,18 @@ from collections.abc import Sequence
 import numpy as np
 
 
-def outlier_factors(points: np.ndarray, neighbours: int = 20) -> np.ndarray:
-    """Local outlier factors from all distances; ties go to the earlier point."""
+def outlier_factors(points: np.ndarray, neighbours: int = 20, squared: bool = False) -> np.ndarray:
+    """Local outlier factors from all distances; ties go to the earlier point.
+
+    `squared` ranks before the root is taken, which can round different distances into a tie.
+    """
     count = min(neighbours, len(points) - 1)
     nearest, distances = np.empty((len(points), count), int), np.empty((len(points), count))
     for position, point in enumerate(points):
-        apart = np.sqrt(((points - point) ** 2).sum(axis=1))
-        apart[position] = np.inf
-        nearest[position] = apart.argsort(kind="stable")[:count]
+        squares = ((points - point) ** 2).sum(axis=1)
+        squares[position] = np.inf
+        apart = np.sqrt(squares)
+        nearest[position] = (squares if squared else apart).argsort(kind="stable")[:count]
         distances[position] = apart[nearest[position]]
     density = 1 / (np.maximum(distances, distances[:, -1][nearest]).mean(axis=1) + 1e-10)
     return density[nearest].mean(axis=1) / density

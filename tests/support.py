@@ -134,6 +134,25 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def disk_traffic(spark: SparkSession) -> Iterator[dict[str, int]]:
+    """Once the block has ended: the `rows_shuffled` and `bytes_written` by the jobs it started."""
+    context, tag, traffic = spark.sparkContext, uuid.uuid4().hex, {}
+    context.addJobTag(tag)
+    try:
+        yield traffic
+    finally:
+        context.removeJobTag(tag)
+    scheduler = context._jsc.sc()
+    scheduler.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, scheduler.statusTracker().getJobIdsForTag(tag))
+    numbers = {number for job in jobs for number in job.stageIds}
+    remembered = filter(context.statusTracker().getStageInfo, numbers)
+    stages = [scheduler.statusStore().lastStageAttempt(number) for number in remembered]
+    traffic["rows_shuffled"] = sum(stage.shuffleWriteRecords() for stage in stages)
+    traffic["bytes_written"] = sum(stage.outputBytes() for stage in stages)
+
+
 def executed_plan(frame: DataFrame) -> str:
     """The physical plan as it was run, after adaptive changes."""
     frame.collect()

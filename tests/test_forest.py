@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 
 from shelfproof.operators import forest
 from shelfproof.operators.forest import fit_forests, with_forest_score
+from shelfproof.operators.outliers import top_share_verdicts
 from shelfproof.operators.reuse import constant_table, materialize
-from shelfproof.plans.detection import queries
+from shelfproof.plans.detection import detectors, queries
 from tests import brute_force
-from tests.support import by_key, largest_share, rows_of, sql_rows
+from tests.support import by_key, disk_traffic, largest_share, rows_of, sql_rows
 
 
 def scores_of(frame, **shape):
@@ -86,3 +87,30 @@ def test_rows_that_cannot_be_told_apart_get_the_neutral_score(spark):
 
 def test_no_products_have_no_scores(spark, empty_folder):
     assert rows_of(queries.hybrid_outliers(spark, empty_folder)) == []
+
+
+def test_the_detector_flags_the_top_scores_without_storing_the_others(spark):
+    prices = np.random.default_rng(3).integers(1, 30, (60_000, 3)).astype(float).tolist()
+    rows = ((0, key, *figures) for key, figures in enumerate(prices))
+    schema = "seed int, product_id bigint, price double, purchase_price double, total_sales double"
+    sets = detectors.PriceSets(materialize(constant_table(spark, rows, schema)))
+    sets.forests()
+    with disk_traffic(spark) as for_verdicts:
+        flagged = by_key(detectors.by_forest(sets), "product_id")
+    with disk_traffic(spark) as for_scores:
+        expected = by_key(sets.forest_scores().where("is_outlier"), "product_id")
+    assert len(flagged) > 2_900
+    assert flagged.keys() == expected.keys()
+    assert for_verdicts["bytes_written"] < 0.7 * for_scores["bytes_written"]
+
+
+@pytest.mark.parametrize("pilot", ["key % 3 = 0", "x >= 195", "x = 190", "seed = 1"])
+def test_verdicts_are_exact_however_misleading_the_pilot(spark, pilot):
+    scores = [np.arange(200.0), np.arange(200.0) // 7, np.ones(200)]
+    rows = [(seed, *entry, 0.0) for seed, own in enumerate(scores) for entry in enumerate(own)]
+    frame = points(spark, [*rows, (0, 200, None, 0.0)])
+    verdicts = top_share_verdicts(frame, frame.where(pilot), "x", ["seed"])
+    found = {(row["seed"], row["key"]): row["is_outlier"] for row in rows_of(verdicts)}
+    assert found.pop((0, 200)) is False
+    expected = np.concatenate([brute_force.top_share(own) for own in scores])
+    assert [found[key] for key in sorted(found)] == expected.tolist()

benchmark_overlap: split words with a cheaper pattern

Symptom: Searching documents for benchmark passages used 674 CPU seconds per GB, nearly all in the two stages that split the texts into words.
Evidence: On 0.51 GB those stages took 199 and 163 task seconds; per GB, JVM CPU was 662 s, Python 0 s and GC 11 s. Timed expression by expression, the word pattern cost the most: Java tests each range of a character class by a call.
Fix: List the separators one by one, so that each character takes one table lookup. The words are the same, also for null, empty and broken texts.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 574 -> 274 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 0.63 GB, longest task 27 -> 14 s, peak JVM execution memory of a task 34 -> 35 MB; at 6 GB of input CPU 5042 -> 1155 s, shuffle 0.13 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 12.07 -> 6.27 GB, longest task 59 -> 25 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 312 -> 202 s, shuffle 0.02 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.20 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 34 -> 35 MB.

@@ -17,7 +17,9 @@ from shelfproof.llm.corpus import DOCUMENT_KEY, keyed, lower_ascii, matches, tex
 from shelfproof.llm.joins import stored_with_total, without
 from shelfproof.operators.reuse import spread
 
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Listed one by one: Java looks single characters up in a table, but tests each range by a call.
+_SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
+WORD = f"[^{_SEPARATORS}]+"
 
 BROADCAST_BYTES = 64 << 20
 _ROW_BYTES = 64

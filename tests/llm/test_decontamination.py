@@ -1,11 +1,13 @@
 import math
 import re
+import string
 from fractions import Fraction
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from shelfproof.llm import decontamination, queries
 from shelfproof.llm.decontamination import find_contamination
@@ -19,7 +21,7 @@ from tests.llm.corpora import (
     prose,
     with_clashing_columns,
 )
-from tests.support import assert_same_rows, by_key, executed_plan
+from tests.support import assert_same_rows, by_key, evaluate, executed_plan
 
 QUESTION = prose(1, 30)
 ITEMS = [
@@ -79,6 +81,22 @@ def brute_force(rows, items, shingle_words=4, containment="1"):
         }
 
 
+def test_only_ascii_is_lowered_and_separates_words(spark):
+    # The broken UTF-8 is made up for the test.
+    broken = [b"A\x80\xbfB \xc0\x80\xf5\xffC", b"END\xc3", b"END\xe2\x82", b"A\xed\xa0\x80 B"]
+    sound = [f"Ab{chr(code)}Iz" for code in [*range(0x180), 0x212A, 0xFFFF, 0x1F600, 0x10FFFF]]
+    rows = [(raw,) for raw in [None, b"", *broken, *map(str.encode, [*sound, "ΟΔΟΣ ÉTÉ"])]]
+    text = F.col("raw").cast("string")
+    lowered = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    plain = F.regexp_extract_all(lowered, F.lit(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"), 0)
+    words = evaluate(spark, decontamination._words(text), "raw binary", rows)
+    assert words == evaluate(spark, plain, "raw binary", rows)
+
+
+def test_the_word_pattern_has_no_ranges():
+    assert "-" not in decontamination.WORD
+
+
 def test_hits_worked_out_by_hand(spark):
     found = by_key(find_contamination(documents(spark, ROWS), benchmark(spark, ITEMS)), "doc_id")
     assert [found[i]["n_hit"] for i in range(1, 8)] == [30, 0, 10, 2, 1, 10, 12]

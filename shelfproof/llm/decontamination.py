benchmark_overlap: split each text into words only once

Symptom: The search for benchmark passages read, lowered, split and hashed the whole corpus twice: once to count shingles and once to compare passages.
Evidence: On 0.51 GB the two passes took 199 and 163 task seconds, and the next largest stage took 7.
Fix: If the benchmark is small enough to broadcast, one pass stores the positions that hold one of its shingles, with their context, and a row per document. Counting and comparing read that table. Results are unchanged.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 574 -> 274 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 0.63 GB, longest task 27 -> 14 s, peak JVM execution memory of a task 34 -> 35 MB; at 6 GB of input CPU 5042 -> 1155 s, shuffle 0.13 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 12.07 -> 6.27 GB, longest task 59 -> 25 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 312 -> 202 s, shuffle 0.02 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.20 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 34 -> 35 MB.

@@ -5,6 +5,9 @@ document that lacks at most m of them must hold one of any m + 1. So only the m
 in the corpus, the window's *prefix*, are joined with the documents. A match fixes where the window
 would lie; if it fits there, the stretch is compared with it word by word.
 
+Splitting the texts costs the most. If the benchmark is small enough to broadcast, that is done
+once: the positions that hold one of its shingles are stored, then counted and compared from there.
+
 Only DataFrame functions are used.
 """
 
@@ -15,7 +18,7 @@ from pyspark.sql import functions as F
 
 from shelfproof.llm.corpus import DOCUMENT_KEY, keyed, lower_ascii, matches, text_or_empty
 from shelfproof.llm.joins import stored_with_total, without
-from shelfproof.operators.reuse import spread
+from shelfproof.operators.reuse import materialize, spread
 
 # Listed one by one: Java looks single characters up in a table, but tests each range by a call.
 _SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
@@ -59,17 +62,19 @@ def find_contamination(
     shingles = _document_shingles(corpus, widths or [shingle_words])
 
     distinct_tokens = tokens.select("shingle").distinct()
-    frequencies = _meet(shingles.select("position", "shingle"), distinct_tokens, "inner", small)
-    prefixes = _prefixes(tokens, frequencies.groupBy("shingle").count(), min_containment)
-
     context_start = F.greatest(F.col("position") - window_words + 1, F.lit(0))
-    probes = shingles.select(
-        *DOCUMENT_KEY,
-        "position",
-        "shingle",
-        F.size("words").alias("n_words"),
-        F.slice("words", context_start + 1, 2 * window_words).alias("context"),
-    )
+    context = F.slice("words", context_start + 1, 2 * window_words)
+    if small:
+        marked = _meet(shingles, distinct_tokens.withColumn("matched", F.lit(True)), "left", small)
+        kept = marked.where(F.col("matched") | (F.col("position") == 0))
+        probes = materialize(_probes(kept, F.when(F.col("matched"), context)))
+        matched = probes.where(F.col("matched"))
+    else:
+        # A large benchmark matches so often that the contexts could outweigh the texts.
+        probes = _probes(shingles, context)
+        matched = _meet(shingles.select("position", "shingle"), distinct_tokens, "inner", small)
+    prefixes = _prefixes(tokens, matched.groupBy("shingle").count(), min_containment)
+
     start = F.col("position") - F.col("offset")
     end = start + F.size("window")
     stretch = F.slice("context", start - context_start + 1, F.size("window"))
@@ -121,6 +126,11 @@ def _document_shingles(corpus: DataFrame, widths: list[int]) -> DataFrame:
     )
 
 
+def _probes(shingles: DataFrame, context: Column) -> DataFrame:
+    """The shingles with their document's length and their `context` in place of all its words."""
+    return shingles.withColumns({"n_words": F.size("words"), "context": context}).drop("words")
+
+
 def _prefixes(tokens: DataFrame, frequencies: DataFrame, min_containment: float) -> DataFrame:
     """The rarest shingles of each window, of which an occurrence must hold one."""
     shingles = F.size("window") - F.col("width") + 1

@@ -119,6 +119,23 @@ def test_a_benchmark_too_large_to_broadcast(spark, like_a_cluster, monkeypatch,
     assert_same_rows(found.drop("version"), list(brute_force(rows, ITEMS, 2, containment)))
 
 
+def test_texts_are_split_once_and_only_matches_are_stored(spark, tmp_path):
+    folder = str(tmp_path / "texts")
+    documents(spark, [(1, QUESTION), (2, prose(3, 5_000)), (3, None)]).write.parquet(folder)
+    found = find_contamination(spark.read.parquet(folder), benchmark(spark, ITEMS[:1]))
+    assert not any(folder in file for file in found.inputFiles())
+    stored = spark.read.option("mergeSchema", True).parquet(*found.inputFiles())
+    counts = stored.groupBy("doc_id").agg(F.count("position"), F.count("context")).dropna()
+    assert sorted(map(tuple, counts.collect())) == [(1, 27, 27), (2, 1, 0), (3, 1, 0)]
+
+
+def test_partial_matches_of_a_common_passage_among_odd_rows(spark, like_a_cluster):
+    common = [(100 + i, f"{prose(100 + i, i)} {edited(QUESTION, i % 4, i)}") for i in range(40)]
+    rows = [*common, *ODD_ROWS[:-2]]
+    found = find_contamination(documents(spark, rows), benchmark(spark, ITEMS), 10, 2, 0.7)
+    assert_same_rows(found.drop("version"), list(brute_force(rows, ITEMS, 2, "0.7")))
+
+
 def test_empty_tables(spark):
     assert find_contamination(documents(spark, []), benchmark(spark, ITEMS)).collect() == []
     clean = find_contamination(documents(spark, ROWS), benchmark(spark, [])).collect()
